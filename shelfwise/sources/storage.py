@@ -1,0 +1,135 @@
+"""Shared storage: scratch folders, intermediate tables and the few file operations that Spark lacks.
+
+Paths go through Hadoop's file system layer, so they may name HDFS, an object store or a local folder.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
+
+def scratch_dir(spark: SparkSession, label: str) -> str:
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It is removed when the application ends, or when the enclosing :func:`scratch_scope` does.
+    """
+    folder = f"{_checkpoint_root(spark).rstrip('/')}/shelfwise-{label}-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    scope = _scoped_folders.get()
+    if scope is None:
+        file_system.deleteOnExit(path)
+    else:
+        scope.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the scratch folders made in it. Keeps endless streams from piling them up."""
+    made_here: list[str] = []
+    token = _scoped_folders.set(made_here)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made_here:
+            file_system, path = _resolve(spark, folder)
+            file_system.delete(path, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return a reader of it.
+
+    This cuts the lineage and outlives any executor. Unlike a checkpoint it also lets each consumer
+    prune columns, and tells the optimizer the true size.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_dir(spark, 'table')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """:func:`materialize`, and the value of one aggregate over the rows, taken in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]
+
+
+def small_table(spark: SparkSession, columns: Mapping[str, Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few values at hand, such as a model's coefficients. Starts no Python workers."""
+    return spark.createDataFrame(pa.table(dict(columns)), schema)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate; for a plain read, the size of the files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder exists."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small UTF-8 file that appears whole or not at all. An existing file is never replaced."""
+    file_system, path = _resolve(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(location)
+
+
+def _checkpoint_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not is_local(spark):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
+    return context.getCheckpointDir()
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
