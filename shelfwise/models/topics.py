@@ -1,53 +1,70 @@
-"""Themes that run through reviews: latent Dirichlet allocation over books' term counts."""
+"""Themes that run through reviews: groups of terms that tend to occur in the same books.
+
+This follows Yan et al., "Learning Topics in Short Texts by Non-negative Matrix Factorization on Term
+Correlation Matrix" (2013). Spark reduces the books to the correlations between a fixed number of terms,
+that small matrix is factorized, and Spark then weighs every book against the factors. Books are read a
+few times in all, where latent Dirichlet allocation reads them in each of many iterations.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.models.vectors import book_vectors
 from shelfwise.operators.joins import lookup
-from shelfwise.operators.ranking import top_rows
 from shelfwise.operators.tfidf import Corpus
-from shelfwise.sources.storage import materialize_with, small_table
+from shelfwise.sources.storage import small_table
+
+LEADING_TERMS = 10
+_TINY = 1e-9
 
 
 def discover(
-    corpus: Corpus,
-    topics: int = 12,
-    vocabulary_size: int = 4096,
-    max_book_share: float = 0.3,
-    iterations: int = 12,
-    seed: int = 1,
+    corpus: Corpus, topics: int = 12, vocabulary_size: int = 1024, max_book_share: float = 0.3, seed: int = 1
 ) -> DataFrame:
-    """Each book's ``share`` of each ``topic``, with the topic's ten leading ``terms``. Shares sum to 1 per book.
+    """Each book's ``share`` of each ``topic``, with the topic's leading ``terms``. Shares sum to 1 per book.
 
     The model knows the ``vocabulary_size`` most widespread terms among those in more than one book and
     in at most ``max_book_share`` of them. Books without any of these terms have no rows.
     """
-    distinctive = F.col("docs_with_term").between(2, max_book_share * F.col("n_docs"))
-    ranked = top_rows(corpus.vocabulary().where(distinctive), vocabulary_size, -F.col("docs_with_term"), "term")
-    vocabulary, size = materialize_with(ranked.select("term", (F.col("place") - 1).alias("index")), F.count("*"))
-    if not size:
-        columns = dict.fromkeys(("asin", "topic", "share", "terms"), [])
-        return small_table(vocabulary.sparkSession, columns, "asin string, topic int, share double, terms array<string>")
-
-    # Damped counts keep a bestseller from claiming topics for itself.
-    entries = lookup(corpus.counts, vocabulary, "term").withColumn("value", 1 + F.log("occurrences"))
-    vectors = book_vectors(entries, size)
-    model = LDA(
-        k=topics, maxIter=iterations, subsamplingRate=0.5, learningOffset=1.0, optimizeDocConcentration=False, seed=seed
-    ).fit(vectors)
-
-    leading = model.describeTopics(10).select("topic", F.posexplode("termIndices").alias("place", "index"))
-    themes = (
-        leading.join(vocabulary, "index")
-        .groupBy("topic")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("terms"))
-    )
-    mixes = model.transform(vectors).select(
-        "asin", F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
+    spark = corpus.counts.sparkSession
+    distinctive = corpus.vocabulary().where(F.col("docs_with_term").between(2, max_book_share * F.col("n_docs")))
+    terms = [row.term for row in distinctive.orderBy(F.desc("docs_with_term"), "term").take(vocabulary_size)]
+    numbered = small_table(spark, {"term": terms, "index": range(len(terms))}, "term string, index int")
+    entries = lookup(corpus.counts, numbered, "term").select("asin", "index", F.log1p("occurrences").alias("value"))
+
+    loadings = _factorize(_term_correlations(entries, len(terms)), topics, seed) if terms else np.empty((0, topics))
+    leading = [[terms[index] for index in np.argsort(-column)[:LEADING_TERMS]] for column in loadings.T]
+    themes = small_table(spark, {"topic": range(topics), "terms": leading}, "topic int, terms array<string>")
+    model = small_table(spark, {"index": range(len(terms)), "loadings": loadings.tolist()}, "index int, loadings array<double>")
+
+    # Squared loadings let each term speak mostly for its own topic.
+    weights = [F.sum(F.col("value") * F.col("loadings")[topic] ** 2) for topic in range(topics)]
+    mixes = (
+        lookup(entries, model, "index")
+        .groupBy("asin")
+        .agg(F.array(*weights).alias("weights"), sum(weights).alias("total"))
+        .select("asin", "total", F.posexplode("weights").alias("topic", "weight"))
     )
-    return lookup(mixes, themes, "topic").select("asin", "topic", "share", "terms")
+    return lookup(mixes, themes, "topic").select("asin", "topic", (F.col("weight") / F.col("total")).alias("share"), "terms")
+
+
+def _term_correlations(entries: DataFrame, size: int) -> np.ndarray:
+    """The positive correlations between different terms across books. Unit vectors give books an equal say."""
+    vectors = Normalizer(inputCol="features", outputCol="unit").transform(book_vectors(entries, size))
+    correlations = np.nan_to_num(Correlation.corr(vectors, "unit").first()[0].toArray())
+    np.fill_diagonal(correlations, 0)
+    return np.maximum(correlations, 0)
+
+
+def _factorize(correlations: np.ndarray, topics: int, seed: int, iterations: int = 200) -> np.ndarray:
+    """Positive loadings H, a row per term, with H times its transpose close to the correlations."""
+    loadings = np.random.default_rng(seed).random((len(correlations), topics)) * np.sqrt(correlations.mean() / topics)
+    for _ in range(iterations):
+        ratio = (correlations @ loadings) / (loadings @ (loadings.T @ loadings) + _TINY)
+        loadings = np.maximum(loadings * (1 + ratio) / 2, _TINY)
+    return loadings

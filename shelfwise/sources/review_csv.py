@@ -21,8 +21,8 @@ from shelfwise.sources.schemas import OK, REJECTED, REVIEW_FIELDS, SKIPPED, ddl
 # The first line of every delivered file. The unnamed first column is the review's id.
 HEADER = ",asin,helpful,overall,reviewText,reviewTime,reviewerID,reviewerName,summary,unixReviewTime"
 
-# Naming the line separator keeps Spark from rewriting CRLF inside quoted fields.
-DIALECT = {"quote": '"', "escape": '"', "lineSep": "\n", "multiLine": "true"}
+# Left to its defaults, the parser would rewrite CRLF inside quoted fields and take NUL for an escape.
+DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "multiLine": "true"}
 
 _TEXT_SCHEMA = ddl(dict.fromkeys([*REVIEW_FIELDS, "malformed"], "string"))
 _LENIENT = {**DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
