@@ -15,12 +15,13 @@ from shelfwise import plans
 from shelfwise.jobs import analytics, landing, serving, upkeep
 from shelfwise.jobs.report import logger
 from shelfwise.session import build_session
-from shelfwise.sources import tables
+from shelfwise.sources import delivery, tables
 from shelfwise.sources.relational import Database
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming import ingest
 
 DELIVERY_JOBS = {
+    "archive": landing.archive_delivery,
     "land": landing.land_datasets,
     "correlate": analytics.price_length_correlation,
     "correlate-complete": analytics.complete_review_correlation,
@@ -80,10 +81,10 @@ def _load_reviews(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Upsert a later, archived delivery into landed tables."""
+    """Upsert a later delivery into landed tables."""
     warehouse = Warehouse(spark, arguments.output)
-    upkeep.merge_review_delivery(warehouse, tables.review_records(spark, arguments.source))
-    upkeep.merge_catalog_delivery(warehouse, tables.product_lines(spark, arguments.source))
+    upkeep.merge_review_delivery(warehouse, delivery.review_records(spark, arguments.source))
+    upkeep.merge_catalog_delivery(warehouse, delivery.product_lines(spark, arguments.source))
     _announce(warehouse)
 
 

@@ -41,4 +41,5 @@ def utc_year(seconds: Column | str = "unix_review_time") -> Column:
 
 def written_date(date: Column) -> Column:
     """A date as reviews spell it, such as ``03 7, 2019``."""
-    return F.format_string("%02d %d, %d", F.month(date), F.dayofmonth(date), F.year(date))
+    month, day, year = (part(date).cast("string") for part in (F.month, F.dayofmonth, F.year))
+    return F.concat(F.lpad(month, 2, "0"), F.lit(" "), day, F.lit(", "), year)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A term is a maximal run of ASCII letters and digits; a word is a run of anything but ASCII white space.
-TERM_PATTERN = "[A-Za-z0-9]+"
+TERM_PATTERN = r"\p{Alnum}+"
 WORD_PATTERN = r"\S+"
 INTEGER_PATTERN = r"\A-?[0-9]+\z"
 

@@ -100,8 +100,9 @@ class TermIndex(ReviewReplica):
     def refresh_scores(self) -> DataFrame:
         """Publish ``tfidf`` from the current counts. Every score moves with the number of books."""
         counts = materialize(self.warehouse.read("term_counts").where(F.col("occurrences") > 0))
+        scores = Corpus(counts).scores().select(*counts.columns, "docs_with_term", "tfidf")
         with self.warehouse.commit():
-            return self.warehouse.replace("tfidf", Corpus(counts).scores())
+            return self.warehouse.replace("tfidf", scores)
 
     def _kept_values(self) -> list[Column | str]:
         return ["asin", terms().alias("terms")]

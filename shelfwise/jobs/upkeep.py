@@ -14,15 +14,18 @@ from shelfwise.sources.warehouse import Warehouse
 
 def validate_reviews(reviews: DataFrame, products: DataFrame, output: str) -> Warehouse:
     """Put every review into either ``sound_reviews`` or, with its ``faults``, into ``faulty_reviews``."""
-    judged = quality.with_faults(reviews, products)
+    verdict = F.when(F.size("faults") == 0, "sound").otherwise("faulty")
     with Warehouse(reviews.sparkSession, output).commit() as warehouse:
-        warehouse.replace("sound_reviews", judged.where(F.size("faults") == 0).drop("faults"))
-        warehouse.replace("faulty_reviews", judged.where(F.size("faults") > 0))
+        warehouse.split(
+            quality.with_faults(reviews, products).withColumn("verdict", verdict),
+            "verdict",
+            {"sound": ("sound_reviews", reviews.columns), "faulty": ("faulty_reviews", [*reviews.columns, "faults"])},
+        )
     return warehouse
 
 
 def merge_review_delivery(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Upsert archived CSV records into ``reviews``; an id's last record wins. Others go to ``review_rejects``.
+    """Upsert numbered CSV records into ``reviews``; an id's last record wins. Others go to ``review_rejects``.
 
     Returns the merged table with each review's ``outcome``. Only the delivered rows are written.
     """
@@ -36,7 +39,7 @@ def merge_review_delivery(warehouse: Warehouse, records: DataFrame) -> DataFrame
 
 
 def merge_catalog_delivery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Upsert archived JSON lines into ``products``; a book's last line replaces all its listings.
+    """Upsert numbered JSON lines into ``products``; a book's last line replaces all its listings.
 
     Corrupt lines and lines without an asin go to ``product_rejects`` with their ``fault``. Returns the
     merged table with each listing's ``outcome``.

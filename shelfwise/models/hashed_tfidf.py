@@ -89,7 +89,9 @@ def bucket_rows(vectors: DataFrame, *keys: str) -> DataFrame:
 
 def collision_report(reviews: DataFrame, widths: Sequence[int] = (DEFAULT_WIDTH, 1024, WIDE)) -> DataFrame:
     """How many distinct tokens would share a bucket at each width."""
-    hashed = tokenize(reviews).select(F.explode("tokens").alias("token")).distinct().select(F.array("token").alias("tokens"))
+    # Given the bare column, the optimizer would add a filter on its size and tokenize twice more for it.
+    tokens = tokenize(reviews).select(F.explode(F.array_distinct("tokens")).alias("token")).distinct()
+    hashed = tokens.select(F.array("token").alias("tokens"))
     for width in widths:
         hashed = HashingTF(inputCol="tokens", outputCol=f"at_{width}", numFeatures=width).transform(hashed)
     placements = (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.reviews import rating, votes
 from shelfwise.functions.text import filled_review_length
 from shelfwise.operators.ranking import average_ranks
+from shelfwise.sources.storage import materialize_with
 
 
 def was_helpful() -> Column:
@@ -22,7 +23,8 @@ def was_helpful() -> Column:
 def fit(training: DataFrame) -> PipelineModel:
     """Fit on reviews with a non-null ``was_helpful``. Without any, the model has no stage and gives one half."""
     examples = training.select(_features().alias("features"), F.col("was_helpful").cast("double").alias("label"))
-    stages = [] if examples.isEmpty() else [LogisticRegression(family="binomial", regParam=1e-3, maxIter=25, tol=1e-4)]
+    examples, size = materialize_with(examples, F.count("*"))
+    stages = [LogisticRegression(family="binomial", regParam=1e-3, maxIter=25, tol=1e-4)] if size else []
     return Pipeline(stages=stages).fit(examples)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.reviews import STARS
 from shelfwise.functions.text import terms
+from shelfwise.sources.storage import materialize_with
 
 
 def fit(training: DataFrame, vocabulary_size: int = 512, ridge: float = 2.0) -> PipelineModel:
@@ -17,20 +18,17 @@ def fit(training: DataFrame, vocabulary_size: int = 512, ridge: float = 2.0) ->
 
     The normal equations take one pass, where an iterative solver would take dozens.
     """
-    examples = _with_terms(training).select("terms", "rating").persist()
-    try:
-        size = examples.count()
-        if not size:
-            return PipelineModel([SQLTransformer(statement="SELECT *, 3.0D AS prediction FROM __THIS__")])
-        stages = [
-            CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=vocabulary_size),
-            IDF(inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
-            LinearRegression(labelCol="rating", regParam=ridge / size, standardization=False),
-        ]
-        return Pipeline(stages=stages).fit(examples)
-    finally:
-        examples.unpersist()
+    if training.isEmpty():
+        return PipelineModel([SQLTransformer(statement="SELECT *, 3.0D AS prediction FROM __THIS__")])
+    tokenized = _with_terms(training)
+    counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=vocabulary_size).fit(tokenized)
+    examples, size = materialize_with(counter.transform(tokenized).select("counts", "rating"), F.count("*"))
+    stages = [
+        IDF(inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+        LinearRegression(labelCol="rating", regParam=ridge / size, standardization=False),
+    ]
+    return PipelineModel([counter, *Pipeline(stages=stages).fit(examples).stages])
 
 
 def predict(model: PipelineModel, reviews: DataFrame) -> DataFrame:

@@ -37,9 +37,9 @@ class History:
             reviews.groupBy(*READING).agg(F.min("unix_review_time").alias("time"), F.count("*").alias("reviews")),
             F.sum("reviews"),
         )
-        in_order = total_before(pairs, "reviewer_id", ["time", "asin"], F.lit(1))
+        in_order = total_before(pairs, ["time", "asin"], ["reviewer_id"])
         books = pairs.groupBy("asin").agg((F.sum("reviews") / F.lit(total or 1)).alias("popularity"))
-        ranked = total_before(books.withColumn("chart", F.lit(0)), "chart", [F.desc("popularity"), "asin"], F.lit(1))
+        ranked = total_before(books, [F.desc("popularity"), "asin"])
         return cls(
             materialize(in_order.select(*READING, F.col("before").alias("position"))),
             materialize(ranked.select("asin", "popularity", F.col("before").alias("rank"))),

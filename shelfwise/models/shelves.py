@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +21,11 @@ MIN_BOOKS = 10
 ONE_BOOK_IN = 100
 
 
-def cluster(corpus: Corpus, shelves: int = 12, max_iterations: int = 20, seed: int = 1) -> DataFrame:
-    """Each book's ``cluster_id`` and its ``distance`` to that cluster's mean. Books with a zero vector are left out."""
+def cluster(corpus: Corpus, shelves: int = 12, iterations: int = 20, starts: int = 2) -> DataFrame:
+    """Each book's ``cluster_id`` and its ``distance`` to that cluster's mean.
+
+    Books with a zero vector are left out. A start can be unlucky, so several run side by side and the best wins.
+    """
     books_with_term = F.col("docs_with_term")
     widespread = (books_with_term >= MIN_BOOKS) & (books_with_term * ONE_BOOK_IN >= F.col("n_docs"))
     vocabulary, size = number_terms(corpus.vocabulary().where(widespread & (F.col("idf") > 0)).select("term", "idf"))
@@ -29,8 +35,14 @@ def cluster(corpus: Corpus, shelves: int = 12, max_iterations: int = 20, seed: i
 
     entries = lookup(corpus.counts, vocabulary, "term").withColumn("value", F.col("occurrences") * F.col("idf"))
     vectors = Normalizer(inputCol="features", outputCol="unit").transform(book_vectors(entries, size))
-    k_means = KMeans(k=shelves, featuresCol="unit", predictionCol="cluster_id", maxIter=max_iterations, seed=seed)
-    return _distances_to_means(materialize(k_means.fit(vectors).transform(vectors).drop("features")))
+
+    @inheritable_thread_target(vectors.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=shelves, featuresCol="unit", predictionCol="cluster_id", maxIter=iterations, seed=seed).fit(vectors)
+
+    with ThreadPoolExecutor(starts) as pool:
+        best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    return _distances_to_means(materialize(best.transform(vectors).drop("features")))
 
 
 def _distances_to_means(assigned: DataFrame) -> DataFrame:

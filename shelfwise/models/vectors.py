@@ -14,7 +14,7 @@ from shelfwise.sources.tables import spread
 
 def number_terms(vocabulary: DataFrame) -> tuple[DataFrame, int]:
     """The vocabulary with an ``index`` from 0 in alphabetical order, and its size."""
-    numbered = total_before(vocabulary.withColumn("list", F.lit(0)), "list", ["term"], F.lit(1))
+    numbered = total_before(vocabulary, ["term"])
     return materialize_with(numbered.select(*vocabulary.columns, F.col("before").cast("int").alias("index")), F.count("*"))
 
 

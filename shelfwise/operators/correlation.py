@@ -160,7 +160,7 @@ def metric_matrix(reviews: DataFrame, products: DataFrame) -> DataFrame:
 def length_by_price_decile(observations: DataFrame) -> DataFrame:
     """Price range, and mean and exact median length, per price decile. Equal prices share a decile."""
     observations, n = materialize_with(observations.select("price", "avg_length"), F.count("*"))
-    positions = ranking.value_positions(observations.withColumn("variable", F.lit("price")), "variable", "price")
+    positions = ranking.value_positions(observations, "price")
     decile = 1 + F.floor(10 * F.col("before") / max(n, 1))
     placed = materialize(lookup(observations, positions.select("price", decile.cast("int").alias("decile")), "price"))
     summary = placed.groupBy("decile").agg(

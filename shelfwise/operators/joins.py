@@ -7,7 +7,7 @@ Adaptive execution cannot be left to do this: it does not split a join that sits
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -19,17 +19,23 @@ from shelfwise.sources import storage
 MAX_SALTS = 1024
 _SALT = "_salt"
 
+# Rows beyond this size reveal their commonest keys in a sample. It steers the salting, never the result.
+_SAMPLE_ABOVE_BYTES = 8 * 1024 * 1024
+_SAMPLE_FRACTION = 0.01
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+
+def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """``rows.join(table, on, how)`` for inner, left, left semi and left anti joins with skewed ``rows``.
 
     ``table`` should have few rows per key. If it is large, the keys of ``rows`` are read one extra time.
     """
-    keys = [on] if isinstance(on, str) else list(on)
     table = _measured(table)
-    if _fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    salting = _Salting(rows, keys)
+    return rows.join(F.broadcast(table), on, how) if _fits_broadcast(table) else salted_join(rows, table, on, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """:func:`lookup` for a table that is known to be large."""
+    salting = _Salting(rows, [on] if isinstance(on, str) else on)
     return salting.join(salting.spread(rows), table, how)
 
 
@@ -100,10 +106,12 @@ class _Salting:
         self._salts = min(4 * _shuffle_partitions(rows), MAX_SALTS)
         # Both sides must hash a key as the same type.
         key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        fraction = _SAMPLE_FRACTION if storage.estimated_bytes(rows) > _SAMPLE_ABOVE_BYTES else 1.0
         commonest = (
-            rows.groupBy(key_hash.alias("key_hash"))
+            rows.sample(fraction, seed=0)
+            .groupBy(key_hash.alias("key_hash"))
             .count()
-            .where(F.col("count") > self._salts)
+            .where(F.col("count") > max(self._salts * fraction, 1))
             .orderBy(F.desc("count"))
             .take(self._salts)
         )

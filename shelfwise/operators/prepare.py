@@ -63,7 +63,7 @@ def concat_reviews(reviews: DataFrame, products: DataFrame, piece_size: int = 10
     """
     texts = written(reviews)
     keys = lookup(texts.select("asin", "review_id"), listed_books(products), "asin", "left_semi")
-    pieces = total_before(materialize(keys), "asin", ["review_id"], F.lit(1)).select(
+    pieces = total_before(materialize(keys), ["review_id"], ["asin"]).select(
         "review_id", "asin", (F.floor(F.col("before") / piece_size) + 1).cast("int").alias("piece")
     )
     in_order = F.sort_array(F.collect_list(F.struct("review_id", "review_text")))

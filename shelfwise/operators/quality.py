@@ -13,7 +13,6 @@ from shelfwise.operators.prepare import listed_books
 
 def with_faults(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``faults``, the names of the rules that a review breaks; it is empty for a sound review."""
-    date_matches = utc_date().isNotNull() & F.col("review_time").eqNullSafe(written_date(utc_date()))
     broken = {
         "no_asin": _is_missing("asin"),
         "no_reviewer": _is_missing("reviewer_id"),
@@ -21,7 +20,7 @@ def with_faults(reviews: DataFrame, products: DataFrame) -> DataFrame:
         "unknown_book": ~_is_missing("asin") & F.col("_listed").isNull(),
         "bad_rating": rating().isNull(),
         "bad_votes": votes()[1].isNull(),
-        "bad_date": ~date_matches,
+        "bad_date": F.coalesce(F.col("review_time") != written_date(utc_date()), F.lit(True)),
     }
     faults = F.array_compact(F.array(*(F.when(condition, fault) for fault, condition in broken.items())))
     listed = listed_books(products).withColumn("_listed", F.lit(True))
@@ -53,7 +52,7 @@ def latest_per_reviewer(reviews: DataFrame) -> DataFrame:
             F.count_distinct("digest").alias("distinct_texts"),
         )
     )
-    return reviews.join(winners.select("review_id", "versions", "distinct_texts"), "review_id")
+    return lookup(reviews, winners.select("review_id", "versions", "distinct_texts"), "review_id")
 
 
 def pasted_reviews(reviews: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,39 +33,44 @@ def top_per_group(rows: DataFrame, group: str | list[str], k: int, *order: Colum
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def total_before(rows: DataFrame, group: str, order: list[Column | str], weight: Column) -> DataFrame:
-    """Add ``before``, the total weight of the earlier rows of the group. ``order`` must have no ties.
+def total_before(
+    rows: DataFrame, order: Sequence[Column | str], group: Sequence[str] = (), weight: Column | None = None
+) -> DataFrame:
+    """Add ``before``: the number, or total ``weight``, of the group's earlier rows. ``order`` must have no ties.
 
     A window over the group would sort it in one task. Here the rows are cut into sorted ranges of equal
     size, each range is summed alone, and a group that spans ranges carries its total forward.
     """
-    ranges = rows.withColumn("_weight", weight).repartitionByRange(group, *order)
-    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    ranges = materialize(
+        rows.withColumn("_weight", F.lit(1) if weight is None else weight)
+        .repartitionByRange(*group, *order)
+        .withColumns({"_group": F.struct(F.lit(0), *group), "_range": F.spark_partition_id()})
+    )
 
     # One row per range in each window. Only one group can cross each border between ranges, so the
     # broadcast has fewer rows than there are shuffle partitions.
-    earlier_ranges = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        ranges.groupBy(group, "_range")
+        ranges.groupBy("_group", "_range")
         .agg(F.sum("_weight").alias("_weight"))
-        .select(group, "_range", F.sum("_weight").over(earlier_ranges).alias("_carried"))
+        .select("_group", "_range", F.sum("_weight").over(earlier_ranges).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
 
-    earlier_rows = Window.partitionBy(group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy("_range", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce("_carried", F.lit(0)) + F.coalesce(F.sum("_weight").over(earlier_rows), F.lit(0))
-    return ranges.join(F.broadcast(carried), [group, "_range"], "left").select(*rows.columns, before.alias("before"))
+    return ranges.join(F.broadcast(carried), ["_group", "_range"], "left").select(*rows.columns, before.alias("before"))
 
 
-def value_positions(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Per non-null group and value: the ``count`` of rows that have it, and those with less in ``before``."""
-    counts = rows.dropna(subset=[group, value]).groupBy(group, value).count()
-    return total_before(counts, group, [value], F.col("count"))
+def value_positions(rows: DataFrame, value: str, group: Sequence[str] = ()) -> DataFrame:
+    """Per group and non-null value: the ``count`` of rows that have it, and those with less in ``before``."""
+    counts = rows.dropna(subset=[value]).groupBy(*group, value).count()
+    return total_before(counts, [value], group, F.col("count"))
 
 
 def average_ranks(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``<column>_rank`` for each numeric column: from 1 upwards, ties sharing the mean of their places."""
-    positions = value_positions(rows.unpivot([], columns, "variable", "value"), "variable", "value")
+    positions = value_positions(rows.unpivot([], columns, "variable", "value"), "value", ["variable"])
     ranks = materialize(positions.withColumn("rank", F.col("before") + (F.col("count") + 1) / 2))
     for column in columns:
         of_column = ranks.where(F.col("variable") == column)
@@ -76,5 +83,5 @@ def exact_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
     """The ``median`` of each group; with an even count, the mean of the middle two."""
     sizes = rows.groupBy(group).agg(F.count(value).alias("size"))
     reaches_middle = F.col("size").between(2 * F.col("before"), 2 * (F.col("before") + F.col("count")))
-    middle = lookup(value_positions(rows, group, value), sizes, group).where(reaches_middle)
+    middle = lookup(value_positions(rows, value, [group]), sizes, group).where(reaches_middle)
     return middle.groupBy(group).agg(F.avg(value).alias("median"))

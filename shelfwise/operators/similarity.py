@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import lookup, tiled_join
+from shelfwise.operators.joins import lookup, salted_join, tiled_join
 from shelfwise.operators.tfidf import Corpus
 from shelfwise.sources.storage import materialize
 
@@ -15,8 +15,7 @@ _SLACK = 1e-9
 
 def linked_similarity(corpus: Corpus, links: DataFrame) -> DataFrame:
     """``shared_terms`` and ``cosine`` for each link from ``asin`` to ``other_asin`` between books with terms."""
-    weights = _weights(corpus)
-    return _cosines(links, weights, _norms(weights))
+    return _cosines(links, _weights(corpus))
 
 
 def similar_pairs(corpus: Corpus, threshold: float = 0.5) -> DataFrame:
@@ -42,19 +41,16 @@ def similar_pairs(corpus: Corpus, threshold: float = 0.5) -> DataFrame:
         .agg((F.sum(F.col("weight") * F.col("other_weight")) + F.min(unseen)).alias("at_most"))
         .where(F.col("at_most") >= threshold - _SLACK)
     )
-    measured = _cosines(materialize(candidates.drop("at_most")), weights, _norms(weights))
+    measured = _cosines(materialize(candidates.drop("at_most")), weights)
     return measured.where(F.col("cosine") >= threshold).drop("shared_terms")
 
 
 def _weights(corpus: Corpus) -> DataFrame:
-    """Occurrences times idf. Dividing by the book's length, as tf does, would not change a cosine."""
-    weighted = corpus.with_idf(corpus.counts)
-    return weighted.select("asin", "term", "docs_with_term", (F.col("occurrences") * F.col("idf")).alias("weight"))
-
-
-def _norms(weights: DataFrame) -> DataFrame:
-    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
-    return materialize(weights.groupBy("asin").agg(F.count("*").alias("terms"), norm.alias("norm")))
+    """Occurrences times idf, per book and numbered ``term``. Dividing by length would not change a cosine."""
+    vocabulary = _numbered(corpus.vocabulary().drop("n_docs"), "number")
+    return lookup(corpus.counts, vocabulary, "term").select(
+        "asin", F.col("number").alias("term"), "docs_with_term", (F.col("occurrences") * F.col("idf")).alias("weight")
+    )
 
 
 def _rare_terms(weights: DataFrame, threshold: float) -> DataFrame:
@@ -67,41 +63,55 @@ def _rare_terms(weights: DataFrame, threshold: float) -> DataFrame:
     book = Window.partitionBy("asin")
     commonest_first = book.orderBy(F.desc("level"))
     commoner = commonest_first.rowsBetween(Window.unboundedPreceding, -1)
-    levels = (
+    prefixes = (
         levelled.groupBy("asin", "level")
         .agg(F.sum(F.col("weight") * F.col("weight")).alias("mass"))
         .withColumn("norm", F.sqrt(F.sum("mass").over(book)))
         .withColumn("rest", F.sqrt(F.sum("mass").over(commonest_first)) / F.col("norm"))
         .withColumn("after", F.sqrt(F.coalesce(F.sum("mass").over(commoner), F.lit(0.0))) / F.col("norm"))
         .where(F.col("rest") >= threshold)
-        .withColumns({"last_level": F.max("level").over(book), "tail": F.min("after").over(book)})
-        .drop("mass", "after")
+        .groupBy("asin")
+        .agg(
+            F.max("norm").alias("norm"),
+            F.max("level").alias("last_level"),
+            F.min("after").alias("tail"),
+            F.map_from_entries(F.collect_list(F.struct("level", "rest"))).alias("rests"),
+        )
     )
-    return lookup(levelled.where(F.col("docs_with_term") > 1), levels, ["asin", "level"]).select(
-        "term", "asin", (F.col("weight") / F.col("norm")).alias("weight"), "rest", "last_level", "tail"
+    return (
+        lookup(levelled.where(F.col("docs_with_term") > 1), prefixes, "asin")
+        .where(F.col("level") <= F.col("last_level"))
+        .withColumns({"weight": F.col("weight") / F.col("norm"), "rest": F.col("rests")[F.col("level")]})
+        .select("term", "asin", "weight", "rest", "last_level", "tail")
     )
 
 
-def _cosines(pairs: DataFrame, weights: DataFrame, norms: DataFrame) -> DataFrame:
+def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
     """Measure distinct pairs by looking the shorter vector's terms up in the longer one.
 
-    A bestseller's vector is thus never copied, however many books it is paired with.
+    A bestseller's vector is thus never copied, however many books it is paired with. Books and terms are
+    numbered for that join, which is by far the largest, so that it moves and sorts no text.
     """
-    sized = lookup(lookup(pairs, norms, "asin"), norms.toDF("other_asin", "other_terms", "other_norm"), "other_asin")
-    is_shorter = F.struct("terms", "asin") < F.struct("other_terms", "other_asin")
+    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
+    books = _numbered(weights.groupBy("asin").agg(F.count("*").alias("terms"), norm.alias("norm")), "book")
+    others = books.toDF(*(f"other_{name}" for name in books.columns))
+    is_shorter = F.struct("terms", "book") < F.struct("other_terms", "other_book")
     oriented = materialize(
-        sized.select(
+        lookup(lookup(pairs, books, "asin"), others, "other_asin").select(
             "asin",
             "other_asin",
-            F.when(is_shorter, F.col("asin")).otherwise(F.col("other_asin")).alias("shorter"),
-            F.when(is_shorter, F.col("other_asin")).otherwise(F.col("asin")).alias("longer"),
+            F.when(is_shorter, F.col("book")).otherwise(F.col("other_book")).alias("shorter"),
+            F.when(is_shorter, F.col("other_book")).otherwise(F.col("book")).alias("longer"),
             (F.col("norm") * F.col("other_norm")).alias("norms"),
         )
     )
-    shareable = weights.where(F.col("docs_with_term") > 1).select("asin", "term", "weight")
-    probes = lookup(shareable.toDF("shorter", "term", "weight"), oriented.select("shorter", "longer").distinct(), "shorter")
+
+    shareable = lookup(weights.where(F.col("docs_with_term") > 1), books, "asin").select("book", "term", "weight")
+    partners = oriented.select("shorter", "longer").distinct()
+    probes = lookup(shareable.toDF("shorter", "term", "weight"), partners, "shorter")
+    targets = lookup(shareable.toDF("longer", "term", "other_weight"), partners.select("longer").distinct(), "longer")
     products = (
-        lookup(probes, shareable.toDF("longer", "term", "other_weight"), ["longer", "term"])
+        salted_join(probes, targets, ["longer", "term"])
         .groupBy("shorter", "longer")
         .agg(F.count("*").alias("shared_terms"), F.sum(F.col("weight") * F.col("other_weight")).alias("product"))
     )
@@ -110,3 +120,8 @@ def _cosines(pairs: DataFrame, weights: DataFrame, norms: DataFrame) -> DataFram
         .fillna(0, ["shared_terms", "product"])
         .select("asin", "other_asin", "shared_terms", F.try_divide("product", "norms").alias("cosine"))
     )
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Store the rows with a unique number each; storing them fixes the numbers."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))

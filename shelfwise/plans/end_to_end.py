@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.jobs import analytics
+from shelfwise.jobs import analytics, landing
 from shelfwise.models.hashed_tfidf import bucket_rows
 from shelfwise.sources import delivery, tables
+from shelfwise.sources.review_csv import HEADER
 from shelfwise.sources.storage import scratch_dir
 
 
@@ -46,6 +48,14 @@ def resumable_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.run_all(spark, data_dir, _output(spark)).read("summary")
 
 
+def archive_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut raw files into records without reading any file in one task; one row per dataset and record."""
+    archive = landing.archive_delivery(spark, _all_files(spark, data_dir), _output(spark))
+    records = archive.read("review_records").where(F.col("raw_text") != HEADER)
+    lines = archive.read("product_lines")
+    return records.select(F.lit("reviews").alias("dataset"), "raw_text").union(lines.select(F.lit("products"), "raw_text"))
+
+
 def _review_files(spark: SparkSession, data_dir: str) -> str:
     location = scratch_dir(spark, "delivery")
     delivery.unpack_reviews(tables.review_records(spark, data_dir), location)

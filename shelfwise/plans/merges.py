@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.jobs import upkeep
 from shelfwise.jobs.replicas import ReviewReplica, TermIndex
-from shelfwise.sources import tables
+from shelfwise.sources import delivery, tables
 from shelfwise.sources.storage import scratch_dir
 from shelfwise.sources.warehouse import Warehouse
 
@@ -28,19 +28,19 @@ def incremental_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     index = TermIndex(spark, scratch_dir(spark, "terms"))
     index.initialize(tables.reviews_for_text_work(spark, data_dir))
     index.merge(tables.review_changes(spark, data_dir))
-    return index.refresh_scores().select("asin", "term", "occurrences", "docs_with_term", "tfidf")
+    return index.refresh_scores()
 
 
 def merge_review_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews after a CSV delivery was upserted, each with its outcome."""
     warehouse = _store("reviews", tables.reviews(spark, data_dir))
-    return upkeep.merge_review_delivery(warehouse, tables.spread(tables.review_records(spark, data_dir), "record_no"))
+    return upkeep.merge_review_delivery(warehouse, delivery.review_records(spark, data_dir))
 
 
 def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that name a book after a JSON delivery was upserted, each with its outcome."""
     warehouse = _store("products", tables.products(spark, data_dir).dropna(subset=["asin"]))
-    merged = upkeep.merge_catalog_delivery(warehouse, tables.spread(tables.product_lines(spark, data_dir), "line_no"))
+    merged = upkeep.merge_catalog_delivery(warehouse, delivery.product_lines(spark, data_dir))
     return merged.select(
         "asin", "title", "brand", "price", "description", "image_url", "categories", "related.also_bought", "outcome"
     )

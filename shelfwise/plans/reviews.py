@@ -14,7 +14,7 @@ from shelfwise.sources.tables import products, reviews, reviews_for_text_work
 def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Part sound reviews from faulty ones, and list each fault of the latter."""
     output = scratch_dir(spark, "validation")
-    warehouse = upkeep.validate_reviews(reviews(spark, data_dir), products(spark, data_dir), output)
+    warehouse = upkeep.validate_reviews(reviews_for_text_work(spark, data_dir), products(spark, data_dir), output)
     return warehouse.read("faulty_reviews").select("review_id", F.explode("faults").alias("fault"))
 
 

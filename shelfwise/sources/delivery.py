@@ -3,7 +3,7 @@
 * Files: headed CSV under ``<location>/reviews`` and JSON lines under ``<location>/products``.
 * An archive: the tables ``review_records`` and ``product_lines``, with one numbered row per record.
 
-Jobs take either. Only an archive has record numbers, which the merges need.
+Jobs take either.
 """
 
 from __future__ import annotations
@@ -11,23 +11,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.sources import catalog_json, review_csv, storage, tables
+from shelfwise.sources import catalog_json, raw_files, review_csv, storage, tables
 from shelfwise.sources.schemas import OK, PRODUCT_FIELDS, REJECTED, REVIEW_FIELDS
 
 RECORDS_PER_FILE = 100_000
 
+# The largest CSV file that one task is left to read.
+MAX_WHOLE_FILE_BYTES = 1024**3
+
+
+def review_records(spark: SparkSession, location: str) -> DataFrame:
+    """The numbered raw review records of a delivery."""
+    if tables.has(spark, location, "review_records"):
+        return tables.spread(tables.review_records(spark, location), "record_no")
+    return raw_files.csv_records(spark, f"{location}/reviews")
+
+
+def product_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The numbered raw catalog lines of a delivery."""
+    if tables.has(spark, location, "product_lines"):
+        return tables.spread(tables.product_lines(spark, location), "line_no")
+    return raw_files.lines(spark, f"{location}/products")
+
 
 def parse_reviews(spark: SparkSession, location: str) -> DataFrame:
     """Every review record of a delivery, with its ``status``."""
-    if storage.exists(spark, f"{location}/review_records.parquet"):
-        return review_csv.parse_records(tables.spread(tables.review_records(spark, location), "record_no"))
-    return review_csv.read_files(spark, f"{location}/reviews")
+    files = f"{location}/reviews"
+    if tables.has(spark, location, "review_records") or _has_oversized_file(spark, files):
+        return review_csv.parse_records(review_records(spark, location))
+    return review_csv.read_files(spark, files)
 
 
 def parse_products(spark: SparkSession, location: str, bare_names: bool = False) -> DataFrame:
     """Every catalog line of a delivery, with its ``status``."""
-    if storage.exists(spark, f"{location}/product_lines.parquet"):
-        return catalog_json.parse_lines(tables.spread(tables.product_lines(spark, location), "line_no"), bare_names)
+    if tables.has(spark, location, "product_lines"):
+        return catalog_json.parse_lines(product_lines(spark, location), bare_names)
     return catalog_json.read_files(spark, f"{location}/products", bare_names)
 
 
@@ -70,3 +88,10 @@ def unpack_reviews(records: DataFrame, location: str, records_per_file: int = RE
 def unpack_products(lines: DataFrame, location: str) -> None:
     """Restore archived lines as JSON-lines files under ``<location>/products``."""
     lines.select("file_name", "raw_text").write.partitionBy("file_name").text(f"{location}/products")
+
+
+def _has_oversized_file(spark: SparkSession, path: str) -> bool:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    if storage.estimated_bytes(files) <= MAX_WHOLE_FILE_BYTES:
+        return False
+    return files.agg(F.max("length")).first()[0] > MAX_WHOLE_FILE_BYTES

@@ -30,6 +30,8 @@ _FILE_OPTIONS = {**_LENIENT, "header": "true", "recursiveFileLookup": "true"}
 
 _OPENED_FIELD = r'"(?:[^"]++|"")*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:{_OPENED_FIELD}"|(?!"))[^,]*+,)*+{_OPENED_FIELD}\z'
+_STRICT_FIELD = rf'(?:{_OPENED_FIELD}"|[^",\n]*+)'
+_STRICT_RECORD = rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z"
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -65,6 +67,11 @@ def breaks_off(raw_text: Column) -> Column:
     return raw_text.rlike(_ENDS_IN_QUOTES)
 
 
+def is_well_quoted(raw_text: Column) -> Column:
+    """Whether every quote of a record encloses a whole field or is doubled inside one."""
+    return raw_text.rlike(_STRICT_RECORD)
+
+
 def write_export(rows: DataFrame, path: str) -> None:
     """Write flat rows to a new folder of headed CSV files. Null is an empty field, and empty text is ``""``."""
     untrimmed = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}

@@ -96,6 +96,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Make a folder unless it exists."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _resolve(spark, location)

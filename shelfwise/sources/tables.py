@@ -59,10 +59,13 @@ def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     return rows.repartition(cores, unique_key) if storage.estimated_bytes(rows) < cores * ROW_GROUP_BYTES else rows
 
 
+def has(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds a table of that name."""
+    return storage.exists(spark, f"{data_dir}/{name}.parquet") or name in Warehouse(spark, data_dir)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, fields: Mapping[str, str]) -> DataFrame:
-    path = f"{data_dir}/{name}.parquet"
-    if not storage.exists(spark, path):
-        warehouse = Warehouse(spark, data_dir)
-        if name in warehouse:
-            return warehouse.read(name).select(*fields)
-    return spark.read.schema(schemas.ddl(fields)).parquet(path)
+    warehouse = Warehouse(spark, data_dir)
+    if name in warehouse:
+        return warehouse.read(name).select(*fields)
+    return spark.read.schema(schemas.ddl(fields)).parquet(f"{data_dir}/{name}.parquet")

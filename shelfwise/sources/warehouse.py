@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -95,6 +95,18 @@ class Warehouse:
         self._tables[name] = {"folders": [folder], "schema": rows.schema.jsonValue()}
         return self.read(name)
 
+    def split(self, rows: DataFrame, by: str, tables: Mapping[str, tuple[str, Sequence[str]]]) -> DataFrame:
+        """Fill several tables in one pass, and return all rows as stored.
+
+        ``tables`` gives, for values of the column ``by``, the name and columns of the table that they replace.
+        """
+        folder = self._write(next(iter(tables.values()))[0], rows, [by])
+        for value, (name, columns) in tables.items():
+            part = f"{folder}/{by}={value}"
+            storage.make_folder(self.spark, f"{self.path}/{part}")
+            self._tables[name] = {"folders": [part], "schema": rows.select(*columns).schema.jsonValue()}
+        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
+
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let ``rows`` take the place of all stored rows with the same key, and return them as stored.
 

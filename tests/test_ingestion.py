@@ -13,6 +13,7 @@ from shelfwise.sources import delivery, review_csv, tables
 from shelfwise.sources.relational import Database
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows, rows_of
+from tests.conftest import session_settings
 
 # Every text of up to four of the characters that CSV treats specially.
 TRICKY_TEXTS = ["".join(text) for size in range(5) for text in itertools.product('",\\\n\r a', repeat=size)]
@@ -54,6 +55,21 @@ def test_files_parse_like_the_archive_they_came_from(spark, data_dir, tmp_path):
         assert_same_rows(from_files, rows_of(from_archive))
 
 
+def test_one_large_file_is_split_over_tasks_and_keeps_its_records_in_order(spark, tmp_path, monkeypatch):
+    texts = [made_up.csv_record({"review_id": n, "review_text": text, "summary": text}) for n, text in enumerate(TRICKY_TEXTS)]
+    damaged = ['1,B,,5,a 5" disk,,,,,', '2,B,,5,"breaks off', "3,B,,5,next,,,,,", '4,B,,5,another 5" disk,,,,,']
+    texts = [review_csv.HEADER, *texts[:900], *damaged, "", *texts[900:], '5,B,,5,"breaks off at the end']
+    (tmp_path / "reviews").mkdir()
+    (tmp_path / "reviews" / "all.csv").write_bytes("\n".join(texts).encode())
+
+    monkeypatch.setattr(delivery, "MAX_WHOLE_FILE_BYTES", 5000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        records = delivery.review_records(spark, str(tmp_path))
+        assert [record.raw_text for record in records.orderBy("record_no").collect()] == texts
+        statuses = delivery.parse_reviews(spark, str(tmp_path)).groupBy("status").count()
+        assert_same_rows(statuses, Counter(map(brute_force.record_status, texts)).items())
+
+
 def test_scan_products_json(spark, data_dir):
     expected, corrupt = [], []
     for line in brute_force.table(data_dir, "product_lines"):
@@ -136,8 +152,9 @@ def test_landing_again_doubles_nothing(spark, made_up_dir, tmp_path):
     delivered = [tuple(review.values()) for review in brute_force.delivered_reviews(made_up_dir)]
     assert_same_rows(tables.reviews(spark, str(tmp_path)), delivered)
     assert tables.products(spark, str(tmp_path)).count() == len(brute_force.delivered_products(made_up_dir))
-    rejects = warehouse.read("rejects").groupBy("dataset", "file_name").count()
-    assert_same_rows(rejects, rows_of(warehouse.read("ledger").select("dataset", "file_name", "rejected").where("rejected > 0")))
+    rejects = warehouse.read("rejected_records").union(warehouse.read("rejected_lines"))
+    ledger = warehouse.read("ledger").select("file_name", "rejected").where("rejected > 0")
+    assert_same_rows(rejects.groupBy("file_name").count(), rows_of(ledger))
 
 
 def test_load_user_log(spark, data_dir):

@@ -53,7 +53,7 @@ def test_running_totals_carry_across_ranges(spark):
     rows = skewed(spark, 900)
     earlier = Window.partitionBy("key").orderBy(F.desc("id"))
     expected = rows.withColumn("before", F.sum("id").over(earlier) - F.col("id"))
-    assert_same_rows(ranking.total_before(rows, "key", [F.desc("id")], F.col("id")), rows_of(expected))
+    assert_same_rows(ranking.total_before(rows, [F.desc("id")], ["key"], F.col("id")), rows_of(expected))
 
 
 @pytest.mark.usefixtures("as_if_large")
