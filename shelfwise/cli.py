@@ -9,6 +9,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise import plans
@@ -33,7 +34,8 @@ DELIVERY_JOBS = {
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of :mod:`shelfwise.plans`, by name."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "shelfwise.plans."))
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in modules
@@ -51,7 +53,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(message)s")
     logger.setLevel(logging.INFO)
-    arguments.run(build_session(arguments.master, dict(arguments.conf)), arguments)
+    try:
+        arguments.run(build_session(arguments.master, dict(arguments.conf)), arguments)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise SystemExit(f"shelfwise: {error}") from None
+        raise
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -101,12 +108,12 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfwise", description="Ingestion and analytics for book reviews.")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
-    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="SPARK_SETTING=VALUE")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.")
 
-    def add(name: str, run: Callable, *positionals: str, documented_by: Callable | None = None) -> argparse.ArgumentParser:
-        summary = _summary(documented_by or run)
+    def add(name: str, run: Callable, *positionals: str, job: Callable | None = None) -> argparse.ArgumentParser:
+        summary = _summary(job or run)
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run)
         for positional in positionals:
@@ -121,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--vertical", action="store_true", help="show one value per line")
 
     for name, job in DELIVERY_JOBS.items():
-        add(name, _run_delivery_job, "source", "output", documented_by=job)
+        add(name, _run_delivery_job, "source", "output", job=job)
     add("merge", _merge, "source", "output")
     add("load-catalog", _load_catalog, "source", "output", "table")
     add("load-reviews", _load_reviews, "source", "url", "table")

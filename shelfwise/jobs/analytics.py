@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.jobs.landing import land_datasets
-from shelfwise.jobs.report import logger, publish_report
+from shelfwise.jobs.report import publish_report
 from shelfwise.models.hashed_tfidf import DEFAULT_WIDTH, HashedTfidf
 from shelfwise.operators import books, correlation, prepare, tfidf
 from shelfwise.sources import delivery, review_csv
@@ -88,16 +86,15 @@ def run_all(spark: SparkSession, source: str, output: str) -> Warehouse:
         warehouse = land_datasets(spark, source, output)
     reviews, products = books.of_books(warehouse.read("reviews")), warehouse.read("products")
 
-    def stage(name: str, publish: Callable[[Warehouse, str, DataFrame], DataFrame], build: Callable[[], DataFrame]) -> None:
-        if name in warehouse:
-            logger.info("%s: finished by an earlier run", name)
-            return
+    if "correlation" not in warehouse:
         with warehouse.commit():
-            publish(warehouse, name, build())
-
-    stage("correlation", publish_report, lambda: _listing_correlation(reviews, products))
-    stage("tfidf", Warehouse.replace, lambda: tfidf.Corpus.of(reviews).scores())
-    stage("summary", publish_report, lambda: _summary(warehouse))
+            publish_report(warehouse, "correlation", _listing_correlation(reviews, products))
+    if "tfidf" not in warehouse:
+        with warehouse.commit():
+            warehouse.replace("tfidf", tfidf.Corpus.of(reviews).scores())
+    if "summary" not in warehouse:
+        with warehouse.commit():
+            publish_report(warehouse, "summary", _summary(warehouse))
     return warehouse
 
 

@@ -53,15 +53,15 @@ class ReviewReplica:
     def _update_totals(self, signed_rows: DataFrame) -> None:
         """Account for rows that enter (``sign`` 1) or leave (``sign`` -1), within the open commit."""
 
-    def _add_to(self, table: str, differences: DataFrame, key: list[str]) -> None:
-        """Add rows of amounts to the stored totals of their keys."""
+    def _add_to(self, table: str, differences: DataFrame, key: list[str], count: str) -> None:
+        """Add rows of amounts to the stored totals of their keys, and remove the keys whose ``count`` falls to 0."""
         sums = [F.sum(name).alias(name) for name in differences.columns if name not in key]
         totals = differences.groupBy(*key).agg(*sums)
         if table in self.warehouse:
             totals = materialize(totals)
             stored = lookup(self.warehouse.read(table), totals.select(*key), key, "left_semi")
             totals = totals.unionByName(stored).groupBy(*key).agg(*sums)
-        self.warehouse.upsert(table, totals, key)
+        self.warehouse.upsert(table, totals, key, removed_when=f"{count} = 0")
 
 
 class BookRatings(ReviewReplica):
@@ -69,15 +69,11 @@ class BookRatings(ReviewReplica):
 
     def read(self) -> DataFrame:
         """The books that now have a review."""
-        return (
-            self.warehouse.read("book_totals")
-            .where(F.col("reviews") > 0)
-            .select(
-                "asin",
-                "reviews",
-                F.try_divide("stars", "ratings").alias("mean_rating"),
-                F.try_divide("total_length", "reviews").alias("avg_length"),
-            )
+        return self.warehouse.read("book_totals").select(
+            "asin",
+            "reviews",
+            F.try_divide("stars", "ratings").alias("mean_rating"),
+            F.try_divide("total_length", "reviews").alias("avg_length"),
         )
 
     def _kept_values(self) -> list[Column | str]:
@@ -91,7 +87,7 @@ class BookRatings(ReviewReplica):
             "total_length": F.col("length"),
         }
         signed = ((F.col("sign") * amount).alias(name) for name, amount in amounts.items())
-        self._add_to("book_totals", of_books(signed_rows).select("asin", *signed), ["asin"])
+        self._add_to("book_totals", of_books(signed_rows).select("asin", *signed), ["asin"], "reviews")
 
 
 class TermIndex(ReviewReplica):
@@ -99,7 +95,7 @@ class TermIndex(ReviewReplica):
 
     def refresh_scores(self) -> DataFrame:
         """Publish ``tfidf`` from the current counts. Every score moves with the number of books."""
-        counts = materialize(self.warehouse.read("term_counts").where(F.col("occurrences") > 0))
+        counts = materialize(self.warehouse.read("term_counts"))
         scores = Corpus(counts).scores().select(*counts.columns, "docs_with_term", "tfidf")
         with self.warehouse.commit():
             return self.warehouse.replace("tfidf", scores)
@@ -108,5 +104,5 @@ class TermIndex(ReviewReplica):
         return ["asin", terms().alias("terms")]
 
     def _update_totals(self, signed_rows: DataFrame) -> None:
-        tokens = of_books(signed_rows).select("asin", F.explode("terms").alias("term"), F.col("sign").alias("occurrences"))
-        self._add_to("term_counts", tokens, ["asin", "term"])
+        tokens = of_books(signed_rows).select("asin", F.explode("terms"), "sign").toDF("asin", "term", "occurrences")
+        self._add_to("term_counts", tokens, ["asin", "term"], "occurrences")

@@ -37,8 +37,10 @@ def train_helpfulness(reviews: DataFrame, output: str) -> Warehouse:
         helpfulness.fit(labelled.where(trains)).save(warehouse.new_folder("helpfulness_model"))
         # The saved model lacks the training summary, which holds the session and cannot be sent to tasks.
         model = PipelineModel.load(warehouse.folder("helpfulness_model"))
-        predictions = helpfulness.predict(model, labelled.where(~trains))
-        stored = warehouse.replace("helpfulness_predictions", predictions.select("review_id", "was_helpful", "probability"))
+        predictions = helpfulness.predict(model, labelled.where(~trains)).select(
+            "review_id", "was_helpful", "probability"
+        )
+        stored = warehouse.replace("helpfulness_predictions", predictions)
         publish_report(warehouse, "helpfulness_quality", helpfulness.evaluate(stored))
     return warehouse
 
@@ -53,9 +55,10 @@ def train_genre(reviews: DataFrame, products: DataFrame, output: str) -> Warehou
         .join(books.listed_genres(products), "asin", "left")
     )
     trains = F.col("genre").isNotNull() & ~is_held_out("first_review_id")
+    labels = candidates.where(trains).select("asin", "genre")
     others = candidates.where(~trains).select("asin", F.col("genre").alias("listed_genre"))
     with Warehouse(reviews.sparkSession, output).commit() as warehouse:
-        model = warehouse.replace("genre_model", genre.fit(corpus.counts, candidates.where(trains).select("asin", "genre")))
+        model = warehouse.replace("genre_model", genre.fit(corpus.counts, labels))
         stored = warehouse.replace("genre_predictions", genre.predict(model, corpus.counts, others))
         publish_report(warehouse, "genre_quality", genre.evaluate(model, stored))
     return warehouse

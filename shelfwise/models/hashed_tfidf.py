@@ -105,4 +105,5 @@ def collision_report(reviews: DataFrame, widths: Sequence[int] = (DEFAULT_WIDTH,
         F.sum(F.when(F.col("count") > 1, F.col("count"))).alias("colliding_tokens"),
         F.max("count").alias("fullest_bucket"),
     )
-    return small_table(reviews.sparkSession, {"width": list(widths)}, "width int").join(report, "width", "left").fillna(0)
+    every_width = small_table(reviews.sparkSession, {"width": list(widths)}, "width int")
+    return every_width.join(report, "width", "left").fillna(0)

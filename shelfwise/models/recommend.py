@@ -74,16 +74,17 @@ class History:
             .count()
         )
         totals = links.groupBy("asin").agg(F.sum("count").alias("total"))
-        with_popularity = lookup(links, self.charts.select(F.col("asin").alias("other_asin"), "popularity"), "other_asin")
-        strongest = top_per_group(with_popularity, "asin", per_book, F.desc("count"), F.desc("popularity"), "other_asin")
+        popularity = self.charts.select(F.col("asin").alias("other_asin"), "popularity")
+        order = (F.desc("count"), F.desc("popularity"), "other_asin")
+        strongest = top_per_group(lookup(links, popularity, "other_asin"), "asin", per_book, *order)
         weight = F.col("count") / (F.col("total") + shrinkage)
         return strongest.join(totals, "asin").select("asin", "other_asin", "popularity", weight.alias("weight"))
 
     def _chart_candidates(self, k: int) -> DataFrame:
         """For each reviewer the top ``k`` books, and one more for each that they read: at least ``k`` are unread."""
         first_rank = F.when(F.col("position") == 0, 0).otherwise(F.col("position") + k)
-        ranks = self.readings.select("reviewer_id", F.explode(F.sequence(first_rank, F.col("position") + k)).alias("rank"))
-        return lookup(ranks, self.charts, "rank").select(*READING, "popularity")
+        rank = F.explode(F.sequence(first_rank, F.col("position") + k)).alias("rank")
+        return lookup(self.readings.select("reviewer_id", rank), self.charts, "rank").select(*READING, "popularity")
 
     def _best_unread(self, scored: DataFrame, k: int) -> DataFrame:
         unread = scored.join(self.readings, READING, "left_anti")
@@ -94,6 +95,7 @@ class History:
 def evaluate(recommendations: DataFrame, baseline: DataFrame, held_out: DataFrame) -> DataFrame:
     """One row: how many ``held_out`` readings the recommendations and the baseline foresaw."""
     readings = held_out.select(*READING).distinct()
-    for name, offered in (("hits", recommendations), ("baseline_hits", baseline)):
+    contenders = {"hits": recommendations, "baseline_hits": baseline}
+    for name, offered in contenders.items():
         readings = readings.join(offered.select(*READING, F.lit(True).alias(name)), READING, "left")
-    return readings.agg(F.count("*").alias("held_out"), *(F.count(name).alias(name) for name in ("hits", "baseline_hits")))
+    return readings.agg(F.count("*").alias("held_out"), *(F.count(name).alias(name) for name in contenders))

@@ -38,7 +38,8 @@ def cluster(corpus: Corpus, shelves: int = 12, iterations: int = 20, starts: int
 
     @inheritable_thread_target(vectors.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=shelves, featuresCol="unit", predictionCol="cluster_id", maxIter=iterations, seed=seed).fit(vectors)
+        k_means = KMeans(k=shelves, featuresCol="unit", predictionCol="cluster_id", maxIter=iterations, seed=seed)
+        return k_means.fit(vectors)
 
     with ThreadPoolExecutor(starts) as pool:
         best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)

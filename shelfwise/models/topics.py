@@ -34,13 +34,14 @@ def discover(
     spark = corpus.counts.sparkSession
     distinctive = corpus.vocabulary().where(F.col("docs_with_term").between(2, max_book_share * F.col("n_docs")))
     terms = [row.term for row in distinctive.orderBy(F.desc("docs_with_term"), "term").take(vocabulary_size)]
-    numbered = small_table(spark, {"term": terms, "index": range(len(terms))}, "term string, index int")
+    indexes = range(len(terms))
+    numbered = small_table(spark, {"term": terms, "index": indexes}, "term string, index int")
     entries = lookup(corpus.counts, numbered, "term").select("asin", "index", F.log1p("occurrences").alias("value"))
 
     loadings = _factorize(_term_correlations(entries, len(terms)), topics, seed) if terms else np.empty((0, topics))
     leading = [[terms[index] for index in np.argsort(-column)[:LEADING_TERMS]] for column in loadings.T]
     themes = small_table(spark, {"topic": range(topics), "terms": leading}, "topic int, terms array<string>")
-    model = small_table(spark, {"index": range(len(terms)), "loadings": loadings.tolist()}, "index int, loadings array<double>")
+    model = small_table(spark, {"index": indexes, "loadings": loadings.tolist()}, "index int, loadings array<double>")
 
     # Squared loadings let each term speak mostly for its own topic.
     weights = [F.sum(F.col("value") * F.col("loadings")[topic] ** 2) for topic in range(topics)]
@@ -49,8 +50,9 @@ def discover(
         .groupBy("asin")
         .agg(F.array(*weights).alias("weights"), sum(weights).alias("total"))
         .select("asin", "total", F.posexplode("weights").alias("topic", "weight"))
+        .withColumn("share", F.col("weight") / F.col("total"))
     )
-    return lookup(mixes, themes, "topic").select("asin", "topic", (F.col("weight") / F.col("total")).alias("share"), "terms")
+    return lookup(mixes, themes, "topic").select("asin", "topic", "share", "terms")
 
 
 def _term_correlations(entries: DataFrame, size: int) -> np.ndarray:

@@ -14,8 +14,8 @@ from shelfwise.sources.tables import spread
 
 def number_terms(vocabulary: DataFrame) -> tuple[DataFrame, int]:
     """The vocabulary with an ``index`` from 0 in alphabetical order, and its size."""
-    numbered = total_before(vocabulary, ["term"])
-    return materialize_with(numbered.select(*vocabulary.columns, F.col("before").cast("int").alias("index")), F.count("*"))
+    numbered = total_before(vocabulary, ["term"]).withColumn("index", F.col("before").cast("int"))
+    return materialize_with(numbered.drop("before"), F.count("*"))
 
 
 def book_vectors(entries: DataFrame, size: int) -> DataFrame:

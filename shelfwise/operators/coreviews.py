@@ -42,7 +42,8 @@ def co_reviewed(reviews: DataFrame, k: int = 5, prolific_above: int = 256) -> Da
     else:
         pairs = _shared_readers(readings, readings)
 
-    best = materialize(top_per_group(pairs.where(F.col("shared") >= MIN_SHARED), "asin", k, F.desc("shared"), "other_asin"))
+    partners = pairs.where(F.col("shared") >= MIN_SHARED)
+    best = materialize(top_per_group(partners, "asin", k, F.desc("shared"), "other_asin"))
     readers = readings.groupBy("asin").agg(F.count("*").alias("readers"))
     jaccard = F.col("shared") / (F.col("readers") + F.col("other_readers") - F.col("shared"))
     return lookup(lookup(best, readers, "asin"), readers.toDF("other_asin", "other_readers"), "other_asin").select(
@@ -64,7 +65,7 @@ def _shared_readers_sparing(readings: DataFrame, prolific: DataFrame, k: int) ->
     held_back = materialize(_held_back(prolific, k))
     found = materialize(_shared_readers(readings, readings.join(held_back, _READING, "left_anti")))
 
-    uncounted = held_back.groupBy(F.col("asin").alias("other_asin")).agg(F.collect_list("reviewer_id").alias("uncounted"))
+    uncounted = held_back.groupBy("asin").agg(F.collect_list("reviewer_id")).toDF("other_asin", "uncounted")
     to_check = (
         lookup(found, uncounted, "other_asin", "left")
         .where((F.col("shared") >= MIN_SHARED) | F.col("uncounted").isNotNull())

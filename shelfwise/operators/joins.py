@@ -95,7 +95,8 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 def _measured(table: DataFrame) -> DataFrame:
     """Store a table that looks too large to broadcast: estimates above aggregates and joins run far too high."""
-    return table if _fits_broadcast(table) else storage.materialize(table)
+    decided = _fits_broadcast(table) or storage.broadcast_limit(table.sparkSession) < 0
+    return table if decided else storage.materialize(table)
 
 
 class _Salting:

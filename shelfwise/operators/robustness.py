@@ -80,7 +80,7 @@ def bootstrap_interval(priced_books: DataFrame, resamples: int = 400, confidence
         F.percentile("r", tail).alias("low"),
         F.percentile("r", 1 - tail).alias("high"),
     )
-    whole = correlate(points).select(F.struct("n", "r")).scalar()
+    whole = correlate(points).select(F.struct("n", F.round("r", 13).alias("r"))).scalar()
     return interval.withColumn("whole", whole).select("whole.*", *interval.columns)
 
 

@@ -80,7 +80,7 @@ def rising_terms(reviews: DataFrame, k: int = 20) -> DataFrame:
 def frequent_terms(reviews: DataFrame, one_in: int = 1000) -> DataFrame:
     """The terms that make up at least one in ``one_in`` term occurrences, with ``total_terms``.
 
-    Counts are exact: tasks hand on one row per distinct term, which costs less than feeding a sketch.
+    Counts are exact. The text is read once, and each task hands on one row per distinct term.
     """
     counts = tokenize(reviews).groupBy("term").agg(F.count("*").alias("occurrences"))
     with_total = counts.withColumn("total_terms", counts.agg(F.sum("occurrences")).scalar())

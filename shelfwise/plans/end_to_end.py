@@ -14,25 +14,26 @@ from shelfwise.sources.storage import scratch_dir
 
 def price_length_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw files to one figure: do dearer books get longer reviews?"""
-    warehouse = analytics.price_length_correlation(spark, _all_files(spark, data_dir), _output(spark))
+    warehouse = analytics.price_length_correlation(spark, delivery.unpack(spark, data_dir), _output(spark))
     return warehouse.read("correlation")
 
 
 def complete_review_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw files, the correlation over written reviews, cross-checked from its sums."""
-    warehouse = analytics.complete_review_correlation(spark, _all_files(spark, data_dir), _output(spark))
+    warehouse = analytics.complete_review_correlation(spark, delivery.unpack(spark, data_dir), _output(spark))
     return warehouse.read("complete_correlation").drop("agrees")
 
 
 def book_tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw files, the exact TF-IDF of every term in every book."""
-    warehouse = analytics.book_tfidf(spark, _review_files(spark, data_dir), _output(spark))
+    files = delivery.unpack(spark, data_dir, with_products=False)
+    warehouse = analytics.book_tfidf(spark, files, _output(spark))
     return warehouse.read("tfidf").select("asin", "term", "tf", "docs_with_term", "idf", "tfidf")
 
 
 def hashed_tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw files, a 20-bucket vector for each review of a listed book."""
-    warehouse = analytics.hashed_tfidf(spark, _all_files(spark, data_dir), _output(spark))
+    warehouse = analytics.hashed_tfidf(spark, delivery.unpack(spark, data_dir), _output(spark))
     return bucket_rows(warehouse.read("review_vectors"), "review_id", "asin")
 
 
@@ -50,22 +51,10 @@ def resumable_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut raw files into records without reading any file in one task; one row per dataset and record."""
-    archive = landing.archive_delivery(spark, _all_files(spark, data_dir), _output(spark))
+    archive = landing.archive_delivery(spark, delivery.unpack(spark, data_dir), _output(spark))
     records = archive.read("review_records").where(F.col("raw_text") != HEADER)
-    lines = archive.read("product_lines")
-    return records.select(F.lit("reviews").alias("dataset"), "raw_text").union(lines.select(F.lit("products"), "raw_text"))
-
-
-def _review_files(spark: SparkSession, data_dir: str) -> str:
-    location = scratch_dir(spark, "delivery")
-    delivery.unpack_reviews(tables.review_records(spark, data_dir), location)
-    return location
-
-
-def _all_files(spark: SparkSession, data_dir: str) -> str:
-    location = _review_files(spark, data_dir)
-    delivery.unpack_products(tables.product_lines(spark, data_dir), location)
-    return location
+    lines = archive.read("product_lines").select(F.lit("products"), "raw_text")
+    return records.select(F.lit("reviews"), "raw_text").union(lines).toDF("dataset", "raw_text")
 
 
 def _output(spark: SparkSession) -> str:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +16,13 @@ from shelfwise.sources.warehouse import Warehouse
 
 
 def apply_review_changes(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """The reviews after all of the site's inserts, edits and deletes, merged in several batches."""
+    """The reviews after all of the site's inserts, edits and deletes, merged in batches as they arrived."""
     replica = ReviewReplica(spark, scratch_dir(spark, "reviews"))
     replica.initialize(tables.reviews(spark, data_dir))
     changes = tables.review_changes(spark, data_dir)
-    batch_of_change = F.pmod(F.xxhash64("change_id"), F.lit(batches))
-    for batch in range(batches):
-        replica.merge(changes.where(batch_of_change == batch))
+    borders = changes.approxQuantile("change_id", [part / batches for part in range(1, batches)], 0.01)
+    for after, up_to in pairwise([-math.inf, *borders, math.inf]):
+        replica.merge(changes.where((F.col("change_id") > after) & (F.col("change_id") <= up_to)))
     return replica.reviews()
 
 

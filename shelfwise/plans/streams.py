@@ -10,7 +10,7 @@ from shelfwise.jobs.replicas import BookRatings
 from shelfwise.models.hashed_tfidf import HashedTfidf
 from shelfwise.operators.prepare import catalogued_reviews
 from shelfwise.sources import delivery, tables
-from shelfwise.sources.storage import scratch_dir
+from shelfwise.sources.storage import list_files, scratch_dir
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming import books, ingest, streaks, vocabulary
 from shelfwise.streaming.runtime import replay
@@ -20,11 +20,9 @@ BATCHES = 3
 
 def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct sound reviews of the delivery's CSV files, landed as they arrive."""
-    inbox, output = scratch_dir(spark, "inbox"), scratch_dir(spark, "stream")
-    records = tables.review_records(spark, data_dir)
-    delivery.unpack_reviews(records, inbox)
-    files = records.select("file_name").distinct().count()
-    ingest.start_ingest(spark, f"{inbox}/reviews", output, max(math.ceil(files / BATCHES), 1)).awaitTermination()
+    inbox, output = f"{delivery.unpack(spark, data_dir, with_products=False)}/reviews", scratch_dir(spark, "stream")
+    files_per_batch = max(math.ceil(list_files(spark, inbox).count() / BATCHES), 1)
+    ingest.start_ingest(spark, inbox, output, files_per_batch).awaitTermination()
     return delivery.sound_reviews(ingest.ingested_records(spark, output))
 
 

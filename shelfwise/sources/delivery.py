@@ -64,6 +64,15 @@ def rejects(parsed: DataFrame, *extra: str) -> DataFrame:
     return parsed.where(F.col("status") == REJECTED).select(*extra, "file_name", "raw_text")
 
 
+def unpack(spark: SparkSession, archive: str, with_products: bool = True) -> str:
+    """Restore an archived delivery as files in a scratch folder, and return their location."""
+    location = storage.scratch_dir(spark, "delivery")
+    unpack_reviews(tables.review_records(spark, archive), location)
+    if with_products:
+        unpack_products(tables.product_lines(spark, archive), location)
+    return location
+
+
 def unpack_reviews(records: DataFrame, location: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Restore archived records as CSV files under ``<location>/reviews``.
 
@@ -91,7 +100,7 @@ def unpack_products(lines: DataFrame, location: str) -> None:
 
 
 def _has_oversized_file(spark: SparkSession, path: str) -> bool:
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files = storage.list_files(spark, path)
     if storage.estimated_bytes(files) <= MAX_WHOLE_FILE_BYTES:
         return False
     return files.agg(F.max("length")).first()[0] > MAX_WHOLE_FILE_BYTES

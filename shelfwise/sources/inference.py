@@ -83,9 +83,9 @@ def _level(parent: Column, members: Column) -> Column:
 
 def _last_entries(members: Column) -> Column:
     """An object's entries. Of a name that is written twice, the last counts."""
-    from_the_end = F.reverse(F.map_keys(members))
+    names_from_last = F.reverse(F.map_keys(members))
     return F.filter(
-        F.map_entries(members), lambda entry, index: index + F.array_position(from_the_end, entry.key) == F.size(members)
+        F.reverse(F.map_entries(members)), lambda entry, at: F.array_position(names_from_last, entry.key) == at + 1
     )
 
 

@@ -57,7 +57,7 @@ class Database:
                 if _count(connection, staging) == expected:
                     self._swap(connection, staging, table)
                     return
-        raise RuntimeError(f"{staging} did not hold {expected} rows after {LOAD_ATTEMPTS} attempts; {table} is unchanged.")
+        raise RuntimeError(f"No load left exactly {expected} rows in {staging}; {table} is unchanged.")
 
     def read_table(self, table: str, split_column: str, split_points: Sequence[int]) -> DataFrame:
         """Read a table in parallel, one task per range of an integer column."""

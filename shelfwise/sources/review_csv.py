@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfwise.functions.text import parse_integer
 from shelfwise.sources.schemas import OK, REJECTED, REVIEW_FIELDS, SKIPPED, ddl
@@ -25,6 +26,7 @@ HEADER = ",asin,helpful,overall,reviewText,reviewTime,reviewerID,reviewerName,su
 DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "multiLine": "true"}
 
 _TEXT_SCHEMA = ddl(dict.fromkeys([*REVIEW_FIELDS, "malformed"], "string"))
+_FILE_SCHEMA = StructType([StructField(name, StringType()) for name in [*HEADER.split(","), "malformed"]])
 _LENIENT = {**DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
 _FILE_OPTIONS = {**_LENIENT, "header": "true", "recursiveFileLookup": "true"}
 
@@ -39,12 +41,12 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
     Records may span lines, so Spark reads each file in one task.
     """
-    return _from_files(spark.read.schema(_TEXT_SCHEMA).options(**_FILE_OPTIONS).csv(path))
+    return _from_files(spark.read.schema(_FILE_SCHEMA).options(**_FILE_OPTIONS).csv(path))
 
 
 def watch_files(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """:func:`read_files` as a stream over the files that arrive in a folder."""
-    reader = spark.readStream.schema(_TEXT_SCHEMA).options(**_FILE_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.schema(_FILE_SCHEMA).options(**_FILE_OPTIONS, maxFilesPerTrigger=files_per_batch)
     return _from_files(reader.csv(path))
 
 
@@ -82,12 +84,14 @@ def read_export(spark: SparkSession, path: str, schema: str = ddl(REVIEW_FIELDS)
     """Read what :func:`write_export` wrote."""
     # Spark takes any field that equals the null marker for null, quoted or not. With a marker that no
     # text equals, only unquoted empty fields are.
-    return spark.read.schema(schema).options(**DIALECT, header="true", mode="FAILFAST", nullValue=uuid.uuid4().hex).csv(path)
+    reader = spark.read.options(**DIALECT, header="true", mode="FAILFAST", nullValue=uuid.uuid4().hex)
+    return reader.schema(schema).csv(path)
 
 
 def _from_files(fields: DataFrame) -> DataFrame:
     located = fields.select(
-        "*",
+        *(F.col(f"`{delivered}`").alias(name) for delivered, name in zip(HEADER.split(","), REVIEW_FIELDS)),
+        "malformed",
         F.lit(None).cast("bigint").alias("record_no"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("malformed").isNull().alias("complete"),

@@ -90,12 +90,23 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location with its file system and full path, so that it means the same wherever it is stored."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)
 
 
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """The ``path`` and ``length`` of every data file under a folder. Contents are read only if selected."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Make a folder unless it exists."""
     file_system, path = _resolve(spark, location)

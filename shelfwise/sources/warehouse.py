@@ -33,7 +33,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = storage.absolute(spark, path)
         self.version = self._newest_version()
         commit = json.loads(storage.read_text(spark, self._commit_file(self.version))) if self.version else {}
         self.last_batch_id: int = commit.get("last_batch_id", -1)
@@ -48,10 +48,10 @@ class Warehouse:
         base, *upserts = self._parts(name)
         if not upserts:
             return base
-        key = self._tables[name]["key"]
+        key, removed_when = self._tables[name]["key"], self._tables[name]["removed_when"]
         changed = reduce(DataFrame.union, upserts).select(*key)
         untouched = base.join(changed, [base[column].eqNullSafe(changed[column]) for column in key], "left_anti")
-        return untouched.unionByName(_newest_rows(upserts, key))
+        return untouched.unionByName(_newest_rows(upserts, key).where(~F.expr(removed_when)))
 
     def folder(self, name: str) -> str:
         """The folder of an export, a model or a table that was written whole."""
@@ -107,9 +107,10 @@ class Warehouse:
             self._tables[name] = {"folders": [part], "schema": rows.select(*columns).schema.jsonValue()}
         return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removed_when: str = "false") -> DataFrame:
         """Let ``rows`` take the place of all stored rows with the same key, and return them as stored.
 
+        A row that meets the SQL condition ``removed_when`` deletes its key from an existing table instead.
         Only ``rows`` are written, so the cost follows the size of the change and not that of the table.
         """
         if name not in self:
@@ -117,9 +118,10 @@ class Warehouse:
         table = self._tables[name]
         folders = table["folders"]
         if len(folders) > MAX_UPSERT_FOLDERS:
-            folders = [folders[0], self._write(name, _newest_rows(self._parts(name)[1:], key))]
-        self._tables[name] = {**table, "folders": [*folders, self._write(name, rows)], "key": list(key)}
-        return self._parts(name, start=len(folders))[0]
+            folders = [folders[0], self._write(name, _newest_rows(self._parts(name, start=1), key))]
+        folders = [*folders, self._write(name, rows)]
+        self._tables[name] = {**table, "folders": folders, "key": list(key), "removed_when": removed_when}
+        return self._parts(name, start=-1)[0]
 
     def compact(self, name: str) -> None:
         """Rewrite a table and its upserts as one folder."""

@@ -17,7 +17,9 @@ from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming import runtime
 
 
-def start_correlation(reviews: DataFrame, products: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_correlation(
+    reviews: DataFrame, products: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Publish ``correlation`` of price and review length after every batch. ``products`` is static.
 
     The state is a count and a sum per book, from which the coefficient is derived anew each time.
@@ -27,7 +29,8 @@ def start_correlation(reviews: DataFrame, products: DataFrame, output: str, inte
         warehouse.upsert("book_lengths", changed_books, ["asin"])
         lengths = warehouse.read("book_lengths")
         seen = lengths.agg(F.coalesce(F.sum("reviews"), F.lit(0))).scalar().alias("reviews_seen")
-        publish_report(warehouse, "correlation", correlate(books.listing_observations(lengths, products)).select(seen, "*"))
+        observations = books.listing_observations(lengths, products)
+        publish_report(warehouse, "correlation", correlate(observations).select(seen, "n", "r"))
 
     return runtime.commit_each_batch(books.average_lengths(reviews), output, publish, interval)
 

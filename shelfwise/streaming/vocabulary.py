@@ -22,10 +22,10 @@ def start_vocabulary(reviews: DataFrame, output: str, interval: str | None = Non
     uses = texts.select("asin", F.explode(F.array_append(text.terms_as_written(), _ANY_TERM)).alias("term"))
     first_uses = runtime.drop_seen(uses.withColumn("term", F.lower("term")), ["asin", "term"])
     counts = (
-        tfidf.tokenize(texts, F.lit(False).alias("is_first_use"))
+        tfidf.tokenize(texts, F.lit(False).alias("is_first"))
         .union(first_uses.select(F.lit(True), "term"))
         .groupBy("term")
-        .agg(F.count_if(~F.col("is_first_use")).alias("occurrences"), F.count_if("is_first_use").alias("docs_with_term"))
+        .agg(F.count_if(~F.col("is_first")).alias("occurrences"), F.count_if("is_first").alias("docs_with_term"))
     )
     return runtime.commit_each_batch(
         counts, output, lambda warehouse, changed: warehouse.upsert("vocabulary", changed, ["term"]), interval

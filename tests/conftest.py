@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -34,6 +36,12 @@ def spark(request, tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         # Far from UTC, to expose any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -44,6 +52,19 @@ def spark(request, tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def event_log(spark):
+    with next(Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")).open(errors="replace") as log:
+        yield log
+
+
+@pytest.fixture(autouse=True)
+def no_plan_that_cannot_scale(event_log):
+    """Inspect every plan that a test ran, those of intermediate tables included."""
+    yield
+    assert not set(re.findall(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", event_log.read()))
+
+
 @pytest.fixture(scope="session")
 def made_up_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("made_up"), **made_up.all_tables())

@@ -32,7 +32,12 @@ SCHEMAS = {
     ],
     "review_records": [("record_no", pa.int64()), *_RAW],
     "product_lines": [("line_no", pa.int64()), *_RAW],
-    "review_changes": [("change_id", pa.int64()), ("op", pa.string()), ("changed_at", pa.timestamp("us", "UTC")), *_REVIEW],
+    "review_changes": [
+        ("change_id", pa.int64()),
+        ("op", pa.string()),
+        ("changed_at", pa.timestamp("us", "UTC")),
+        *_REVIEW,
+    ],
     "search_phrases": [("search_id", pa.int64()), ("phrase", pa.string())],
     "events": [
         ("event_id", pa.int64()),
@@ -66,7 +71,7 @@ ODD_TEXTS = [
     "# not a comment",
     "café no break Kelvin ÉCOLE 書 \U0001f4da",
 ]
-ODD_VOTES = [None, "", "[3, 2]", "[1,2]", "[1, 2]\n", "[-1, 2]", "[007, 010]", "[1, 1234567890]", "[999999999, 999999999]"]
+ODD_VOTES = [None, "", "[3, 2]", "[1,2]", "[1, 2]\n", "[-1, 2]", "[007, 010]", "[1, 1234567890]", "[9, 999999999]"]
 ODD_PRICES = [None, 0.0, -0.0, -1.0, math.nan, math.inf, -math.inf, 1e-60, 250.0]
 PATHS = [
     ["Books", "Fantasy", "Dragons"],

@@ -30,7 +30,8 @@ def run_summary(data_dir):
 
 def test_price_length_correlation_job(spark, data_dir):
     points = listing_points(brute_force.delivered_reviews(data_dir), brute_force.delivered_products(data_dir))
-    assert_same_rows(end_to_end.price_length_correlation_job(spark, data_dir), [(len(points), brute_force.pearson(points))])
+    expected = [(len(points), brute_force.pearson(points))]
+    assert_same_rows(end_to_end.price_length_correlation_job(spark, data_dir), expected)
 
 
 def test_complete_review_correlation_job_reports_agreement(spark, data_dir, caplog):
@@ -47,7 +48,8 @@ def test_complete_review_correlation_job_reports_agreement(spark, data_dir, capl
 
 
 def test_book_tfidf_job(spark, data_dir):
-    assert_same_rows(end_to_end.book_tfidf_job(spark, data_dir), brute_force.tfidf(brute_force.delivered_reviews(data_dir)))
+    expected = brute_force.tfidf(brute_force.delivered_reviews(data_dir))
+    assert_same_rows(end_to_end.book_tfidf_job(spark, data_dir), expected)
 
 
 def test_hashed_tfidf_job(spark, data_dir):
@@ -61,7 +63,8 @@ def test_the_sample_goes_through_csv_unchanged(spark, data_dir):
     sample = sorted(corpus, key=lambda review: review["review_id"])[:100]
     texts = [(review["review_id"], review["asin"], review["review_text"]) for review in sample]
     assert_same_rows(ingestion.csv_sample_roundtrip(spark, data_dir), texts)
-    assert_same_rows(end_to_end.sample_tfidf_job(spark, data_dir), brute_force.hashed_rows(sample, sample, ("review_id", "asin")))
+    vectors = brute_force.hashed_rows(sample, sample, ("review_id", "asin"))
+    assert_same_rows(end_to_end.sample_tfidf_job(spark, data_dir), vectors)
 
 
 def test_an_unbroken_run(spark, data_dir):
@@ -69,9 +72,12 @@ def test_an_unbroken_run(spark, data_dir):
 
 
 def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, made_up_dir, tmp_path, monkeypatch):
+    def fail_half_way(corpus):
+        return corpus.counts.where("term < 'tea' OR raise_error('stopped') IS NULL")
+
     output = str(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(Corpus, "scores", lambda self: self.counts.where("term < 'tea' OR raise_error('stopped') IS NULL"))
+        patch.setattr(Corpus, "scores", fail_half_way)
         analytics.run_all(spark, made_up_dir, output)
     finished = Warehouse(spark, output)
     assert "correlation" in finished and "tfidf" not in finished

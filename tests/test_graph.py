@@ -26,7 +26,8 @@ def books_and_links(data_dir, relation):
 
 def frames(spark, books, links):
     ends = {"asin": [link[0] for link in links], "other_asin": [link[1] for link in links]}
-    return small_table(spark, {"asin": list(books)}, "asin string"), small_table(spark, ends, "asin string, other_asin string")
+    nodes = small_table(spark, {"asin": list(books)}, "asin string")
+    return nodes, small_table(spark, ends, "asin string, other_asin string")
 
 
 def pagerank(books, links, iterations):
@@ -61,7 +62,8 @@ def test_pagerank_with_a_salted_hub(spark):
 
 
 def test_bought_together_groups(spark, data_dir):
-    assert_same_rows(catalog.bought_together_groups(spark, data_dir), groups(*books_and_links(data_dir, "bought_together")))
+    expected = groups(*books_and_links(data_dir, "bought_together"))
+    assert_same_rows(catalog.bought_together_groups(spark, data_dir), expected)
 
 
 def test_long_chains_become_one_group_each(spark):
@@ -80,7 +82,8 @@ def test_hops_to_top_book(spark, data_dir):
         if not steps:
             break
         found.update({asin: (hops, min(targets)) for asin, targets in steps.items()})
-    assert_same_rows(catalog.hops_to_top_book(spark, data_dir), [(asin, *found.get(asin, (None, None))) for asin in books])
+    expected = [(asin, *found.get(asin, (None, None))) for asin in books]
+    assert_same_rows(catalog.hops_to_top_book(spark, data_dir), expected)
 
 
 def test_spread_genres(spark, data_dir):

@@ -52,7 +52,7 @@ def test_wide_vectors(spark, data_dir, corpus):
 def test_weights_of_the_saved_model(spark, data_dir, corpus):
     frequency = Counter(bucket for review in corpus for bucket in brute_force.buckets(review["review_text"], 20))
     size = len(corpus)
-    expected = [(bucket, frequency[bucket], size, math.log((size + 1) / (frequency[bucket] + 1))) for bucket in range(20)]
+    expected = [(b, frequency[b], size, math.log((size + 1) / (frequency[b] + 1))) for b in range(20)]
     assert_same_rows(hashed.idf_weights(spark, data_dir), expected)
 
 
@@ -61,5 +61,6 @@ def test_collision_report(spark, data_dir, corpus):
     expected = []
     for width in (20, 1024, 262_144):
         sizes = Counter(brute_force.murmur3(token) % width for token in tokens).values()
-        expected.append((width, len(tokens), len(sizes), sum(size for size in sizes if size > 1), max(sizes, default=0)))
+        colliding = sum(size for size in sizes if size > 1)
+        expected.append((width, len(tokens), len(sizes), colliding, max(sizes, default=0)))
     assert_same_rows(hashed.hash_collision_report(spark, data_dir), expected)

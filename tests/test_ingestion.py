@@ -1,6 +1,7 @@
 """Parsing, schema inference, landing, loads and exports. All broken records here are made up."""
 
 import itertools
+import os
 import re
 from collections import Counter
 
@@ -17,6 +18,7 @@ from tests.conftest import session_settings
 
 # Every text of up to four of the characters that CSV treats specially.
 TRICKY_TEXTS = ["".join(text) for size in range(5) for text in itertools.product('",\\\n\r a', repeat=size)]
+TRICKY_REVIEWS = [{"review_id": n, "review_text": text, "summary": text} for n, text in enumerate(TRICKY_TEXTS)]
 
 
 def test_scan_reviews_csv(spark, data_dir):
@@ -34,8 +36,7 @@ def test_a_record_that_breaks_off_in_its_last_field_is_rejected(spark):
 
 
 def test_tricky_texts_survive_both_parsers(spark, tmp_path):
-    reviews = [{"review_id": number, "review_text": text, "summary": text} for number, text in enumerate(TRICKY_TEXTS)]
-    rows = [{"record_no": r["review_id"], "file_name": "f", "raw_text": made_up.csv_record(r)} for r in reviews]
+    rows = [{"record_no": r["review_id"], "file_name": "f", "raw_text": made_up.csv_record(r)} for r in TRICKY_REVIEWS]
     records = made_up.frame(spark, "review_records", rows)
     delivery.unpack_reviews(records, str(tmp_path))
     expected = [(number, text or None, text or None) for number, text in enumerate(TRICKY_TEXTS)]
@@ -56,7 +57,7 @@ def test_files_parse_like_the_archive_they_came_from(spark, data_dir, tmp_path):
 
 
 def test_one_large_file_is_split_over_tasks_and_keeps_its_records_in_order(spark, tmp_path, monkeypatch):
-    texts = [made_up.csv_record({"review_id": n, "review_text": text, "summary": text}) for n, text in enumerate(TRICKY_TEXTS)]
+    texts = [made_up.csv_record(review) for review in TRICKY_REVIEWS]
     damaged = ['1,B,,5,a 5" disk,,,,,', '2,B,,5,"breaks off', "3,B,,5,next,,,,,", '4,B,,5,another 5" disk,,,,,']
     texts = [review_csv.HEADER, *texts[:900], *damaged, "", *texts[900:], '5,B,,5,"breaks off at the end']
     (tmp_path / "reviews").mkdir()
@@ -180,7 +181,7 @@ def test_a_second_collection_load_replaces_the_first(spark, tmp_path):
     for asin in ("first", "second"):
         lines = [{"line_no": 1, "file_name": "f", "raw_text": f"{{asin: '{asin}'}}"}]
         source = made_up.write_tables(tmp_path / asin, product_lines=lines)
-        serving.load_product_collection(spark, source, str(tmp_path / "output"), "site_catalog")
+        serving.load_product_collection(spark, source, os.path.relpath(tmp_path / "the output"), "site_catalog")
         assert_same_rows(spark.table("site_catalog").select("asin"), [(asin,)])
 
 

@@ -38,12 +38,15 @@ def upserted(stored, delivered, key):
 
 def test_merge_review_delivery(spark, data_dir):
     merged = upserted(brute_force.table(data_dir, "reviews"), brute_force.delivered_reviews(data_dir), "review_id")
-    assert_same_rows(merges.merge_review_delivery(spark, data_dir), [(*row.values(), outcome) for row, outcome in merged])
+    expected = [(*row.values(), outcome) for row, outcome in merged]
+    assert_same_rows(merges.merge_review_delivery(spark, data_dir), expected)
 
 
 def test_upsert_catalog(spark, data_dir):
     merged = upserted(brute_force.table(data_dir, "products"), brute_force.delivered_products(data_dir), "asin")
-    expected = [(*list(row.values())[:7], (row["related"] or {}).get("also_bought"), outcome) for row, outcome in merged]
+    expected = [
+        (*list(row.values())[:7], (row["related"] or {}).get("also_bought"), outcome) for row, outcome in merged
+    ]
     assert_same_rows(merges.upsert_catalog(spark, data_dir), expected)
 
 

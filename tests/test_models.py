@@ -37,7 +37,8 @@ def test_the_rating_model_beats_the_mean_and_can_be_reused(spark, sample_dir, tm
     assert quality.rmse == pytest.approx(math.sqrt(fmean(error**2 for error in errors)))
     assert quality.rmse < 0.9 * quality.baseline_rmse
 
-    fresh = made_up.frame(spark, "reviews", [{"review_text": "wonderful, loved it"}, {"review_text": "dull and boring"}])
+    texts = ["wonderful, loved it", "dull and boring"]
+    fresh = made_up.frame(spark, "reviews", [{"review_text": text} for text in texts])
     praise, blame = rating.predict(PipelineModel.load(warehouse.folder("rating_model")), fresh).collect()
     assert praise.predicted > blame.predicted + 1
 
@@ -74,7 +75,8 @@ def test_genre_predictions_cover_held_out_and_unlabelled_books(spark, data_dir):
 
 
 def test_the_genre_model_beats_the_commonest_genre(spark, sample_dir, tmp_path):
-    warehouse = training.train_genre(tables.reviews(spark, sample_dir), tables.products(spark, sample_dir), str(tmp_path))
+    reviews, products = tables.reviews(spark, sample_dir), tables.products(spark, sample_dir)
+    warehouse = training.train_genre(reviews, products, str(tmp_path))
     accuracy = fmean(listed == guess for _, listed, guess in rows_of(warehouse.read("genre_predictions")) if listed)
     quality = warehouse.read("genre_quality").first()
     assert quality.accuracy == pytest.approx(accuracy)
@@ -100,7 +102,8 @@ def test_every_reviewer_gets_ten_unread_books_or_all_there_are(spark, data_dir):
 
 def test_recommendations_beat_the_most_popular_books(spark, sample_dir, tmp_path):
     warehouse = training.train_recommender(tables.reviews(spark, sample_dir), str(tmp_path))
-    held_out = {(r["reviewer_id"], r["asin"]) for r in brute_force.table(sample_dir, "reviews") if r["review_id"] % 5 == 0}
+    reviews = brute_force.table(sample_dir, "reviews")
+    held_out = {(r["reviewer_id"], r["asin"]) for r in reviews if r["review_id"] % 5 == 0}
     quality = warehouse.read("recommendation_quality").first()
     assert quality.hits == len(held_out & set(rows_of(warehouse.read("recommendations").select("reviewer_id", "asin"))))
     assert quality.hits > 1.15 * quality.baseline_hits > 0
@@ -121,7 +124,8 @@ def check_shelves(spark, data_dir):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     ids, members = np.unique([row[1] for row in result], return_inverse=True)
     assert set(ids) <= set(range(12))
-    distances = np.array([np.linalg.norm(vectors - vectors[members == i].mean(axis=0), axis=1) for i in range(len(ids))])
+    means = [vectors[members == cluster].mean(axis=0) for cluster in range(len(ids))]
+    distances = np.array([np.linalg.norm(vectors - mean, axis=1) for mean in means])
     own = distances[members, np.arange(len(result))]
     assert [row[2] for row in result] == pytest.approx(own, abs=1e-7)
     assert np.mean(own <= distances.min(axis=0) + 1e-9) >= 0.97
@@ -148,4 +152,4 @@ def test_topics_follow_genres(spark, sample_dir):
     mixes = brute_force.grouped((asin, (share, topic)) for asin, topic, share, _ in result if genres.get(asin))
     by_topic = brute_force.grouped((max(mix)[1], genres[asin]) for asin, mix in mixes.items())
     purity = sum(max(Counter(members).values()) for members in by_topic.values()) / len(mixes)
-    assert purity > 0.5
+    assert purity > 0.8

@@ -81,7 +81,8 @@ def test_bootstrap_agrees_with_resampling_and_with_itself(spark, sample_dir):
 
 
 def test_bootstrap_of_an_undefined_correlation(spark):
-    assert rows_of(robustness.bootstrap_interval(points_frame(spark, [(1, 2), (1, 3)]))) == [(2, None, None, None, None)]
+    one_price = points_frame(spark, [(1, 2), (1, 3)])
+    assert rows_of(robustness.bootstrap_interval(one_price)) == [(2, None, None, None, None)]
 
 
 def test_regression_agrees_with_numpy(spark, data_dir):

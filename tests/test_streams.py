@@ -62,7 +62,7 @@ def test_hashed_scoring(spark, data_dir):
 def test_hashed_scoring_resumes(spark, tmp_path):
     corpus = [{"review_text": "good book"}, {"review_text": "bad book"}]
     model = HashedTfidf.fit(made_up.frame(spark, "reviews", corpus))
-    changes = [{"change_id": 1, "review_id": 7, "review_text": "good"}, {"change_id": 2, "review_id": 7, "review_text": "new"}]
+    changes = [{"change_id": n, "review_id": 7, "review_text": text} for n, text in enumerate(["good", "new"])]
     output = run_with_a_stop(
         spark, tmp_path, "review_changes", changes[:1], changes, lambda rows, to: ingest.start_scoring(rows, model, to)
     )
