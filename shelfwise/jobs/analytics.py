@@ -10,8 +10,8 @@ from shelfwise.jobs.report import publish_report
 from shelfwise.models.hashed_tfidf import DEFAULT_WIDTH, HashedTfidf
 from shelfwise.operators import books, correlation, prepare, tfidf
 from shelfwise.sources import delivery, review_csv
-from shelfwise.sources.storage import materialize
 from shelfwise.sources.warehouse import Warehouse
+from shelfwise.storage import materialize
 
 AGREEMENT_TOLERANCE = 1e-9
 

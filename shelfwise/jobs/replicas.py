@@ -17,8 +17,8 @@ from shelfwise.operators.books import of_books
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.tfidf import Corpus
 from shelfwise.sources.schemas import REVIEW_FIELDS
-from shelfwise.sources.storage import materialize
 from shelfwise.sources.warehouse import Warehouse
+from shelfwise.storage import materialize
 
 
 class ReviewReplica:

@@ -12,8 +12,8 @@ from shelfwise.models import genre, helpfulness, rating, recommend
 from shelfwise.models.holdout import is_held_out
 from shelfwise.operators import books, prepare
 from shelfwise.operators.tfidf import Corpus
-from shelfwise.sources.storage import materialize
 from shelfwise.sources.warehouse import Warehouse
+from shelfwise.storage import materialize
 
 
 def train_rating(reviews: DataFrame, output: str) -> Warehouse:

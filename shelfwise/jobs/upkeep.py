@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfwise.operators import changes, quality
 from shelfwise.sources import catalog_json, delivery, review_csv
 from shelfwise.sources.schemas import OK, PRODUCT_FIELDS, REJECTED, REVIEW_FIELDS
-from shelfwise.sources.storage import materialize
 from shelfwise.sources.warehouse import Warehouse
+from shelfwise.storage import materialize
 
 
 def validate_reviews(reviews: DataFrame, products: DataFrame, output: str) -> Warehouse:

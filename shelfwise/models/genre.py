@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import highest_first, top_per_group
-from shelfwise.sources.storage import materialize, materialize_with
+from shelfwise.storage import materialize, materialize_with
 
 
 def fit(counts: DataFrame, labels: DataFrame, terms_per_genre: int = 200) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.ml.feature import IDF, HashingTF, IDFModel, Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.sources.storage import small_table
+from shelfwise.storage import small_table
 
 DEFAULT_WIDTH = 20
 WIDE = 2**18

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.reviews import rating, votes
 from shelfwise.functions.text import filled_review_length
 from shelfwise.operators.ranking import average_ranks
-from shelfwise.sources.storage import materialize_with
+from shelfwise.storage import materialize_with
 
 
 def was_helpful() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.reviews import STARS
 from shelfwise.functions.text import terms
-from shelfwise.sources.storage import materialize_with
+from shelfwise.storage import materialize_with
 
 
 def fit(training: DataFrame, vocabulary_size: int = 512, ridge: float = 2.0) -> PipelineModel:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import top_per_group, total_before
-from shelfwise.sources.storage import materialize, materialize_with
+from shelfwise.storage import materialize, materialize_with
 
 READING = ["reviewer_id", "asin"]
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise.models.vectors import book_vectors, number_terms
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.tfidf import Corpus
-from shelfwise.sources.storage import materialize, small_table
+from shelfwise.storage import materialize, small_table
 
 # A term counts if it is found in this many books, and in one in so many of all books. The second rule
 # bounds the vectors' width by a multiple of the average book's vocabulary.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfwise.models.vectors import book_vectors
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.tfidf import Corpus
-from shelfwise.sources.storage import small_table
+from shelfwise.storage import small_table
 
 LEADING_TERMS = 10
 _TINY = 1e-9

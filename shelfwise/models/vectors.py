@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from shelfwise.operators.ranking import total_before
-from shelfwise.sources.storage import materialize_with, scratch_dir
-from shelfwise.sources.tables import spread
+from shelfwise.storage import materialize_with, scratch_dir, spread
 
 
 def number_terms(vocabulary: DataFrame) -> tuple[DataFrame, int]:

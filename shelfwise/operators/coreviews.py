@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import lookup, tiled_join
 from shelfwise.operators.ranking import top_per_group
-from shelfwise.sources.storage import materialize, materialize_with
+from shelfwise.storage import materialize, materialize_with
 
 MIN_SHARED = 2
 _READING = ["asin", "reviewer_id"]

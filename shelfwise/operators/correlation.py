@@ -12,7 +12,7 @@ from shelfwise.functions.reviews import rating, utc_year
 from shelfwise.operators import books, prepare, ranking
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.quality import recency, submission_key
-from shelfwise.sources.storage import materialize, materialize_with
+from shelfwise.storage import materialize, materialize_with
 
 
 def correlate(observations: DataFrame, x: str = "price", y: str = "avg_length") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import lookup, repeated_lookup
-from shelfwise.sources.storage import materialize, materialize_with
+from shelfwise.storage import checkpoint, materialize, materialize_with
 
 
 def pagerank(books: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -31,22 +31,16 @@ def pagerank(books: DataFrame, links: DataFrame, iterations: int = 20, damping:
     nodes, (n, dead_ends) = materialize_with(degrees, F.array(F.count("*"), F.count_if(dead_end)))
     n = max(n, 1)
 
-    share = (F.col("score") / F.col("out_links")).alias("received")
-    totals = [F.sum(name).alias(name) for name in ("out_links", "in_links", "received")]
-    scores, stranded = nodes.withColumn("score", F.lit(1 / n)), dead_ends / n
+    dead_end_total = F.coalesce(F.sum(F.when(dead_end, F.col("score"))), F.lit(0.0))
+    unvisited = nodes.select("asin", "out_links", F.lit(0.0).alias("received"))
+    scores, stranded = nodes.select("asin", "out_links", F.lit(1 / n).alias("score")), dead_ends / n
     with repeated_lookup(links, "asin", scores) as follow:
         for _ in range(iterations):
-            arrivals = follow(scores.where(~dead_end).select("asin", share))
-            base = (1 - damping + damping * stranded) / n
-            scores, stranded = materialize_with(
-                arrivals.select(F.col("other_asin").alias("asin"), "received")
-                .unionByName(nodes.withColumn("received", F.lit(0.0)), allowMissingColumns=True)
-                .groupBy("asin")
-                .agg(*totals)
-                .select(*nodes.columns, (base + damping * F.col("received")).alias("score")),
-                F.coalesce(F.sum(F.when(dead_end, F.col("score"))), F.lit(0.0)),
-            )
-    return scores.select("asin", "score", "in_links")
+            arrivals = follow(scores).select("other_asin", F.lit(0), F.col("score") / F.col("out_links"))
+            score = (1 - damping + damping * stranded) / n + damping * F.sum("received")
+            updated = unvisited.union(arrivals).groupBy("asin").agg(F.sum("out_links"), score)
+            scores, stranded = materialize_with(updated.toDF("asin", "out_links", "score"), dead_end_total, checkpoint)
+    return scores.join(nodes, "asin").select("asin", "score", "in_links")
 
 
 def connected_groups(books: DataFrame, links: DataFrame) -> DataFrame:

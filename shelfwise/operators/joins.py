@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from shelfwise.sources import storage
+from shelfwise import storage
 
 MAX_SALTS = 1024
 _SALT = "_salt"

@@ -9,7 +9,7 @@ from shelfwise.functions.catalog import is_usable_price
 from shelfwise.functions.text import review_length
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import total_before
-from shelfwise.sources.storage import materialize
+from shelfwise.storage import materialize
 
 
 def review_texts(reviews: DataFrame) -> DataFrame:

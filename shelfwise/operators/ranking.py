@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import lookup
-from shelfwise.sources.storage import materialize
+from shelfwise.storage import materialize
 
 
 def highest_first(score: Column | str, decimals: int = 9) -> Column:

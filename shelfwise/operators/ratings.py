@@ -10,7 +10,7 @@ from shelfwise.functions.text import review_length
 from shelfwise.operators.books import of_books
 from shelfwise.operators.joins import lookup, repeated_lookup
 from shelfwise.operators.ranking import top_per_group
-from shelfwise.sources.storage import materialize, materialize_with
+from shelfwise.storage import checkpoint, materialize, materialize_with
 
 
 def rating_summary(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def debiased_ratings(reviews: DataFrame, iterations: int = 10, shrinkage: float
     ):
         for _ in range(iterations - 1):
             with_book_offset = add_book(with_reviewer_offset.groupBy("asin").agg(offset))
-            with_reviewer_offset = add_reviewer(materialize(with_book_offset.groupBy("reviewer_id").agg(offset)))
+            with_reviewer_offset = add_reviewer(checkpoint(with_book_offset.groupBy("reviewer_id").agg(offset)))
         return materialize(
             with_reviewer_offset.groupBy("asin").agg(
                 F.sum("reviews").alias("reviews"),

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import stats
 from shelfwise.operators.correlation import correlate
 from shelfwise.operators.ranking import highest_first, top_rows
-from shelfwise.sources.storage import materialize, small_table
-from shelfwise.sources.tables import spread
+from shelfwise.storage import materialize, small_table, spread
 
 # P(X <= k) for a Poisson variable with mean 1; the tail beyond the last entry is below 1e-10.
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(13)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import lookup, salted_join, tiled_join
 from shelfwise.operators.tfidf import Corpus
-from shelfwise.sources.storage import materialize
+from shelfwise.storage import materialize
 
 # Keeps rounding from pruning a pair that lies on the threshold.
 _SLACK = 1e-9

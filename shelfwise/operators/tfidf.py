@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.text import has_terms, terms_as_written
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import highest_first, top_rows
-from shelfwise.sources.storage import materialize
+from shelfwise.storage import materialize
 
 
 def tokenize(rows: DataFrame, *keep: Column | str, text: str = "review_text") -> DataFrame:
@@ -63,30 +63,45 @@ class Corpus:
         """One row: ``n_docs``."""
         return self.counts.agg(F.count_distinct(self.document).alias("n_docs"))
 
-    def vocabulary(self) -> DataFrame:
-        """Per term: ``docs_with_term``, ``n_docs`` and ``idf``."""
+    def vocabulary(self, counts: DataFrame | None = None) -> DataFrame:
+        """Per term: ``docs_with_term``, ``n_docs`` and ``idf``. ``counts`` may narrow it to some whole terms."""
         return (
-            self.counts.groupBy("term")
+            (self.counts if counts is None else counts)
+            .groupBy("term")
             .agg(F.count("*").alias("docs_with_term"))
             .withColumn("n_docs", self.size().scalar())
             .withColumn("idf", idf(F.col("n_docs"), F.col("docs_with_term")))
         )
 
+    def counts_of(self, terms: DataFrame) -> DataFrame:
+        """The counts of the given terms."""
+        return lookup(self.counts, terms.select("term").distinct(), "term", "left_semi")
+
     def with_tf(self, counts: DataFrame) -> DataFrame:
-        """Add ``doc_length`` and ``tf`` to some or all of the corpus's counts."""
+        """Add ``doc_length`` and ``tf`` to any of the corpus's counts."""
         joined = lookup(counts, self.lengths(), self.document)
         return joined.select(*counts.columns, "doc_length", (F.col("occurrences") / F.col("doc_length")).alias("tf"))
 
     def with_idf(self, counts: DataFrame) -> DataFrame:
-        """Add ``docs_with_term`` and ``idf`` to some or all of the corpus's counts."""
-        joined = lookup(counts, self.vocabulary().drop("n_docs"), "term")
+        """Add ``docs_with_term`` and ``idf`` to the corpus's counts, or to :meth:`counts_of` some terms."""
+        joined = lookup(counts, self.vocabulary(counts).drop("n_docs"), "term")
         return joined.select(*counts.columns, "docs_with_term", "idf")
 
-    def scores(self, counts: DataFrame | None = None) -> DataFrame:
-        """The corpus's counts, or just those given, with ``tf``, ``idf`` and their product ``tfidf``."""
-        weighted = self.with_idf(self.with_tf(self.counts if counts is None else counts))
+    def scores(self, terms: DataFrame | None = None) -> DataFrame:
+        """The counts of all terms, or just those given, with ``tf``, ``idf`` and their product ``tfidf``."""
+        weighted = self.with_tf(self.with_idf(self.counts if terms is None else self.counts_of(terms)))
         return weighted.withColumn("tfidf", F.col("tf") * F.col("idf"))
 
+    def largest_counts(self, k: int = 20) -> DataFrame:
+        """:func:`top_by_occurrences`, with lengths joined to the winners only."""
+        winners = self.counts.orderBy(F.desc("occurrences"), "asin", "term").limit(k)
+        return top_by_occurrences(self.with_tf(winners), k)
+
+    def rarest_terms(self, k: int = 20) -> DataFrame:
+        """:func:`top_by_idf`, with books joined to the ``k`` rarest terms only."""
+        winners = self.vocabulary().orderBy("docs_with_term", "term").limit(k)
+        return top_by_idf(lookup(self.counts, winners, "term"), k)
+
 
 def top_by_occurrences(frequencies: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` largest counts of a term within one book."""

@@ -10,7 +10,7 @@ from shelfwise.functions.reviews import utc_year
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import top_per_group
 from shelfwise.operators.tfidf import tokenize
-from shelfwise.sources.storage import materialize, materialize_with
+from shelfwise.storage import materialize, materialize_with
 
 
 def praise_and_blame(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:

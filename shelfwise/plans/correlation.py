@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.functions import stats
 from shelfwise.operators import books, correlation, robustness
-from shelfwise.sources.storage import scratch_dir
 from shelfwise.sources.tables import products, reviews, reviews_for_text_work
 from shelfwise.sources.warehouse import Warehouse
+from shelfwise.storage import scratch_dir
 
 
 def corr_price_length(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfwise.jobs import analytics, landing
 from shelfwise.models.hashed_tfidf import bucket_rows
 from shelfwise.sources import delivery, tables
 from shelfwise.sources.review_csv import HEADER
-from shelfwise.sources.storage import scratch_dir
+from shelfwise.storage import scratch_dir
 
 
 def price_length_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import sketches
-from shelfwise.sources.storage import scratch_dir
 from shelfwise.sources.tables import products, reviews, reviews_for_text_work
 from shelfwise.sources.warehouse import Warehouse
+from shelfwise.storage import scratch_dir
 
 
 def approx_reviewers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:

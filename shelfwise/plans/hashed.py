@@ -14,8 +14,8 @@ from shelfwise.models.hashed_tfidf import (
     tokenize,
 )
 from shelfwise.operators.prepare import catalogued_reviews
-from shelfwise.sources.storage import scratch_dir
 from shelfwise.sources.tables import products, reviews_for_text_work
+from shelfwise.storage import scratch_dir
 
 
 def tokenize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:

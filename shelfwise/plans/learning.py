@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.jobs import training
 from shelfwise.models import shelves, topics
 from shelfwise.operators.tfidf import Corpus
-from shelfwise.sources.storage import scratch_dir
 from shelfwise.sources.tables import products, reviews, reviews_for_text_work
+from shelfwise.storage import scratch_dir
 
 
 def predict_rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:

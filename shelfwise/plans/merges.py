@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from shelfwise.jobs import upkeep
 from shelfwise.jobs.replicas import ReviewReplica, TermIndex
 from shelfwise.sources import delivery, tables
-from shelfwise.sources.storage import scratch_dir
 from shelfwise.sources.warehouse import Warehouse
+from shelfwise.storage import scratch_dir
 
 
 def apply_review_changes(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

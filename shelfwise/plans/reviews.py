@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.jobs import upkeep
 from shelfwise.operators import coreviews, quality, ratings
-from shelfwise.sources.storage import scratch_dir
 from shelfwise.sources.tables import products, reviews, reviews_for_text_work
+from shelfwise.storage import scratch_dir
 
 
 def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

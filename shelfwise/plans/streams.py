@@ -10,8 +10,8 @@ from shelfwise.jobs.replicas import BookRatings
 from shelfwise.models.hashed_tfidf import HashedTfidf
 from shelfwise.operators.prepare import catalogued_reviews
 from shelfwise.sources import delivery, tables
-from shelfwise.sources.storage import list_files, scratch_dir
 from shelfwise.sources.warehouse import Warehouse
+from shelfwise.storage import list_files, scratch_dir
 from shelfwise.streaming import books, ingest, streaks, vocabulary
 from shelfwise.streaming.runtime import replay
 

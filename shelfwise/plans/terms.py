@@ -5,15 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import books, catalog, keywords, similarity, vocabulary
-from shelfwise.operators.tfidf import (
-    Corpus,
-    count_documents,
-    count_terms,
-    tokenize,
-    top_by_idf,
-    top_by_occurrences,
-    top_by_tfidf,
-)
+from shelfwise.operators.tfidf import Corpus, count_documents, count_terms, tokenize, top_by_tfidf
 from shelfwise.sources.tables import products, reviews, reviews_for_text_work, search_phrases
 
 
@@ -56,12 +48,12 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest counts of a term within one book."""
-    return top_by_occurrences(term_frequency(spark, data_dir))
+    return _corpus(spark, data_dir).largest_counts()
 
 
 def top_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 rarest terms with the books that use them."""
-    return top_by_idf(document_frequency(spark, data_dir))
+    return _corpus(spark, data_dir).rarest_terms()
 
 
 def top_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.sources import catalog_json, raw_files, review_csv, storage, tables
+from shelfwise import storage
+from shelfwise.sources import catalog_json, raw_files, review_csv, tables
 from shelfwise.sources.schemas import OK, PRODUCT_FIELDS, REJECTED, REVIEW_FIELDS
 
-RECORDS_PER_FILE = 100_000
+MIN_RECORDS_PER_FILE = 1_000
+MAX_RECORDS_PER_FILE = 100_000
 
 # The largest CSV file that one task is left to read.
 MAX_WHOLE_FILE_BYTES = 1024**3
@@ -23,14 +25,14 @@ MAX_WHOLE_FILE_BYTES = 1024**3
 def review_records(spark: SparkSession, location: str) -> DataFrame:
     """The numbered raw review records of a delivery."""
     if tables.has(spark, location, "review_records"):
-        return tables.spread(tables.review_records(spark, location), "record_no")
+        return storage.spread(tables.review_records(spark, location), "record_no")
     return raw_files.csv_records(spark, f"{location}/reviews")
 
 
 def product_lines(spark: SparkSession, location: str) -> DataFrame:
     """The numbered raw catalog lines of a delivery."""
     if tables.has(spark, location, "product_lines"):
-        return tables.spread(tables.product_lines(spark, location), "line_no")
+        return storage.spread(tables.product_lines(spark, location), "line_no")
     return raw_files.lines(spark, f"{location}/products")
 
 
@@ -67,13 +69,15 @@ def rejects(parsed: DataFrame, *extra: str) -> DataFrame:
 def unpack(spark: SparkSession, archive: str, with_products: bool = True) -> str:
     """Restore an archived delivery as files in a scratch folder, and return their location."""
     location = storage.scratch_dir(spark, "delivery")
-    unpack_reviews(tables.review_records(spark, archive), location)
+    records = tables.review_records(spark, archive)
+    share_of_one_core = records.count() // spark.sparkContext.defaultParallelism
+    unpack_reviews(records, location, min(max(share_of_one_core, MIN_RECORDS_PER_FILE), MAX_RECORDS_PER_FILE))
     if with_products:
         unpack_products(tables.product_lines(spark, archive), location)
     return location
 
 
-def unpack_reviews(records: DataFrame, location: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+def unpack_reviews(records: DataFrame, location: str, records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Restore archived records as CSV files under ``<location>/reviews``.
 
     A large file comes back in headed parts, so that no task writes or reads all of it. A record that

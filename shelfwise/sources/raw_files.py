@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import total_before
 from shelfwise.sources import review_csv
-from shelfwise.sources.storage import materialize
+from shelfwise.storage import materialize
 
 # A quote that stays open for longer than this is taken for a broken record; the lines stay records of their own.
 MAX_LINES_PER_RECORD = 100_000

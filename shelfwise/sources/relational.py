@@ -15,7 +15,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.sources import storage
+from shelfwise import storage
 
 URL_SETTING = "spark.shelfwise.jdbc.url"
 EMBEDDED_URL = "jdbc:derby:memory:shelfwise;create=true"

@@ -6,11 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.sources import schemas, storage
+from shelfwise.sources import schemas
 from shelfwise.sources.warehouse import Warehouse
-
-# The usual size of a Parquet row group, which is the least that one task can read.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
+from shelfwise.storage import exists, spread
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,15 +51,9 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/events.parquet")
 
 
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Shuffle a table over all cores if it has fewer row groups than cores. Larger ones stay as they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_key) if storage.estimated_bytes(rows) < cores * ROW_GROUP_BYTES else rows
-
-
 def has(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the folder holds a table of that name."""
-    return storage.exists(spark, f"{data_dir}/{name}.parquet") or name in Warehouse(spark, data_dir)
+    return exists(spark, f"{data_dir}/{name}.parquet") or name in Warehouse(spark, data_dir)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, fields: Mapping[str, str]) -> DataFrame:

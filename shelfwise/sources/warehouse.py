@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwise.sources import storage
+from shelfwise import storage
 
 MAX_UPSERT_FOLDERS = 8
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The usual size of a Parquet row group, which is the least that one task can read.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -63,13 +66,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """:func:`materialize`, and the value of one aggregate over the rows, taken in the same pass."""
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint: cheaper than :func:`materialize` for a loop's state, which is read whole."""
+    context, root = rows.sparkSession.sparkContext, _checkpoint_root(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return rows.checkpoint()
+
+
+def materialize_with(
+    rows: DataFrame, aggregate: Column, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, Any]:
+    """The stored rows, and the value of one aggregate over them, taken in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    stored = store(rows.observe(observation, aggregate.alias("value")))
     return stored, observation.get["value"]
 
 
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Shuffle a stored table over all cores if it has fewer row groups than cores. Larger ones stay as they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, unique_key) if estimated_bytes(rows) < cores * ROW_GROUP_BYTES else rows
+
+
 def small_table(spark: SparkSession, columns: Mapping[str, Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few values at hand, such as a model's coefficients. Starts no Python workers."""
     return spark.createDataFrame(pa.table(dict(columns)), schema)

@@ -12,8 +12,8 @@ from shelfwise.jobs.replicas import ReviewReplica
 from shelfwise.jobs.report import publish_report
 from shelfwise.operators import books
 from shelfwise.operators.correlation import correlate
-from shelfwise.sources.storage import scratch_scope
 from shelfwise.sources.warehouse import Warehouse
+from shelfwise.storage import scratch_scope
 from shelfwise.streaming import runtime
 
 

@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfwise.sources import storage
-from shelfwise.sources.tables import ROW_GROUP_BYTES
+from shelfwise import storage
 from shelfwise.sources.warehouse import Warehouse
 
+_MIN_FILE_BYTES = 128 * 1024
+
 
 def replay(rows: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
     """Read a table as a stream of about ``batches`` micro-batches, as for a backfill.
@@ -25,8 +26,9 @@ def replay(rows: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
     Each file of the stream holds a range of ``arrival``.
     """
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files_per_batch = max(math.ceil(storage.estimated_bytes(rows) / ROW_GROUP_BYTES / batches), math.ceil(cores / 2))
+    batch_bytes = storage.estimated_bytes(rows) / batches
+    useful_cores = min(math.ceil(batch_bytes / _MIN_FILE_BYTES), spark.sparkContext.defaultParallelism)
+    files_per_batch = max(math.ceil(batch_bytes / storage.ROW_GROUP_BYTES), useful_cores, 1)
     folder = f"{storage.scratch_dir(spark, 'replay')}/rows"
     rows.repartitionByRange(batches * files_per_batch, arrival).write.parquet(folder)
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.reviews import SECONDS_PER_DAY
 from shelfwise.operators.joins import lookup
-from shelfwise.sources.storage import materialize
 from shelfwise.sources.warehouse import Warehouse
+from shelfwise.storage import materialize
 from shelfwise.streaming import runtime
 
 WEEK = 7 * SECONDS_PER_DAY

@@ -8,7 +8,7 @@ import pytest
 
 from shelfwise.operators import graph
 from shelfwise.plans import catalog
-from shelfwise.sources.storage import small_table
+from shelfwise.storage import small_table
 from tests import brute_force
 from tests.compare import assert_same_rows
 

@@ -10,7 +10,7 @@ from shelfwise.functions import stats
 from shelfwise.operators import correlation, robustness
 from shelfwise.plans.correlation import corr_bootstrap_interval, review_length_regression
 from shelfwise.plans.reviews import debiased_book_ratings
-from shelfwise.sources.storage import small_table
+from shelfwise.storage import small_table
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 

@@ -1,7 +1,5 @@
 """Streams give the batch answer, also when they are stopped and a batch is offered twice."""
 
-import pytest
-
 from shelfwise.jobs.replicas import BookRatings
 from shelfwise.models.hashed_tfidf import HashedTfidf
 from shelfwise.plans import streams, streams_sql

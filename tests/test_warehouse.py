@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.sources import storage
+from shelfwise import storage
 from shelfwise.sources.warehouse import MAX_UPSERT_FOLDERS, Warehouse
 from tests.compare import assert_same_rows
 
