@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise import storage
+from shelfwise.operators.joins import lookup
 
 MAX_UPSERT_FOLDERS = 8
 
@@ -49,8 +50,10 @@ class Warehouse:
         if not upserts:
             return base
         key, removed_when = self._tables[name]["key"], self._tables[name]["removed_when"]
-        changed = reduce(DataFrame.union, upserts).select(*key)
-        untouched = base.join(changed, [base[column].eqNullSafe(changed[column]) for column in key], "left_anti")
+        # As a struct, a key that holds nulls equals itself.
+        whole_key = F.struct(*key).alias("_key")
+        changed = reduce(DataFrame.union, upserts).select(whole_key)
+        untouched = lookup(base.select("*", whole_key), changed, "_key", "left_anti").drop("_key")
         return untouched.unionByName(_newest_rows(upserts, key).where(~F.expr(removed_when)))
 
     def folder(self, name: str) -> str:

@@ -9,6 +9,7 @@ import math
 import re
 import statistics
 from collections import Counter, defaultdict
+from functools import cache
 
 import pyarrow.parquet as pq
 
@@ -140,6 +141,7 @@ def tokens(text: str) -> list[str]:
     return pieces
 
 
+@cache
 def murmur3(token: str, seed: int = 42) -> int:
     """The signed 32-bit x86 MurmurHash3 of a token's UTF-8 bytes."""
 

@@ -42,7 +42,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    """Orders by the exact values first, so that noise in the others cannot pair the wrong rows."""
+    exact = repr([value for value in row if not isinstance(value, float)])
     return exact, [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
 
 
