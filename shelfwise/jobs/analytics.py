@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise import storage
 from shelfwise.jobs.landing import land_datasets
 from shelfwise.jobs.report import publish_report
 from shelfwise.models.hashed_tfidf import DEFAULT_WIDTH, HashedTfidf
 from shelfwise.operators import books, correlation, prepare, tfidf
+from shelfwise.session import concurrently
 from shelfwise.sources import delivery, review_csv
 from shelfwise.sources.warehouse import Warehouse
-from shelfwise.storage import materialize
 
 AGREEMENT_TOLERANCE = 1e-9
 
@@ -42,15 +43,18 @@ def book_tfidf(spark: SparkSession, source: str, output: str) -> Warehouse:
     corpus = tfidf.Corpus.of(delivery.sound_reviews(delivery.parse_reviews(spark, source)))
     with Warehouse(spark, output).commit() as warehouse:
         scores = warehouse.replace("tfidf", corpus.scores())
-        publish_report(warehouse, "top_term_counts", tfidf.top_by_occurrences(scores))
-        publish_report(warehouse, "top_idf", tfidf.top_by_idf(scores))
-        publish_report(warehouse, "top_tfidf", tfidf.top_by_tfidf(scores))
+        concurrently(
+            spark,
+            lambda: publish_report(warehouse, "top_term_counts", tfidf.top_by_occurrences(scores)),
+            lambda: publish_report(warehouse, "top_idf", tfidf.top_by_idf(scores)),
+            lambda: publish_report(warehouse, "top_tfidf", tfidf.top_by_tfidf(scores)),
+        )
     return warehouse
 
 
 def hashed_tfidf(spark: SparkSession, source: str, output: str, width: int = DEFAULT_WIDTH) -> Warehouse:
     """Publish ``hashed_model``, fitted on the reviews of listed books, and their ``review_vectors``."""
-    corpus = materialize(prepare.catalogued_reviews(*_sound_rows(spark, source)))
+    corpus = storage.materialize(prepare.catalogued_reviews(*_sound_rows(spark, source)))
     model = HashedTfidf.fit(corpus, width)
     with Warehouse(spark, output).commit() as warehouse:
         model.save(warehouse.new_folder("hashed_model"))
@@ -81,6 +85,7 @@ def run_all(spark: SparkSession, source: str, output: str) -> Warehouse:
     Each stage is one commit. A restart skips the stages whose table is there; a half-written stage was
     never committed and is done again. A new delivery needs a new ``output``.
     """
+    _reserve_for(spark, source, output)
     warehouse = Warehouse(spark, output)
     if "ledger" not in warehouse:
         warehouse = land_datasets(spark, source, output)
@@ -98,6 +103,15 @@ def run_all(spark: SparkSession, source: str, output: str) -> Warehouse:
     return warehouse
 
 
+def _reserve_for(spark: SparkSession, source: str, output: str) -> None:
+    """Note which delivery a run is for, so that its results are never taken for those of another."""
+    note, source = f"{output}/_source", storage.absolute(spark, source)
+    if not storage.exists(spark, note):
+        storage.create_text(spark, note, source)
+    elif (earlier := storage.read_text(spark, note)) != source:
+        raise ValueError(f"{output} holds a run over {earlier}; choose another output for {source}.")
+
+
 def _sound_rows(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     return (
         delivery.sound_reviews(delivery.parse_reviews(spark, source)),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import top_per_group, total_before
+from shelfwise.session import concurrently
 from shelfwise.storage import materialize, materialize_with
 
 READING = ["reviewer_id", "asin"]
@@ -37,13 +38,16 @@ class History:
             reviews.groupBy(*READING).agg(F.min("unix_review_time").alias("time"), F.count("*").alias("reviews")),
             F.sum("reviews"),
         )
-        in_order = total_before(pairs, ["time", "asin"], ["reviewer_id"])
-        books = pairs.groupBy("asin").agg((F.sum("reviews") / F.lit(total or 1)).alias("popularity"))
-        ranked = total_before(books, [F.desc("popularity"), "asin"])
-        return cls(
-            materialize(in_order.select(*READING, F.col("before").alias("position"))),
-            materialize(ranked.select("asin", "popularity", F.col("before").alias("rank"))),
-        )
+
+        def readings() -> DataFrame:
+            in_order = total_before(pairs, ["time", "asin"], ["reviewer_id"])
+            return materialize(in_order.select(*READING, F.col("before").alias("position")))
+
+        def charts() -> DataFrame:
+            books = pairs.groupBy("asin").agg((F.sum("reviews") / F.lit(total or 1)).alias("popularity"))
+            return materialize(total_before(books, [F.desc("popularity"), "asin"]).withColumnRenamed("before", "rank"))
+
+        return cls(*concurrently(reviews.sparkSession, readings, charts))
 
     def recommend(self, k: int = 10, popularity_weight: float = 0.5) -> DataFrame:
         """Each reviewer's ``k`` best unread books (all, if fewer), with ``place`` and ``score``."""

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.models.vectors import book_vectors, number_terms
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.tfidf import Corpus
+from shelfwise.session import concurrently
 from shelfwise.storage import materialize, small_table
 
 # A term counts if it is found in this many books, and in one in so many of all books. The second rule
@@ -35,14 +35,9 @@ def cluster(corpus: Corpus, shelves: int = 12, iterations: int = 20, starts: int
 
     entries = lookup(corpus.counts, vocabulary, "term").withColumn("value", F.col("occurrences") * F.col("idf"))
     vectors = Normalizer(inputCol="features", outputCol="unit").transform(book_vectors(entries, size))
-
-    @inheritable_thread_target(vectors.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=shelves, featuresCol="unit", predictionCol="cluster_id", maxIter=iterations, seed=seed)
-        return k_means.fit(vectors)
-
-    with ThreadPoolExecutor(starts) as pool:
-        best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    k_means = partial(KMeans, k=shelves, featuresCol="unit", predictionCol="cluster_id", maxIter=iterations)
+    models = concurrently(vectors.sparkSession, *(partial(k_means(seed=seed).fit, vectors) for seed in range(starts)))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return _distances_to_means(materialize(best.transform(vectors).drop("features")))
 
 

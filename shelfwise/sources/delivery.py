@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise import storage
+from shelfwise.session import concurrently
 from shelfwise.sources import catalog_json, raw_files, review_csv, tables
 from shelfwise.sources.schemas import OK, PRODUCT_FIELDS, REJECTED, REVIEW_FIELDS
 
-MIN_RECORDS_PER_FILE = 1_000
-MAX_RECORDS_PER_FILE = 100_000
-
 # The largest CSV file that one task is left to read.
 MAX_WHOLE_FILE_BYTES = 1024**3
 
@@ -69,21 +67,22 @@ def rejects(parsed: DataFrame, *extra: str) -> DataFrame:
 def unpack(spark: SparkSession, archive: str, with_products: bool = True) -> str:
     """Restore an archived delivery as files in a scratch folder, and return their location."""
     location = storage.scratch_dir(spark, "delivery")
-    records = tables.review_records(spark, archive)
-    share_of_one_core = records.count() // spark.sparkContext.defaultParallelism
-    unpack_reviews(records, location, min(max(share_of_one_core, MIN_RECORDS_PER_FILE), MAX_RECORDS_PER_FILE))
+    steps = [lambda: unpack_reviews(tables.review_records(spark, archive), location)]
     if with_products:
-        unpack_products(tables.product_lines(spark, archive), location)
+        steps.append(lambda: unpack_products(tables.product_lines(spark, archive), location))
+    concurrently(spark, *steps)
     return location
 
 
-def unpack_reviews(records: DataFrame, location: str, records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
+def unpack_reviews(records: DataFrame, location: str, records_per_file: int = 100_000) -> None:
     """Restore archived records as CSV files under ``<location>/reviews``.
 
-    A large file comes back in headed parts, so that no task writes or reads all of it. A record that
+    Files come back in headed parts, so that no task writes or reads all of a large one. A record that
     breaks off inside quotes gets a part of its own, where it cannot swallow the records after it.
     """
-    block = F.floor(F.col("record_no") / records_per_file)
+    count, first, last = records.agg(F.count("*"), F.min("record_no"), F.max("record_no")).fillna(0).first()
+    blocks = max(count / records_per_file, records.sparkSession.sparkContext.defaultParallelism)
+    block = F.floor(F.col("record_no") / ((last - first + 1) / blocks))
     part = F.concat_ws("-", block, F.when(review_csv.breaks_off(F.col("raw_text")), F.col("record_no")))
     opens_part = F.row_number().over(Window.partitionBy("file_name", "part").orderBy("record_no")) == 1
     missing_header = F.when(opens_part & (F.col("raw_text") != review_csv.HEADER), review_csv.HEADER)

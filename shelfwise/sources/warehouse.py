@@ -6,7 +6,7 @@ and a commit adds one small file that says which folders make up each table::
     <path>/reviews/000003-5f1c09ab/part-....parquet
     <path>/_commits/000003.json
 
-Nothing is overwritten or removed here: readers of an earlier commit keep working, and folders that
+Nothing is overwritten or removed here: readers of an earlier commit keep working, and data folders that
 :meth:`Warehouse.live_folders` no longer lists are left to the storage's retention policy. One job at a
 time may write to a warehouse.
 """
@@ -132,6 +132,8 @@ class Warehouse:
             self.replace(name, self.read(name))
 
     def _parts(self, name: str, start: int = 0) -> list[DataFrame]:
+        if name not in self:
+            raise KeyError(f"No table {name} has been published to {self.path}.")
         table = self._tables[name]
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
         return [reader.parquet(f"{self.path}/{folder}") for folder in table["folders"][start:]]

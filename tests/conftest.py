@@ -12,6 +12,8 @@ import pytest
 from shelfwise.session import build_session
 from tests import made_up
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -36,7 +38,7 @@ def spark(request, tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
         "spark.eventLog.compress": "false",
@@ -76,12 +78,12 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture
-def data_dir(request, tmp_path):
+@pytest.fixture(scope="module")
+def data_dir(request, tmp_path_factory):
     if request.param == "made_up":
         return request.getfixturevalue("made_up_dir")
     if request.param == "empty":
-        return made_up.write_tables(tmp_path / "empty")
+        return made_up.write_tables(tmp_path_factory.mktemp("empty"))
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 

@@ -82,6 +82,10 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, made_up_di
     finished = Warehouse(spark, output)
     assert "correlation" in finished and "tfidf" not in finished
 
-    resumed = analytics.run_all(spark, str(tmp_path / "the delivery is not read again"), output)
+    with pytest.raises(ValueError, match="another output"):
+        analytics.run_all(spark, str(tmp_path / "another delivery"), output)
+
+    monkeypatch.setattr(analytics, "land_datasets", lambda *_: pytest.fail("The delivery was read again."))
+    resumed = analytics.run_all(spark, made_up_dir, output)
     assert set(finished.live_folders()) < set(resumed.live_folders())
     assert_same_rows(resumed.read("summary"), [run_summary(made_up_dir)])

@@ -2,21 +2,34 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfwise.cli import named_queries
 from tests.compare import assert_matches_sql
 
+QUERIES = named_queries()
 
-def statements():
-    for name, query in named_queries().items():
-        module = f"{query.__module__}_sql"
-        sql = importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
-        if sql:
-            yield pytest.param(query, sql, id=name)
 
+def statement(name):
+    module = f"{QUERIES[name].__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
-@pytest.mark.parametrize("query, sql", list(statements()))
-def test_query_agrees_with_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, a few at a time: on small tables one query leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+
+    selected = {item.callspec.params["name"]: None for item in request.session.items if item.module is request.module}
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", list(filter(statement, QUERIES)))
+def test_query_agrees_with_sql(comparisons, name):
+    comparisons[name].result()
