@@ -31,16 +31,13 @@ def train_rating(reviews: DataFrame, output: str) -> Warehouse:
 
 def train_helpfulness(reviews: DataFrame, output: str) -> Warehouse:
     """Learn what readers find helpful; ``helpfulness_predictions`` covers held-out and unvoted reviews."""
-    labelled = reviews.withColumn("was_helpful", helpfulness.was_helpful())
+    examples = materialize(helpfulness.examples(reviews))
     trains = F.col("was_helpful").isNotNull() & ~is_held_out()
     with Warehouse(reviews.sparkSession, output).commit() as warehouse:
-        helpfulness.fit(labelled.where(trains)).save(warehouse.new_folder("helpfulness_model"))
+        helpfulness.fit(examples.where(trains)).save(warehouse.new_folder("helpfulness_model"))
         # The saved model lacks the training summary, which holds the session and cannot be sent to tasks.
         model = PipelineModel.load(warehouse.folder("helpfulness_model"))
-        predictions = helpfulness.predict(model, labelled.where(~trains)).select(
-            "review_id", "was_helpful", "probability"
-        )
-        stored = warehouse.replace("helpfulness_predictions", predictions)
+        stored = warehouse.replace("helpfulness_predictions", helpfulness.predict(model, examples.where(~trains)))
         publish_report(warehouse, "helpfulness_quality", helpfulness.evaluate(stored))
     return warehouse
 

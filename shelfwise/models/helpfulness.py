@@ -5,35 +5,46 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.reviews import rating, votes
 from shelfwise.functions.text import filled_review_length
 from shelfwise.operators.ranking import average_ranks
-from shelfwise.storage import materialize_with
 
 
-def was_helpful() -> Column:
-    """Whether most voters found the review helpful; null if it has no valid votes."""
+def examples(reviews: DataFrame) -> DataFrame:
+    """Each review's ``features``, in which its votes play no part, and the label ``was_helpful``.
+
+    The label says whether most voters found the review helpful, and is null without valid votes.
+    """
     in_favour, total = votes()
-    return F.when(total >= 1, in_favour > total / 2)
+    features = (
+        F.log(filled_review_length()),
+        F.log(filled_review_length("summary")),
+        F.coalesce(rating(), F.lit(0)),
+        rating().isNull(),
+    )
+    return reviews.select(
+        "review_id",
+        F.when(total >= 1, in_favour > total / 2).alias("was_helpful"),
+        F.array(*(feature.cast("double") for feature in features)).alias("features"),
+    )
 
 
-def fit(training: DataFrame) -> PipelineModel:
-    """Fit on reviews with a non-null ``was_helpful``. Without any, the model has no stage and gives one half."""
-    examples = training.select(_features().alias("features"), F.col("was_helpful").cast("double").alias("label"))
-    examples, size = materialize_with(examples, F.count("*"))
-    stages = [LogisticRegression(family="binomial", regParam=1e-3, maxIter=25, tol=1e-4)] if size else []
-    return Pipeline(stages=stages).fit(examples)
+def fit(labelled: DataFrame) -> PipelineModel:
+    """Fit on labelled :func:`examples`. Without any, the model has no stage and gives one half."""
+    regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=25, tol=1e-4)
+    rows = _vectorized(labelled).withColumn("label", F.col("was_helpful").cast("double"))
+    return Pipeline(stages=[] if labelled.isEmpty() else [regression]).fit(rows)
 
 
-def predict(model: PipelineModel, reviews: DataFrame) -> DataFrame:
-    """Add ``probability``. A review's own votes play no part in it."""
+def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Replace the features of :func:`examples` with the ``probability`` of being helpful."""
     if not model.stages:
-        return reviews.withColumn("probability", F.lit(0.5))
-    scored = model.transform(reviews.withColumn("features", _features()))
-    return scored.select(*reviews.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+        return rows.select("review_id", "was_helpful", F.lit(0.5).alias("probability"))
+    probability = vector_to_array(F.col("probability"))[1]
+    return model.transform(_vectorized(rows)).select("review_id", "was_helpful", probability.alias("probability"))
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:
@@ -46,11 +57,5 @@ def evaluate(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _features() -> Column:
-    features = (
-        F.log(filled_review_length()),
-        F.log(filled_review_length("summary")),
-        F.coalesce(rating(), F.lit(0)),
-        rating().isNull(),
-    )
-    return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+def _vectorized(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.col("features")))

@@ -19,7 +19,7 @@ def predict_rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that readers will find each held-out or unvoted review helpful."""
-    warehouse = training.train_helpfulness(reviews(spark, data_dir), scratch_dir(spark, "helpfulness"))
+    warehouse = training.train_helpfulness(reviews_for_text_work(spark, data_dir), scratch_dir(spark, "helpfulness"))
     return warehouse.read("helpfulness_predictions")
 
 
