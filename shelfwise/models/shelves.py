@@ -35,9 +35,10 @@ def cluster(corpus: Corpus, shelves: int = 12, iterations: int = 20, starts: int
 
     entries = lookup(corpus.counts, vocabulary, "term").withColumn("value", F.col("occurrences") * F.col("idf"))
     vectors = Normalizer(inputCol="features", outputCol="unit").transform(book_vectors(entries, size))
-    k_means = partial(KMeans, k=shelves, featuresCol="unit", predictionCol="cluster_id", maxIter=iterations)
-    models = concurrently(vectors.sparkSession, *(partial(k_means(seed=seed).fit, vectors) for seed in range(starts)))
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    # In so many dimensions, the default start favours outliers and leaves shelves that hold one book.
+    k_means = KMeans(k=shelves, initMode="random", maxIter=iterations, featuresCol="unit", predictionCol="cluster_id")
+    fits = [partial(k_means.copy().setSeed(seed).fit, vectors) for seed in range(starts)]
+    best = min(concurrently(vectors.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
     return _distances_to_means(materialize(best.transform(vectors).drop("features")))
 
 

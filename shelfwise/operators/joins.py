@@ -59,24 +59,31 @@ def repeated_lookup(rows: DataFrame, on: str, largest: DataFrame) -> Iterator[Ca
         placed.unpersist()
 
 
+def many_to_many(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """An inner join whose hot keys may be on either side: a broadcast of a small ``right``, else in tiles."""
+    right = _measured(right)
+    return left.join(F.broadcast(right), on) if _fits_broadcast(right) else tiled_join(left, right, on)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_side: int = 256) -> DataFrame:
     """An inner join for keys that may have many rows on both sides. Each side is read twice.
 
-    A key's matches are cut into tiles of about ``tile_side`` rows a side, and tiles are spread over the
-    tasks. That balances the work; making it small is up to the caller's pruning.
+    A key's matches are cut into tiles of about ``tile_side`` rows a side (larger for the very hottest), and
+    tiles are spread over the tasks. That balances the work; making it small is up to the caller's pruning.
     """
+
+    def cuts(on_this_side: Column) -> Column:
+        return F.least(F.ceil(F.count_if(on_this_side) / tile_side), F.lit(MAX_SALTS))
+
     sides = left.select(on, F.lit(True).alias("is_left")).union(right.select(on, F.lit(False)))
-    grids = sides.groupBy(on).agg(
-        F.ceil(F.count_if("is_left") / tile_side).alias("_rows"),
-        F.ceil(F.count_if(~F.col("is_left")) / tile_side).alias("_columns"),
-    )
+    grids = sides.groupBy(on).agg(cuts(F.col("is_left")).alias("_rows"), cuts(~F.col("is_left")).alias("_columns"))
     grids = _measured(grids.where((F.col("_rows") > 0) & (F.col("_columns") > 0)))
     tile = [on, "_row", "_column"]
 
     def place(rows: DataFrame, own: str, other: str) -> DataFrame:
         placed = lookup(rows, grids, on).select(
             *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}s")).alias(own),
+            _scatter(rows, F.col(f"{own}s")).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
         )
         # A fixed count keeps adaptive execution from merging partitions that are small only before the join.
@@ -85,6 +92,12 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_side: int = 256)
     return place(left, "_row", "_column").join(place(right, "_column", "_row"), tile).drop("_row", "_column")
 
 
+def _scatter(rows: DataFrame, ways: Column) -> Column:
+    """A number below ``ways`` for each row. It ignores the order of rows, so a retried task gives the same."""
+    values = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return F.pmod(F.hash(F.spark_partition_id(), *values), ways)
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -119,10 +132,7 @@ class _Salting:
         self._is_hot: Column = key_hash.isin([row.key_hash for row in commonest])
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Add the salt. It ignores the order of rows, so a retried task sends each row the same way."""
-        values = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *values), F.lit(self._salts))
-        return rows.withColumn(_SALT, F.when(self._is_hot, salt).otherwise(0))
+        return rows.withColumn(_SALT, F.when(self._is_hot, _scatter(rows, F.lit(self._salts))).otherwise(0))
 
     def join(self, spread_rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         last_salt = F.when(self._is_hot, self._salts - 1).otherwise(0)

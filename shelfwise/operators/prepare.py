@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.catalog import is_usable_price
 from shelfwise.functions.text import review_length
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import lookup, many_to_many
 from shelfwise.operators.ranking import total_before
 from shelfwise.storage import materialize
 
@@ -51,7 +51,7 @@ def catalogued_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
 def reviews_with_listings(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Each written review beside every priced listing of its book, with its length."""
     listings = complete_listings(products).select("asin", "title", "price")
-    return lookup(review_texts(written(reviews)), listings, "asin").select(
+    return many_to_many(review_texts(written(reviews)), listings, "asin").select(
         "review_id", "asin", "title", "price", "review_text", review_length().alias("review_length")
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import lookup, salted_join, tiled_join
+from shelfwise.operators.joins import lookup, many_to_many, salted_join, tiled_join
 from shelfwise.operators.tfidf import Corpus
 from shelfwise.storage import materialize
 
@@ -108,7 +108,7 @@ def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
 
     shareable = lookup(weights.where(F.col("docs_with_term") > 1), books, "asin").select("book", "term", "weight")
     partners = oriented.select("shorter", "longer").distinct()
-    probes = lookup(shareable.toDF("shorter", "term", "weight"), partners, "shorter")
+    probes = many_to_many(shareable.toDF("shorter", "term", "weight"), partners, "shorter")
     targets = lookup(shareable.toDF("longer", "term", "other_weight"), partners.select("longer").distinct(), "longer")
     products = (
         salted_join(probes, targets, ["longer", "term"])

@@ -36,10 +36,13 @@ def test_top_rows_per_book_are_cut_before_the_shuffle(plan_of, query):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("query", [terms.tfidf, preparation.join_reviews_products, reviews.reviewer_profiles])
-def test_tables_that_grow_are_not_broadcast_beyond_the_threshold(plan_of, query):
+@pytest.mark.parametrize(
+    "query, spread_by",
+    [(terms.tfidf, "_salt"), (reviews.reviewer_profiles, "_salt"), (preparation.join_reviews_products, "_column")],
+)
+def test_tables_that_grow_are_not_broadcast_beyond_the_threshold(plan_of, query, spread_by):
     plan = plan_of(query)
-    assert "Broadcast" not in plan and "_salt" in plan
+    assert "Broadcast" not in plan and re.search(rf"hashpartitioning\(.*{spread_by}", plan)
 
 
 @pytest.mark.parametrize(
