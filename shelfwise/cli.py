@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise import plans
-from shelfwise.jobs import analytics, landing, serving, upkeep
+from shelfwise.jobs import analytics, landing, serving, training, upkeep
 from shelfwise.jobs.report import logger
 from shelfwise.session import build_session
 from shelfwise.sources import delivery, tables
@@ -30,6 +30,12 @@ DELIVERY_JOBS = {
     "hashed-tfidf": analytics.hashed_tfidf,
     "run": analytics.run_all,
 }
+TRAINING_JOBS = {
+    "rating": training.train_rating,
+    "helpfulness": training.train_helpfulness,
+    "genre": training.train_genre,
+    "recommender": training.train_recommender,
+}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -95,6 +101,27 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _announce(warehouse)
 
 
+def _validate(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Part landed reviews into sound and faulty ones."""
+    reviews, products = tables.reviews_for_text_work(spark, arguments.data), tables.products(spark, arguments.data)
+    _announce(upkeep.validate_reviews(reviews, products, arguments.output))
+
+
+def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Fit a model on landed reviews, and publish it with its predictions and held-out quality."""
+    inputs = [tables.reviews_for_text_work(spark, arguments.data)]
+    if arguments.model == "genre":
+        inputs.append(tables.products(spark, arguments.data))
+    _announce(TRAINING_JOBS[arguments.model](*inputs, arguments.output))
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Rewrite a published table and its upserts as one Parquet folder."""
+    warehouse = Warehouse(spark, arguments.output)
+    warehouse.compact(arguments.table)
+    _announce(warehouse)
+
+
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Export landed reviews as headed CSV."""
     _announce(serving.export_reviews(tables.reviews(spark, arguments.data), arguments.output))
@@ -132,6 +159,9 @@ def _parser() -> argparse.ArgumentParser:
     add("merge", _merge, "source", "output")
     add("load-catalog", _load_catalog, "source", "output", "table")
     add("load-reviews", _load_reviews, "source", "url", "table")
+    add("validate", _validate, "data", "output")
+    add("train", _train, "data", "output").add_argument("--model", choices=TRAINING_JOBS, required=True)
+    add("compact", _compact, "output", "table")
     add("export", _export, "data", "output")
     watch = add("watch", _watch, "inbox", "output")
     watch.add_argument("--every", help='keep running, and look for files this often, such as "1 minute"')

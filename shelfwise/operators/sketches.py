@@ -37,8 +37,9 @@ def reviewer_estimates(sketches: DataFrame) -> DataFrame:
 def document_frequency(reviews: DataFrame) -> DataFrame:
     """Every term with an estimate of the books that use it. Shuffles a summary per term, not its books."""
     return (
-        tfidf.tokenize(books.of_books(reviews), "asin")
-        .groupBy("term")
+        books.of_books(reviews)
+        .select("asin", F.explode(F.array_distinct(text.terms_as_written())).alias("word"))
+        .groupBy(F.lower("word").alias("term"))
         .agg(F.hll_sketch_estimate(_distinct_sketch("asin")).alias("estimate"))
         .withColumn("n_docs", tfidf.count_documents(reviews).scalar())
         .select("term", "n_docs", F.least("estimate", "n_docs").alias("docs_with_term"))

@@ -33,7 +33,7 @@ _FILE_OPTIONS = {**_LENIENT, "header": "true", "recursiveFileLookup": "true"}
 _OPENED_FIELD = r'"(?:[^"]++|"")*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:{_OPENED_FIELD}"|(?!"))[^,]*+,)*+{_OPENED_FIELD}\z'
 _STRICT_FIELD = rf'(?:{_OPENED_FIELD}"|[^",\n]*+)'
-_STRICT_RECORD = rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z"
+_STRICT_RECORD = rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\r?\z"
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -52,7 +52,7 @@ def watch_files(spark: SparkSession, path: str, files_per_batch: int) -> DataFra
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Parse rows of ``record_no``, ``file_name`` and ``raw_text``, judging each record alone."""
-    holds_no_data = F.col("raw_text").isin("", HEADER)
+    holds_no_data = F.col("raw_text").isin("", "\r", HEADER, f"{HEADER}\r")
     return _judge(split_records(records), holds_no_data, F.col("raw_text"))
 
 
@@ -61,7 +61,7 @@ def split_records(records: DataFrame) -> DataFrame:
     # As a generator the parser runs once per record; a projection would be copied into later filters.
     fields = F.inline(F.array(F.from_csv("raw_text", _TEXT_SCHEMA, _LENIENT)))
     complete = F.col("malformed").isNull() & (F.col("raw_text") != "") & ~breaks_off(F.col("raw_text"))
-    return records.select("*", fields).withColumn("complete", complete)
+    return _without_carriage_return(records.select("*", fields)).withColumn("complete", complete)
 
 
 def breaks_off(raw_text: Column) -> Column:
@@ -99,7 +99,14 @@ def _from_files(fields: DataFrame) -> DataFrame:
     # The reader keeps the text only of records with too few or too many fields; others are spelt out again.
     respelt = F.concat_ws(",", *(_as_field(F.col(name)) for name in REVIEW_FIELDS))
     is_header = F.col("complete") & F.col("review_id").isNull() & (respelt == HEADER)
-    return _judge(located, is_header, F.coalesce(F.regexp_replace("malformed", r"\A\n+|\n\z", ""), respelt))
+    raw_text = F.coalesce(F.regexp_replace("malformed", r"\A\n+|\n\z", ""), respelt)
+    return _judge(_without_carriage_return(located), is_header, raw_text)
+
+
+def _without_carriage_return(fields: DataFrame) -> DataFrame:
+    """Records are cut at line feeds, so one that ends in CRLF has a carriage return in its last field."""
+    last = list(REVIEW_FIELDS)[-1]
+    return fields.withColumn(last, F.nullif(F.rtrim(last, F.lit("\r")), F.lit("")))
 
 
 def _as_field(value: Column) -> Column:

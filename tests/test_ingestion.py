@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfwise.jobs import landing, serving
@@ -71,6 +72,18 @@ def test_one_large_file_is_split_over_tasks_and_keeps_its_records_in_order(spark
         assert_same_rows(statuses, Counter(map(brute_force.record_status, texts)).items())
 
 
+def test_records_may_end_in_crlf(spark, tmp_path):
+    (tmp_path / "reviews").mkdir()
+    records = [review_csv.HEADER, '1,B,,5,"two\r\nlines",,,,,60', "2,B,,5,no time,,,,,", '3,B,,5,quoted,,,,,"70"', ""]
+    (tmp_path / "reviews" / "all.csv").write_bytes("\r\n".join(records).encode())
+    numbered = review_csv.parse_records(delivery.review_records(spark, str(tmp_path)))
+    for parsed in (delivery.parse_reviews(spark, str(tmp_path)), numbered):
+        assert_same_rows(
+            parsed.where("status != 'skipped'").select("review_text", "unix_review_time"),
+            [("two\r\nlines", 60), ("no time", None), ("quoted", 70)],
+        )
+
+
 def test_scan_products_json(spark, data_dir):
     expected, corrupt = [], []
     for line in brute_force.table(data_dir, "product_lines"):
@@ -204,6 +217,20 @@ def test_a_stopped_relational_load_leaves_the_table_and_can_be_retried(spark):
     assert_same_rows(database.read_table("served", "id", [2, 2, 7]), [(number, long_text) for number in range(10)])
 
 
+def test_rows_that_a_retried_task_inserted_twice_are_never_served(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice_once(writer, url, table, mode, properties):
+        monkeypatch.undo()
+        write(writer, url, table, mode, properties)
+        write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_once)
+    database = Database.of_session(spark)
+    database.replace_table("retried", spark.range(3))
+    assert_same_rows(database.read_table("retried", "id", [1]), [(0,), (1,), (2,)])
+
+
 def test_table_names_cannot_carry_sql(spark):
     with pytest.raises(ValueError):
         Database.of_session(spark).replace_table("a; DROP TABLE b", spark.range(1))
