@@ -14,7 +14,7 @@ from shelfwise.functions.reviews import rating
 from shelfwise.functions.text import filled_review_length, terms
 from shelfwise.operators import changes
 from shelfwise.operators.books import of_books
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import lookup_unique
 from shelfwise.operators.tfidf import Corpus
 from shelfwise.sources.schemas import REVIEW_FIELDS
 from shelfwise.sources.warehouse import Warehouse
@@ -59,7 +59,7 @@ class ReviewReplica:
         totals = differences.groupBy(*key).agg(*sums)
         if table in self.warehouse:
             totals = materialize(totals)
-            stored = lookup(self.warehouse.read(table), totals.select(*key), key, "left_semi")
+            stored = lookup_unique(self.warehouse.read(table), totals.select(*key), key, "left_semi")
             totals = totals.unionByName(stored).groupBy(*key).agg(*sums)
         self.warehouse.upsert(table, totals, key, removed_when=f"{count} = 0")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import lookup, lookup_unique
 from shelfwise.operators.ranking import top_per_group
 
 
@@ -18,9 +18,9 @@ def newest_per_key(rows: DataFrame, key: str, *age: Column | str) -> DataFrame:
 
 def with_outcomes(merged: DataFrame, before: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Add ``outcome`` to a merged table: whether ``incoming`` ``updated``, ``inserted`` or ``kept`` the row."""
-    replaced = lookup(before.select(key), incoming.select(key), key, "left_semi").distinct()
+    replaced = lookup_unique(before.select(key).distinct(), incoming.select(key), key, "left_semi")
     outcomes = incoming.select(key).join(replaced.withColumn("outcome", F.lit("updated")), key, "left")
-    labelled = lookup(merged, outcomes.fillna("inserted", ["outcome"]), key, "left")
+    labelled = lookup(merged, outcomes.fillna("inserted", ["outcome"]), key, "left", like=before)
     return labelled.fillna("kept", ["outcome"]).select(*merged.columns, "outcome")
 
 
@@ -46,7 +46,7 @@ def transitions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     Only stored rows that have an incoming version are shuffled when the batch is small.
     """
     row = F.struct(*incoming.columns)
-    touched = lookup(stored, incoming.select("review_id"), "review_id", "left_semi")
+    touched = lookup_unique(stored, incoming.select("review_id"), "review_id", "left_semi")
     return (
         incoming.select("review_id", row.alias("after"))
         .join(touched.select("review_id", row.alias("before")), "review_id", "left")

@@ -24,18 +24,31 @@ _SAMPLE_ABOVE_BYTES = 8 * 1024 * 1024
 _SAMPLE_FRACTION = 0.01
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """``rows.join(table, on, how)`` for inner, left, left semi and left anti joins with skewed ``rows``.
 
-    ``table`` should have few rows per key. If it is large, the keys of ``rows`` are read one extra time.
+    ``table`` should have few rows per key. If it is large, the hot keys are first looked for in ``rows``,
+    or in ``like``, which has about the same keys and is cheaper to read.
     """
     table = _measured(table)
-    return rows.join(F.broadcast(table), on, how) if _fits_broadcast(table) else salted_join(rows, table, on, how)
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, how)
+    return salted_join(rows, table, on, how, like)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def lookup_unique(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """:func:`lookup` for rows whose keys are unique, and so need no salt."""
+    table = _measured(table)
+    return rows.join(F.broadcast(table) if _fits_broadcast(table) else table, on, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """:func:`lookup` for a table that is known to be large."""
-    salting = _Salting(rows, [on] if isinstance(on, str) else on)
+    salting = _Salting(rows if like is None else like, [on] if isinstance(on, str) else on)
     return salting.join(salting.spread(rows), table, how)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.catalog import is_usable_price
 from shelfwise.functions.text import review_length
-from shelfwise.operators.joins import lookup, many_to_many
+from shelfwise.operators.joins import lookup, lookup_unique, many_to_many
 from shelfwise.operators.ranking import total_before
 from shelfwise.storage import materialize
 
@@ -45,13 +45,14 @@ def listed_books(products: DataFrame) -> DataFrame:
 
 def catalogued_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """The written reviews of listed books, each once however often its book is listed."""
-    return review_texts(lookup(review_texts(written(reviews)), listed_books(products), "asin", "left_semi"))
+    texts = review_texts(written(reviews))
+    return review_texts(lookup(texts, listed_books(products), "asin", "left_semi", like=reviews))
 
 
 def reviews_with_listings(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Each written review beside every priced listing of its book, with its length."""
     listings = complete_listings(products).select("asin", "title", "price")
-    return many_to_many(review_texts(written(reviews)), listings, "asin").select(
+    return written(many_to_many(review_texts(reviews), listings, "asin")).select(
         "review_id", "asin", "title", "price", "review_text", review_length().alias("review_length")
     )
 
@@ -62,13 +63,13 @@ def concat_reviews(reviews: DataFrame, products: DataFrame, piece_size: int = 10
     Pieces are assigned from the keys alone, and no task holds more of a book's text than one piece.
     """
     texts = written(reviews)
-    keys = lookup(texts.select("asin", "review_id"), listed_books(products), "asin", "left_semi")
+    keys = lookup(texts.select("asin", "review_id"), listed_books(products), "asin", "left_semi", like=reviews)
     pieces = total_before(materialize(keys), ["review_id"], ["asin"]).select(
         "review_id", "asin", (F.floor(F.col("before") / piece_size) + 1).cast("int").alias("piece")
     )
     in_order = F.sort_array(F.collect_list(F.struct("review_id", "review_text")))
     return (
-        lookup(texts.select("review_id", "review_text"), pieces, "review_id")
+        lookup_unique(texts.select("review_id", "review_text"), pieces, "review_id")
         .groupBy("asin", "piece")
         .agg(F.count("*").alias("reviews"), F.array_join(in_order["review_text"], " ").alias("text"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import text
 from shelfwise.functions.reviews import rating, utc_date, votes, written_date
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import lookup, lookup_unique
 from shelfwise.operators.prepare import listed_books
 
 
@@ -52,7 +52,7 @@ def latest_per_reviewer(reviews: DataFrame) -> DataFrame:
             F.count_distinct("digest").alias("distinct_texts"),
         )
     )
-    return lookup(reviews, winners.select("review_id", "versions", "distinct_texts"), "review_id")
+    return lookup_unique(reviews, winners.select("review_id", "versions", "distinct_texts"), "review_id")
 
 
 def pasted_reviews(reviews: DataFrame) -> DataFrame:

@@ -72,11 +72,11 @@ def average_ranks(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``<column>_rank`` for each numeric column: from 1 upwards, ties sharing the mean of their places."""
     positions = value_positions(rows.unpivot([], columns, "variable", "value"), "value", ["variable"])
     ranks = materialize(positions.withColumn("rank", F.col("before") + (F.col("count") + 1) / 2))
+    ranked = rows
     for column in columns:
-        of_column = ranks.where(F.col("variable") == column)
-        renamed = of_column.select(F.col("value").alias(column), F.col("rank").alias(f"{column}_rank"))
-        rows = lookup(rows, renamed, column, "left")
-    return rows
+        of_column = ranks.where(F.col("variable") == column).select("value", "rank").toDF(column, f"{column}_rank")
+        ranked = lookup(ranked, of_column, column, "left", like=rows)
+    return ranked
 
 
 def exact_medians(rows: DataFrame, group: str, value: str) -> DataFrame:

@@ -48,9 +48,9 @@ def similar_pairs(corpus: Corpus, threshold: float = 0.5) -> DataFrame:
 def _weights(corpus: Corpus) -> DataFrame:
     """Occurrences times idf, per book and numbered ``term``. Dividing by length would not change a cosine."""
     vocabulary = _numbered(corpus.vocabulary().drop("n_docs"), "number")
-    return lookup(corpus.counts, vocabulary, "term").select(
-        "asin", F.col("number").alias("term"), "docs_with_term", (F.col("occurrences") * F.col("idf")).alias("weight")
-    )
+    weight = (F.col("occurrences") * F.col("idf")).alias("weight")
+    weighted = lookup(corpus.counts, vocabulary, "term")
+    return materialize(weighted.select("asin", F.col("number").alias("term"), "docs_with_term", weight))
 
 
 def _rare_terms(weights: DataFrame, threshold: float) -> DataFrame:
@@ -97,7 +97,7 @@ def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
     others = books.toDF(*(f"other_{name}" for name in books.columns))
     is_shorter = F.struct("terms", "book") < F.struct("other_terms", "other_book")
     oriented = materialize(
-        lookup(lookup(pairs, books, "asin"), others, "other_asin").select(
+        lookup(lookup(pairs, books, "asin"), others, "other_asin", like=pairs).select(
             "asin",
             "other_asin",
             F.when(is_shorter, F.col("book")).otherwise(F.col("other_book")).alias("shorter"),
@@ -106,12 +106,13 @@ def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
         )
     )
 
-    shareable = lookup(weights.where(F.col("docs_with_term") > 1), books, "asin").select("book", "term", "weight")
+    paired = oriented.select(F.explode(F.array("shorter", "longer")).alias("book")).distinct().join(books, "book")
+    entries = lookup(weights.where(F.col("docs_with_term") > 1), paired.select("asin", "book"), "asin")
+    shareable = materialize(entries.select("book", "term", "weight"))
     partners = oriented.select("shorter", "longer").distinct()
     probes = many_to_many(shareable.toDF("shorter", "term", "weight"), partners, "shorter")
-    targets = lookup(shareable.toDF("longer", "term", "other_weight"), partners.select("longer").distinct(), "longer")
     products = (
-        salted_join(probes, targets, ["longer", "term"])
+        salted_join(probes, shareable.toDF("longer", "term", "other_weight"), ["longer", "term"])
         .groupBy("shorter", "longer")
         .agg(F.count("*").alias("shared_terms"), F.sum(F.col("weight") * F.col("other_weight")).alias("product"))
     )

@@ -79,7 +79,7 @@ class Corpus:
 
     def with_tf(self, counts: DataFrame) -> DataFrame:
         """Add ``doc_length`` and ``tf`` to any of the corpus's counts."""
-        joined = lookup(counts, self.lengths(), self.document)
+        joined = lookup(counts, self.lengths(), self.document, like=self.counts)
         return joined.select(*counts.columns, "doc_length", (F.col("occurrences") / F.col("doc_length")).alias("tf"))
 
     def with_idf(self, counts: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def word_pairs(reviews: DataFrame, min_occurrences: int = 5) -> DataFrame:
 
     frequent = counts.where(F.col("occurrences") >= min_occurrences)
     for term, margin in (("first_term", "starts"), ("second_term", "ends")):
-        frequent = lookup(frequent, counts.groupBy(term).agg(F.sum("occurrences").alias(margin)), term)
+        margins = counts.groupBy(term).agg(F.sum("occurrences").alias(margin))
+        frequent = lookup(frequent, margins, term, like=counts)
     lift = F.col("occurrences") * F.lit(total).cast("double") / (F.col("starts").cast("double") * F.col("ends"))
     return frequent.select(*counts.columns, lift.alias("lift"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.jobs.replicas import BookRatings
 from shelfwise.models.hashed_tfidf import HashedTfidf
 from shelfwise.operators.prepare import catalogued_reviews
+from shelfwise.session import with_fewer_partitions
 from shelfwise.sources import delivery, tables
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.storage import list_files, scratch_dir
@@ -22,7 +23,8 @@ def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct sound reviews of the delivery's CSV files, landed as they arrive."""
     inbox, output = f"{delivery.unpack(spark, data_dir, with_products=False)}/reviews", scratch_dir(spark, "stream")
     files_per_batch = max(math.ceil(list_files(spark, inbox).count() / BATCHES), 1)
-    ingest.start_ingest(spark, inbox, output, files_per_batch).awaitTermination()
+    session = with_fewer_partitions(spark, files_per_batch)
+    ingest.start_ingest(session, inbox, output, files_per_batch).awaitTermination()
     return delivery.sound_reviews(ingest.ingested_records(spark, output))
 
 

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit this library. Any other session works too."""
+"""Sessions: one with the settings that suit this library, though any other works too, and helpers for them."""
 
 from __future__ import annotations
 
@@ -38,6 +38,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_fewer_partitions(spark: SparkSession, needed: int) -> SparkSession:
+    """A session like ``spark`` with no more shuffle partitions than are ``needed`` or keep the cores busy."""
+    at_most = max(needed, spark.sparkContext.defaultParallelism)
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) <= at_most:
+        return spark
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": str(at_most)}.items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps side by side, so that one's jobs fill the cores that another leaves idle."""
     inherit = inheritable_thread_target(spark)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import lookup, lookup_unique
 from shelfwise.operators.ranking import total_before
 from shelfwise.sources import review_csv
 from shelfwise.storage import materialize
@@ -46,7 +46,7 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     broken one has opened the quote, and they are handed on line by line so that it swallows nothing.
     """
     numbered = lines(spark, path)
-    placed = lookup(numbered, _lines_in_quotes(numbered), "line_no", "left")
+    placed = lookup_unique(numbered, _lines_in_quotes(numbered), "line_no", "left")
     joined = (
         placed.where(F.col("record_no").isNotNull())
         .groupBy("record_no", "file_name")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfwise import storage
+from shelfwise.session import with_fewer_partitions
 from shelfwise.sources.warehouse import Warehouse
 
 _MIN_FILE_BYTES = 128 * 1024
@@ -31,7 +32,10 @@ def replay(rows: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
     files_per_batch = max(math.ceil(batch_bytes / storage.ROW_GROUP_BYTES), useful_cores, 1)
     folder = f"{storage.scratch_dir(spark, 'replay')}/rows"
     rows.repartitionByRange(batches * files_per_batch, arrival).write.parquet(folder)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+    # Adaptive execution cannot merge the partitions of a stateful stream, but a replay knows its size.
+    session = with_fewer_partitions(spark, files_per_batch)
+    return session.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def drop_seen(stream: DataFrame, key: list[str]) -> DataFrame:

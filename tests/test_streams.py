@@ -7,8 +7,10 @@ from shelfwise.sources import delivery
 from shelfwise.sources.review_csv import HEADER
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming import books, ingest, streaks, vocabulary
+from shelfwise.streaming.runtime import replay
 from tests import brute_force, made_up
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.conftest import session_settings
 
 
 def forget_first_batch(output):
@@ -93,3 +95,11 @@ def test_a_late_review_joins_two_streaks_after_a_stop(spark, tmp_path):
     first, late = reviews(-1, 2 * week - 3, 3 * week - 3), reviews(week - 2)
     output = run_with_a_stop(spark, tmp_path, "reviews", first, late, streaks.start_streaks)
     assert_same_rows(output.read("streaks"), [("R", -1, 2 * week - 3, 3, 1), ("R", 3 * week - 3, 3 * week - 3, 1, 1)])
+
+
+def test_a_small_replay_gets_few_state_partitions_and_leaves_the_session_alone(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200", "spark.sql.session.timeZone": "Asia/Tokyo"}):
+        settings = replay(spark.range(10), "id").sparkSession.conf
+        assert settings.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
+        assert settings.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
