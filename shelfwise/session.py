@@ -33,7 +33,10 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Get or create a session with the defaults above, which only ``settings`` can override.
+
+    Without ``master``, the one given to ``spark-submit`` applies.
+    """
     builder = SparkSession.builder.appName("shelfwise").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -43,10 +46,9 @@ def with_fewer_partitions(spark: SparkSession, needed: int) -> SparkSession:
     at_most = max(needed, spark.sparkContext.defaultParallelism)
     if int(spark.conf.get("spark.sql.shuffle.partitions")) <= at_most:
         return spark
-    session = spark.newSession()
-    for key, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": str(at_most)}.items():
-        if session.conf.get(key, None) != value:
-            session.conf.set(key, value)
+    # A clone keeps the settings made at run time, which newSession() would drop.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.shuffle.partitions", at_most)
     return session
 
 

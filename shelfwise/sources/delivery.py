@@ -8,6 +8,8 @@ Jobs take either.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,13 +83,15 @@ def unpack_reviews(records: DataFrame, location: str, records_per_file: int = 10
     breaks off inside quotes gets a part of its own, where it cannot swallow the records after it.
     """
     count, first, last = records.agg(F.count("*"), F.min("record_no"), F.max("record_no")).fillna(0).first()
-    blocks = max(count / records_per_file, records.sparkSession.sparkContext.defaultParallelism)
-    block = F.floor(F.col("record_no") / ((last - first + 1) / blocks))
-    part = F.concat_ws("-", block, F.when(review_csv.breaks_off(F.col("raw_text")), F.col("record_no")))
-    opens_part = F.row_number().over(Window.partitionBy("file_name", "part").orderBy("record_no")) == 1
+    blocks = max(math.ceil(count / records_per_file), records.sparkSession.sparkContext.defaultParallelism)
+    block = F.floor((F.col("record_no") - first) / ((last - first + 1) / blocks)).cast("int")
+    part = F.concat_ws("-", "block", F.when(review_csv.breaks_off(F.col("raw_text")), F.col("record_no")))
+    opens_part = F.row_number().over(Window.partitionBy("file_name", "part", "block").orderBy("record_no")) == 1
     missing_header = F.when(opens_part & (F.col("raw_text") != review_csv.HEADER), review_csv.HEADER)
     (
-        records.withColumn("part", part)
+        records.withColumn("block", block)
+        .repartitionById(blocks, "block")
+        .withColumn("part", part)
         .withColumn("text", F.concat_ws("\n", missing_header, "raw_text"))
         .sortWithinPartitions("file_name", "part", "record_no")
         .select("file_name", "part", "text")

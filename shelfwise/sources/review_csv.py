@@ -30,6 +30,7 @@ _FILE_SCHEMA = StructType([StructField(name, StringType()) for name in [*HEADER.
 _LENIENT = {**DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
 _FILE_OPTIONS = {**_LENIENT, "header": "true", "recursiveFileLookup": "true"}
 
+# Possessive quantifiers keep these linear, and off the stack, on the longest texts.
 _OPENED_FIELD = r'"(?:[^"]++|"")*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:{_OPENED_FIELD}"|(?!"))[^,]*+,)*+{_OPENED_FIELD}\z'
 _STRICT_FIELD = rf'(?:{_OPENED_FIELD}"|[^",\n]*+)'
