@@ -103,7 +103,7 @@ class Warehouse:
 
         ``tables`` gives, for values of the column ``by``, the name and columns of the table that they replace.
         """
-        folder = self._write(next(iter(tables.values()))[0], rows, [by])
+        folder = self._write("-".join(name for name, _ in tables.values()), rows, [by])
         for value, (name, columns) in tables.items():
             part = f"{folder}/{by}={value}"
             storage.make_folder(self.spark, f"{self.path}/{part}")
