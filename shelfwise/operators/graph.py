@@ -43,24 +43,26 @@ def pagerank(books: DataFrame, links: DataFrame, iterations: int = 20, damping:
     return scores.join(nodes, "asin").select("asin", "score", "in_links")
 
 
-def connected_groups(books: DataFrame, links: DataFrame) -> DataFrame:
-    """All books and link targets, with the first asin and the size of their connected group.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` of a two-column table of links with the ``first`` node of its component, unless it is that one.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014), until every group is a star around its first asin. A chain halves in every
+    and Beyond" (2014), until every component is a star around its first node. A chain halves in every
     iteration, and the number of edges never grows.
     """
-    edges = materialize(
-        links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")).distinct()
-    )
+    ordered = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
+    edges = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
+    return edges.toDF("node", "first")
+
 
+def connected_groups(books: DataFrame, links: DataFrame) -> DataFrame:
+    """All books and link targets, with the first asin and the size of their connected group."""
+    stars = connected_components(links).toDF("asin", "group_asin")
     nodes = books.select("asin").union(links.select("other_asin")).distinct()
-    members = nodes.join(edges.withColumnRenamed("high", "asin"), "asin", "left").select(
-        "asin", F.coalesce("low", "asin").alias("group_asin")
-    )
-    sizes = edges.groupBy(F.col("low").alias("group_asin")).agg((F.count("*") + 1).alias("group_size"))
+    members = nodes.join(stars, "asin", "left").withColumn("group_asin", F.coalesce("group_asin", "asin"))
+    sizes = stars.groupBy("group_asin").agg((F.count("*") + 1).alias("group_size"))
     return lookup(members, sizes, "group_asin", "left").fillna(1).select("asin", "group_asin", "group_size")
 
 

@@ -52,6 +52,12 @@ def salted_join(
     return salting.join(salting.spread(rows), table, how)
 
 
+def fetch(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """A left :func:`salted_join` to a bulky table that may repeat its rows. It is shuffled once, without the repeats."""
+    salting = _Salting(rows, [on])
+    return salting.spread(rows).join(salting.copies(table).dropDuplicates([on, _SALT]), [on, _SALT], "left").drop(_SALT)
+
+
 @contextmanager
 def repeated_lookup(rows: DataFrame, on: str, largest: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner :func:`lookup` for loops that join the same rows to one table after another.
@@ -121,7 +127,7 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 def _measured(table: DataFrame) -> DataFrame:
     """Store a table that looks too large to broadcast: estimates above aggregates and joins run far too high."""
-    decided = _fits_broadcast(table) or storage.broadcast_limit(table.sparkSession) < 0
+    decided = _fits_broadcast(table) or storage.is_stored(table) or storage.broadcast_limit(table.sparkSession) < 0
     return table if decided else storage.materialize(table)
 
 
@@ -147,7 +153,9 @@ class _Salting:
     def spread(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_SALT, F.when(self._is_hot, _scatter(rows, F.lit(self._salts))).otherwise(0))
 
-    def join(self, spread_rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    def copies(self, table: DataFrame) -> DataFrame:
         last_salt = F.when(self._is_hot, self._salts - 1).otherwise(0)
-        copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-        return spread_rows.join(copies, [*self._keys, _SALT], how).drop(_SALT)
+        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+
+    def join(self, spread_rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        return spread_rows.join(self.copies(table), [*self._keys, _SALT], how).drop(_SALT)

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import io
+import zipfile
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from pathlib import Path
 from typing import TypeVar
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from shelfwise import storage
+
 Result = TypeVar("Result")
 
+_has_package: WeakSet[SparkContext] = WeakSet()
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -41,6 +50,37 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply run-time settings inside the block, and put the caller's own back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, unless it came as an archive, which they have too."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if context in _has_package or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.write(module, module.relative_to(package.parent))
+    location = f"{storage.lasting_scratch_dir(spark, 'code')}/{package.name}-modules.zip"
+    storage.create_file(spark, location, content.getvalue())
+    context.addPyFile(location)
+    _has_package.add(context)
+
+
 def with_fewer_partitions(spark: SparkSession, needed: int) -> SparkSession:
     """A session like ``spark`` with no more shuffle partitions than are ``needed`` or keep the cores busy."""
     at_most = max(needed, spark.sparkContext.defaultParallelism)

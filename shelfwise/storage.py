@@ -29,14 +29,19 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
     It is removed when the application ends, or when the enclosing :func:`scratch_scope` does.
     """
+    folder = lasting_scratch_dir(spark, label)
+    scope = _scoped_folders.get()
+    if scope is not None:
+        scope.append(folder)
+    return folder
+
+
+def lasting_scratch_dir(spark: SparkSession, label: str) -> str:
+    """A :func:`scratch_dir` that stays until the application ends, whatever scope it is made in."""
     folder = f"{_checkpoint_root(spark).rstrip('/')}/shelfwise-{label}-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
-    scope = _scoped_folders.get()
-    if scope is None:
-        file_system.deleteOnExit(path)
-    else:
-        scope.append(folder)
+    file_system.deleteOnExit(path)
     return folder
 
 
@@ -52,6 +57,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for folder in made_here:
             file_system, path = _resolve(spark, folder)
             file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -60,10 +66,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and outlives any executor. Unlike a checkpoint it also lets each consumer
     prune columns, and tells the optimizer the true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_dir(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_dir(rows.sparkSession, "table"))
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove the scratch tables that it made on the way."""
+    folder = scratch_dir(spark, "table")
+    with scratch_scope(spark):
+        return _store(build(), folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -99,6 +109,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether ``rows`` is a plain read, whose size is known and which costs nothing to compute again."""
+    return rows._jdf.queryExecution().optimizedPlan().children().isEmpty()
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -132,29 +147,44 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def read_text(spark: SparkSession, location: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
     file_system, path = _resolve(spark, location)
     stream = file_system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_bytes(spark, location).decode()
+
+
 def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all. An existing file is never replaced."""
+    """:func:`create_file` for UTF-8 text."""
+    create_file(spark, location, text.encode())
+
+
+def create_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. An existing file is never replaced."""
     file_system, path = _resolve(spark, location)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(path) or not file_system.rename(draft, path):
         raise FileExistsError(location)
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
