@@ -138,7 +138,7 @@ def _scan(documents: DataFrame, benchmark: DataFrame, n: int, set_bytes: int) ->
         both = F.struct(
             "found.n_words",
             F.array_union("found.items", "more.items").alias("items"),
-            merged_spans(F.concat("found.spans", "more.spans"), "end_word").alias("spans"),
+            merged_spans(F.sort_array(F.concat("found.spans", "more.spans")), "end_word").alias("spans"),
         )
         scanned = materialize(scanned).withColumn("more", findings(ngrams)).select("row", both.alias("found"))
     return scanned

@@ -35,7 +35,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def merged_spans(spans: Column, *other_ends: str) -> Column:
-    """Sorted spans without overlaps. Of those that overlap, the first stays and takes the furthest ends."""
+    """Spans that are sorted by start, without overlaps: the first of each run stays and takes the furthest ends."""
 
     def merge(ordered: Column, reach: Column) -> Column:
         places = F.transform(ordered, lambda span, i: F.when((i == 0) | (span.start >= F.get(reach.end, i - 1)), i))
@@ -51,7 +51,7 @@ def merged_spans(spans: Column, *other_ends: str) -> Column:
     def reaches(ordered: Column) -> Column:
         return F.struct(*(running(ordered[name], F.greatest).alias(name) for name in ("end", *other_ends)))
 
-    return let(F.sort_array(spans), lambda ordered: let(reaches(ordered), lambda reach: merge(ordered, reach)))
+    return let(spans, lambda ordered: let(reaches(ordered), lambda reach: merge(ordered, reach)))
 
 
 def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:

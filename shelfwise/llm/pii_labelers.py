@@ -168,7 +168,7 @@ KINDS = (
         rf"(?=\p{{Lu}})(?<!\p{{L}})(?={_CAPITALISED} \p{{Lu}})(?!(?iu){_any_of(_NAME_CUES)})"
         rf"{_CAPITALISED}(?: {_CAPITALISED}){{1,2}}+",
         _NAME_CUES,
-        listed=f"{_any_of(_GIVEN_NAMES)} ",
+        listed=rf"({_any_of(_GIVEN_NAMES)}) (?!\1(?!\p{{L}}))",
         needs="",
     ),
 )

@@ -69,9 +69,7 @@ class QualityModel:
         table = map_texts(chosen, weighted, "doc_id bigint, label int, terms array<float>").toArrow()
         order = np.argsort(table["doc_id"].to_numpy())
         blocks = [terms.flatten().to_numpy().reshape(-1, _TERMS) for terms in table["terms"].chunks]
-        gram = sum((block.T @ block.astype(float) for block in blocks), np.zeros((_TERMS, _TERMS)))
-        energy, directions = np.linalg.eigh(gram)
-        basis = directions[:, energy > 1e-9][:, -dimensions:].copy()
+        basis = _leading_directions(blocks, dimensions)
         vectors = _unit(np.vstack([np.empty((0, basis.shape[1])), *(block @ basis for block in blocks)]))
         voters = max(1, min(neighbours, round(len(order) ** 0.5 / 3)))
         return cls(idf, basis, vectors[order], table["label"].to_numpy()[order].astype(float), voters)
@@ -133,5 +131,15 @@ def _inverse_document_frequencies(documents: DataFrame) -> np.ndarray:
     return 1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))
 
 
+def _leading_directions(blocks: list[np.ndarray], count: int) -> np.ndarray:
+    """The first right singular vectors of the stacked blocks, by subspace iteration from a fixed start."""
+    image = np.random.default_rng(0).normal(size=(_TERMS, count + 16))
+    for _ in range(6):
+        frame = np.linalg.qr(image).Q
+        image = sum((block.T @ (block @ frame) for block in blocks), np.zeros_like(frame))
+    energy, rotation = np.linalg.eigh(frame.T @ image)
+    return frame @ rotation[:, energy > 1e-9][:, -count:]
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
