@@ -1,30 +1,36 @@
 """For each book, the books that its readers most often reviewed too.
 
-Pairing all books of every reader is quadratic, and one account may have reviewed the whole catalog. So a
-prolific reader offers only a few of their books as partners, chosen so that no top partner is missed:
+Pairing all books of every reader is quadratic, and one account may have reviewed the whole catalog. So prolific
+readers make no pairs. Each book gets their numbers as its *signature*, and its partners come from two sources:
 
-* A book's most prolific reader need not offer it, since a partner needs a second shared reader anyway.
-* Call a reader together with a book's more prolific readers its *company*. Of the books with the same
-  company, only the first ``k + 1`` by asin are offered. A book that shares nothing beyond that company
-  with a later one shares at least as much with each of those, and they win the tie.
+* Pairs with an ordinary reader in common are listed, and the overlap of their signatures is added to their count.
+* Any other partner shares prolific readers only, and can win only if it is among the ``k`` best by overlap. Those
+  are found by matrix products over blocks of each prolific reader's books, which hand on just the best few per book.
+  Of the books with one signature only the first ``k + 1`` take part, since they win every tie against the others.
 
-The readings held back in this way are then looked up for the pairs that were found, so counts are exact.
+Every reader counts, and the result is exact. The rows grow with the readings; the products' arithmetic grows with the
+square of a prolific reader's distinct signatures, spread over tiles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import lookup, tiled_join
-from shelfwise.operators.ranking import top_per_group
+from shelfwise.operators.ranking import top_per_group, top_rows
+from shelfwise.session import ship_package
 from shelfwise.storage import materialize, materialize_with
 
 MIN_SHARED = 2
-_READING = ["asin", "reviewer_id"]
 
-# Only this many of a book's readers are considered for holding back; its others always offer it.
-_LONGEST_COMPANY = 32
+# The longest signature. Any further reader holds less than this share of the readings, and is paired like the others.
+_MOST_PROLIFIC = 1024
+_BLOCK_BOOKS = 2048
 
 
 def co_reviewed(reviews: DataFrame, k: int = 5, prolific_above: int = 256) -> DataFrame:
@@ -32,17 +38,9 @@ def co_reviewed(reviews: DataFrame, k: int = 5, prolific_above: int = 256) -> Da
 
     ``prolific_above`` is a number of books. It affects the cost and never the result.
     """
-    readings = materialize(reviews.select(*_READING).dropna().distinct())
-    activity, most_books = materialize_with(
-        readings.groupBy("reviewer_id").agg(F.count("*").alias("books")).where(F.col("books") > 1), F.max("books")
-    )
-    if most_books is not None and most_books > prolific_above:
-        prolific = lookup(readings, activity.where(F.col("books") > prolific_above), "reviewer_id")
-        pairs = _shared_readers_sparing(readings, materialize(prolific), k)
-    else:
-        pairs = _shared_readers(readings, readings)
-
-    partners = pairs.where(F.col("shared") >= MIN_SHARED)
+    readings = materialize(reviews.select("asin", "reviewer_id").dropna().distinct())
+    found = contenders(readings, k, prolific_above).where(F.col("shared") >= MIN_SHARED)
+    partners = found.groupBy("asin", "other_asin").agg(F.max("shared").alias("shared"))
     best = materialize(top_per_group(partners, "asin", k, F.desc("shared"), "other_asin"))
     readers = readings.groupBy("asin").agg(F.count("*").alias("readers"))
     jaccard = F.col("shared") / (F.col("readers") + F.col("other_readers") - F.col("shared"))
@@ -51,38 +49,70 @@ def co_reviewed(reviews: DataFrame, k: int = 5, prolific_above: int = 256) -> Da
     )
 
 
-def _shared_readers(readings: DataFrame, offers: DataFrame) -> DataFrame:
-    return (
-        tiled_join(readings, offers.withColumnRenamed("asin", "other_asin"), "reviewer_id")
-        .where(F.col("asin") != F.col("other_asin"))
-        .groupBy("asin", "other_asin")
-        .agg(F.count("*").alias("shared"))
-    )
+def contenders(readings: DataFrame, k: int, prolific_above: int) -> DataFrame:
+    """Pairs that include every book's best ``k``, with their ``shared`` readers. Of two counts the greater holds."""
+    activity = readings.groupBy("reviewer_id").agg(F.count("*").alias("books")).where(F.col("books") > prolific_above)
+    prolific, found = materialize_with(top_rows(activity, _MOST_PROLIFIC, -F.col("books"), "reviewer_id"), F.count("*"))
+    if not found:
+        return _shared_readers(readings)
 
+    numbered = readings.join(F.broadcast(prolific), "reviewer_id")
+    signatures = materialize(numbered.groupBy("asin").agg(F.sort_array(F.collect_list("place")).alias("signature")))
+    pairs = _shared_readers(materialize(readings.join(F.broadcast(prolific), "reviewer_id", "left_anti")))
+    for side in ("asin", "other_asin"):
+        pairs = lookup(pairs, signatures.toDF(side, f"of_{side}"), side, "left", like=readings.select("asin").toDF(side))
+    overlap = F.coalesce(F.array_size(F.array_intersect("of_asin", "of_other_asin")), F.lit(0))
+    listed = pairs.select("asin", "other_asin", (F.col("shared") + overlap).alias("shared"))
+    return listed.unionByName(_best_overlaps(signatures, k))
 
-def _shared_readers_sparing(readings: DataFrame, prolific: DataFrame, k: int) -> DataFrame:
-    """Exact counts for a set of pairs that includes every book's best ``k``."""
-    held_back = materialize(_held_back(prolific, k))
-    found = materialize(_shared_readers(readings, readings.join(held_back, _READING, "left_anti")))
 
-    uncounted = held_back.groupBy("asin").agg(F.collect_list("reviewer_id")).toDF("other_asin", "uncounted")
-    to_check = (
-        lookup(found, uncounted, "other_asin", "left")
-        .where((F.col("shared") >= MIN_SHARED) | F.col("uncounted").isNotNull())
-        .select("asin", "other_asin", "shared", F.explode_outer("uncounted").alias("reviewer_id"))
-    )
+def _shared_readers(readings: DataFrame) -> DataFrame:
     return (
-        lookup(to_check, prolific.select(*_READING, F.lit(True).alias("confirmed")), _READING, "left")
+        tiled_join(readings, readings.withColumnRenamed("asin", "other_asin"), "reviewer_id")
+        .where(F.col("asin") != F.col("other_asin"))
         .groupBy("asin", "other_asin")
-        .agg((F.max("shared") + F.count("confirmed")).alias("shared"))
+        .agg(F.count("*").alias("shared"))
     )
 
 
-def _held_back(prolific: DataFrame, k: int) -> DataFrame:
-    """The readings of prolific readers that need not be offered."""
-    company = F.collect_list("reviewer_id").over(Window.partitionBy("asin").orderBy("place"))
-    leading = top_per_group(prolific, "asin", _LONGEST_COMPANY, F.desc("books"), "reviewer_id").select(
-        *_READING, company.alias("company")
+def _best_overlaps(signatures: DataFrame, k: int) -> DataFrame:
+    """For each book, at least the ``k`` others whose signatures overlap most with its own."""
+    ship_package(signatures.sparkSession)
+    entrants = top_per_group(signatures.where(F.size("signature") >= MIN_SHARED), "signature", k + 1, "asin")
+    entrants = materialize(entrants)
+    shelved = entrants.withColumn("reader", F.explode("signature"))
+    sizes = shelved.groupBy("reader").agg(F.ceil(F.count("*") / _BLOCK_BOOKS).alias("blocks"))
+    blocks = materialize(
+        shelved.join(F.broadcast(sizes), "reader")
+        .groupBy("reader", F.pmod(F.xxhash64("asin"), F.col("blocks")))
+        .agg(F.sort_array(F.collect_list(F.struct("asin", "signature"))).alias("books"))
+        .select("reader", "books")
     )
-    offered = top_per_group(leading.where(F.size("company") >= MIN_SHARED), "company", k + 1, "asin")
-    return leading.select(*_READING).join(offered.select(*_READING), _READING, "left_anti")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for asking, offered in zip(batch["books"], batch["offers"]):
+                yield _best_in_tile(asking.values, offered.values, k + 1)
+
+    tiles = tiled_join(blocks, blocks.toDF("reader", "offers"), "reader", tile_side=4)
+    found = tiles.mapInArrow(search, "asin string, other_asin string, shared bigint").distinct()
+    best = top_per_group(found, "asin", k + 1, F.desc("shared"), "other_asin").drop("place")
+    by_signature = best.join(entrants.where(F.col("place") == 1), "asin").select("signature", "other_asin", "shared")
+    return lookup(signatures, by_signature, "signature").where(F.col("asin") != F.col("other_asin")).drop("signature")
+
+
+def _best_in_tile(asking: pa.StructArray, offered: pa.StructArray, k: int) -> pa.RecordBatch:
+    """Each asking book's ``k`` largest overlaps. Offers are sorted by asin, and the earlier wins a tie."""
+
+    def membership(books: pa.StructArray) -> np.ndarray:
+        signatures, matrix = books.field("signature"), np.zeros((len(books), _MOST_PROLIFIC + 1), np.float32)
+        matrix[np.repeat(np.arange(len(books)), signatures.value_lengths()), signatures.flatten().to_numpy()] = 1
+        return matrix
+
+    left, right = membership(asking), membership(offered)
+    readers = left.any(axis=0)
+    shared, k = left[:, readers] @ right[:, readers].T, min(k, len(offered))
+    order = np.arange(len(offered), dtype=np.float32) - shared * len(offered)
+    own, other = np.nonzero((order <= np.partition(order, k - 1, axis=1)[:, [k - 1]]) & (shared >= MIN_SHARED))
+    columns = [asking.field("asin").take(own), offered.field("asin").take(other), shared[own, other].astype(np.int64)]
+    return pa.record_batch(columns, ["asin", "other_asin", "shared"])

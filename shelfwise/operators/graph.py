@@ -8,13 +8,12 @@ What flows into a hub is combined before the shuffle; what flows out of one is s
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import lookup, repeated_lookup
-from shelfwise.storage import checkpoint, materialize, materialize_with
+from shelfwise.storage import checkpoint, materialize, materialize_with, scratch_dir
 
 
 def pagerank(books: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -104,19 +103,24 @@ def _breadth_first(
     """All nodes reached from ``seeds``, with their ``depth``. An edge reaches ``asin`` from ``via``.
 
     ``choose`` turns the edges that leave the newest nodes, joined with those nodes' columns, into one row
-    per reached asin with the columns of ``seeds``.
+    per reached asin with the columns of ``seeds``. Each hop writes only its new nodes.
     """
-    edges = materialize(edges)
-    reached = materialize(seeds.withColumn("depth", F.lit(0)))
+    spark, edges = edges.sparkSession, materialize(edges)
+    folder, reader = scratch_dir(spark, "reached"), spark.read.schema(seeds.withColumn("depth", F.lit(0)).schema)
+
+    def store_frontier(rows: DataFrame, depth: int) -> int:
+        size = Observation()
+        rows.select(*seeds.columns).observe(size, F.count("*").alias("nodes")).write.parquet(f"{folder}/depth={depth}")
+        return size.get["nodes"]
+
+    depth, found = 0, store_frontier(seeds, 0)
     with repeated_lookup(edges, "via", nodes) as follow:
-        for depth in count(1):
-            frontier = reached.where(F.col("depth") == depth - 1).withColumnRenamed("asin", "via")
-            new = choose(follow(frontier)).join(reached.select("asin"), "asin", "left_anti")
-            reached, deepest = materialize_with(
-                reached.unionByName(new.withColumn("depth", F.lit(depth))), F.max("depth")
-            )
-            if deepest != depth:
-                return reached
+        while found:
+            reached = reader.parquet(folder)
+            offers = choose(follow(reached.where(F.col("depth") == depth).withColumnRenamed("asin", "via")))
+            depth += 1
+            found = store_frontier(offers.join(reached.select("asin"), "asin", "left_anti"), depth)
+    return reader.parquet(folder)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

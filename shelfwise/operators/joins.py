@@ -23,6 +23,9 @@ _SALT = "_salt"
 _SAMPLE_ABOVE_BYTES = 8 * 1024 * 1024
 _SAMPLE_FRACTION = 0.01
 
+# The most 64-bit words in the bitmap of a sieve, and so the most rows of its broadcast.
+_SIEVE_WORDS = 1 << 21
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner", like: DataFrame | None = None
@@ -44,10 +47,35 @@ def lookup_unique(rows: DataFrame, table: DataFrame, on: str | list[str], how: s
     return rows.join(F.broadcast(table) if _fits_broadcast(table) else table, on, how)
 
 
+def lookup_sparse(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """:func:`lookup_unique` for bulky rows of which few have a match. Only those that may have one are shuffled.
+
+    Their columns keep their order. A left or anti join reads ``rows`` twice.
+    """
+    table = _measured(table)
+    columns = ["`{}`".format(name.replace("`", "``")) for name in rows.columns]
+    columns += [name for name in table.columns if name not in on and how in ("inner", "left")]
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, how).select(columns)
+    joined = _sifted(rows, table, on, "left_semi").join(table, on, how).select(columns)
+    if how in ("left", "left_anti"):
+        return joined.unionByName(_sifted(rows, table, on, "left_anti"), allowMissingColumns=True)
+    return joined
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a much larger table that have these keys, nulls included, found without shuffling that table."""
+    key = F.struct(*keys.columns).alias("_key")
+    keyed, wanted = rows.select("*", key), _measured(keys.select(key).distinct())
+    if not _fits_broadcast(wanted):
+        keyed = storage.materialize(_sifted(keyed, wanted, ["_key"], "left_semi"))
+    return lookup(keyed, wanted, "_key", "left_semi").drop("_key")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
-    """:func:`lookup` for a table that is known to be large."""
+    """:func:`lookup` for a table that is known to be large. ``like`` may have only some columns of the key."""
     salting = _Salting(rows if like is None else like, [on] if isinstance(on, str) else on)
     return salting.join(salting.spread(rows), table, how)
 
@@ -111,6 +139,14 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_side: int = 256)
     return place(left, "_row", "_column").join(place(right, "_column", "_row"), tile).drop("_row", "_column")
 
 
+def _sifted(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A semi or anti join with a bitmap of the table's key hashes. The fuller it is, the more rows seem to match."""
+    slot = F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))
+    word, bit = F.pmod(F.shiftright(slot, 6), _SIEVE_WORDS), F.pmod(slot, 64).cast("int")
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.expr("1L"), bit)).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), how)
+
+
 def _scatter(rows: DataFrame, ways: Column) -> Column:
     """A number below ``ways`` for each row. It ignores the order of rows, so a retried task gives the same."""
     values = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
@@ -138,7 +174,7 @@ class _Salting:
         self._keys = keys
         self._salts = min(4 * _shuffle_partitions(rows), MAX_SALTS)
         # Both sides must hash a key as the same type.
-        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys if key in rows.columns))
         fraction = _SAMPLE_FRACTION if storage.estimated_bytes(rows) > _SAMPLE_ABOVE_BYTES else 1.0
         commonest = (
             rows.sample(fraction, seed=0)

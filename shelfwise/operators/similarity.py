@@ -89,8 +89,8 @@ def _rare_terms(weights: DataFrame, threshold: float) -> DataFrame:
 def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
     """Measure distinct pairs by looking the shorter vector's terms up in the longer one.
 
-    A bestseller's vector is thus never copied, however many books it is paired with. Books and terms are
-    numbered for that join, which is by far the largest, so that it moves and sorts no text.
+    A bestseller's vector is thus copied once per salt, and not for each book it is paired with. Books and terms
+    are numbered for that join, which is by far the largest, so that it moves and sorts no text.
     """
     norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
     books = _numbered(weights.groupBy("asin").agg(F.count("*").alias("terms"), norm.alias("norm")), "book")
@@ -112,7 +112,7 @@ def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
     partners = oriented.select("shorter", "longer").distinct()
     probes = many_to_many(shareable.toDF("shorter", "term", "weight"), partners, "shorter")
     products = (
-        salted_join(probes, shareable.toDF("longer", "term", "other_weight"), ["longer", "term"])
+        salted_join(probes, shareable.toDF("longer", "term", "other_weight"), ["longer", "term"], like=partners)
         .groupBy("shorter", "longer")
         .agg(F.count("*").alias("shared_terms"), F.sum(F.col("weight") * F.col("other_weight")).alias("product"))
     )

@@ -1,13 +1,14 @@
 """Hot keys are spread over tasks, and the results stay exact."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import coreviews, prepare, ranking, similarity
-from shelfwise.operators.joins import lookup, tiled_join
+from shelfwise.operators.joins import lookup, lookup_sparse, matching, tiled_join
 from shelfwise.operators.tfidf import Corpus
 from shelfwise.plans import preparation_sql, reviews_sql, terms_sql
 from shelfwise.sources import tables
@@ -40,6 +41,22 @@ def test_a_lookup_spreads_a_hot_key(spark):
     assert largest_task_share(lookup(rows, table, "key")) < 0.45
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_lookup_equals_a_join(spark, how):
+    rows, table = skewed(spark, 400), spark.range(1, 30).selectExpr("int(id) AS key", "id AS fact")
+    assert_same_rows(lookup_sparse(rows, table, ["key"], how), rows_of(rows.join(table, "key", how)))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_finding_a_few_keys_shuffles_few_rows(spark, event_log):
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    event_log.read()
+    assert matching(spark.range(100_000), spark.range(50)).count() == 50
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    assert 0 < sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', event_log.read()))) < 1000
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_tiled_join_equals_a_join_and_spreads_a_hot_key(spark):
     left, right = skewed(spark, 80), skewed(spark, 60).withColumnRenamed("id", "other")
@@ -85,6 +102,17 @@ def test_sparing_prolific_readers_misses_no_partner(spark, tmp_path, prolific_ab
     assert_matches_sql(result, reviews_sql.CO_REVIEWED_BOOKS, folder)
 
 
+def test_pair_rows_of_overlapping_prolific_readers_grow_with_the_readings(spark, tmp_path, monkeypatch):
+    rng = random.Random(5)
+    monkeypatch.setattr(coreviews, "_BLOCK_BOOKS", 200)
+    reviews = [{"reviewer_id": f"R{n}", "asin": f"B{book}"} for n in range(40) for book in rng.sample(range(900), 300)]
+    folder = made_up.write_tables(tmp_path, reviews=reviews)
+    readings = tables.reviews(spark, folder).select("asin", "reviewer_id")
+    # Pairing each reader's books would make 3,588,000 rows.
+    assert coreviews.contenders(readings, k=5, prolific_above=256).count() <= 6 * 900
+    assert_matches_sql(coreviews.co_reviewed(readings), reviews_sql.CO_REVIEWED_BOOKS, folder)
+
+
 def test_pruning_loses_no_pair_that_is_similar_through_common_terms(spark, tmp_path):
     rng = random.Random(4)
     words, weights = [f"w{number}" for number in range(40)], [1 / (number + 3) for number in range(40)]
