@@ -1 +1,4 @@
 """Models that are fitted on reviews and can be applied to others."""
+
+# As an iteration limit, this leaves it to a solver's tolerance alone when it stops.
+UNTIL_CONVERGED = 2**31 - 1

@@ -1,21 +1,21 @@
 """A book's genre from the wording of its reviews.
 
-The model is a table of ``genre``, ``term`` and ``weight``. It holds each genre's most characteristic terms,
-scaled to length 1, and a book goes to the genre whose terms it uses most. One row without a term names
-the commonest genre, for books that use none of them.
+The model is a table of ``genre``, ``term`` and ``weight``. It holds every term that is commoner in a genre
+than in all books, scaled to length 1 per genre, and a book goes to the genre whose terms it uses most. One row
+without a term names the commonest genre, for books that use none of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import lookup
-from shelfwise.operators.ranking import highest_first, top_per_group
+from shelfwise.operators.ranking import highest_first
 from shelfwise.storage import materialize, materialize_with
 
 
-def fit(counts: DataFrame, labels: DataFrame, terms_per_genre: int = 200) -> DataFrame:
+def fit(counts: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn from term counts per ``asin``, and the ``genre`` of the training books."""
     sizes, books = materialize_with(labels.groupBy("genre").agg(F.count("*").alias("size")), F.sum("size"))
     usage = materialize(lookup(counts.select("asin", "term"), labels, "asin").groupBy("genre", "term").count())
@@ -23,15 +23,13 @@ def fit(counts: DataFrame, labels: DataFrame, terms_per_genre: int = 200) -> Dat
 
     # A term's part in the divergence of the genre from all books: common in it, and commoner than elsewhere.
     share = F.col("count") / F.col("size")
-    weighted = (
+    weighted = materialize(
         lookup(lookup(usage, sizes, "genre"), overall, "term")
         .withColumn("weight", share * F.log(share / F.col("overall_share")))
         .where(F.col("weight") > 0)
     )
-    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("genre")))
-    profiles = top_per_group(weighted, "genre", terms_per_genre, F.desc("weight"), "term").select(
-        "genre", "term", (F.col("weight") / norm).alias("weight")
-    )
+    norms = weighted.groupBy("genre").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    profiles = lookup(weighted, norms, "genre").select("genre", "term", (F.col("weight") / F.col("norm")).alias("weight"))
     commonest = sizes.orderBy(F.desc("size"), "genre").limit(1).select("genre")
     return profiles.unionByName(commonest, allowMissingColumns=True)
 

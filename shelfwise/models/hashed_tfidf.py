@@ -41,9 +41,14 @@ class HashedTfidf:
     @classmethod
     def fit(cls, reviews: DataFrame, width: int = DEFAULT_WIDTH) -> HashedTfidf:
         """Learn the weights in one pass over the reviews."""
+        return cls.fit_counts(count_tokens(reviews, width), width)
+
+    @classmethod
+    def fit_counts(cls, reviews: DataFrame, width: int) -> HashedTfidf:
+        """:meth:`fit` for reviews that already have their ``counts``."""
         estimator = IDF(inputCol="counts", outputCol="weights")
         try:
-            return cls(estimator.fit(count_tokens(reviews, width)))
+            return cls(estimator.fit(reviews))
         except Py4JJavaError:
             if not reviews.isEmpty():
                 raise

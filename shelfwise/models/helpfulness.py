@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.reviews import rating, votes
 from shelfwise.functions.text import filled_review_length
+from shelfwise.models import UNTIL_CONVERGED
 from shelfwise.operators.ranking import average_ranks
 
 
@@ -34,7 +35,7 @@ def examples(reviews: DataFrame) -> DataFrame:
 
 def fit(labelled: DataFrame) -> PipelineModel:
     """Fit on labelled :func:`examples`. Without any, the model has no stage and gives one half."""
-    regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=25, tol=1e-4)
+    regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=UNTIL_CONVERGED, tol=1e-4)
     rows = _vectorized(labelled).withColumn("label", F.col("was_helpful").cast("double"))
     return Pipeline(stages=[] if labelled.isEmpty() else [regression]).fit(rows)
 

@@ -1,32 +1,33 @@
-"""Stars from wording: ridge regression on unit-length TF-IDF vectors of the commonest terms."""
+"""Stars from wording: ridge regression on unit-length TF-IDF vectors of all terms, hashed."""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, SQLTransformer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.reviews import STARS
 from shelfwise.functions.text import terms
+from shelfwise.models import UNTIL_CONVERGED
+from shelfwise.models.hashed_tfidf import WIDE
 from shelfwise.storage import materialize_with
 
 
-def fit(training: DataFrame, vocabulary_size: int = 512, ridge: float = 2.0) -> PipelineModel:
-    """Fit on rows of ``review_text`` and ``rating``. Without any, the model gives the middle of the scale.
-
-    The normal equations take one pass, where an iterative solver would take dozens.
-    """
+def fit(training: DataFrame, width: int = WIDE, ridge: float = 2.0) -> PipelineModel:
+    """Fit on rows of ``review_text`` and ``rating``. Without any, the model gives the middle of the scale."""
     if training.isEmpty():
         return PipelineModel([SQLTransformer(statement="SELECT *, 3.0D AS prediction FROM __THIS__")])
     tokenized = _with_terms(training)
-    counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=vocabulary_size).fit(tokenized)
+    counter = HashingTF(inputCol="terms", outputCol="counts", numFeatures=width)
     examples, size = materialize_with(counter.transform(tokenized).select("counts", "rating"), F.count("*"))
     stages = [
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
-        LinearRegression(labelCol="rating", regParam=ridge / size, standardization=False),
+        LinearRegression(
+            labelCol="rating", regParam=ridge / size, standardization=False, maxIter=UNTIL_CONVERGED, tol=1e-3
+        ),
     ]
     return PipelineModel([counter, *Pipeline(stages=stages).fit(examples).stages])
 
@@ -47,5 +48,4 @@ def evaluate(predictions: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def _with_terms(reviews: DataFrame) -> DataFrame:
-    # The extra empty term has no weight, as every text has it, but the vocabulary can never be empty.
-    return reviews.withColumn("terms", F.array_append(terms(), ""))
+    return reviews.withColumn("terms", terms())

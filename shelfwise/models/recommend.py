@@ -1,9 +1,10 @@
 """Unread books for every reviewer, from which books readers review close together.
 
-A book's neighbours are those reviewed shortly before or after it by the same readers. A reviewer's score
-for a book is the sum of its weights as a neighbour of their own books, plus a little for its popularity.
-Each reading links to a fixed number of others, so the work is linear however prolific a reviewer is, and
-reviewers are never scored against the whole catalog.
+A book's neighbours are those reviewed shortly before or after it by the same readers. Every reading links to a
+fixed number of others, so the links are linear however prolific a reviewer is, and all of them are kept. A reviewer's
+score for a book is its strongest weight as a neighbour of their own books, plus a little for its popularity.
+Neighbours are sorted by that score and read only as far as they can still reach the reviewer's list, so the lists
+are exact and no reviewer is scored against the whole catalog.
 """
 
 from __future__ import annotations
@@ -20,9 +21,12 @@ from shelfwise.storage import materialize, materialize_with
 
 READING = ["reviewer_id", "asin"]
 
-# Longer histories are cut into stretches of this many books, which different tasks can take.
+# Longer histories are cut into overlapping stretches of this many books, which different tasks can take.
 _STRETCH = 10_000
 
+# A book's neighbours are fetched so many at a time.
+_PAGE = 16
+
 
 @dataclass(frozen=True)
 class History:
@@ -51,27 +55,41 @@ class History:
 
     def recommend(self, k: int = 10, popularity_weight: float = 0.5) -> DataFrame:
         """Each reviewer's ``k`` best unread books (all, if fewer), with ``place`` and ``score``."""
-        suggested = lookup(self.readings.select(*READING), self.neighbours(), "asin").select(
-            "reviewer_id", F.col("other_asin").alias("asin"), "popularity", "weight"
-        )
-        scored = (
-            suggested.unionByName(self._chart_candidates(k).withColumn("weight", F.lit(0.0)))
-            .groupBy(*READING)
-            .agg((F.sum("weight") + popularity_weight * F.max("popularity")).alias("score"))
-        )
-        # Rounded, so that the order in which weights were added cannot change a list.
-        return self._best_unread(scored.withColumn("score", F.rint(F.col("score") * 1e12) / 1e12), k)
+        links = self.neighbours()
+        scored = links.select("asin", "other_asin", (F.col("weight") + popularity_weight * F.col("popularity")).alias("score"))
+        ranked = total_before(materialize(scored), [F.desc("score"), "other_asin"], ["asin"])
+        pages = materialize(ranked.withColumn("page", F.floor(F.col("before") / _PAGE)))
+
+        def best_with(so_far: DataFrame, wanted: DataFrame) -> DataFrame:
+            offers = lookup(wanted, pages, ["asin", "page"]).select("reviewer_id", "other_asin", "score")
+            scores = so_far.select(*READING, "score").union(offers).groupBy(*READING).agg(F.max("score").alias("score"))
+            return self._best_unread(scores, k)
+
+        charted = self._chart_candidates(k).withColumn("score", popularity_weight * F.col("popularity"))
+        first = materialize(best_with(charted, self.readings.select(*READING, F.expr("0L AS page"))))
+
+        # Later pages matter only if they start at the reviewer's last score or above, and only until k books are unread.
+        bars = first.groupBy("reviewer_id").agg(F.min("score").alias("bar"))
+        bars = bars.join(self.readings.groupBy("reviewer_id").agg(F.count("*").alias("read")), "reviewer_id")
+        later = pages.where("page > 0").groupBy("asin").agg(F.max("score").alias("best"), F.max("page").alias("last_page"))
+        last_page = F.least("last_page", F.floor((F.col("read") + k) / _PAGE))
+        promising = lookup(lookup(self.readings, later, "asin"), bars, "reviewer_id", like=self.readings)
+        promising = promising.where((F.col("best") >= F.col("bar")) & (last_page > 0))
+        return best_with(first, materialize(promising.select(*READING, F.explode(F.sequence(F.lit(1), last_page)).alias("page"))))
 
     def most_popular(self, k: int = 10) -> DataFrame:
         """The baseline: each reviewer's ``k`` unread books with the most reviews."""
         return self._best_unread(self._chart_candidates(k).withColumnRenamed("popularity", "score"), k)
 
-    def neighbours(self, reach: int = 5, per_book: int = 30, shrinkage: float = 10.0) -> DataFrame:
-        """Each book's strongest neighbours, with the ``weight`` of the link and their ``popularity``."""
-        stretch = Window.partitionBy("reviewer_id", F.floor(F.col("position") / _STRETCH)).orderBy("position")
+    def neighbours(self, reach: int = 5, shrinkage: float = 10.0) -> DataFrame:
+        """All neighbours of each book, with the ``weight`` of the link and their ``popularity``."""
+        earliest, own, latest = (F.floor((F.col("position") + shift) / _STRETCH) for shift in (-reach, 0, reach))
+        stretch = Window.partitionBy("reviewer_id", "stretch").orderBy("position")
         nearby = F.array(*(F.lead("asin", step).over(stretch) for step in range(-reach, reach + 1) if step))
         links = materialize(
-            self.readings.withColumn("nearby", nearby)
+            self.readings.withColumn("stretch", F.explode(F.sequence(F.greatest(earliest, F.lit(0)), latest)))
+            .withColumn("nearby", nearby)
+            .where(F.col("stretch") == own)
             .select("asin", F.explode("nearby").alias("other_asin"))
             .dropna()
             .groupBy("asin", "other_asin")
@@ -79,10 +97,9 @@ class History:
         )
         totals = links.groupBy("asin").agg(F.sum("count").alias("total"))
         popularity = self.charts.select(F.col("asin").alias("other_asin"), "popularity")
-        order = (F.desc("count"), F.desc("popularity"), "other_asin")
-        strongest = top_per_group(lookup(links, popularity, "other_asin"), "asin", per_book, *order)
         weight = F.col("count") / (F.col("total") + shrinkage)
-        return strongest.join(totals, "asin").select("asin", "other_asin", "popularity", weight.alias("weight"))
+        joined = lookup(lookup(links, totals, "asin"), popularity, "other_asin", like=links)
+        return joined.select("asin", "other_asin", "popularity", weight.alias("weight"))
 
     def _chart_candidates(self, k: int) -> DataFrame:
         """For each reviewer the top ``k`` books, and one more for each that they read: at least ``k`` are unread."""

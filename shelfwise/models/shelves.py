@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.models.vectors import book_vectors, number_terms
+from shelfwise.models.vectors import book_vectors, k_means, number_terms
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.tfidf import Corpus
-from shelfwise.session import concurrently
 from shelfwise.storage import materialize, small_table
 
 # A term counts if it is found in this many books, and in one in so many of all books. The second rule
@@ -21,10 +17,10 @@ MIN_BOOKS = 10
 ONE_BOOK_IN = 100
 
 
-def cluster(corpus: Corpus, shelves: int = 12, iterations: int = 20, starts: int = 2) -> DataFrame:
+def cluster(corpus: Corpus, shelves: int = 12, starts: int = 2) -> DataFrame:
     """Each book's ``cluster_id`` and its ``distance`` to that cluster's mean.
 
-    Books with a zero vector are left out. A start can be unlucky, so several run side by side and the best wins.
+    Books with a zero vector are left out.
     """
     books_with_term = F.col("docs_with_term")
     widespread = (books_with_term >= MIN_BOOKS) & (books_with_term * ONE_BOOK_IN >= F.col("n_docs"))
@@ -35,11 +31,7 @@ def cluster(corpus: Corpus, shelves: int = 12, iterations: int = 20, starts: int
 
     entries = lookup(corpus.counts, vocabulary, "term").withColumn("value", F.col("occurrences") * F.col("idf"))
     vectors = Normalizer(inputCol="features", outputCol="unit").transform(book_vectors(entries, size))
-    # In so many dimensions, the default start favours outliers and leaves shelves that hold one book.
-    k_means = KMeans(k=shelves, initMode="random", maxIter=iterations, featuresCol="unit", predictionCol="cluster_id")
-    fits = [partial(k_means.copy().setSeed(seed).fit, vectors) for seed in range(starts)]
-    best = min(concurrently(vectors.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
-    return _distances_to_means(materialize(best.transform(vectors).drop("features")))
+    return _distances_to_means(materialize(k_means(vectors, "unit", shelves, starts).drop("features")))
 
 
 def _distances_to_means(assigned: DataFrame) -> DataFrame:

@@ -1,72 +1,104 @@
-"""Themes that run through reviews: groups of terms that tend to occur in the same books.
+"""Themes that run through reviews: the terms that set groups of similar books apart.
 
-This follows Yan et al., "Learning Topics in Short Texts by Non-negative Matrix Factorization on Term
-Correlation Matrix" (2013). Spark reduces the books to the correlations between a fixed number of terms,
-that small matrix is factorized, and Spark then weighs every book against the factors. Books are read a
-few times in all, where latent Dirichlet allocation reads them in each of many iterations.
+Books are unit TF-IDF vectors over all terms. A few rounds of subspace iteration (Halko, Martinsson and Tropp,
+"Finding Structure with Randomness", 2011) give each book its coordinates along the main directions, and k-means
+groups the books there. A theme weighs each term by its part in the group's divergence from all books, and a book's
+mix is how well it matches each theme. Terms and books stay in tables; only a topics-by-topics matrix is collected.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.ml.feature import Normalizer
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.models.vectors import book_vectors
+from shelfwise.functions.stats import uniform
+from shelfwise.models.vectors import k_means
 from shelfwise.operators.joins import lookup
+from shelfwise.operators.ranking import top_per_group
 from shelfwise.operators.tfidf import Corpus
-from shelfwise.storage import small_table
+from shelfwise.storage import materialize, materialize_only, materialize_with, small_table, spread
 
 LEADING_TERMS = 10
-_TINY = 1e-9
+
+# A book matches itself fully, mostly through terms of its own. Discounting that lets shared directions emerge sooner.
+_SELF_SIMILARITY = 0.8
 
 
-def discover(
-    corpus: Corpus, topics: int = 12, vocabulary_size: int = 1024, max_book_share: float = 0.3, seed: int = 1
-) -> DataFrame:
+def discover(corpus: Corpus, topics: int = 12, rounds: int = 6, starts: int = 3) -> DataFrame:
     """Each book's ``share`` of each ``topic``, with the topic's leading ``terms``. Shares sum to 1 per book.
 
-    The model knows the ``vocabulary_size`` most widespread terms among those in more than one book and
-    in at most ``max_book_share`` of them. Books without any of these terms have no rows.
+    Every book with terms has a mix; one that matches no theme has equal shares.
     """
     spark = corpus.counts.sparkSession
-    distinctive = corpus.vocabulary().where(F.col("docs_with_term").between(2, max_book_share * F.col("n_docs")))
-    terms = [row.term for row in distinctive.orderBy(F.desc("docs_with_term"), "term").take(vocabulary_size)]
-    indexes = range(len(terms))
-    numbered = small_table(spark, {"term": terms, "index": indexes}, "term string, index int")
-    entries = lookup(corpus.counts, numbered, "term").select("asin", "index", F.log1p("occurrences").alias("value"))
-
-    loadings = _factorize(_term_correlations(entries, len(terms)), topics, seed) if terms else np.empty((0, topics))
-    leading = [[terms[index] for index in np.argsort(-column)[:LEADING_TERMS]] for column in loadings.T]
-    themes = small_table(spark, {"topic": range(topics), "terms": leading}, "topic int, terms array<string>")
-    model = small_table(spark, {"index": indexes, "loadings": loadings.tolist()}, "index int, loadings array<double>")
-
-    # Squared loadings let each term speak mostly for its own topic.
-    weights = [F.sum(F.col("value") * F.col("loadings")[topic] ** 2) for topic in range(topics)]
-    mixes = (
-        lookup(entries, model, "index")
-        .groupBy("asin")
-        .agg(F.array(*weights).alias("weights"), sum(weights).alias("total"))
-        .select("asin", "total", F.posexplode("weights").alias("topic", "weight"))
-        .withColumn("share", F.col("weight") / F.col("total"))
-    )
-    return lookup(mixes, themes, "topic").select("asin", "topic", "share", "terms")
-
-
-def _term_correlations(entries: DataFrame, size: int) -> np.ndarray:
-    """The positive correlations between different terms across books. Unit vectors give books an equal say."""
-    vectors = Normalizer(inputCol="features", outputCol="unit").transform(book_vectors(entries, size))
-    correlations = np.nan_to_num(Correlation.corr(vectors, "unit").first()[0].toArray())
-    np.fill_diagonal(correlations, 0)
-    return np.maximum(correlations, 0)
-
-
-def _factorize(correlations: np.ndarray, topics: int, seed: int, iterations: int = 200) -> np.ndarray:
-    """Positive loadings H, a row per term, with H times its transpose close to the correlations."""
-    loadings = np.random.default_rng(seed).random((len(correlations), topics)) * np.sqrt(correlations.mean() / topics)
-    for _ in range(iterations):
-        ratio = (correlations @ loadings) / (loadings @ (loadings.T @ loadings) + _TINY)
-        loadings = np.maximum(loadings * (1 + ratio) / 2, _TINY)
-    return loadings
+    entries = materialize_only(spark, lambda: _unit_entries(corpus))
+    if entries.isEmpty():
+        columns = dict.fromkeys(("asin", "topic", "share", "terms"), [])
+        return small_table(spark, columns, "asin string, topic int, share double, terms array<string>")
+
+    start = F.array(*(uniform("asin", F.lit(axis)) - 0.5 for axis in range(topics)))
+    books = materialize(entries.select("asin").distinct().withColumn("vector", start))
+    for _ in range(rounds):
+        books = materialize_only(spark, partial(_iterate, entries, books, topics))
+    points = spread(books, "asin").sortWithinPartitions("asin").withColumn("vector", array_to_vector("vector"))
+    groups = k_means(Normalizer(inputCol="vector", outputCol="unit").transform(points), "unit", topics, starts)
+    themes = materialize(_themes(entries, groups.select("asin", F.col("cluster_id").alias("topic"))))
+
+    by_topic = F.array(*(F.sum(F.when(F.col("topic") == topic, F.col("value")).otherwise(0)) for topic in range(topics)))
+    matches = _product(entries, themes.groupBy("term").agg(by_topic.alias("vector")), "term", "asin", topics)
+    # Squaring lets the best match speak above the words that all books share.
+    weights = F.transform("vector", lambda match: match * match + 1e-18)
+    total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
+    mixes = matches.select("asin", total.alias("total"), F.posexplode(weights).alias("topic", "weight"))
+    leading = top_per_group(themes, "topic", LEADING_TERMS, F.desc("value"), "term")
+    terms = leading.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("terms"))
+    share = (F.col("weight") / F.col("total")).alias("share")
+    return mixes.join(F.broadcast(terms), "topic", "left").select("asin", "topic", share, F.coalesce("terms", F.array()).alias("terms"))
+
+
+def _unit_entries(corpus: Corpus) -> DataFrame:
+    """``asin``, ``term`` and ``value``. The IDF is smoothed, so that no book with terms has a zero vector."""
+    value = F.log1p("occurrences") * F.log((F.col("n_docs") + 1) / F.col("docs_with_term"))
+    return _unit(lookup(corpus.counts, corpus.vocabulary(), "term").select("asin", "term", value.alias("value")), "asin")
+
+
+def _unit(entries: DataFrame, owner: str) -> DataFrame:
+    entries = materialize(entries)
+    norms = entries.groupBy(owner).agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
+    return lookup(entries, norms, owner).select(owner, "term", (F.col("value") / F.col("norm")).alias("value"))
+
+
+def _product(entries: DataFrame, vectors: DataFrame, of: str, to: str, size: int) -> DataFrame:
+    """For each book the weighted sum of its terms' vectors, or the other way round."""
+    sums = F.array(*(F.sum(F.col("value") * F.col("vector")[axis]) for axis in range(size)))
+    return lookup(entries, vectors, of).groupBy(to).agg(sums.alias("vector"))
+
+
+def _iterate(entries: DataFrame, books: DataFrame, size: int) -> DataFrame:
+    """Pass the books' vectors to their terms and back, and make the axes orthonormal again."""
+    echoed = _product(entries, _product(entries, books, "asin", "term", size), "term", "asin", size)
+    shifted = F.zip_with("vector", "own", lambda echo, own: echo - _SELF_SIMILARITY * own)
+    products = ", ".join(f"sum(vector[{row}] * vector[{column}])" for row in range(size) for column in range(size))
+    moved = materialize(echoed.join(books.toDF("asin", "own"), "asin").select("asin", shifted.alias("vector")))
+    energy, axes = np.linalg.eigh(np.reshape(moved.selectExpr(f"array({products})").first()[0], (size, size)))
+    rotation = axes * (energy > 1e-12 * energy.max()) / np.sqrt(np.maximum(energy, 1e-300))
+
+    def along(axis: Column) -> Column:
+        return F.aggregate(F.zip_with("vector", axis, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+
+    return moved.select("asin", F.transform(F.array(*map(F.lit, rotation.T)), along).alias("vector"))
+
+
+def _themes(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """A unit vector per ``topic``, over all terms that weigh more in its books than in all."""
+    groups, books = materialize_with(groups, F.count("*"))
+    sums = materialize(lookup(entries, groups, "asin").groupBy("topic", "term").agg(F.sum("value").alias("total")))
+    overall = sums.groupBy("term").agg((F.sum("total") / books).alias("overall"))
+    mean = F.col("total") / F.col("count")
+    joined = lookup(lookup(sums, groups.groupBy("topic").count(), "topic"), overall, "term", like=sums)
+    weighted = joined.select("topic", "term", (mean * F.log(mean / F.col("overall"))).alias("value"))
+    return _unit(weighted.where(F.col("value") > 0), "topic")

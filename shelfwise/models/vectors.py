@@ -1,13 +1,18 @@
-"""From weights in long form to the sparse vectors that MLlib's algorithms take."""
+"""From weights in long form to the sparse vectors that MLlib's algorithms take, and clusters of them."""
 
 from __future__ import annotations
 
+from functools import partial
+
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from shelfwise.models import UNTIL_CONVERGED
 from shelfwise.operators.ranking import total_before
+from shelfwise.session import concurrently
 from shelfwise.storage import materialize_with, scratch_dir, spread
 
 
@@ -36,3 +41,16 @@ def book_vectors(entries: DataFrame, size: int) -> DataFrame:
     schema = StructType().add("asin", StringType()).add("features", VectorUDT())
     # Seeded sampling in MLlib repeats only if the rows come in the same order.
     return spread(spark.read.schema(schema).parquet(path), "asin").sortWithinPartitions("asin")
+
+
+def k_means(vectors: DataFrame, column: str, clusters: int, starts: int) -> DataFrame:
+    """Add the ``cluster_id`` of each unit vector, iterating until no centre moves by more than a thousandth.
+
+    A start can be unlucky, so several run side by side and the best wins.
+    """
+    # In many dimensions, the default start favours outliers and leaves clusters that hold one book.
+    estimator = KMeans(
+        k=clusters, initMode="random", maxIter=UNTIL_CONVERGED, tol=1e-3, featuresCol=column, predictionCol="cluster_id"
+    )
+    fits = [partial(estimator.copy().setSeed(seed).fit, vectors) for seed in range(starts)]
+    return min(concurrently(vectors.sparkSession, *fits), key=lambda model: model.summary.trainingCost).transform(vectors)

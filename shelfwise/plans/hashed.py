@@ -15,7 +15,7 @@ from shelfwise.models.hashed_tfidf import (
 )
 from shelfwise.operators.prepare import catalogued_reviews
 from shelfwise.sources.tables import products, reviews_for_text_work
-from shelfwise.storage import scratch_dir
+from shelfwise.storage import materialize, scratch_dir
 
 
 def tokenize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_tfidf(spark: SparkSession, data_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Each review's token counts and weights in ``width`` buckets, 20 by default."""
-    corpus = _corpus(spark, data_dir)
-    return bucket_rows(HashedTfidf.fit(corpus, width).transform(corpus), "review_id", "asin")
+    counted = materialize(count_tokens(_corpus(spark, data_dir), width).select("review_id", "asin", "counts"))
+    return bucket_rows(HashedTfidf.fit_counts(counted, width).idf.transform(counted), "review_id", "asin")
 
 
 def hashed_tfidf_wide(spark: SparkSession, data_dir: str, width: int = WIDE) -> DataFrame:

@@ -1,15 +1,18 @@
 """The models cover the right rows, and beat their baselines on held-out data."""
 
 import math
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 from statistics import fmean
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
+from shelfwise.functions.reviews import STARS
 from shelfwise.jobs import training
-from shelfwise.models import rating
+from shelfwise.models import genre, rating, recommend
+from shelfwise.operators.tfidf import count_terms
 from shelfwise.plans import learning
 from shelfwise.plans.shared_sql import VOTED
 from shelfwise.sources import tables
@@ -17,6 +20,10 @@ from tests import brute_force, made_up
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 
+def books_with_terms(data_dir):
+    return {r["asin"] for r in brute_force.table(data_dir, "reviews") if brute_force.terms(r["review_text"])} - {None}
+
+
 def test_rating_predictions_cover_held_out_and_unrated_reviews(spark, data_dir):
     texts, expected = {}, []
     for review in brute_force.table(data_dir, "reviews"):
@@ -35,7 +42,10 @@ def test_the_rating_model_beats_the_mean_and_can_be_reused(spark, sample_dir, tm
     errors = [stars - predicted for _, stars, predicted in rows_of(warehouse.read("rating_predictions")) if stars]
     quality = warehouse.read("rating_quality").first()
     assert quality.rmse == pytest.approx(math.sqrt(fmean(error**2 for error in errors)))
-    assert quality.rmse < 0.9 * quality.baseline_rmse
+    rated = [r for r in brute_force.table(sample_dir, "reviews") if r["review_text"] is not None and r["overall"] in STARS]
+    mean = fmean(review["overall"] for review in rated if review["review_id"] % 5)
+    baseline = math.sqrt(fmean((review["overall"] - mean) ** 2 for review in rated if review["review_id"] % 5 == 0))
+    assert quality.baseline_rmse == pytest.approx(baseline) and quality.rmse < 0.9 * baseline
 
     texts = ["wonderful, loved it", "dull and boring"]
     fresh = made_up.frame(spark, "reviews", [{"review_text": text} for text in texts])
@@ -43,6 +53,20 @@ def test_the_rating_model_beats_the_mean_and_can_be_reused(spark, sample_dir, tm
     assert praise.predicted > blame.predicted + 1
 
 
+def test_a_rare_term_can_be_the_only_signal(spark):
+    common = " ".join(f"word{number}" for number in range(600))
+    rows = [{"review_text": f"{common} rare" if n < 4 else common, "overall": 1 if n < 4 else 5} for n in range(40)]
+    model = rating.fit(made_up.frame(spark, "reviews", rows).withColumnRenamed("overall", "rating"))
+    with_it, without = rating.predict(model, made_up.frame(spark, "reviews", [rows[0], rows[-1]])).collect()
+    assert with_it.predicted < without.predicted
+
+    texts = {"a": f"{common} rare", "b": common, "c": "other", "d": "other", "e": "other", "new": "rare"}
+    counts = count_terms(made_up.frame(spark, "reviews", [{"asin": a, "review_text": t} for a, t in texts.items()]))
+    books = counts.selectExpr("asin", "if(asin < 'c', 'Poetry', 'Travel') AS genre").distinct()
+    predicted = genre.predict(genre.fit(counts, books.where("asin != 'new'")), counts, books.where("asin = 'new'"))
+    assert predicted.first().predicted_genre == "Poetry"
+
+
 def test_helpfulness_predictions_cover_held_out_and_unvoted_reviews(spark, data_dir):
     labels = "SELECT review_id, CASE WHEN b >= 1 THEN a > b / 2 END AS label FROM voted"
     _, expected = run_sql(f"WITH {VOTED} {labels} WHERE label IS NULL OR review_id % 5 = 0", data_dir)
@@ -80,7 +104,12 @@ def test_the_genre_model_beats_the_commonest_genre(spark, sample_dir, tmp_path):
     accuracy = fmean(listed == guess for _, listed, guess in rows_of(warehouse.read("genre_predictions")) if listed)
     quality = warehouse.read("genre_quality").first()
     assert quality.accuracy == pytest.approx(accuracy)
-    assert accuracy > quality.baseline_accuracy + 0.4
+    held_out = {asin: listed for asin, listed, _ in rows_of(warehouse.read("genre_predictions")) if listed}
+    genres = brute_force.listed_genres(brute_force.table(sample_dir, "products"))
+    learnt = Counter(genres[asin] for asin in books_with_terms(sample_dir) - set(held_out) if genres.get(asin))
+    commonest = min(learnt, key=lambda name: (-learnt[name], name))
+    baseline = fmean(listed == commonest for listed in held_out.values())
+    assert quality.baseline_accuracy == pytest.approx(baseline) and accuracy > baseline + 0.4
 
 
 def test_every_reviewer_gets_ten_unread_books_or_all_there_are(spark, data_dir):
@@ -106,7 +135,35 @@ def test_recommendations_beat_the_most_popular_books(spark, sample_dir, tmp_path
     held_out = {(r["reviewer_id"], r["asin"]) for r in reviews if r["review_id"] % 5 == 0}
     quality = warehouse.read("recommendation_quality").first()
     assert quality.hits == len(held_out & set(rows_of(warehouse.read("recommendations").select("reviewer_id", "asin"))))
-    assert quality.hits > 1.15 * quality.baseline_hits > 0
+
+    trained = [(r["reviewer_id"], r["asin"]) for r in reviews if r["review_id"] % 5 and None not in (r["reviewer_id"], r["asin"])]
+    popularity, baseline = Counter(asin for _, asin in trained), 0
+    charts = sorted(popularity, key=lambda asin: (-popularity[asin], asin))
+    for reviewer, read in brute_force.grouped(trained).items():
+        baseline += sum((reviewer, asin) in held_out for asin in [asin for asin in charts if asin not in read][:10])
+    assert quality.baseline_hits == baseline and quality.hits > 1.15 * baseline > 0
+
+
+def test_recommendations_use_every_link_also_across_stretches(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "_STRETCH", 7)
+    monkeypatch.setattr(recommend, "_PAGE", 4)
+    rng = random.Random(1)
+    histories = {f"R{n}": rng.sample([f"B{book}" for book in range(90)], rng.choice([1, 3, 12, 70])) for n in range(60)}
+    links, popularity = defaultdict(Counter), Counter(asin for read in histories.values() for asin in read)
+    for read in histories.values():
+        for place, asin in enumerate(read):
+            links[asin].update(read[max(place - 5, 0) : place] + read[place + 1 : place + 6])
+
+    expected, reviews = [], []
+    for reviewer, read in histories.items():
+        scores = (
+            max(links[own][asin] / (links[own].total() + 10) for own in read) + 0.5 * count / popularity.total()
+            for asin, count in popularity.items()
+            if asin not in read
+        )
+        expected += [(reviewer, *entry) for entry in enumerate(sorted(scores, reverse=True)[:10], 1)]
+        reviews += [{"reviewer_id": reviewer, "asin": asin, "unix_review_time": n} for n, asin in enumerate(read)]
+    assert_same_rows(recommend.History.of(made_up.frame(spark, "reviews", reviews)).recommend().drop("asin"), expected)
 
 
 def check_shelves(spark, data_dir):
@@ -140,8 +197,9 @@ def test_shelves_are_tighter_than_chance(spark, sample_dir):
     assert check_shelves(spark, sample_dir) < 0.96
 
 
-def test_topic_shares_sum_to_one(spark, data_dir):
+def test_every_book_with_terms_has_topic_shares_that_sum_to_one(spark, data_dir):
     mixes = brute_force.grouped((row[0], row[2]) for row in rows_of(learning.review_topics(spark, data_dir)))
+    assert set(mixes) == books_with_terms(data_dir)
     assert all(len(shares) == 12 and sum(shares) == pytest.approx(1) for shares in mixes.values())
 
 
