@@ -78,26 +78,45 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run_delivery_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _announce(DELIVERY_JOBS[arguments.command](spark, arguments.source, arguments.output))
+    _announce(DELIVERY_JOBS[arguments.command](spark, _source(arguments), arguments.output))
+
+
+def _load_by_header(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load a review CSV file or folder as one table, matching columns by header and refusing unusable files."""
+    _announce(landing.load_reviews_by_header(spark, arguments.files, arguments.output))
+
+
+def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Score a review CSV file or folder with a saved hashed model, or with the output of `hashed-tfidf`."""
+    fitted = Warehouse(spark, arguments.model)
+    model = fitted.folder("hashed_model") if "hashed_model" in fitted else arguments.model
+    _announce(analytics.score_delivery(spark, model, arguments.files, arguments.output))
+
+
+def _publish_pages(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Publish each landed book's review figures and keywords to a relational table over JDBC."""
+    reviews, products = tables.reviews_for_text_work(spark, arguments.data), tables.products(spark, arguments.data)
+    served = serving.publish_book_pages(reviews, products, Database(spark, arguments.url), arguments.table)
+    logger.info("%s holds %d books", arguments.table, served.count())
 
 
 def _load_catalog(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load a catalog delivery as a named nested table."""
-    loaded = serving.load_product_collection(spark, arguments.source, arguments.output, arguments.table)
+    loaded = serving.load_product_collection(spark, _source(arguments), arguments.output, arguments.table)
     logger.info("%s holds %d listings", arguments.table, loaded.count())
 
 
 def _load_reviews(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load a review delivery into a relational table over JDBC."""
-    loaded = serving.load_reviews_relational(spark, arguments.source, Database(spark, arguments.url), arguments.table)
+    loaded = serving.load_reviews_relational(spark, arguments.files, Database(spark, arguments.url), arguments.table)
     logger.info("%s holds %d reviews", arguments.table, loaded.count())
 
 
 def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Upsert a later delivery into landed tables."""
     warehouse = Warehouse(spark, arguments.output)
-    upkeep.merge_review_delivery(warehouse, delivery.review_records(spark, arguments.source))
-    upkeep.merge_catalog_delivery(warehouse, delivery.product_lines(spark, arguments.source))
+    upkeep.merge_review_delivery(warehouse, delivery.review_records(spark, _source(arguments)))
+    upkeep.merge_catalog_delivery(warehouse, delivery.product_lines(spark, _source(arguments)))
     _announce(warehouse)
 
 
@@ -145,6 +164,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for positional in positionals:
             command.add_argument(positional)
+        if "source" in positionals:
+            command.add_argument("--products", help="catalog file or folder; `source` then names the review files")
         return command
 
     query = add("query", _run_query)
@@ -158,7 +179,10 @@ def _parser() -> argparse.ArgumentParser:
         add(name, _run_delivery_job, "source", "output", job=job)
     add("merge", _merge, "source", "output")
     add("load-catalog", _load_catalog, "source", "output", "table")
-    add("load-reviews", _load_reviews, "source", "url", "table")
+    add("load-reviews", _load_reviews, "files", "url", "table")
+    add("load-by-header", _load_by_header, "files", "output")
+    add("score", _score, "model", "files", "output")
+    add("publish-pages", _publish_pages, "data", "url", "table")
     add("validate", _validate, "data", "output")
     add("train", _train, "data", "output").add_argument("--model", choices=TRAINING_JOBS, required=True)
     add("compact", _compact, "output", "table")
@@ -168,6 +192,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _source(arguments: argparse.Namespace) -> delivery.Source:
+    return delivery.Files(arguments.source, arguments.products) if arguments.products else arguments.source
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:

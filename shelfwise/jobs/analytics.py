@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +14,13 @@ from shelfwise.models.hashed_tfidf import DEFAULT_WIDTH, HashedTfidf
 from shelfwise.operators import books, correlation, prepare, tfidf
 from shelfwise.session import concurrently
 from shelfwise.sources import delivery, review_csv
+from shelfwise.sources.delivery import Source
 from shelfwise.sources.warehouse import Warehouse
 
 AGREEMENT_TOLERANCE = 1e-9
 
 
-def price_length_correlation(spark: SparkSession, source: str, output: str) -> Warehouse:
+def price_length_correlation(spark: SparkSession, source: Source, output: str) -> Warehouse:
     """Publish ``correlation``: price against mean review length, over listings with a price above zero."""
     reviews, products = _sound_rows(spark, source)
     with Warehouse(spark, output).commit() as warehouse:
@@ -25,7 +28,7 @@ def price_length_correlation(spark: SparkSession, source: str, output: str) -> W
     return warehouse
 
 
-def complete_review_correlation(spark: SparkSession, source: str, output: str) -> Warehouse:
+def complete_review_correlation(spark: SparkSession, source: Source, output: str) -> Warehouse:
     """Publish ``complete_correlation``: the same over written reviews, free books included, with its sums.
 
     ``agrees`` says whether the coefficient derived from the sums confirms the directly computed one.
@@ -38,7 +41,7 @@ def complete_review_correlation(spark: SparkSession, source: str, output: str) -
     return warehouse
 
 
-def book_tfidf(spark: SparkSession, source: str, output: str) -> Warehouse:
+def book_tfidf(spark: SparkSession, source: Source, output: str) -> Warehouse:
     """Publish ``tfidf`` for every term of every book, and its top 20 by occurrences, by idf and by score."""
     corpus = tfidf.Corpus.of(delivery.sound_reviews(delivery.parse_reviews(spark, source)))
     with Warehouse(spark, output).commit() as warehouse:
@@ -52,9 +55,11 @@ def book_tfidf(spark: SparkSession, source: str, output: str) -> Warehouse:
     return warehouse
 
 
-def hashed_tfidf(spark: SparkSession, source: str, output: str, width: int = DEFAULT_WIDTH) -> Warehouse:
+def hashed_tfidf(spark: SparkSession, source: Source, output: str, width: int = DEFAULT_WIDTH) -> Warehouse:
     """Publish ``hashed_model``, fitted on the reviews of listed books, and their ``review_vectors``."""
-    corpus = storage.materialize(prepare.catalogued_reviews(*_sound_rows(spark, source)))
+    reviews, products = _sound_rows(spark, source)
+    texts = storage.materialize(prepare.review_texts(reviews))
+    corpus = storage.materialize(prepare.catalogued_reviews(texts, products))
     model = HashedTfidf.fit(corpus, width)
     with Warehouse(spark, output).commit() as warehouse:
         model.save(warehouse.new_folder("hashed_model"))
@@ -62,6 +67,15 @@ def hashed_tfidf(spark: SparkSession, source: str, output: str, width: int = DEF
     return warehouse
 
 
+def score_delivery(spark: SparkSession, model_path: str, source: Source, output: str) -> Warehouse:
+    """Publish the ``review_vectors`` of a delivery's written reviews, by a hashed model that was saved before."""
+    model = HashedTfidf.load(model_path)
+    texts = prepare.review_texts(prepare.written(delivery.sound_reviews(delivery.parse_reviews(spark, source))))
+    with Warehouse(spark, output).commit() as warehouse:
+        warehouse.replace("review_vectors", model.transform(texts).drop("review_text"))
+    return warehouse
+
+
 def sample_trial(reviews: DataFrame, products: DataFrame, output: str, size: int = 100) -> Warehouse:
     """Try the hashed model out: export a sample as CSV, read it back, and publish its ``sample_vectors``."""
     sample = export_sample(reviews, products, output, size)
@@ -79,7 +93,7 @@ def export_sample(reviews: DataFrame, products: DataFrame, output: str, size: in
     return review_csv.read_export(spark, warehouse.folder("sample_csv"), sample.schema.toDDL())
 
 
-def run_all(spark: SparkSession, source: str, output: str) -> Warehouse:
+def run_all(spark: SparkSession, source: Source, output: str) -> Warehouse:
     """Land a delivery, then publish ``correlation``, ``tfidf`` and a ``summary``. Resumes after a stop.
 
     Each stage is one commit. A restart skips the stages whose table is there; a half-written stage was
@@ -103,20 +117,23 @@ def run_all(spark: SparkSession, source: str, output: str) -> Warehouse:
     return warehouse
 
 
-def _reserve_for(spark: SparkSession, source: str, output: str) -> None:
+def _reserve_for(spark: SparkSession, source: Source, output: str) -> None:
     """Note which delivery a run is for, so that its results are never taken for those of another."""
-    note, source = f"{output}/_source", storage.absolute(spark, source)
+    locations = [source] if isinstance(source, str) else astuple(source)
+    note, source = f"{output}/_source", " and ".join(storage.absolute(spark, location) for location in locations)
     if not storage.exists(spark, note):
         storage.create_text(spark, note, source)
     elif (earlier := storage.read_text(spark, note)) != source:
         raise ValueError(f"{output} holds a run over {earlier}; choose another output for {source}.")
 
 
-def _sound_rows(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    return (
-        delivery.sound_reviews(delivery.parse_reviews(spark, source)),
-        delivery.sound_products(delivery.parse_products(spark, source)),
-    )
+def _sound_rows(spark: SparkSession, source: Source) -> list[DataFrame]:
+    """The reviews, to be read once, and the listings' asins and prices, stored so that no line is parsed twice."""
+
+    def prices() -> DataFrame:
+        return storage.materialize(delivery.sound_products(delivery.parse_products(spark, source)).select("asin", "price"))
+
+    return concurrently(spark, lambda: delivery.sound_reviews(delivery.parse_reviews(spark, source)), prices)
 
 
 def _listing_correlation(reviews: DataFrame, products: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from shelfwise.functions.reviews import rating
 from shelfwise.functions.text import filled_review_length, terms
 from shelfwise.operators import changes
 from shelfwise.operators.books import of_books
-from shelfwise.operators.joins import lookup_unique
 from shelfwise.operators.tfidf import Corpus
 from shelfwise.sources.schemas import REVIEW_FIELDS
 from shelfwise.sources.warehouse import Warehouse
@@ -38,7 +37,8 @@ class ReviewReplica:
     def merge(self, batch: DataFrame) -> None:
         """Apply a batch of changes. If this stops half way, readers still see the state before it."""
         incoming = materialize(changes.last_versions(batch, self._kept_values()))
-        applied = materialize(changes.transitions(self.warehouse.read("versions"), incoming))
+        stored = self.warehouse.read_matching("versions", incoming.select("review_id"))
+        applied = materialize(changes.transitions(stored, incoming))
         with self.warehouse.commit():
             self.warehouse.upsert("versions", applied.select("after.*"), ["review_id"])
             self._update_totals(changes.signed_rows(applied))
@@ -59,7 +59,7 @@ class ReviewReplica:
         totals = differences.groupBy(*key).agg(*sums)
         if table in self.warehouse:
             totals = materialize(totals)
-            stored = lookup_unique(self.warehouse.read(table), totals.select(*key), key, "left_semi")
+            stored = self.warehouse.read_matching(table, totals.select(*key))
             totals = totals.unionByName(stored).groupBy(*key).agg(*sums)
         self.warehouse.upsert(table, totals, key, removed_when=f"{count} = 0")
 

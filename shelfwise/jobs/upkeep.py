@@ -51,6 +51,6 @@ def merge_catalog_delivery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     winners = changes.newest_per_key(keyed, "asin", "line_no")
     before = warehouse.read("products")
     with warehouse.commit():
-        incoming = warehouse.upsert("products", winners.select(*PRODUCT_FIELDS), ["asin"])
+        incoming = warehouse.upsert("products", winners.select(*PRODUCT_FIELDS), ["asin"], unique=False)
         warehouse.upsert("product_rejects", rejects, ["file_name", "line_no"])
     return changes.with_outcomes(warehouse.read("products"), before, incoming, "asin")

@@ -41,15 +41,11 @@ def last_versions(changes: DataFrame, values: Sequence[Column | str]) -> DataFra
 
 
 def transitions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming versions that are newer than the stored ones: the row ``before``, if any, and ``after``.
-
-    Only stored rows that have an incoming version are shuffled when the batch is small.
-    """
+    """The incoming versions that are newer than the stored ones: the row ``before``, if any, and ``after``."""
     row = F.struct(*incoming.columns)
-    touched = lookup_unique(stored, incoming.select("review_id"), "review_id", "left_semi")
     return (
         incoming.select("review_id", row.alias("after"))
-        .join(touched.select("review_id", row.alias("before")), "review_id", "left")
+        .join(stored.select("review_id", row.alias("before")), "review_id", "left")
         .where(F.col("before.stamp").isNull() | (F.col("after.stamp") > F.col("before.stamp")))
         .select("before", "after")
     )

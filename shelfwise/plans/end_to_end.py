@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.jobs import analytics, landing
-from shelfwise.models.hashed_tfidf import bucket_rows
+from shelfwise.models.hashed_tfidf import HashedTfidf, bucket_rows
+from shelfwise.operators.prepare import catalogued_reviews
+from shelfwise.operators.ranking import total_before
 from shelfwise.sources import delivery, tables
 from shelfwise.sources.review_csv import HEADER
 from shelfwise.storage import scratch_dir
@@ -37,6 +39,16 @@ def hashed_tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bucket_rows(warehouse.read("review_vectors"), "review_id", "asin")
 
 
+def score_review_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw files, each new review's vector by the saved hashed model of the landed reviews."""
+    model_path = f"{scratch_dir(spark, 'idf')}/model"
+    corpus = catalogued_reviews(tables.reviews_for_text_work(spark, data_dir), tables.products(spark, data_dir))
+    HashedTfidf.fit(corpus).save(model_path)
+    files = delivery.unpack(spark, data_dir, with_products=False)
+    warehouse = analytics.score_delivery(spark, model_path, files, _output(spark))
+    return bucket_rows(warehouse.read("review_vectors"), "review_id", "asin")
+
+
 def sample_tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick trial of the hashed model on 100 reviews that went through CSV."""
     reviews, products = tables.reviews(spark, data_dir), tables.products(spark, data_dir)
@@ -50,11 +62,15 @@ def resumable_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut raw files into records without reading any file in one task; one row per dataset and record."""
+    """Cut raw files into numbered records without reading any file in one task; each with its file and place."""
     archive = landing.archive_delivery(spark, delivery.unpack(spark, data_dir), _output(spark))
-    records = archive.read("review_records").where(F.col("raw_text") != HEADER)
-    lines = archive.read("product_lines").select(F.lit("products"), "raw_text")
-    return records.select(F.lit("reviews"), "raw_text").union(lines).toDF("dataset", "raw_text")
+    records = archive.read("review_records").where(F.col("raw_text") != HEADER).withColumn("dataset", F.lit("reviews"))
+    both = records.union(archive.read("product_lines").withColumn("dataset", F.lit("products")))
+    # An unpacked file is a folder of headed parts, which bears its name.
+    folder = F.regexp_replace(F.regexp_extract("file_name", "/file_name=([^/]*)/[^/]*$", 1), r"\+", "%252B")
+    named = both.withColumn("file_name", F.url_decode(F.url_decode(folder)))
+    placed = total_before(named, ["record_no"], ["dataset", "file_name"])
+    return placed.select("dataset", "file_name", (F.col("before") + 1).alias("place"), "raw_text")
 
 
 def _output(spark: SparkSession) -> str:

@@ -3,7 +3,10 @@
 from shelfwise.sources.review_csv import HEADER
 
 ARCHIVE_DELIVERY = f"""
-SELECT 'reviews' AS dataset, raw_text FROM review_records WHERE raw_text <> '{HEADER}'
-UNION ALL
-SELECT 'products', raw_text FROM product_lines
+SELECT dataset, file_name, row_number() OVER (PARTITION BY dataset, file_name ORDER BY record_no) AS place, raw_text
+FROM (
+    SELECT 'reviews' AS dataset, * FROM review_records WHERE raw_text <> '{HEADER}'
+    UNION ALL
+    SELECT 'products', * FROM product_lines
+)
 """

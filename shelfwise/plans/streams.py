@@ -13,7 +13,7 @@ from shelfwise.session import with_fewer_partitions
 from shelfwise.sources import delivery, tables
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.storage import list_files, scratch_dir
-from shelfwise.streaming import books, ingest, streaks, vocabulary
+from shelfwise.streaming import books, health, ingest, streaks, vocabulary
 from shelfwise.streaming.runtime import replay
 
 BATCHES = 3
@@ -77,6 +77,14 @@ def stream_hashed_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.scored_changes(spark, output)
 
 
+def stream_site_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site's requests, server errors and response times per hour, after the last batch of its log."""
+    output = scratch_dir(spark, "stream")
+    events = tables.site_log(spark, data_dir).select("event_id", "logged_at", "status", "millis")
+    health.start_site_health(replay(events, "event_id", BATCHES), output).awaitTermination()
+    return Warehouse(spark, output).read("site_health")
+
+
 def _review_stream(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return replay(tables.reviews(spark, data_dir).select("review_id", *columns), "review_id", BATCHES)
 

@@ -29,11 +29,6 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs and micro-batches repeat more distinct stages than the default 100 compiled classes cover.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streams keep their state for good, so it must not have to fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Lets a task write sound and rejected records side by side instead of sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every column expression makes plans slow to build.

@@ -1,16 +1,17 @@
-"""A raw delivery of reviews and catalog, in either of its two forms.
+"""A raw delivery of reviews and catalog. Jobs take it in any of its forms.
 
-* Files: headed CSV under ``<location>/reviews`` and JSON lines under ``<location>/products``.
-* An archive: the tables ``review_records`` and ``product_lines``, with one numbered row per record.
+* Named :class:`Files`: headed CSV and JSON lines, each a file or a folder.
+* A folder with such files under ``reviews`` and ``products``.
+* An archive: a folder with the tables ``review_records`` and ``product_lines``, one numbered row per record.
 
-Jobs take either.
+Jobs that need only reviews also take the CSV file or folder itself.
 """
 
 from __future__ import annotations
 
-import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import storage
@@ -18,37 +19,49 @@ from shelfwise.session import concurrently
 from shelfwise.sources import catalog_json, raw_files, review_csv, tables
 from shelfwise.sources.schemas import OK, PRODUCT_FIELDS, REJECTED, REVIEW_FIELDS
 
-# The largest CSV file that one task is left to read.
-MAX_WHOLE_FILE_BYTES = 1024**3
 
+@dataclass(frozen=True)
+class Files:
+    """Where the two parts of a delivery lie."""
 
-def review_records(spark: SparkSession, location: str) -> DataFrame:
-    """The numbered raw review records of a delivery."""
-    if tables.has(spark, location, "review_records"):
-        return storage.spread(tables.review_records(spark, location), "record_no")
-    return raw_files.csv_records(spark, f"{location}/reviews")
+    reviews: str
+    products: str
 
 
-def product_lines(spark: SparkSession, location: str) -> DataFrame:
+Source = str | Files
+
+
+def files_of(spark: SparkSession, source: Source) -> Files:
+    """The files of a delivery that is no archive."""
+    if isinstance(source, Files):
+        return source
+    return Files(f"{source}/reviews" if storage.exists(spark, f"{source}/reviews") else source, f"{source}/products")
+
+
+def review_records(spark: SparkSession, source: Source) -> DataFrame:
+    """The numbered raw review records of a delivery; those of files with their ``layout``."""
+    if _is_archived(spark, source, "review_records"):
+        return storage.spread(tables.review_records(spark, source), "record_no")
+    return raw_files.csv_records(raw_files.read_lines(spark.read, files_of(spark, source).reviews))
+
+
+def product_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The numbered raw catalog lines of a delivery."""
-    if tables.has(spark, location, "product_lines"):
-        return storage.spread(tables.product_lines(spark, location), "line_no")
-    return raw_files.lines(spark, f"{location}/products")
+    if _is_archived(spark, source, "product_lines"):
+        return storage.spread(tables.product_lines(spark, source), "line_no")
+    return raw_files.lines(spark, files_of(spark, source).products)
 
 
-def parse_reviews(spark: SparkSession, location: str) -> DataFrame:
+def parse_reviews(spark: SparkSession, source: Source) -> DataFrame:
     """Every review record of a delivery, with its ``status``."""
-    files = f"{location}/reviews"
-    if tables.has(spark, location, "review_records") or _has_oversized_file(spark, files):
-        return review_csv.parse_records(review_records(spark, location))
-    return review_csv.read_files(spark, files)
+    return review_csv.parse_records(review_records(spark, source))
 
 
-def parse_products(spark: SparkSession, location: str, bare_names: bool = False) -> DataFrame:
+def parse_products(spark: SparkSession, source: Source, bare_names: bool = False) -> DataFrame:
     """Every catalog line of a delivery, with its ``status``."""
-    if tables.has(spark, location, "product_lines"):
-        return catalog_json.parse_lines(product_lines(spark, location), bare_names)
-    return catalog_json.read_files(spark, f"{location}/products", bare_names)
+    if _is_archived(spark, source, "product_lines"):
+        return catalog_json.parse_lines(product_lines(spark, source), bare_names)
+    return catalog_json.read_files(spark, files_of(spark, source).products, bare_names)
 
 
 def sound_reviews(parsed: DataFrame, *extra: str) -> DataFrame:
@@ -76,38 +89,31 @@ def unpack(spark: SparkSession, archive: str, with_products: bool = True) -> str
     return location
 
 
-def unpack_reviews(records: DataFrame, location: str, records_per_file: int = 100_000) -> None:
-    """Restore archived records as CSV files under ``<location>/reviews``.
+def unpack_reviews(records: DataFrame, location: str) -> None:
+    """Restore archived records, in order and broken ones in place, as CSV files under ``<location>/reviews``.
 
-    Files come back in headed parts, so that no task writes or reads all of a large one. A record that
-    breaks off inside quotes gets a part of its own, where it cannot swallow the records after it.
+    A large file comes back in headed parts of about equal size, so that no task writes all of it.
     """
-    count, first, last = records.agg(F.count("*"), F.min("record_no"), F.max("record_no")).fillna(0).first()
-    blocks = max(math.ceil(count / records_per_file), records.sparkSession.sparkContext.defaultParallelism)
-    block = F.floor((F.col("record_no") - first) / ((last - first + 1) / blocks)).cast("int")
-    part = F.concat_ws("-", "block", F.when(review_csv.breaks_off(F.col("raw_text")), F.col("record_no")))
-    opens_part = F.row_number().over(Window.partitionBy("file_name", "part", "block").orderBy("record_no")) == 1
-    missing_header = F.when(opens_part & (F.col("raw_text") != review_csv.HEADER), review_csv.HEADER)
-    (
-        records.withColumn("block", block)
-        .repartitionById(blocks, "block")
-        .withColumn("part", part)
-        .withColumn("text", F.concat_ws("\n", missing_header, "raw_text"))
-        .sortWithinPartitions("file_name", "part", "record_no")
-        .select("file_name", "part", "text")
-        .write.partitionBy("file_name", "part")
-        .option("maxRecordsPerFile", 0)
-        .text(f"{location}/reviews")
-    )
+    is_header = F.col("raw_text") == review_csv.HEADER
+    headers = records.select(F.lit(None), "file_name", F.lit(review_csv.HEADER)).distinct()
+    ordered = _in_ranges(records.where(~is_header).union(headers), "record_no")
+    opens_part = F.monotonically_increasing_id() % 2**33 == 0
+    text = F.concat_ws("\n", F.when(opens_part & ~is_header, review_csv.HEADER), "raw_text")
+    _write_files(ordered.withColumn("raw_text", text), f"{location}/reviews")
 
 
 def unpack_products(lines: DataFrame, location: str) -> None:
-    """Restore archived lines as JSON-lines files under ``<location>/products``."""
-    lines.select("file_name", "raw_text").write.partitionBy("file_name").text(f"{location}/products")
+    """Restore archived lines, in order, as JSON-lines files under ``<location>/products``."""
+    _write_files(_in_ranges(lines, "line_no"), f"{location}/products")
+
+
+def _is_archived(spark: SparkSession, source: Source, table: str) -> bool:
+    return isinstance(source, str) and tables.has(spark, source, table)
+
+
+def _in_ranges(rows: DataFrame, number: str) -> DataFrame:
+    return rows.repartitionByRange("file_name", number).sortWithinPartitions("file_name", number)
 
 
-def _has_oversized_file(spark: SparkSession, path: str) -> bool:
-    files = storage.list_files(spark, path)
-    if storage.estimated_bytes(files) <= MAX_WHOLE_FILE_BYTES:
-        return False
-    return files.agg(F.max("length")).first()[0] > MAX_WHOLE_FILE_BYTES
+def _write_files(rows: DataFrame, folder: str) -> None:
+    rows.select("file_name", "raw_text").write.partitionBy("file_name").option("maxRecordsPerFile", 0).text(folder)

@@ -1,79 +1,120 @@
 """Delivered files as rows of numbered records, read in parallel however large a single file is.
 
-Spark's CSV reader gives a file whose records span lines to one task, and neither it nor the JSON reader
-says where in a file a record stands. Here files are read as plain lines, which can be split anywhere.
+Spark's CSV reader gives a file whose records span lines to one task, lets a broken record swallow the sound ones
+after it, and does not say where a record stands. Here files are read as plain lines, which can be split anywhere.
+The result is that of reading from the top: a record spans lines if that makes it well-formed and as wide as the
+header, however long it is, and any other line stands alone.
+
+*Split lines* are rows of ``file_name``, ``split``, ``id`` and ``raw_text``. Splits are in the order of the file, and
+ids are consecutive within each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfwise.operators.joins import lookup, lookup_unique
-from shelfwise.operators.ranking import total_before
 from shelfwise.sources import review_csv
 from shelfwise.storage import materialize
 
-# A quote that stays open for longer than this is taken for a broken record; the lines stay records of their own.
-MAX_LINES_PER_RECORD = 100_000
+
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of a file or folder as split lines, still without ids."""
+    lines = reader.options(lineSep="\n", recursiveFileLookup="true").text(path)
+    return lines.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF("file_name", "split", "raw_text")
+
+
+def split_table(lines: DataFrame) -> DataFrame:
+    """:func:`read_lines` for files that are kept as a table of ``line_no``, ``file_name`` and ``raw_text``."""
+    ordered = lines.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+    return ordered.select("file_name", F.spark_partition_id().alias("split"), "raw_text")
 
 
 def lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no``, ``file_name`` and ``raw_text`` of every line, numbered from 0 through the files by name."""
-    stored = materialize(
-        spark.read.options(lineSep="\n", recursiveFileLookup="true")
-        .text(path)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("id"),
-            F.col("value").alias("raw_text"),
-        )
-    )
-    # Ids are consecutive within a split, so one shift per split makes them line numbers.
-    splits = stored.groupBy("file_name", "split").agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
-    shifts = total_before(splits, ["file_name", "split"], weight=F.col("lines")).select(
-        "file_name", "split", (F.col("before") - F.col("first_id")).alias("shift")
-    )
-    numbered = lookup(stored, shifts, ["file_name", "split"])
-    return numbered.select((F.col("id") + F.col("shift")).alias("line_no"), "file_name", "raw_text")
+    stored = materialize(_with_ids(read_lines(spark.read, path)))
+    return _numbered(stored, _splits(stored)).select("line_no", "file_name", "raw_text")
 
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """``record_no`` (the number of its first line), ``file_name`` and ``raw_text`` of every review record.
+def csv_records(split_lines: DataFrame) -> DataFrame:
+    """``record_no`` (the number of its first line), ``file_name``, ``raw_text`` and the file's ``layout`` per record.
 
-    Only the lines of records that span several are shuffled. If joining them gives no valid CSV, a
-    broken one has opened the quote, and they are handed on line by line so that it swallows nothing.
+    Only the lines of records that span several are shuffled.
     """
-    numbered = lines(spark, path)
-    placed = lookup_unique(numbered, _lines_in_quotes(numbered), "line_no", "left")
-    joined = (
-        placed.where(F.col("record_no").isNotNull())
-        .groupBy("record_no", "file_name")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "raw_text")))["raw_text"].alias("pieces"))
-        .withColumn("raw_text", F.array_join("pieces", "\n"))
-    )
-    texts = F.when(review_csv.is_well_quoted(F.col("raw_text")), F.array("raw_text")).otherwise(F.col("pieces"))
-    spanning = joined.select("record_no", "file_name", F.posexplode(texts).alias("offset", "raw_text")).select(
-        (F.col("record_no") + F.col("offset")).alias("record_no"), "file_name", "raw_text"
-    )
-    return spanning.union(placed.where(F.col("record_no").isNull()).select(*numbered.columns))
+    text = F.col("raw_text")
+    readings = {"as_start": text, "as_sequel": F.concat(F.lit('"'), text)}
+    marked = _with_ids(split_lines).withColumn("is_mark", ~text.rlike(rf"\A{review_csv.QUOTED_CONTENT}\z"))
+    counts = {name: F.when(F.col("is_mark"), review_csv.field_count(read)) for name, read in readings.items()}
+    stored = materialize(marked.withColumns(counts))
+
+    splits = _splits(stored, F.min_by("raw_text", "id").alias("raw_text"), F.max(_border("id")).alias("border"))
+    in_file = Window.partitionBy("file_name").orderBy("split")
+    earlier_border = F.max(F.col("border") + F.col("shift")).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.withColumns({"raw_text": F.first("raw_text").over(in_file), "border": earlier_border})
+    numbered = _numbered(stored, materialize(review_csv.with_layout(splits)))
+
+    placed = lookup_unique(numbered, _spanning_lines(numbered.where("is_mark")), "line_no", "left")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "raw_text")))["raw_text"], "\n")
+    spanning = placed.dropna(subset="record_no").groupBy("record_no", "file_name", "layout").agg(joined.alias("raw_text"))
+    return spanning.union(placed.where(F.isnull("record_no")).select("line_no", "file_name", "layout", "raw_text"))
+
+
+def _with_ids(split_lines: DataFrame) -> DataFrame:
+    return split_lines.withColumn("id", F.monotonically_increasing_id())
 
 
-def _lines_in_quotes(numbered: DataFrame) -> DataFrame:
-    """Each ``line_no`` from a line that leaves a quote open to the one that closes it, with the first as ``record_no``.
+def _splits(stored: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per split, so no more than a scan has tasks, with the ``shift`` that makes its ids line numbers."""
+    splits = stored.groupBy("file_name", "split").agg(F.min("id").alias("id"), F.count("*").alias("lines"), *aggregates)
+    everything = Window.partitionBy(F.col("lines") > 0).orderBy("file_name", "split")
+    shift = F.sum("lines").over(everything) - F.col("lines") - F.col("id")
+    return splits.withColumn("shift", shift).drop("id", "lines")
 
-    Both have an odd number of quotes. Such a line that cannot be the start of a record ends a run, and
-    within a run the lines open and close in turn. A stray quote thus upsets nothing after it.
+
+def _numbered(stored: DataFrame, splits: DataFrame) -> DataFrame:
+    return lookup(stored, splits, ["file_name", "split"]).withColumn("line_no", F.col("id") + F.col("shift"))
+
+
+def _border(position: str) -> Column:
+    """A position that no record crosses: before a line that cannot continue one, or after one that can only end it."""
+    only_ends = (F.col("as_sequel") > 0) & (F.col("as_start") >= 0)
+    return F.when(F.col("as_sequel") == 0, F.col(position)).when(only_ends, F.col(position) + 1)
+
+
+def _spanning_lines(marks: DataFrame) -> DataFrame:
+    """Each ``line_no`` of a record that spans lines, with the first as ``record_no``.
+
+    Only *marks* matter, the lines with a quote that is not doubled. Each has two field counts, ``as_start`` of a
+    record and ``as_sequel`` of an open field. Borders cut them into groups, mostly of two, that are read alone.
     """
-    quotes = F.octet_length("raw_text") - F.octet_length(F.replace("raw_text", F.lit('"')))
-    ends_run = (~review_csv.breaks_off(F.col("raw_text"))).cast("int")
-    odd = materialize(numbered.where(quotes % 2 == 1).select("file_name", "line_no", ends_run.alias("ends_run")))
-    runs = total_before(odd, ["line_no"], ["file_name"], F.col("ends_run")).withColumnRenamed("before", "run")
-    return (
-        total_before(runs, ["line_no"], ["file_name", "run"])
-        .groupBy("file_name", "run", F.floor(F.col("before") / 2))
-        .agg(F.min("line_no").alias("record_no"), F.max("line_no").alias("last_line"))
-        .where((F.col("last_line") - F.col("record_no")).between(1, MAX_LINES_PER_RECORD))
-        .select("record_no", F.explode(F.sequence("record_no", "last_line")).alias("line_no"))
+    earlier = Window.partitionBy("file_name", "split").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    own_border = F.when(F.col("as_sequel") == 0, F.col("line_no"))
+    groups = (
+        marks.withColumn("border", F.greatest("border", F.max(_border("line_no")).over(earlier), own_border))
+        .where((F.col("as_start") < 0) | (F.col("as_sequel") != 0))
+        .groupBy("file_name", "border", "layout.width")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "as_start", "as_sequel"))).alias("marks"))
     )
+
+    def progress(fields: Column, last_line: Column) -> Column:
+        return F.struct(fields.alias("fields"), last_line.alias("last_line"))
+
+    def read_on(so_far: Column, mark: Column) -> Column:
+        fields = (F.abs(mark.as_sequel) - so_far.fields - 1) * F.signum(mark.as_sequel).cast("int")
+        return F.when(so_far.fields < 0, progress(fields, mark.line_no)).otherwise(so_far)
+
+    def record_from(mark: Column, place: Column) -> Column:
+        def if_whole(read: Column) -> Column:
+            return F.when((mark.as_start < 0) & (read.fields == F.col("width")), F.array(mark.line_no, read.last_line))
+
+        return F.aggregate(F.slice("marks", place + 2, "width"), progress(mark.as_start, mark.line_no), read_on, if_whole)
+
+    def unless_swallowed(taken: Column, record: Column) -> Column:
+        return F.when(record[0] <= F.try_element_at(taken, F.lit(-1))[1], taken).otherwise(F.array_append(taken, record))
+
+    possible = F.array_compact(F.transform("marks", record_from))
+    records = F.aggregate(possible, F.array().cast("array<array<bigint>>"), unless_swallowed)
+    first, last = F.col("col")[0], F.col("col")[1]
+    return groups.select(F.explode_outer(records)).select(first, F.explode(F.sequence(first, last))).toDF("record_no", "line_no")

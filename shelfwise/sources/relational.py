@@ -2,6 +2,8 @@
 
 Tasks commit their inserts one by one, so a load can stop half way, and a retried task can insert its rows
 twice. Rows therefore go to a staging table, which replaces the served one only once its count is right.
+The swap is one transaction, or one ``RENAME TABLE`` on MySQL and MariaDB, which commit each schema change at once.
+Other databases of that kind have no safe swap and are refused.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise import storage
 
@@ -46,6 +49,13 @@ class Database:
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
         return cls(spark, EMBEDDED_URL)
 
+    def publish(self, table: str, rows: DataFrame, split_column: str) -> DataFrame:
+        """Make ``rows`` the content of ``table``, and read it back in even parts by an integer column."""
+        shares = [part / self.connections for part in range(1, self.connections + 1)]
+        stored, quantiles = storage.materialize_with(rows, F.percentile_approx(split_column, shares, 1000))
+        self.replace_table(table, stored)
+        return self.read_table(table, split_column, list(quantiles or [])[:-1])
+
     def replace_table(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the content of ``table``. They are read more than once, so they should be stored."""
         staging = f"{_checked_name(table)}_staging"
@@ -55,7 +65,7 @@ class Database:
             writer.jdbc(self.url, staging, mode="overwrite", properties=dict(self.properties))
             with self._transaction() as connection:
                 if _count(connection, staging) == expected:
-                    self._swap(connection, staging, table)
+                    self.swap(connection, staging, table)
                     return
         raise RuntimeError(f"No load left exactly {expected} rows in {staging}; {table} is unchanged.")
 
@@ -73,14 +83,19 @@ class Database:
             ]
         return self.spark.read.jdbc(self.url, _checked_name(table), predicates=ranges, properties=dict(self.properties))
 
-    def _swap(self, connection: Any, staging: str, table: str) -> None:
-        statement = connection.createStatement()
+    def swap(self, connection: Any, staging: str, table: str) -> None:
+        """Serve ``staging`` as ``table``. A stop after any statement leaves the old or the new one served."""
+        execute, dialect = connection.createStatement().executeUpdate, self.url.split(":")[1]
         if _table_exists(connection, table):
-            statement.executeUpdate(f"DROP TABLE {table}")
-        if self.url.startswith("jdbc:derby:"):
-            statement.executeUpdate(f"RENAME TABLE {staging} TO {table}")
-        else:
-            statement.executeUpdate(f"ALTER TABLE {staging} RENAME TO {table}")
+            if dialect in ("mysql", "mariadb"):
+                # Trading the names leaves nothing behind but the staging table, which the next load overwrites.
+                execute(f"RENAME TABLE {table} TO {staging}_old, {staging} TO {table}, {staging}_old TO {staging}")
+                execute(f"DROP TABLE {staging}")
+                return
+            if connection.getMetaData().dataDefinitionCausesTransactionCommit():
+                raise RuntimeError(f"{dialect} cannot replace {table} in one step; the new rows are in {staging}.")
+            execute(f"DROP TABLE {table}")
+        execute(f"RENAME TABLE {staging} TO {table}" if dialect == "derby" else f"ALTER TABLE {staging} RENAME TO {table}")
 
     @contextmanager
     def _transaction(self) -> Iterator[Any]:

@@ -1,78 +1,92 @@
 """Reviews as CSV: parsing deliveries, and an export that reads back without loss.
 
-Fields that hold commas, quotes or line breaks stand in double quotes, inner quotes are doubled, and
-backslashes are ordinary. A record is sound if it has ten fields and the first is an integer. Fields are
-read as text and typed afterwards, so that a word in place of the stars costs one value and not the review.
-
-The parsers give ``record_no``, ``file_name``, ``status``, ``raw_text`` (of rejected records only) and
-the review's columns (of sound records only).
+A field in double quotes may hold commas, line breaks and doubled quotes, and must close just before a comma or
+the end of the record. Quotes inside other fields are ordinary, and so are backslashes. A record is sound if it
+has as many fields as its file's header and its id is an integer. Fields are read as text and typed afterwards, so
+that a word in place of the stars costs one value and not the review.
 """
 
 from __future__ import annotations
 
+import string
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfwise.functions.text import parse_integer
 from shelfwise.sources.schemas import OK, REJECTED, REVIEW_FIELDS, SKIPPED, ddl
 
-# The first line of every delivered file. The unnamed first column is the review's id.
+# The usual first line of a delivered file. The unnamed first column is the review's id.
 HEADER = ",asin,helpful,overall,reviewText,reviewTime,reviewerID,reviewerName,summary,unixReviewTime"
+REQUIRED = ("review_id", "asin", "review_text")
 
-# Left to its defaults, the parser would rewrite CRLF inside quoted fields and take NUL for an escape.
+# Left to its defaults, Spark's parser would rewrite CRLF inside quoted fields and take NUL for an escape.
 DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "multiLine": "true"}
 
-_TEXT_SCHEMA = ddl(dict.fromkeys([*REVIEW_FIELDS, "malformed"], "string"))
-_FILE_SCHEMA = StructType([StructField(name, StringType()) for name in [*HEADER.split(","), "malformed"]])
-_LENIENT = {**DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
-_FILE_OPTIONS = {**_LENIENT, "header": "true", "recursiveFileLookup": "true"}
-
 # Possessive quantifiers keep these linear, and off the stack, on the longest texts.
-_OPENED_FIELD = r'"(?:[^"]++|"")*+'
-_ENDS_IN_QUOTES = rf'\A(?:(?:{_OPENED_FIELD}"|(?!"))[^,]*+,)*+{_OPENED_FIELD}\z'
-_STRICT_FIELD = rf'(?:{_OPENED_FIELD}"|[^",\n]*+)'
-_STRICT_RECORD = rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\r?\z"
+QUOTED_CONTENT = r'(?:[^"]++|"")*+'
+_FIELD = rf'"{QUOTED_CONTENT}"|(?!")[^,\n]*+'
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Parse a folder of headed CSV files. Headers and empty lines give no row, and ``record_no`` is null.
+def parse_records(records: DataFrame) -> DataFrame:
+    """Judge each row of ``record_no``, ``file_name`` and ``raw_text`` alone, by its ``layout`` or else the usual header.
 
-    Records may span lines, so Spark reads each file in one task.
+    Gives its ``status``, keeps the ``raw_text`` of rejected records, and fills the review's columns of sound ones.
     """
-    return _from_files(spark.read.schema(_FILE_SCHEMA).options(**_FILE_OPTIONS).csv(path))
-
+    if "layout" in records.columns:
+        header, places = F.col("layout.header"), [F.col("layout.places")[name] for name in REVIEW_FIELDS]
+        width = F.when(F.isnull("layout.refusal"), F.col("layout.width"))
+    else:
+        header, places, width = F.lit(HEADER), range(len(REVIEW_FIELDS)), len(REVIEW_FIELDS)
+    texts = {name: _unquoted(F.get("fields", place)) for name, place in zip(REVIEW_FIELDS, places)}
+    sound = (_field_count() == width) & parse_integer(texts["review_id"]).isNotNull()
+    status = F.when(_without_return(F.col("raw_text")).isin("", header), SKIPPED).when(sound, OK).otherwise(REJECTED)
+    values = (
+        F.when(F.col("status") == OK, texts[name] if kind == "string" else parse_integer(texts[name], kind)).alias(name)
+        for name, kind in REVIEW_FIELDS.items()
+    )
+    raw_text = F.when(F.col("status") == REJECTED, F.col("raw_text")).alias("raw_text")
+    judged = _with_fields(records).withColumn("status", status)
+    return judged.select("record_no", "file_name", "status", raw_text, *values)
 
-def watch_files(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """:func:`read_files` as a stream over the files that arrive in a folder."""
-    reader = spark.readStream.schema(_FILE_SCHEMA).options(**_FILE_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    return _from_files(reader.csv(path))
 
+def split_records(records: DataFrame) -> DataFrame:
+    """Add the fields of ``raw_text`` as text, empty ones null, and whether it is ``complete`` with ten."""
+    texts = {name: _unquoted(F.get("fields", place)) for place, name in enumerate(REVIEW_FIELDS)}
+    return _with_fields(records).withColumns({**texts, "complete": _field_count().eqNullSafe(len(REVIEW_FIELDS))})
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Parse rows of ``record_no``, ``file_name`` and ``raw_text``, judging each record alone."""
-    holds_no_data = F.col("raw_text").isin("", "\r", HEADER, f"{HEADER}\r")
-    return _judge(split_records(records), holds_no_data, F.col("raw_text"))
 
+def with_layout(headers: DataFrame) -> DataFrame:
+    """Replace a file's first line, ``raw_text``, with its ``layout``.
 
-def split_records(records: DataFrame) -> DataFrame:
-    """Add the fields of ``raw_text`` as text, empty ones null, and whether it is ``complete`` with ten."""
-    # As a generator the parser runs once per record; a projection would be copied into later filters.
-    fields = F.inline(F.array(F.from_csv("raw_text", _TEXT_SCHEMA, _LENIENT)))
-    complete = F.col("malformed").isNull() & (F.col("raw_text") != "") & ~breaks_off(F.col("raw_text"))
-    return _without_carriage_return(records.select("*", fields)).withColumn("complete", complete)
+    That is the ``header`` itself, its ``width``, the ``places`` of the review's columns (-1 if absent), and the reason
+    for a ``refusal`` of the file. Names match whatever their ASCII case, and unknown ones are ignored.
+    """
+    names = F.transform("fields", lambda name: F.translate(name, f'{string.ascii_uppercase}"', string.ascii_lowercase))
+    delivered = zip(REVIEW_FIELDS, HEADER.lower().split(","))
+    places = F.struct(*((F.array_position("names", name) - 1).cast("int").alias(column) for column, name in delivered))
+    refusal = F.coalesce(
+        F.when(_field_count().isNull(), "malformed header"),
+        F.when(F.size(F.array_distinct("names")) < F.size("names"), "repeated column name"),
+        *(F.when(F.col("places")[column] < 0, f"no {column} column") for column in REQUIRED),
+    )
+    header = _without_return(F.col("raw_text")).alias("header")
+    layout = F.struct(header, F.size("names").alias("width"), "places", refusal.alias("refusal"))
+    named = _with_fields(headers).withColumn("names", names).withColumn("places", places)
+    return named.withColumn("layout", layout).drop("raw_text", "fields", "names", "places")
 
 
-def breaks_off(raw_text: Column) -> Column:
-    """Whether a record ends inside a quoted field."""
-    return raw_text.rlike(_ENDS_IN_QUOTES)
+def field_count(text: Column) -> Column:
+    """The number of fields in a text: negated if it ends inside quotes, and 0 if a quote closes out of place."""
+    # Each closed field shrinks to a comma, so that whatever else is left shows how the text ends.
+    shrunk = F.regexp_replace(F.concat(_without_return(text), F.lit(",")), rf"\G(?:{_FIELD}),", ",")
 
+    def count(rest: Column) -> Column:
+        is_open = rest.rlike(rf'\A,*+"{QUOTED_CONTENT}\z')
+        return F.when(~rest.contains('"'), F.length(rest)).when(is_open, -F.instr(rest, '"')).otherwise(0)
 
-def is_well_quoted(raw_text: Column) -> Column:
-    """Whether every quote of a record encloses a whole field or is doubled inside one."""
-    return raw_text.rlike(_STRICT_RECORD)
+    return F.transform(F.array(shrunk), count)[0]
 
 
 def write_export(rows: DataFrame, path: str) -> None:
@@ -89,39 +103,24 @@ def read_export(spark: SparkSession, path: str, schema: str = ddl(REVIEW_FIELDS)
     return reader.schema(schema).csv(path)
 
 
-def _from_files(fields: DataFrame) -> DataFrame:
-    located = fields.select(
-        *(F.col(f"`{delivered}`").alias(name) for delivered, name in zip(HEADER.split(","), REVIEW_FIELDS)),
-        "malformed",
-        F.lit(None).cast("bigint").alias("record_no"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("malformed").isNull().alias("complete"),
-    )
-    # The reader keeps the text only of records with too few or too many fields; others are spelt out again.
-    respelt = F.concat_ws(",", *(_as_field(F.col(name)) for name in REVIEW_FIELDS))
-    is_header = F.col("complete") & F.col("review_id").isNull() & (respelt == HEADER)
-    raw_text = F.coalesce(F.regexp_replace("malformed", r"\A\n+|\n\z", ""), respelt)
-    return _judge(_without_carriage_return(located), is_header, raw_text)
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Add the leading well-formed ``fields`` of ``raw_text``, still in their quotes."""
+    ended = F.concat(_without_return(F.col("raw_text")), F.lit(","))
+    fields = F.regexp_extract_all(ended, F.lit(rf"\G({_FIELD}),"), 1)
+    # As a generator the parser runs once per record; a projection would be copied into later filters.
+    return records.withColumn("fields", F.explode_outer(F.array(fields)))
 
 
-def _without_carriage_return(fields: DataFrame) -> DataFrame:
-    """Records are cut at line feeds, so one that ends in CRLF has a carriage return in its last field."""
-    last = list(REVIEW_FIELDS)[-1]
-    return fields.withColumn(last, F.nullif(F.rtrim(last, F.lit("\r")), F.lit("")))
+def _field_count() -> Column:
+    """The number of ``fields``, or null if they are not all of ``raw_text``."""
+    return F.when(F.array_join("fields", ",") == _without_return(F.col("raw_text")), F.size("fields"))
 
 
-def _as_field(value: Column) -> Column:
-    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(value.rlike('[",\r\n]'), quoted).otherwise(F.coalesce(value, F.lit("")))
+def _without_return(record: Column) -> Column:
+    """Records are cut at line feeds, so one that ends in CRLF still has the carriage return."""
+    return F.when(record.endswith("\r"), F.rtrim(record, F.lit("\r"))).otherwise(record)
 
 
-def _judge(fields: DataFrame, holds_no_data: Column, raw_text: Column) -> DataFrame:
-    sound = F.col("complete") & parse_integer(F.col("review_id")).isNotNull()
-    status = F.when(holds_no_data, SKIPPED).when(sound, OK).otherwise(REJECTED)
-    values = (
-        F.when(F.col("status") == OK, F.col(name) if kind == "string" else parse_integer(F.col(name), kind)).alias(name)
-        for name, kind in REVIEW_FIELDS.items()
-    )
-    return fields.withColumn("status", status).select(
-        "record_no", "file_name", "status", F.when(F.col("status") == REJECTED, raw_text).alias("raw_text"), *values
-    )
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))

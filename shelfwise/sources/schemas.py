@@ -35,6 +35,18 @@ CHANGE_FIELDS = {"change_id": "bigint", "op": "string", "changed_at": "timestamp
 REVIEW_RECORD_FIELDS = {"record_no": "bigint", "file_name": "string", "raw_text": "string"}
 PRODUCT_LINE_FIELDS = {"line_no": "bigint", "file_name": "string", "raw_text": "string"}
 SEARCH_PHRASE_FIELDS = {"search_id": "bigint", "phrase": "string"}
+SITE_LOG_FIELDS = {
+    "event_id": "bigint",
+    "logged_at": "timestamp",
+    "event_type": "string",
+    "visitor_id": "bigint",
+    "reviewer_id": "string",
+    "asin": "string",
+    "referrer": "string",
+    "status": "int",
+    "millis": "int",
+    "props": "string",
+}
 
 # What became of a raw record: it parsed, it is malformed, or it holds no data (a header or an empty line).
 OK, REJECTED, SKIPPED = "ok", "rejected", "skipped"

@@ -41,6 +41,16 @@ def product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "product_lines", schemas.PRODUCT_LINE_FIELDS)
 
 
+def review_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review CSV files that are not yet cut into records: one row per line."""
+    return _read(spark, data_dir, "review_dump", schemas.PRODUCT_LINE_FIELDS)
+
+
+def site_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per delivered event of the site's visitors; an event may be delivered twice."""
+    return _read(spark, data_dir, "site_log", schemas.SITE_LOG_FIELDS)
+
+
 def search_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per search that visitors typed."""
     return _read(spark, data_dir, "search_phrases", schemas.SEARCH_PHRASE_FIELDS)

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise import storage
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import lookup, lookup_unique, matching
 
-MAX_UPSERT_FOLDERS = 8
+# So many upsert folders of one generation are merged into one of the next, so a row is rewritten log n times.
+MERGED_FOLDERS = 4
 
 
 class Warehouse:
@@ -44,6 +45,13 @@ class Warehouse:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys``, which has some or all of the table's key columns. No other row is shuffled."""
+        parts, table = self._parts(name), self._tables[name]
+        if len(parts) == 1:
+            return matching(parts[0], keys)
+        return _newest_rows(matching(_stacked(parts), keys), table["key"]).where(~F.expr(table["removed_when"]))
+
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
         base, *upserts = self._parts(name)
@@ -53,8 +61,10 @@ class Warehouse:
         # As a struct, a key that holds nulls equals itself.
         whole_key = F.struct(*key).alias("_key")
         changed = reduce(DataFrame.union, upserts).select(whole_key)
-        untouched = lookup(base.select("*", whole_key), changed, "_key", "left_anti").drop("_key")
-        return untouched.unionByName(_newest_rows(upserts, key).where(~F.expr(removed_when)))
+        join = lookup_unique if self._tables[name].get("unique") else lookup
+        untouched = join(base.select("*", whole_key), changed, "_key", "left_anti").drop("_key")
+        newest = upserts[0] if len(upserts) == 1 else _newest_rows(_stacked(upserts), key)
+        return untouched.unionByName(newest.where(~F.expr(removed_when)))
 
     def folder(self, name: str) -> str:
         """The folder of an export, a model or a table that was written whole."""
@@ -110,33 +120,39 @@ class Warehouse:
             self._tables[name] = {"folders": [part], "schema": rows.select(*columns).schema.jsonValue()}
         return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removed_when: str = "false") -> DataFrame:
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], removed_when: str = "false", unique: bool = True
+    ) -> DataFrame:
         """Let ``rows`` take the place of all stored rows with the same key, and return them as stored.
 
         A row that meets the SQL condition ``removed_when`` deletes its key from an existing table instead.
         Only ``rows`` are written, so the cost follows the size of the change and not that of the table.
+        Say so if keys are not ``unique``, so that reads look out for hot ones.
         """
         if name not in self:
             return self.replace(name, rows)
         table = self._tables[name]
         folders = table["folders"]
-        if len(folders) > MAX_UPSERT_FOLDERS:
-            folders = [folders[0], self._write(name, _newest_rows(self._parts(name, start=1), key))]
-        folders = [*folders, self._write(name, rows)]
-        self._tables[name] = {**table, "folders": folders, "key": list(key), "removed_when": removed_when}
-        return self._parts(name, start=-1)[0]
+        generations = table.get("generations", [0] * (len(folders) - 1))
+        while generations and generations[-MERGED_FOLDERS:] == generations[-1:] * MERGED_FOLDERS:
+            merged = self._write(name, _newest_rows(_stacked(self._parts(name, folders[-MERGED_FOLDERS:])), key))
+            folders = [*folders[:-MERGED_FOLDERS], merged]
+            generations = [*generations[:-MERGED_FOLDERS], generations[-1] + 1]
+        layout = {"folders": [*folders, self._write(name, rows)], "generations": [*generations, 0]}
+        self._tables[name] = {**table, **layout, "key": list(key), "removed_when": removed_when, "unique": unique}
+        return self._parts(name, layout["folders"][-1:])[0]
 
     def compact(self, name: str) -> None:
         """Rewrite a table and its upserts as one folder."""
         with self.commit():
             self.replace(name, self.read(name))
 
-    def _parts(self, name: str, start: int = 0) -> list[DataFrame]:
+    def _parts(self, name: str, folders: Sequence[str] = ()) -> list[DataFrame]:
         if name not in self:
             raise KeyError(f"No table {name} has been published to {self.path}.")
         table = self._tables[name]
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        return [reader.parquet(f"{self.path}/{folder}") for folder in table["folders"][start:]]
+        return [reader.parquet(f"{self.path}/{folder}") for folder in folders or table["folders"]]
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = self._unused_folder(name)
@@ -162,10 +178,11 @@ class Warehouse:
         return version
 
 
-def _newest_rows(upserts: list[DataFrame], key: Sequence[str]) -> DataFrame:
-    """For each key, the rows of the last upsert that has it."""
-    if len(upserts) == 1:
-        return upserts[0]
-    numbered = (rows.withColumn("_upsert", F.lit(number)) for number, rows in enumerate(upserts))
-    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_upsert")))
-    return reduce(DataFrame.union, numbered).withColumn("_upsert", age).where("_upsert = 1").drop("_upsert")
+def _stacked(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (rows.withColumn("_part", F.lit(number)) for number, rows in enumerate(parts)))
+
+
+def _newest_rows(stacked: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each key, the rows of the last part that has it."""
+    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_part")))
+    return stacked.withColumn("_part", age).where("_part = 1").drop("_part")

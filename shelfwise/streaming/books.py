@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwise.functions import stats
 from shelfwise.functions.reviews import rating, utc_date
 from shelfwise.functions.text import filled_review_length
 from shelfwise.jobs.replicas import ReviewReplica
 from shelfwise.jobs.report import publish_report
-from shelfwise.operators import books
-from shelfwise.operators.correlation import correlate
+from shelfwise.operators import books, prepare
 from shelfwise.sources.warehouse import Warehouse
-from shelfwise.storage import scratch_scope
+from shelfwise.storage import materialize, scratch_scope
 from shelfwise.streaming import runtime
 
 
@@ -22,15 +22,24 @@ def start_correlation(
 ) -> StreamingQuery:
     """Publish ``correlation`` of price and review length after every batch. ``products`` is static.
 
-    The state is a count and a sum per book, from which the coefficient is derived anew each time.
+    The catalog is reduced to sums of prices per book once. Each batch then corrects the stored ``sums`` by what its
+    own books add to them and had added before.
     """
 
-    def publish(warehouse: Warehouse, changed_books: DataFrame) -> None:
-        warehouse.upsert("book_lengths", changed_books, ["asin"])
-        lengths = warehouse.read("book_lengths")
-        seen = lengths.agg(F.coalesce(F.sum("reviews"), F.lit(0))).scalar().alias("reviews_seen")
-        observations = books.listing_observations(lengths, products)
-        publish_report(warehouse, "correlation", correlate(observations).select(seen, "n", "r"))
+    def publish(warehouse: Warehouse, batch: DataFrame) -> None:
+        changed = materialize(batch)
+        signed = changed.withColumn("sign", F.lit(1))
+        if "sums" in warehouse:
+            signed = signed.union(warehouse.read_matching("book_lengths", changed.select("asin")).select("*", F.lit(-1)))
+        else:
+            warehouse.replace("book_prices", _price_sums(products))
+        terms = _terms(signed.join(warehouse.read_matching("book_prices", changed.select("asin")), "asin", "left"))
+        if "sums" in warehouse:
+            terms = terms.union(warehouse.read("sums"))
+        sums = warehouse.replace("sums", terms.agg(*(F.sum(name).alias(name) for name in terms.columns)).fillna(0))
+        warehouse.upsert("book_lengths", changed, ["asin"])
+        r = F.when(_varies("x") & _varies("y"), stats.pearson_from_sums())
+        publish_report(warehouse, "correlation", sums.select("reviews_seen", "n", r.alias("r")))
 
     return runtime.commit_each_batch(books.average_lengths(reviews), output, publish, interval)
 
@@ -60,4 +69,24 @@ def start_following(changes: DataFrame, replica: ReviewReplica, interval: str |
         with scratch_scope(changes.sparkSession):
             replica.merge(batch)
 
-    return runtime.start(changes.writeStream.foreachBatch(merge), replica.warehouse.path, interval)
+    return runtime.start(changes.sparkSession, changes.writeStream.foreachBatch(merge), replica.warehouse.path, interval)
+
+
+def _price_sums(products: DataFrame) -> DataFrame:
+    price = F.col("price").cast("double")
+    sums = prepare.clean_prices(products).groupBy("asin").agg(F.count("*"), F.sum(price), F.sum(price * price))
+    return sums.toDF("asin", "listings", "prices", "squared_prices")
+
+
+def _terms(signed_books: DataFrame) -> DataFrame:
+    """What each book adds to the sums, or with a ``sign`` of -1 takes back. Magnitudes grow either way."""
+    sign, y = F.col("sign"), F.col("avg_length")
+    n, x, xx = (sign * F.col(name) for name in ("listings", "prices", "squared_prices"))
+    terms = [sign * F.col("reviews"), n, x, n * y, x * y, xx, n * y * y, F.abs(xx), F.abs(n * y * y)]
+    return signed_books.select(*terms).toDF("reviews_seen", "n", *stats.SUMS, "magnitude_x", "magnitude_y")
+
+
+def _varies(name: str) -> Column:
+    """Whether a variable's spread exceeds the rounding that its sums can have gathered."""
+    n, total = F.col("n"), F.col(f"sum_{name}")
+    return n * F.col(f"sum_{name}{name}") - total * total > 1e-13 * n * F.col(f"magnitude_{name}")

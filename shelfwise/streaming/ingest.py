@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwise import storage
 from shelfwise.functions.text import digest
 from shelfwise.models.hashed_tfidf import HashedTfidf, bucket_rows
 from shelfwise.operators.prepare import written
-from shelfwise.sources import review_csv
+from shelfwise.sources import raw_files, review_csv
 from shelfwise.sources.schemas import REJECTED, REVIEW_FIELDS, SKIPPED, ddl
 from shelfwise.streaming import runtime
 
@@ -19,17 +20,30 @@ _SCORES_SCHEMA = "change_id bigint, review_id bigint, bucket int, token_count bi
 
 def start_ingest(
     spark: SparkSession, inbox: str, output: str, files_per_batch: int = 1000, interval: str | None = None
-) -> StreamingQuery:
+) -> runtime.Relay:
     """Land the CSV files that arrive in ``inbox``. A review whose ten values were seen before is dropped.
 
-    Sound and rejected records go to separate partitions of one table, so that one commit covers both.
+    One stream parses each batch of files with the splittable batch reader and stages the records. A second one
+    keeps the state that drops repeats, those of a batch that was staged twice included. Sound and rejected records
+    go to separate partitions of one table, so that one commit covers both.
     """
-    rejected_in = F.when(F.col("status") == REJECTED, F.col("file_name")).alias("rejected_in")
-    identity = digest(F.to_json(F.struct(*REVIEW_FIELDS, "raw_text", rejected_in)))
-    records = review_csv.watch_files(spark, inbox, files_per_batch).where(F.col("status") != SKIPPED)
-    fresh = runtime.drop_seen(records.withColumn("identity", identity), ["identity"]).drop("identity", "record_no")
-    writer = fresh.writeStream.format("parquet").partitionBy("status").option("path", f"{output}/records")
-    return runtime.start(writer, output, interval)
+    staging = f"{output}/staged"
+
+    def stage(lines: DataFrame, _batch_id: int) -> None:
+        with storage.scratch_scope(spark):
+            parsed = review_csv.parse_records(raw_files.csv_records(lines))
+            parsed.where(F.col("status") != SKIPPED).drop("record_no").write.mode("append").parquet(staging)
+
+    def start_landing() -> StreamingQuery:
+        rejected_in = F.when(F.col("status") == REJECTED, F.col("file_name")).alias("rejected_in")
+        identity = digest(F.to_json(F.struct(*REVIEW_FIELDS, "raw_text", rejected_in)))
+        records = spark.readStream.schema(_RECORDS_SCHEMA).parquet(staging).withColumn("identity", identity)
+        writer = runtime.drop_seen(records, ["identity"]).drop("identity").writeStream.partitionBy("status")
+        return runtime.start(spark, writer.format("parquet").option("path", f"{output}/records"), output, interval)
+
+    arriving = raw_files.read_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), inbox)
+    parsing = runtime.start(spark, arriving.writeStream.foreachBatch(stage), staging, interval)
+    return runtime.Relay(parsing, start_landing, interval)
 
 
 def ingested_records(spark: SparkSession, output: str) -> DataFrame:
@@ -41,7 +55,8 @@ def start_scoring(changes: DataFrame, model: HashedTfidf, output: str, interval:
     """Score the text of each change with a fitted model. A change that is delivered again is dropped."""
     fresh = runtime.drop_seen(written(changes).select("change_id", "review_id", "review_text"), ["change_id"])
     scores = bucket_rows(model.transform(fresh), "change_id", "review_id")
-    return runtime.start(scores.writeStream.format("parquet").option("path", f"{output}/scores"), output, interval)
+    writer = scores.writeStream.format("parquet").option("path", f"{output}/scores")
+    return runtime.start(changes.sparkSession, writer, output, interval)
 
 
 def scored_changes(spark: SparkSession, output: str) -> DataFrame:

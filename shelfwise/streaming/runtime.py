@@ -1,24 +1,57 @@
 """What all streams share: replaying a table, dropping repeats, and sinks that survive a restart.
 
 No stream here has a watermark. Reviews arrive months late and must still count, so state is kept for good.
-On a cluster it belongs in the RocksDB state store, which :mod:`shelfwise.session` selects.
+It must not have to fit on the heap, so every stream starts with the RocksDB state store, whatever the session says.
 """
 
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfwise import storage
-from shelfwise.session import with_fewer_partitions
+from shelfwise.session import session_settings, with_fewer_partitions
 from shelfwise.sources.warehouse import Warehouse
 
 _MIN_FILE_BYTES = 128 * 1024
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
+
+class Relay:
+    """Two streams, the second of which reads what the first writes. If one fails, the other is stopped."""
+
+    def __init__(self, first: StreamingQuery, start_second: Callable[[], StreamingQuery], interval: str | None):
+        if not interval:
+            first.awaitTermination()
+        try:
+            self.queries = [first, start_second()]
+        except BaseException:
+            first.stop()
+            raise
+
+    def awaitTermination(self) -> None:
+        """Wait as for a single stream: until both have ended, or one has failed."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                pass
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop both streams."""
+        for query in self.queries:
+            query.stop()
 
 
 def replay(rows: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
@@ -71,13 +104,15 @@ def commit_each_batch(
         with storage.scratch_scope(stream.sparkSession), warehouse.commit(batch_id):
             write(warehouse, batch)
 
-    return start(stream.writeStream.outputMode("update").foreachBatch(commit), output, interval)
+    return start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(commit), output, interval)
 
 
-def start(writer: DataStreamWriter, output: str, interval: str | None = None) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None = None) -> StreamingQuery:
     """Start a stream, or resume it from its checkpoint under ``output``.
 
     It looks for input every ``interval``, such as ``"1 minute"``. Without one it ends when it has caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
+    # A stream copies the session's settings as it starts.
+    with _starting, session_settings(spark, _STATE_SETTINGS):
+        return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()

@@ -33,9 +33,9 @@ def start_streaks(reviews: DataFrame, output: str, gap: int = WEEK, interval: st
     )
 
     def publish(warehouse: Warehouse, changed: DataFrame) -> None:
-        touched = warehouse.upsert("activity", changed, key).select("reviewer_id").distinct()
-        theirs = materialize(lookup(warehouse.read("activity"), touched, "reviewer_id", "left_semi"))
-        warehouse.upsert("streaks", _stitch(theirs, gap), ["reviewer_id"])
+        touched = warehouse.upsert("activity", changed, key).select("reviewer_id")
+        theirs = materialize(warehouse.read_matching("activity", touched))
+        warehouse.upsert("streaks", _stitch(theirs, gap), ["reviewer_id"], unique=False)
 
     return runtime.commit_each_batch(activity, output, publish, interval)
 

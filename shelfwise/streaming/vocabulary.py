@@ -10,6 +10,7 @@ from shelfwise.functions import text
 from shelfwise.operators import tfidf
 from shelfwise.operators.books import of_books
 from shelfwise.sources.warehouse import Warehouse
+from shelfwise.storage import materialize
 from shelfwise.streaming import runtime
 
 # Stands in every text that has terms, so that its book count is the number of books.
@@ -17,20 +18,31 @@ _ANY_TERM = ""
 
 
 def start_vocabulary(reviews: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep each term's occurrences and book count. A book counts when it first uses the term."""
+    """Keep each term's occurrences and book count. A book counts when it first uses the term.
+
+    Texts are tokenized once, and tokens are combined before the shuffle. Each counts under its book and under no
+    book, for the total. The state also holds in which batches a key was first and last seen, told by their times.
+    """
     texts = of_books(reviews).where(text.has_terms())
-    uses = texts.select("asin", F.explode(F.array_append(text.terms_as_written(), _ANY_TERM)).alias("term"))
-    first_uses = runtime.drop_seen(uses.withColumn("term", F.lower("term")), ["asin", "term"])
-    counts = (
-        tfidf.tokenize(texts, F.lit(False).alias("is_first"))
-        .union(first_uses.select(F.lit(True), "term"))
-        .groupBy("term")
-        .agg(F.count_if(~F.col("is_first")).alias("occurrences"), F.count_if("is_first").alias("docs_with_term"))
-    )
-    return runtime.commit_each_batch(
-        counts, output, lambda warehouse, changed: warehouse.upsert("vocabulary", changed, ["term"]), interval
+    tokens = texts.select("asin", F.explode(F.array_append(text.terms_as_written(), _ANY_TERM)).alias("term"))
+    uses = (
+        tokens.select(F.lower("term").alias("term"), F.explode(F.array("asin", F.lit(None))).alias("asin"))
+        .withColumn("batch", F.current_timestamp())
+        .groupBy("term", "asin")
+        .agg(F.count("*").alias("occurrences"), (F.min("batch") == F.max("batch")).alias("is_new"))
     )
 
+    def publish(warehouse: Warehouse, changed: DataFrame) -> None:
+        new_books = F.count_if(F.col("is_new") & F.isnotnull("asin")).alias("docs_with_term")
+        counts = changed.groupBy("term").agg(F.max("occurrences").alias("occurrences"), new_books)
+        if "vocabulary" in warehouse:
+            counts = materialize(counts)
+            both = counts.union(warehouse.read_matching("vocabulary", counts.select("term")))
+            counts = both.groupBy("term").agg(F.max("occurrences"), F.sum("docs_with_term")).toDF(*counts.columns)
+        warehouse.upsert("vocabulary", counts, ["term"])
+
+    return runtime.commit_each_batch(uses, output, publish, interval)
+
 
 def read_vocabulary(warehouse: Warehouse) -> DataFrame:
     """The vocabulary so far. ``idf`` is derived on reading, since one new book changes it for every term."""

@@ -49,6 +49,13 @@ def record_status(raw_text: str) -> str:
     return "skipped" if raw_text in ("", HEADER) else "ok" if parse_review(raw_text) else "rejected"
 
 
+def records_from_the_top(content: str) -> list[str]:
+    """A headed CSV file's records: lines that make one as wide as the header, or else a single line."""
+    field = r'(?:"(?:[^"]|"")*+"|(?!")[^,\n]*+)'
+    width = max(len(csv_fields(content.partition("\n")[0])), 1)
+    return re.findall(rf"({field}(?:,{field}){{{width - 1}}}\r*|[^\n]*)\n", content)
+
+
 def json_object(raw_text: str, bare_names: bool = False) -> dict | None:
     def strict(match: re.Match) -> str:
         piece = match[0]

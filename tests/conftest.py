@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from pathlib import Path
@@ -59,6 +60,25 @@ def event_log(spark):
         yield log
 
 
+@pytest.fixture
+def plans_run(spark, event_log):
+    """A function that gives the physical plan of every query that the test has run so far."""
+
+    def new_events():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return log.read().splitlines()
+
+    def so_far():
+        plans.extend(json.loads(line)["physicalPlanDescription"] for line in new_events() if "SQLExecutionStart" in line[:90])
+        return plans
+
+    with open(event_log.name, errors="replace") as log:
+        plans = []
+        log.seek(0, os.SEEK_END)
+        new_events()
+        yield so_far
+
+
 @pytest.fixture(autouse=True)
 def no_plan_that_cannot_scale(event_log):
     """Inspect every plan that a test ran, those of intermediate tables included."""
@@ -92,3 +112,10 @@ def as_if_large(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture(params=["broadcast", "salted"])
+def either_join(request):
+    """Run a test on the joins that small inputs take, and again on those that large ones take."""
+    if request.param == "salted":
+        request.getfixturevalue("as_if_large")

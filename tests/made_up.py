@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import json
 import math
 import random
@@ -14,9 +15,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from shelfwise.sources.review_csv import HEADER
-from shelfwise.sources.schemas import RELATIONS, REVIEW_FIELDS
+from shelfwise.sources.schemas import RELATIONS, REVIEW_FIELDS, SITE_LOG_FIELDS
 
-_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
+_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
 _REVIEW = [(name, _TYPES[kind]) for name, kind in REVIEW_FIELDS.items()]
 _RAW = [("file_name", pa.string()), ("raw_text", pa.string())]
 SCHEMAS = {
@@ -38,6 +39,8 @@ SCHEMAS = {
         ("changed_at", pa.timestamp("us", "UTC")),
         *_REVIEW,
     ],
+    "review_dump": [("line_no", pa.int64()), *_RAW],
+    "site_log": [(name, _TYPES[kind]) for name, kind in SITE_LOG_FIELDS.items()],
     "search_phrases": [("search_id", pa.int64()), ("phrase", pa.string())],
     "events": [
         ("event_id", pa.int64()),
@@ -71,6 +74,8 @@ ODD_TEXTS = [
     "# not a comment",
     "café no break Kelvin ÉCOLE 書 \U0001f4da",
 ]
+# Every text of up to four of the characters that CSV treats specially.
+TRICKY_TEXTS = ["".join(text) for size in range(5) for text in itertools.product('",\\\n\r a', repeat=size)]
 ODD_VOTES = [None, "", "[3, 2]", "[1,2]", "[1, 2]\n", "[-1, 2]", "[007, 010]", "[1, 1234567890]", "[9, 999999999]"]
 ODD_PRICES = [None, 0.0, -0.0, -1.0, math.nan, math.inf, -math.inf, 1e-60, 250.0]
 PATHS = [
@@ -157,6 +162,8 @@ def all_tables(seed: int = 5) -> dict[str, list[dict]]:
         "review_changes": _changes(rng),
         "search_phrases": [{"search_id": number, "phrase": phrase} for number, phrase in enumerate(phrases)],
         "events": _events(rng),
+        "review_dump": _dump(rng),
+        "site_log": _site_log(rng, reviews),
     }
 
 
@@ -262,3 +269,40 @@ def _events(rng: random.Random) -> list[dict]:
         for _ in range(60)
     ]
     return events + events[:8]
+
+
+def _dump(rng: random.Random) -> list[dict]:
+    records = [*(csv_record(review(rng, number)) for number in range(80)), *ODD_RECORDS]
+    rng.shuffle(records)
+    files = {
+        "dump.csv": [HEADER, *records],
+        "reordered.csv": ['ReviewText,format,"ASIN",,overall', '"two\nlines",x,B01,1,5', "too,few", 'a 5" disk,,B02,2,'],
+        "repeats.csv": [",asin,reviewText,ASIN", "3,B01,text,B02"],
+        "no text.csv": [",asin,body", "4,B01,text"],
+        "no header.csv": ['5,B01,"text'],
+    }
+    lines = [(name, line) for name, content in files.items() for line in "\n".join(content).split("\n")]
+    return [{"line_no": n * n, "file_name": name, "raw_text": line} for n, (name, line) in enumerate(lines)]
+
+
+def _site_log(rng: random.Random, reviews: list[dict]) -> list[dict]:
+    """Runs of events around reviews, with ties and pauses on either side of half an hour. One visitor has a third."""
+    events = []
+    for written in rng.choices(reviews[:60], k=150):
+        visitor = _sometimes(rng, [None, 2**40], max(0, rng.randint(-10, 20)))
+        time = (written["unix_review_time"] or 0) - rng.choice([-1, 0, 0, 1, 29, 30, 31]) * DAY - 600
+        for _ in range(rng.randint(1, 9)):
+            time += rng.choice([0, 0, 0.5, 60, 60, 1799, 1800])
+            event = {
+                "logged_at": _sometimes(rng, [None], datetime.fromtimestamp(time, timezone.utc), 0.03),
+                "event_type": _sometimes(rng, [None, "", "VIEW"], rng.choice(["search", "view", "view", "review"])),
+                "visitor_id": visitor,
+                "reviewer_id": _sometimes(rng, [None], written["reviewer_id"], 0.6),
+                "asin": _sometimes(rng, [None, "B02"], written["asin"]),
+                "referrer": rng.choice([None, "search", "related"]),
+                "status": rng.choice([None, 200, 499, 500, 599, 600]),
+                "millis": _sometimes(rng, [None, -1, 0, 2**31 - 1], rng.randrange(40, 400)),
+            }
+            events.append(event)
+    events = [{"event_id": number, **event} for number, event in zip(rng.sample(range(10**4), len(events)), events)]
+    return events + rng.sample(events, 40)

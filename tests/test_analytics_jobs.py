@@ -1,12 +1,14 @@
 """The end-to-end jobs, against plain Python over the same raw records."""
 
 import math
+from collections import Counter
 from statistics import fmean
 
 import numpy as np
 import pytest
 
 from shelfwise.jobs import analytics
+from shelfwise.models.hashed_tfidf import bucket_rows
 from shelfwise.operators.tfidf import Corpus
 from shelfwise.plans import end_to_end, ingestion
 from shelfwise.sources.warehouse import Warehouse
@@ -52,6 +54,41 @@ def test_book_tfidf_job(spark, data_dir):
     assert_same_rows(end_to_end.book_tfidf_job(spark, data_dir), expected)
 
 
+def test_the_tfidf_job_publishes_its_three_reports(spark, made_up_dir, tmp_path):
+    reviews = brute_force.delivered_reviews(made_up_dir)
+    counts = Counter((review["asin"], term) for review in reviews for term in brute_force.terms(review["review_text"]))
+    orders = {
+        "top_term_counts": lambda score: (-counts[score[:2]], *score[:2]),
+        "top_idf": lambda score: (score[3], score[1], score[0]),
+        "top_tfidf": lambda score: (-round(score[5], 9), *score[:2]),
+    }
+    warehouse = analytics.book_tfidf(spark, made_up_dir, str(tmp_path))
+    for report, order in orders.items():
+        best = enumerate(sorted(brute_force.tfidf(reviews), key=order)[:20], 1)
+        assert_same_rows(warehouse.read(report).select("place", "asin", "term"), [(n, *score[:2]) for n, score in best])
+
+
+def test_the_hashed_job_delivers_tokens_and_a_model_that_scores_a_new_file(spark, made_up_dir, tmp_path):
+    delivered = brute_force.delivered_reviews(made_up_dir), brute_force.delivered_products(made_up_dir)
+    corpus = brute_force.catalogued(*delivered)
+    fitted = analytics.hashed_tfidf(spark, made_up_dir, str(tmp_path / "fitted"))
+    tokens = [(review["review_id"], brute_force.tokens(review["review_text"])) for review in corpus]
+    assert_same_rows(fitted.read("review_vectors").select("review_id", "tokens"), tokens)
+
+    (tmp_path / "new.csv").write_text("reviewText,asin,\nA new plot,B,7\n")
+    scored = analytics.score_delivery(spark, fitted.folder("hashed_model"), str(tmp_path / "new.csv"), str(tmp_path / "to"))
+    expected = brute_force.hashed_rows(corpus, [{"review_id": 7, "review_text": "A new plot"}], ("review_id",))
+    assert_same_rows(bucket_rows(scored.read("review_vectors"), "review_id"), expected)
+
+
+def test_score_review_delivery(spark, data_dir):
+    corpus = brute_force.catalogued(brute_force.table(data_dir, "reviews"), brute_force.table(data_dir, "products"))
+    written = [review for review in brute_force.delivered_reviews(data_dir) if review["review_text"]]
+    expected = brute_force.hashed_rows(corpus, written, ("review_id", "asin"))
+    assert_same_rows(end_to_end.score_review_delivery(spark, data_dir), expected)
+
+
+@pytest.mark.usefixtures("either_join")
 def test_hashed_tfidf_job(spark, data_dir):
     corpus = brute_force.catalogued(brute_force.delivered_reviews(data_dir), brute_force.delivered_products(data_dir))
     expected = brute_force.hashed_rows(corpus, corpus, ("review_id", "asin"))

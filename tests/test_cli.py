@@ -32,6 +32,13 @@ def test_land_merge_and_query(spark, tmp_path, caplog):
     assert_same_rows(spark.read.parquet(result), [("A", 2.0, 2.0)])
 
 
+def test_two_named_files(tmp_path, caplog):
+    (tmp_path / "r.csv").write_text("reviewText,,asin\none,1,A\ntwo words,2,B\n")
+    (tmp_path / "p.json").write_text("{'asin': 'A', 'price': 3}\n{'asin': 'B', 'price': 1}\n")
+    cli.main(["correlate", str(tmp_path / "r.csv"), str(tmp_path / "out"), "--products", str(tmp_path / "p.json")])
+    assert "n=2, r=-1.0" in caplog.text
+
+
 def test_list_describes_every_query(capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(cli.named_queries())

@@ -1,9 +1,9 @@
 """Parsing, schema inference, landing, loads and exports. All broken records here are made up."""
 
-import itertools
 import os
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,15 +11,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.jobs import landing, serving
 from shelfwise.plans import ingestion
-from shelfwise.sources import delivery, review_csv, tables
+from shelfwise.sources import review_csv, tables
 from shelfwise.sources.relational import Database
+from shelfwise.sources.warehouse import Warehouse
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows, rows_of
-from tests.conftest import session_settings
-
-# Every text of up to four of the characters that CSV treats specially.
-TRICKY_TEXTS = ["".join(text) for size in range(5) for text in itertools.product('",\\\n\r a', repeat=size)]
-TRICKY_REVIEWS = [{"review_id": n, "review_text": text, "summary": text} for n, text in enumerate(TRICKY_TEXTS)]
 
 
 def test_scan_reviews_csv(spark, data_dir):
@@ -31,59 +27,6 @@ def test_scan_reviews_csv(spark, data_dir):
     assert_same_rows(ingestion.scan_reviews_csv(spark, data_dir), expected)
 
 
-def test_a_record_that_breaks_off_in_its_last_field_is_rejected(spark):
-    records = made_up.frame(spark, "review_records", [{"record_no": 1, "raw_text": '1,B,,5,text,,,,,"16'}])
-    assert review_csv.parse_records(records).first().status == "rejected"
-
-
-def test_tricky_texts_survive_both_parsers(spark, tmp_path):
-    rows = [{"record_no": r["review_id"], "file_name": "f", "raw_text": made_up.csv_record(r)} for r in TRICKY_REVIEWS]
-    records = made_up.frame(spark, "review_records", rows)
-    delivery.unpack_reviews(records, str(tmp_path))
-    expected = [(number, text or None, text or None) for number, text in enumerate(TRICKY_TEXTS)]
-    for parsed in (review_csv.parse_records(records), delivery.parse_reviews(spark, str(tmp_path))):
-        assert_same_rows(parsed.select("review_id", "review_text", "summary"), expected)
-
-
-def test_files_parse_like_the_archive_they_came_from(spark, data_dir, tmp_path):
-    files = str(tmp_path / "files")
-    delivery.unpack_reviews(tables.review_records(spark, data_dir), files, records_per_file=40)
-    delivery.unpack_products(tables.product_lines(spark, data_dir), files)
-    for parse in (delivery.parse_reviews, delivery.parse_products):
-        from_files, from_archive = (
-            parse(spark, location).where("status != 'skipped'").drop("record_no", "line_no", "file_name")
-            for location in (files, data_dir)
-        )
-        assert_same_rows(from_files, rows_of(from_archive))
-
-
-def test_one_large_file_is_split_over_tasks_and_keeps_its_records_in_order(spark, tmp_path, monkeypatch):
-    texts = [made_up.csv_record(review) for review in TRICKY_REVIEWS]
-    damaged = ['1,B,,5,a 5" disk,,,,,', '2,B,,5,"breaks off', "3,B,,5,next,,,,,", '4,B,,5,another 5" disk,,,,,']
-    texts = [review_csv.HEADER, *texts[:900], *damaged, "", *texts[900:], '5,B,,5,"breaks off at the end']
-    (tmp_path / "reviews").mkdir()
-    (tmp_path / "reviews" / "all.csv").write_bytes("\n".join(texts).encode())
-
-    monkeypatch.setattr(delivery, "MAX_WHOLE_FILE_BYTES", 5000)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        records = delivery.review_records(spark, str(tmp_path))
-        assert [record.raw_text for record in records.orderBy("record_no").collect()] == texts
-        statuses = delivery.parse_reviews(spark, str(tmp_path)).groupBy("status").count()
-        assert_same_rows(statuses, Counter(map(brute_force.record_status, texts)).items())
-
-
-def test_records_may_end_in_crlf(spark, tmp_path):
-    (tmp_path / "reviews").mkdir()
-    records = [review_csv.HEADER, '1,B,,5,"two\r\nlines",,,,,60', "2,B,,5,no time,,,,,", '3,B,,5,quoted,,,,,"70"', ""]
-    (tmp_path / "reviews" / "all.csv").write_bytes("\r\n".join(records).encode())
-    numbered = review_csv.parse_records(delivery.review_records(spark, str(tmp_path)))
-    for parsed in (delivery.parse_reviews(spark, str(tmp_path)), numbered):
-        assert_same_rows(
-            parsed.where("status != 'skipped'").select("review_text", "unix_review_time"),
-            [("two\r\nlines", 60), ("no time", None), ("quoted", 70)],
-        )
-
-
 def test_scan_products_json(spark, data_dir):
     expected, corrupt = [], []
     for line in brute_force.table(data_dir, "product_lines"):
@@ -180,6 +123,16 @@ def test_load_user_log(spark, data_dir):
     assert_same_rows(ingestion.load_user_log(spark, data_dir), {(*e.values(), e["ts"].date()) for e in events})
 
 
+def test_faulty_events_are_set_aside(spark, made_up_dir, tmp_path):
+    expected = []
+    for event in brute_force.table(made_up_dir, "events"):
+        faults = {"no_time": not event["ts"], "no_type": not event["event_type"], "bad_properties": event["props"] == '{"k": '}
+        expected += [(*event.values(), fault) for fault in faults if faults[fault]][:1]
+    warehouse = landing.land_user_log(tables.events(spark, made_up_dir), str(tmp_path))
+    assert len({row[-1] for row in expected}) == 3
+    assert_same_rows(warehouse.read("user_log_rejects"), expected)
+
+
 def test_load_product_collection(spark, data_dir):
     expected = []
     for line in brute_force.table(data_dir, "product_lines"):
@@ -188,6 +141,14 @@ def test_load_product_collection(spark, data_dir):
             entries = None if ranks is None else [{"section": name, "rank": ranks[name]} for name in sorted(ranks)]
             expected.append((line["line_no"], *plain, entries))
     assert_same_rows(ingestion.load_product_collection(spark, data_dir), expected)
+    assert_same_rows(spark.table("product_collection").select("line_no"), [row[:1] for row in expected])
+
+
+def test_lines_that_do_not_load_into_the_collection_are_set_aside(spark, made_up_dir, tmp_path):
+    serving.load_product_collection(spark, made_up_dir, str(tmp_path), "site_catalog")
+    lines = [line for line in brute_force.table(made_up_dir, "product_lines") if line["raw_text"]]
+    expected = [tuple(line.values()) for line in lines if not brute_force.parse_product(line["raw_text"], True)]
+    assert_same_rows(Warehouse(spark, str(tmp_path)).read("collection_rejects"), expected)
 
 
 def test_a_second_collection_load_replaces_the_first(spark, tmp_path):
@@ -231,6 +192,37 @@ def test_rows_that_a_retried_task_inserted_twice_are_never_served(spark, monkeyp
     assert_same_rows(database.read_table("retried", "id", [1]), [(0,), (1,), (2,)])
 
 
+def connection_that_commits_schema_changes(table):
+    connection = Mock()
+    metadata = connection.getMetaData()
+    metadata.dataDefinitionCausesTransactionCommit.return_value = True
+    metadata.getTables().next.side_effect = [True, False]
+    metadata.getTables().getString.return_value = table
+    return connection, connection.createStatement().executeUpdate
+
+
+def test_mysql_trades_the_tables_in_one_statement(spark):
+    connection, execute = connection_that_commits_schema_changes("t")
+    Database(spark, "jdbc:mysql://db.example/site").swap(connection, "s", "t")
+    statements = [call.args[0] for call in execute.call_args_list]
+    assert statements == ["RENAME TABLE t TO s_old, s TO t, s_old TO s", "DROP TABLE s"]
+
+
+def test_a_database_without_a_safe_swap_keeps_its_table(spark):
+    connection, execute = connection_that_commits_schema_changes("t")
+    with pytest.raises(RuntimeError, match="in one step"):
+        Database(spark, "jdbc:other://db.example/site").swap(connection, "s", "t")
+    execute.assert_not_called()
+
+
+def test_book_pages_replace_the_served_ones(spark):
+    reviews = made_up.frame(spark, "reviews", [{"asin": "A", "overall": 4, "review_text": "fine"}])
+    for asins in ("AB", "AC"):
+        products = made_up.frame(spark, "products", [{"asin": asin} for asin in asins])
+        pages = serving.publish_book_pages(reviews, products, Database.of_session(spark), "pages")
+    assert_same_rows(pages, [("A", None, 1, 4.0, 1.0, None), ("C", None, 0, None, None, None)])
+
+
 def test_table_names_cannot_carry_sql(spark):
     with pytest.raises(ValueError):
         Database.of_session(spark).replace_table("a; DROP TABLE b", spark.range(1))
@@ -243,7 +235,7 @@ def test_export_reads_back_without_loss(spark, data_dir):
 
 def test_a_second_export_replaces_the_first_and_keeps_tricky_texts(spark, tmp_path):
     serving.export_reviews(made_up.frame(spark, "reviews", [{"review_id": -1}]), str(tmp_path))
-    texts = [*TRICKY_TEXTS, *made_up.ODD_TEXTS, "\0", 'a\0"b', "﻿mark", "long " * 300_000]
+    texts = [*made_up.TRICKY_TEXTS, *made_up.ODD_TEXTS, "\0", 'a\0"b', "﻿mark", "long " * 300_000]
     rows = [{"review_id": number, "asin": text, "summary": text} for number, text in enumerate(texts)]
     reviews = made_up.frame(spark, "reviews", rows)
     warehouse = serving.export_reviews(reviews, str(tmp_path))

@@ -36,12 +36,14 @@ def upserted(stored, delivered, key):
     return [(row, outcome) for row, outcome in kept + arrived if row[key] is not None]
 
 
+@pytest.mark.usefixtures("either_join")
 def test_merge_review_delivery(spark, data_dir):
     merged = upserted(brute_force.table(data_dir, "reviews"), brute_force.delivered_reviews(data_dir), "review_id")
     expected = [(*row.values(), outcome) for row, outcome in merged]
     assert_same_rows(merges.merge_review_delivery(spark, data_dir), expected)
 
 
+@pytest.mark.usefixtures("either_join")
 def test_upsert_catalog(spark, data_dir):
     merged = upserted(brute_force.table(data_dir, "products"), brute_force.delivered_products(data_dir), "asin")
     expected = [

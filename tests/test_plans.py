@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shelfwise.plans import correlation, hashed, ingestion, preparation, reviews, terms
+from shelfwise.plans import correlation, end_to_end, hashed, ingestion, preparation, reviews, terms
 
 
 @pytest.fixture
@@ -48,12 +48,27 @@ def test_tables_that_grow_are_not_broadcast_beyond_the_threshold(plan_of, query,
 @pytest.mark.parametrize(
     "query, costly_call, times",
     [
-        (ingestion.scan_reviews_csv, "from_csv(", 1),
+        (ingestion.scan_reviews_csv, "regexp_extract_all(", 1),
         (ingestion.scan_products_json, "from_json(", 2),
         (terms.term_counts, "regexp_extract_all(", 1),
-        (hashed.hashed_tfidf_wide, "UDF(review_text", 1),
         (hashed.hash_collision_report, "UDF(review_text", 1),
     ],
 )
 def test_the_optimizer_does_not_repeat_costly_expressions(plan_of, query, costly_call, times):
     assert plan_of(query).count(costly_call) == times
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "query, costly_steps",
+    [
+        (hashed.hashed_tfidf_wide, [r"UDF\(review_text"]),
+        (end_to_end.price_length_correlation_job, [r"from_json\(", r"fields#\d+\[layout#\d+\.places\.review_id"]),
+        (end_to_end.hashed_tfidf_job, [r"from_json\(", r"fields#\d+\[layout#\d+\.places\.review_id"]),
+        (terms.linked_book_similarity, [r"Join \[shorter#\d+L, _row"]),
+    ],
+)
+def test_looking_for_hot_keys_repeats_no_costly_step(spark, made_up_dir, plans_run, query, costly_steps):
+    query(spark, made_up_dir).collect()
+    for step in costly_steps:
+        assert sum(bool(re.search(step, plan)) for plan in plans_run()) == 1, step

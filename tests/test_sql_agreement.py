@@ -3,6 +3,7 @@
 import importlib
 import importlib.util
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -17,16 +18,23 @@ def statement(name):
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
+def compare(spark, data_dir, name):
+    assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_core_analyses_and_the_merges_agree_with_sql_on_the_salted_path(spark, data_dir):
+    names = ["corr_price_length", "corr_complete_reviews", "term_frequency", "inverse_document_frequency", "tfidf"]
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(partial(compare, spark, data_dir), ["incremental_tfidf", "apply_review_changes", *names]))
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_dir):
     """The selected comparisons, a few at a time: on small tables one query leaves most cores idle."""
-
-    def compare(name):
-        assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
-
-    selected = {item.callspec.params["name"]: None for item in request.session.items if item.module is request.module}
+    selected = {item.callspec.params["name"]: None for item in request.session.items if "comparisons" in item.fixturenames}
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(compare, name) for name in selected}
+    yield {name: pool.submit(compare, spark, data_dir, name) for name in selected}
     pool.shutdown(cancel_futures=True)
 
 

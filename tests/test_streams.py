@@ -1,16 +1,21 @@
 """Streams give the batch answer, also when they are stopped and a batch is offered twice."""
 
+import math
+import re
+
+import pytest
+
 from shelfwise.jobs.replicas import BookRatings
 from shelfwise.models.hashed_tfidf import HashedTfidf
 from shelfwise.plans import streams, streams_sql
-from shelfwise.sources import delivery
+from shelfwise.session import session_settings
+from shelfwise.sources import delivery, tables
 from shelfwise.sources.review_csv import HEADER
 from shelfwise.sources.warehouse import Warehouse
-from shelfwise.streaming import books, ingest, streaks, vocabulary
+from shelfwise.streaming import books, health, ingest, streaks, vocabulary
 from shelfwise.streaming.runtime import replay
 from tests import brute_force, made_up
-from tests.compare import assert_matches_sql, assert_same_rows
-from tests.conftest import session_settings
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
 def forget_first_batch(output):
@@ -43,6 +48,7 @@ def test_review_ingest_resumes(spark, tmp_path):
     (inbox / "1.csv").write_text(f"{HEADER}\n1,A,,5,first,,,,,\n2,broken\n")
     ingest.start_ingest(spark, str(inbox), str(output)).awaitTermination()
     forget_first_batch(output)
+    forget_first_batch(output / "staged")
     (inbox / "2.csv").write_text(f"{HEADER}\n1,A,,5,first,,,,,\n1,A,,5,edited,,,,,\n")
     ingest.start_ingest(spark, str(inbox), str(output)).awaitTermination()
 
@@ -70,10 +76,65 @@ def test_hashed_scoring_resumes(spark, tmp_path):
     assert_same_rows(ingest.scored_changes(spark, output.path), expected)
 
 
-def test_vocabulary_resumes(spark, made_up_dir, tmp_path):
+def test_vocabulary_resumes_and_tokenizes_once_in_the_jvm(spark, made_up_dir, tmp_path, plans_run):
     reviews = brute_force.table(made_up_dir, "reviews")
     output = run_with_a_stop(spark, tmp_path, "reviews", reviews[200:], reviews[:200], vocabulary.start_vocabulary)
     assert_matches_sql(vocabulary.read_vocabulary(output), streams_sql.STREAM_DOCUMENT_FREQUENCY, made_up_dir)
+    assert max(plan.count("regexp_extract_all(") for plan in plans_run()) == 1
+    assert not re.search("Python|Arrow|Pandas", "".join(plans_run()))
+
+
+def test_weekly_activity_resumes_with_its_state_in_rocksdb(spark, made_up_dir, tmp_path):
+    reviews = brute_force.table(made_up_dir, "reviews")
+    output = run_with_a_stop(spark, tmp_path, "reviews", reviews[200:], reviews[:200], books.start_weekly_activity)
+    assert_matches_sql(output.read("weekly_activity"), streams_sql.STREAM_WEEKLY_BOOK_ACTIVITY, made_up_dir)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "output/_checkpoint/offsets/1").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_the_correlation_is_published_after_every_batch_and_resumes(spark, made_up_dir, tmp_path, caplog):
+    def start(rows, output):
+        return books.start_correlation(rows, tables.products(spark, made_up_dir), output)
+
+    reviews = brute_force.table(made_up_dir, "reviews")
+    with caplog.at_level("INFO", "shelfwise"):
+        output = run_with_a_stop(spark, tmp_path, "reviews", reviews[:200], reviews[200:], start)
+    assert re.findall(r"reviews_seen=(\d+), n=\d+, r=-?0\.", caplog.text) == ["200", str(len(reviews))]
+    assert_matches_sql(output.read("correlation"), streams_sql.STREAM_PRICE_LENGTH_CORRELATION, made_up_dir)
+
+
+def test_lengths_that_become_equal_leave_no_correlation(spark, tmp_path):
+    def reviews(asin, *lengths):
+        return [{"asin": asin, "review_text": " " * (length - 1)} for length in lengths]
+
+    products = made_up.frame(spark, "products", [{"asin": "A", "price": 0.99}, {"asin": "B", "price": 7.1}])
+    first, second = reviews("A", 98) + reviews("B", 1, 1), reviews("A", 1, 1) + reviews("B", 98)
+    output = run_with_a_stop(
+        spark, tmp_path, "reviews", first, second, lambda rows, to: books.start_correlation(rows, products, to)
+    )
+    assert_same_rows(output.read("correlation"), [(6, 2, None)])
+
+
+def check_site_health(result, data_dir):
+    events = {event["event_id"]: event for event in brute_force.table(data_dir, "site_log") if event["logged_at"]}
+    hours = brute_force.grouped((event["logged_at"].timestamp() // 3600, event) for event in events.values())
+    for hour_start, requests, errors, *estimates in rows_of(result):
+        own = hours.pop(hour_start.timestamp() / 3600)
+        assert (requests, errors) == (len(own), sum(event["status"] in range(500, 600) for event in own))
+        millis = sorted(event["millis"] for event in own if event["millis"] is not None and event["millis"] >= 0)
+        exact = [millis[math.ceil(len(millis) * percent / 100) - 1] for percent in (50, 95) if millis]
+        assert estimates == (pytest.approx(exact, rel=0.02, abs=1) if millis else [None, None])
+    assert not hours
+
+
+def test_site_health(spark, data_dir):
+    check_site_health(streams.stream_site_health(spark, data_dir), data_dir)
+
+
+def test_site_health_resumes_and_revises_old_hours(spark, made_up_dir, tmp_path):
+    events = brute_force.table(made_up_dir, "site_log")
+    output = run_with_a_stop(spark, tmp_path, "site_log", events[::2], events[1::2], health.start_site_health)
+    check_site_health(output.read("site_health"), made_up_dir)
 
 
 def test_book_ratings_resume(spark, made_up_dir, tmp_path):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise import storage
-from shelfwise.sources.warehouse import MAX_UPSERT_FOLDERS, Warehouse
+from shelfwise.session import session_settings
+from shelfwise.sources.warehouse import MERGED_FOLDERS, Warehouse
 from tests.compare import assert_same_rows
 
 
@@ -37,7 +38,7 @@ def test_writes_need_a_commit(spark, tmp_path):
 
 def test_many_upserts_stay_in_few_folders_and_null_is_a_key(spark, tmp_path):
     expected = {}
-    for batch in range(MAX_UPSERT_FOLDERS + 3):
+    for batch in range(2 * MERGED_FOLDERS + 3):
         keys = [None, batch, batch + 1]
         rows = storage.small_table(spark, {"key": keys}, "key int").withColumn("batch", F.lit(batch)).coalesce(1)
         with Warehouse(spark, str(tmp_path)).commit(batch) as warehouse:
@@ -45,8 +46,12 @@ def test_many_upserts_stay_in_few_folders_and_null_is_a_key(spark, tmp_path):
         expected.update(dict.fromkeys(keys, batch))
 
     reopened = Warehouse(spark, str(tmp_path))
-    assert reopened.last_batch_id == batch and len(reopened.live_folders()) <= MAX_UPSERT_FOLDERS
+    assert reopened.last_batch_id == batch and len(reopened.live_folders()) == 5
     assert_same_rows(reopened.read("latest"), expected.items())
+    keys = storage.small_table(spark, {"key": [None, 0, 4, 4, 99]}, "key int")
+    for threshold in ("10m", "-1"):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            assert_same_rows(reopened.read_matching("latest", keys), [(key, expected[key]) for key in (None, 0, 4)])
     reopened.compact("latest")
     assert_same_rows(spark.read.parquet(reopened.folder("latest")), expected.items())
 
