@@ -131,7 +131,8 @@ def _sound_rows(spark: SparkSession, source: Source) -> list[DataFrame]:
     """The reviews, to be read once, and the listings' asins and prices, stored so that no line is parsed twice."""
 
     def prices() -> DataFrame:
-        return storage.materialize(delivery.sound_products(delivery.parse_products(spark, source)).select("asin", "price"))
+        products = delivery.sound_products(delivery.parse_products(spark, source))
+        return storage.materialize(products.select("asin", "price"))
 
     return concurrently(spark, lambda: delivery.sound_reviews(delivery.parse_reviews(spark, source)), prices)
 

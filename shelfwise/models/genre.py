@@ -29,7 +29,8 @@ def fit(counts: DataFrame, labels: DataFrame) -> DataFrame:
         .where(F.col("weight") > 0)
     )
     norms = weighted.groupBy("genre").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    profiles = lookup(weighted, norms, "genre").select("genre", "term", (F.col("weight") / F.col("norm")).alias("weight"))
+    scaled = (F.col("weight") / F.col("norm")).alias("weight")
+    profiles = lookup(weighted, norms, "genre").select("genre", "term", scaled)
     commonest = sizes.orderBy(F.desc("size"), "genre").limit(1).select("genre")
     return profiles.unionByName(commonest, allowMissingColumns=True)
 

@@ -56,7 +56,8 @@ class History:
     def recommend(self, k: int = 10, popularity_weight: float = 0.5) -> DataFrame:
         """Each reviewer's ``k`` best unread books (all, if fewer), with ``place`` and ``score``."""
         links = self.neighbours()
-        scored = links.select("asin", "other_asin", (F.col("weight") + popularity_weight * F.col("popularity")).alias("score"))
+        score = (F.col("weight") + popularity_weight * F.col("popularity")).alias("score")
+        scored = links.select("asin", "other_asin", score)
         ranked = total_before(materialize(scored), [F.desc("score"), "other_asin"], ["asin"])
         pages = materialize(ranked.withColumn("page", F.floor(F.col("before") / _PAGE)))
 
@@ -68,14 +69,15 @@ class History:
         charted = self._chart_candidates(k).withColumn("score", popularity_weight * F.col("popularity"))
         first = materialize(best_with(charted, self.readings.select(*READING, F.expr("0L AS page"))))
 
-        # Later pages matter only if they start at the reviewer's last score or above, and only until k books are unread.
+        # Later pages matter only if they reach the reviewer's last score, and only until k books must be unread.
         bars = first.groupBy("reviewer_id").agg(F.min("score").alias("bar"))
         bars = bars.join(self.readings.groupBy("reviewer_id").agg(F.count("*").alias("read")), "reviewer_id")
-        later = pages.where("page > 0").groupBy("asin").agg(F.max("score").alias("best"), F.max("page").alias("last_page"))
+        later = pages.where("page > 0").groupBy("asin").max("score", "page").toDF("asin", "best", "last_page")
         last_page = F.least("last_page", F.floor((F.col("read") + k) / _PAGE))
         promising = lookup(lookup(self.readings, later, "asin"), bars, "reviewer_id", like=self.readings)
         promising = promising.where((F.col("best") >= F.col("bar")) & (last_page > 0))
-        return best_with(first, materialize(promising.select(*READING, F.explode(F.sequence(F.lit(1), last_page)).alias("page"))))
+        page = F.explode(F.sequence(F.lit(1), last_page)).alias("page")
+        return best_with(first, materialize(promising.select(*READING, page)))
 
     def most_popular(self, k: int = 10) -> DataFrame:
         """The baseline: each reviewer's ``k`` unread books with the most reviews."""

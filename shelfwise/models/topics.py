@@ -48,7 +48,7 @@ def discover(corpus: Corpus, topics: int = 12, rounds: int = 6, starts: int = 3)
     groups = k_means(Normalizer(inputCol="vector", outputCol="unit").transform(points), "unit", topics, starts)
     themes = materialize(_themes(entries, groups.select("asin", F.col("cluster_id").alias("topic"))))
 
-    by_topic = F.array(*(F.sum(F.when(F.col("topic") == topic, F.col("value")).otherwise(0)) for topic in range(topics)))
+    by_topic = F.array(*(F.sum(F.when(F.col("topic") == n, F.col("value")).otherwise(0)) for n in range(topics)))
     matches = _product(entries, themes.groupBy("term").agg(by_topic.alias("vector")), "term", "asin", topics)
     # Squaring lets the best match speak above the words that all books share.
     weights = F.transform("vector", lambda match: match * match + 1e-18)
@@ -57,13 +57,15 @@ def discover(corpus: Corpus, topics: int = 12, rounds: int = 6, starts: int = 3)
     leading = top_per_group(themes, "topic", LEADING_TERMS, F.desc("value"), "term")
     terms = leading.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("terms"))
     share = (F.col("weight") / F.col("total")).alias("share")
-    return mixes.join(F.broadcast(terms), "topic", "left").select("asin", "topic", share, F.coalesce("terms", F.array()).alias("terms"))
+    described = mixes.join(F.broadcast(terms), "topic", "left")
+    return described.select("asin", "topic", share, F.coalesce("terms", F.array()).alias("terms"))
 
 
 def _unit_entries(corpus: Corpus) -> DataFrame:
     """``asin``, ``term`` and ``value``. The IDF is smoothed, so that no book with terms has a zero vector."""
     value = F.log1p("occurrences") * F.log((F.col("n_docs") + 1) / F.col("docs_with_term"))
-    return _unit(lookup(corpus.counts, corpus.vocabulary(), "term").select("asin", "term", value.alias("value")), "asin")
+    entries = lookup(corpus.counts, corpus.vocabulary(), "term").select("asin", "term", value.alias("value"))
+    return _unit(entries, "asin")
 
 
 def _unit(entries: DataFrame, owner: str) -> DataFrame:

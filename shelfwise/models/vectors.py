@@ -53,4 +53,5 @@ def k_means(vectors: DataFrame, column: str, clusters: int, starts: int) -> Data
         k=clusters, initMode="random", maxIter=UNTIL_CONVERGED, tol=1e-3, featuresCol=column, predictionCol="cluster_id"
     )
     fits = [partial(estimator.copy().setSeed(seed).fit, vectors) for seed in range(starts)]
-    return min(concurrently(vectors.sparkSession, *fits), key=lambda model: model.summary.trainingCost).transform(vectors)
+    best = min(concurrently(vectors.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    return best.transform(vectors)

@@ -60,7 +60,8 @@ def contenders(readings: DataFrame, k: int, prolific_above: int) -> DataFrame:
     signatures = materialize(numbered.groupBy("asin").agg(F.sort_array(F.collect_list("place")).alias("signature")))
     pairs = _shared_readers(materialize(readings.join(F.broadcast(prolific), "reviewer_id", "left_anti")))
     for side in ("asin", "other_asin"):
-        pairs = lookup(pairs, signatures.toDF(side, f"of_{side}"), side, "left", like=readings.select("asin").toDF(side))
+        like = readings.select(F.col("asin").alias(side))
+        pairs = lookup(pairs, signatures.toDF(side, f"of_{side}"), side, "left", like)
     overlap = F.coalesce(F.array_size(F.array_intersect("of_asin", "of_other_asin")), F.lit(0))
     listed = pairs.select("asin", "other_asin", (F.col("shared") + overlap).alias("shared"))
     return listed.unionByName(_best_overlaps(signatures, k))

@@ -81,7 +81,7 @@ def salted_join(
 
 
 def fetch(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
-    """A left :func:`salted_join` to a bulky table that may repeat its rows. It is shuffled once, without the repeats."""
+    """A left :func:`salted_join` to a bulky table that may repeat its rows. It is shuffled once, without repeats."""
     salting = _Salting(rows, [on])
     return salting.spread(rows).join(salting.copies(table).dropDuplicates([on, _SALT]), [on, _SALT], "left").drop(_SALT)
 
@@ -143,7 +143,8 @@ def _sifted(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> Dat
     """A semi or anti join with a bitmap of the table's key hashes. The fuller it is, the more rows seem to match."""
     slot = F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))
     word, bit = F.pmod(F.shiftright(slot, 6), _SIEVE_WORDS), F.pmod(slot, 64).cast("int")
-    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.expr("1L"), bit)).alias("_bits"))
+    bits = F.bit_or(F.call_function("shiftleft", F.expr("1L"), bit))
+    bitmap = table.groupBy(word.alias("_word")).agg(bits.alias("_bits"))
     return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), how)
 
 

@@ -107,9 +107,11 @@ def referrals(log: DataFrame, reviews: DataFrame, days: int = 30) -> DataFrame:
 def _attributed_views(log: DataFrame) -> DataFrame:
     """The views of books by known people. A ``signed_out`` view belongs to whoever next signs in on its browser."""
     is_view, signed_in = (F.col("event_type") == "view") & F.isnotnull("asin"), F.isnotnull("reviewer_id")
-    events = materialize(_events(log.where(is_view | signed_in), "visitor_id", "reviewer_id", "event_type", "asin", "referrer"))
+    columns = ["visitor_id", "reviewer_id", "event_type", "asin", "referrer"]
+    events = materialize(_events(log.where(is_view | signed_in), *columns))
     # A signed-out event has as many signed-in ones before it as the next signed-in event has.
-    counted = total_before(events.dropna(subset="visitor_id"), ["logged_at", "event_id"], ["visitor_id"], signed_in.cast("int"))
+    of_visitors = events.dropna(subset="visitor_id")
+    counted = total_before(of_visitors, ["logged_at", "event_id"], ["visitor_id"], signed_in.cast("int"))
     counted = materialize(counted)
     owners = counted.where(signed_in).select("visitor_id", "before", "reviewer_id")
     adopted = lookup(counted.where(~signed_in).drop("reviewer_id"), owners, ["visitor_id", "before"]).drop("before")

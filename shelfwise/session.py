@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -70,7 +71,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.write(module, module.relative_to(package.parent))
-    location = f"{storage.lasting_scratch_dir(spark, 'code')}/{package.name}-modules.zip"
+    location = f"{storage.lasting_scratch_dir(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
     storage.create_file(spark, location, content.getvalue())
     context.addPyFile(location)
     _has_package.add(context)

@@ -23,7 +23,8 @@ from shelfwise.storage import materialize
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of a file or folder as split lines, still without ids."""
     lines = reader.options(lineSep="\n", recursiveFileLookup="true").text(path)
-    return lines.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF("file_name", "split", "raw_text")
+    located = lines.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    return located.toDF("file_name", "split", "raw_text")
 
 
 def split_table(lines: DataFrame) -> DataFrame:
@@ -57,7 +58,8 @@ def csv_records(split_lines: DataFrame) -> DataFrame:
 
     placed = lookup_unique(numbered, _spanning_lines(numbered.where("is_mark")), "line_no", "left")
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "raw_text")))["raw_text"], "\n")
-    spanning = placed.dropna(subset="record_no").groupBy("record_no", "file_name", "layout").agg(joined.alias("raw_text"))
+    pieces = placed.dropna(subset="record_no")
+    spanning = pieces.groupBy("record_no", "file_name", "layout").agg(joined.alias("raw_text"))
     return spanning.union(placed.where(F.isnull("record_no")).select("line_no", "file_name", "layout", "raw_text"))
 
 
@@ -109,12 +111,15 @@ def _spanning_lines(marks: DataFrame) -> DataFrame:
         def if_whole(read: Column) -> Column:
             return F.when((mark.as_start < 0) & (read.fields == F.col("width")), F.array(mark.line_no, read.last_line))
 
-        return F.aggregate(F.slice("marks", place + 2, "width"), progress(mark.as_start, mark.line_no), read_on, if_whole)
+        following = F.slice("marks", place + 2, "width")
+        return F.aggregate(following, progress(mark.as_start, mark.line_no), read_on, if_whole)
 
     def unless_swallowed(taken: Column, record: Column) -> Column:
-        return F.when(record[0] <= F.try_element_at(taken, F.lit(-1))[1], taken).otherwise(F.array_append(taken, record))
+        swallowed = record[0] <= F.try_element_at(taken, F.lit(-1))[1]
+        return F.when(swallowed, taken).otherwise(F.array_append(taken, record))
 
     possible = F.array_compact(F.transform("marks", record_from))
     records = F.aggregate(possible, F.array().cast("array<array<bigint>>"), unless_swallowed)
     first, last = F.col("col")[0], F.col("col")[1]
-    return groups.select(F.explode_outer(records)).select(first, F.explode(F.sequence(first, last))).toDF("record_no", "line_no")
+    line_no = F.explode(F.sequence(first, last)).alias("line_no")
+    return groups.select(F.explode_outer(records)).select(first.alias("record_no"), line_no)

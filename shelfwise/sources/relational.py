@@ -95,7 +95,8 @@ class Database:
             if connection.getMetaData().dataDefinitionCausesTransactionCommit():
                 raise RuntimeError(f"{dialect} cannot replace {table} in one step; the new rows are in {staging}.")
             execute(f"DROP TABLE {table}")
-        execute(f"RENAME TABLE {staging} TO {table}" if dialect == "derby" else f"ALTER TABLE {staging} RENAME TO {table}")
+        rename = "RENAME TABLE {} TO {}" if dialect == "derby" else "ALTER TABLE {} RENAME TO {}"
+        execute(rename.format(staging, table))
 
     @contextmanager
     def _transaction(self) -> Iterator[Any]:

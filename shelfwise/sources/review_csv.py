@@ -30,7 +30,7 @@ _FIELD = rf'"{QUOTED_CONTENT}"|(?!")[^,\n]*+'
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Judge each row of ``record_no``, ``file_name`` and ``raw_text`` alone, by its ``layout`` or else the usual header.
+    """Judge each row of ``record_no``, ``file_name`` and ``raw_text`` alone, by its ``layout`` or the usual header.
 
     Gives its ``status``, keeps the ``raw_text`` of rejected records, and fills the review's columns of sound ones.
     """

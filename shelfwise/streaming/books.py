@@ -30,7 +30,8 @@ def start_correlation(
         changed = materialize(batch)
         signed = changed.withColumn("sign", F.lit(1))
         if "sums" in warehouse:
-            signed = signed.union(warehouse.read_matching("book_lengths", changed.select("asin")).select("*", F.lit(-1)))
+            before = warehouse.read_matching("book_lengths", changed.select("asin"))
+            signed = signed.union(before.withColumn("sign", F.lit(-1)))
         else:
             warehouse.replace("book_prices", _price_sums(products))
         terms = _terms(signed.join(warehouse.read_matching("book_prices", changed.select("asin")), "asin", "left"))
@@ -69,7 +70,8 @@ def start_following(changes: DataFrame, replica: ReviewReplica, interval: str |
         with scratch_scope(changes.sparkSession):
             replica.merge(batch)
 
-    return runtime.start(changes.sparkSession, changes.writeStream.foreachBatch(merge), replica.warehouse.path, interval)
+    writer = changes.writeStream.foreachBatch(merge)
+    return runtime.start(changes.sparkSession, writer, replica.warehouse.path, interval)
 
 
 def _price_sums(products: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ def plans_run(spark, event_log):
         return log.read().splitlines()
 
     def so_far():
-        plans.extend(json.loads(line)["physicalPlanDescription"] for line in new_events() if "SQLExecutionStart" in line[:90])
+        starts = (json.loads(line) for line in new_events() if "SQLExecutionStart" in line[:90])
+        plans.extend(start["physicalPlanDescription"] for start in starts)
         return plans
 
     with open(event_log.name, errors="replace") as log:

@@ -276,7 +276,7 @@ def _dump(rng: random.Random) -> list[dict]:
     rng.shuffle(records)
     files = {
         "dump.csv": [HEADER, *records],
-        "reordered.csv": ['ReviewText,format,"ASIN",,overall', '"two\nlines",x,B01,1,5', "too,few", 'a 5" disk,,B02,2,'],
+        "reordered.csv": ['ReviewText,format,"ASIN",,overall', '"two\nlines",x,B01,1,5', "too,few", '5" disk,,B02,2,'],
         "repeats.csv": [",asin,reviewText,ASIN", "3,B01,text,B02"],
         "no text.csv": [",asin,body", "4,B01,text"],
         "no header.csv": ['5,B01,"text'],

@@ -76,7 +76,8 @@ def test_the_hashed_job_delivers_tokens_and_a_model_that_scores_a_new_file(spark
     assert_same_rows(fitted.read("review_vectors").select("review_id", "tokens"), tokens)
 
     (tmp_path / "new.csv").write_text("reviewText,asin,\nA new plot,B,7\n")
-    scored = analytics.score_delivery(spark, fitted.folder("hashed_model"), str(tmp_path / "new.csv"), str(tmp_path / "to"))
+    model = fitted.folder("hashed_model")
+    scored = analytics.score_delivery(spark, model, str(tmp_path / "new.csv"), str(tmp_path / "scored"))
     expected = brute_force.hashed_rows(corpus, [{"review_id": 7, "review_text": "A new plot"}], ("review_id",))
     assert_same_rows(bucket_rows(scored.read("review_vectors"), "review_id"), expected)
 

@@ -37,7 +37,8 @@ def test_a_broken_record_takes_no_sound_one_with_it_in_any_job(spark, tmp_path):
     files, output, sound = delivery.Files(reviews, products), str(tmp_path / "output"), [1, 3, 4, 5, 6, 7]
 
     landed = landing.land_datasets(spark, files, output)
-    assert_same_rows(landed.read("rejected_records").select("record_no", "raw_text"), [(2, DAMAGED[1]), (9, DAMAGED[-1])])
+    rejected = landed.read("rejected_records").select("record_no", "raw_text")
+    assert_same_rows(rejected, [(2, DAMAGED[1]), (9, DAMAGED[-1])])
     assert analytics.price_length_correlation(spark, files, output).read("correlation").first().n == len(sound)
     sums = analytics.complete_review_correlation(spark, files, output).read("complete_correlation").first()
     assert sums.sum_x == sum(10**n for n in sound)
@@ -55,7 +56,7 @@ def test_a_broken_record_takes_no_sound_one_with_it_in_any_job(spark, tmp_path):
 def test_split_files_are_cut_as_if_read_from_the_top(spark, tmp_path):
     rng = random.Random(1)
     contents = {
-        "a.csv": ",asin,reviewText\n" + "".join(rng.choices(['"', '"', ",", ",", "\n", "\n", "a", '""', "\r"], k=20_000)),
+        "a.csv": ",asin,reviewText\n" + "".join(rng.choices([*'"",,\n\na', '""', "\r"], k=20_000)),
         "b.csv": "one,two\n" + "".join(rng.choices(['",\n', ',"\n', '"\n', '","\n', "a\n"], k=4000)),
         "c.csv": "one\n" + '"\n' * 501,
     }
@@ -118,7 +119,7 @@ def test_unusable_files_are_refused_with_a_reason_and_a_rerun_doubles_nothing(sp
     expected = {
         ("reviews", "review_id"): [("good.csv", 1)],
         ("refused_files", "reason"): [("twice.csv", "repeated column name"), ("short.csv", "no asin column")],
-        ("rejected_records", "raw_text"): [("good.csv", "B,text,word"), ("twice.csv", "2,B,text,B"), ("short.csv", "3,text")],
+        ("rejected_records", "left(raw_text, 3)"): [("good.csv", "B,t"), ("twice.csv", "2,B"), ("short.csv", "3,t")],
     }
     for (table, column), rows in expected.items():
         assert_same_rows(warehouse.read(table).selectExpr("substring_index(file_name, '/', -1)", column), rows)

@@ -126,7 +126,8 @@ def test_load_user_log(spark, data_dir):
 def test_faulty_events_are_set_aside(spark, made_up_dir, tmp_path):
     expected = []
     for event in brute_force.table(made_up_dir, "events"):
-        faults = {"no_time": not event["ts"], "no_type": not event["event_type"], "bad_properties": event["props"] == '{"k": '}
+        cut_off = event["props"] == '{"k": '
+        faults = {"no_time": not event["ts"], "no_type": not event["event_type"], "bad_properties": cut_off}
         expected += [(*event.values(), fault) for fault in faults if faults[fault]][:1]
     warehouse = landing.land_user_log(tables.events(spark, made_up_dir), str(tmp_path))
     assert len({row[-1] for row in expected}) == 3

@@ -42,7 +42,8 @@ def test_the_rating_model_beats_the_mean_and_can_be_reused(spark, sample_dir, tm
     errors = [stars - predicted for _, stars, predicted in rows_of(warehouse.read("rating_predictions")) if stars]
     quality = warehouse.read("rating_quality").first()
     assert quality.rmse == pytest.approx(math.sqrt(fmean(error**2 for error in errors)))
-    rated = [r for r in brute_force.table(sample_dir, "reviews") if r["review_text"] is not None and r["overall"] in STARS]
+    written = [review for review in brute_force.table(sample_dir, "reviews") if review["review_text"] is not None]
+    rated = [review for review in written if review["overall"] in STARS]
     mean = fmean(review["overall"] for review in rated if review["review_id"] % 5)
     baseline = math.sqrt(fmean((review["overall"] - mean) ** 2 for review in rated if review["review_id"] % 5 == 0))
     assert quality.baseline_rmse == pytest.approx(baseline) and quality.rmse < 0.9 * baseline
@@ -136,7 +137,8 @@ def test_recommendations_beat_the_most_popular_books(spark, sample_dir, tmp_path
     quality = warehouse.read("recommendation_quality").first()
     assert quality.hits == len(held_out & set(rows_of(warehouse.read("recommendations").select("reviewer_id", "asin"))))
 
-    trained = [(r["reviewer_id"], r["asin"]) for r in reviews if r["review_id"] % 5 and None not in (r["reviewer_id"], r["asin"])]
+    readings = [(review["reviewer_id"], review["asin"]) for review in reviews if review["review_id"] % 5]
+    trained = [reading for reading in readings if None not in reading]
     popularity, baseline = Counter(asin for _, asin in trained), 0
     charts = sorted(popularity, key=lambda asin: (-popularity[asin], asin))
     for reviewer, read in brute_force.grouped(trained).items():

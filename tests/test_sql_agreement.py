@@ -32,7 +32,7 @@ def test_the_core_analyses_and_the_merges_agree_with_sql_on_the_salted_path(spar
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_dir):
     """The selected comparisons, a few at a time: on small tables one query leaves most cores idle."""
-    selected = {item.callspec.params["name"]: None for item in request.session.items if "comparisons" in item.fixturenames}
+    selected = {item.callspec.params["name"]: 0 for item in request.session.items if "comparisons" in item.fixturenames}
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(compare, spark, data_dir, name) for name in selected}
     pool.shutdown(cancel_futures=True)
