@@ -35,7 +35,7 @@ _GREATEST_DEPTH = 24
 
 @dataclass(frozen=True)
 class ChosenPath:
-    """A search that connects each pair of at least ``threshold`` similarity with a probability of ``recall`` or more."""
+    """A search that connects each pair of at least ``threshold`` similarity with a chance of ``recall`` or more."""
 
     threshold: float = 0.8
     shingle_words: int = 5
@@ -170,7 +170,8 @@ class ChosenPath:
             "settled_blocks": F.coalesce(F.ceil(F.col("n_settled") / self.bucket_limit), F.lit(0)),
         }
         tiled = tiles.tiles(leaves.withColumns(layout), "bucket", "sketch")
-        return map_slices(tiled, connect, "set_id bigint, leader bigint").union(leaves.select("set_id", "leader").dropna())
+        through_pivots = leaves.select("set_id", "leader").dropna()
+        return map_slices(tiled, connect, "set_id bigint, leader bigint").union(through_pivots)
 
 
 def _tokens(sketches: pa.Array) -> np.ndarray:

@@ -37,7 +37,9 @@ _FINDING = (
 )
 
 
-def find_overlaps(documents: DataFrame, benchmark: DataFrame, n: int = 10, set_bytes: int = SET_TEXT_BYTES) -> DataFrame:
+def find_overlaps(
+    documents: DataFrame, benchmark: DataFrame, n: int = 10, set_bytes: int = SET_TEXT_BYTES
+) -> DataFrame:
     """Per document: ``n_words``, the ``n_hit`` inside benchmark n-grams, their ``spans`` and the ``items`` hit.
 
     ``benchmark`` has ``item_id`` and ``text``. Spans are in code points and in words, ends exclusive. Items are
@@ -49,7 +51,9 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, n: int = 10, set_b
     )
 
 
-def drop_documents(documents: DataFrame, benchmark: DataFrame, n: int = 10, set_bytes: int = SET_TEXT_BYTES) -> DataFrame:
+def drop_documents(
+    documents: DataFrame, benchmark: DataFrame, n: int = 10, set_bytes: int = SET_TEXT_BYTES
+) -> DataFrame:
     """The documents that hold no n-gram of the benchmark."""
     return _scan(documents, benchmark, n, set_bytes).where(F.size("found.spans") == 0).select("row.*")
 

@@ -98,8 +98,9 @@ class MultiIndex:
         counted = placed.groupBy("cell").count().toArrow()
         cells, sizes = counted["cell"].to_numpy(), np.zeros(len(quantiser.first) * len(quantiser.second), np.int64)
         sizes[cells] = counted["count"].to_numpy()
-        layout = {"cell": cells, "offset": arrays.offsets_of(sizes)[cells], "size": sizes[cells]}
-        entries = placed.join(F.broadcast(small_table(spark, layout, "cell bigint, offset bigint, size bigint")), "cell")
+        columns = {"cell": cells, "offset": arrays.offsets_of(sizes)[cells], "size": sizes[cells]}
+        layout = small_table(spark, columns, "cell bigint, offset bigint, size bigint")
+        entries = placed.join(F.broadcast(layout), "cell")
         shard = F.expr(f"(offset + pmod(xxhash64(vec_id), size)) div {shard_entries}").alias("shard")
         return cls(replace(quantiser, sizes=sizes), entries.select("vec_id", "embedding", "cell", shard), shard_entries)
 

@@ -21,7 +21,7 @@ _CONTEXT = 40
 _GIVEN_NAMES = (
     "Ahmed Alice Amelia Ana Andrea Anna Antonio Barbara Camille Carlos Carmen Charles Charlotte Claire Daniel David "
     "Elena Elizabeth Emily Emma Fatima Francisco François George Hannah Hans Isabel James Jane Javier Jean Jennifer "
-    "Jessica John José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Louis Lucía Luis Lukas Manuel Maria María Marie "
+    "Jessica John José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Louis Lucía Luis Manuel Maria María Marie "
     "Mary Michael Miguel Mohammed Monika Nicolas Oliver Olivia Pablo Patricia Paul Peter Pierre Priya Richard Robert "
     "Sabine Sarah Sofia Sophie Stefan Susan Thomas Ursula Wei William Wolfgang"
 )
@@ -30,7 +30,7 @@ _MAIL_PROVIDERS = "aol gmail gmx hotmail icloud mail orange outlook proton proto
 _NOT_PERSONS = "Airport Bank Church City College Company Foundation Hospital Inc Institute License Museum University"
 
 # Words that announce a number or code that belongs to no person, and units that follow one.
-_IMPERSONAL_CUES = "build checksum commit digest hash invoice isbn md5 order release revision serial sha1 sha256 sku version"
+_IMPERSONAL_CUES = "build checksum commit digest hash invoice isbn md5 order release revision serial sha sku version"
 _UNITS = "bytes dollars euros kg km metres miles ms rows seconds"
 
 _MAIL_CUES = "contact correo courriel e-mail email kontakt mail mailto write"
@@ -181,7 +181,8 @@ def candidates(text: Column) -> Column:
     def matches(number: int, kind: Kind, has: Column) -> Column:
         values = F.when(has[needs.index(kind.needs)], F.regexp_extract_all(text, F.lit(kind.pattern), 0))
         gaps = F.split(text, kind.pattern, -1).alias("gaps")
-        return let(values, lambda v: F.when(F.size(v) > 0, F.struct(F.lit(number).alias("kind"), v.alias("found"), gaps)))
+        place = F.lit(number).alias("kind")
+        return let(values, lambda found: F.when(F.size(found) > 0, F.struct(place, found.alias("found"), gaps)))
 
     def located(of_kind: Column) -> Column:
         def candidate(value: Column, i: Column, ends: Column) -> Column:
@@ -195,7 +196,8 @@ def candidates(text: Column) -> Column:
             )
 
         steps = F.transform(of_kind.found, lambda value, i: F.length(of_kind.gaps[i]) + F.length(value))
-        return let(running(steps, operator.add), lambda ends: F.transform(of_kind.found, lambda v, i: candidate(v, i, ends)))
+        totals = running(steps, operator.add)
+        return let(totals, lambda ends: F.transform(of_kind.found, lambda value, i: candidate(value, i, ends)))
 
     present = F.array(*(text.rlike(pattern) for pattern in needs))
     by_kind = let(present, lambda has: F.array(*(matches(number, kind, has) for number, kind in enumerate(KINDS))))

@@ -83,11 +83,12 @@ class Pass:
             driven, recalled = drive @ self._inputs[step].T, recall @ state
             driven += bias
             gates = sigmoid(driven[: 2 * hidden] + recalled[: 2 * hidden])
-            proposal = np.tanh(driven[2 * hidden :] + gates[:hidden] * recalled[2 * hidden :])
-            carried = gates[hidden:] * (state - proposal)
+            reset, keep = gates[:hidden], gates[hidden:]
+            proposal = np.tanh(driven[2 * hidden :] + reset * recalled[2 * hidden :])
+            carried = keep * (state - proposal)
             state = np.add(proposal, carried, out=states[step])
             if self._gates:
-                self._gates[direction].append((gates[:hidden], gates[hidden:], proposal, recalled[2 * hidden :], carried))
+                self._gates[direction].append((reset, keep, proposal, recalled[2 * hidden :], carried))
         return states
 
     def _unroll(self, direction: int, d_states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -55,8 +55,8 @@ NEVER_UPDATED = [
 def resolve(records: DataFrame) -> DataFrame:
     """The not-modified revisits among records with the columns of :func:`shelfwise.llm.warc.parse_records`.
 
-    Gives ``record_id``, ``target_uri``, ``url``, ``warc_date`` and ``outcome``; the ``response_id`` and ``response_date``
-    that were found; and the resolved ``status``, ``headers`` and ``payload``.
+    Gives ``record_id``, ``target_uri``, ``url``, ``warc_date`` and ``outcome``; the ``response_id`` and
+    ``response_date`` that were found; and the resolved ``status``, ``headers`` and ``payload``.
     """
     spark = records.sparkSession
     is_full = (
@@ -79,9 +79,9 @@ def _as_of(records: DataFrame) -> DataFrame:
     is_full, usable = F.isnotnull("payload_key"), F.isnotnull("url") & F.isnotnull("warc_date")
     columns = ["record_id", "warc_date", "payload_digest", "status", "headers", "payload_key"]
     relevant = records.where((F.col("warc_type") == "response") | (F.col("warc_type") == "revisit") & not_modified)
-    heads = materialize(
-        relevant.select(*columns, "warc_type", "target_uri", "refers_to", canonical_url(F.col("target_uri")).alias("url"))
-    ).where((is_full & usable) | (F.col("warc_type") == "revisit"))
+    url = canonical_url(F.col("target_uri")).alias("url")
+    heads = materialize(relevant.select(*columns, "warc_type", "target_uri", "refers_to", url))
+    heads = heads.where((is_full & usable) | (F.col("warc_type") == "revisit"))
 
     # A version is the number of full responses so far. At the same instant, revisits come first.
     order = ["warc_date", is_full, "record_id", "payload_key", F.xxhash64("headers", "payload_digest")]
@@ -129,7 +129,8 @@ def _checks() -> Column:
 
 
 def _verdict(checks: Column) -> Column:
-    return F.when(F.size(checks) == 0, "unvalidated").when(F.array_contains(checks, False), "mismatch").otherwise("resolved")
+    checked = F.when(F.array_contains(checks, False), "mismatch").otherwise("resolved")
+    return F.when(F.size(checks) == 0, "unvalidated").otherwise(checked)
 
 
 def _freshened() -> Column:
@@ -137,8 +138,8 @@ def _freshened() -> Column:
     own, stored = (F.coalesce(name, F.array()) for name in ("headers", "stored.headers"))
 
     def without(headers: Column, names: Column) -> Column:
-        return let(names, lambda listed: F.filter(headers, lambda field: ~F.array_contains(listed, F.lower(field["name"]))))
+        return let(names, lambda listed: F.filter(headers, lambda h: ~F.array_contains(listed, F.lower(h["name"]))))
 
     connection = F.array_join(F.filter(own, lambda field: F.lower(field["name"]) == "connection")["value"], ",")
     permitted = without(own, F.concat(F.lit(NEVER_UPDATED), F.split(F.lower(connection), r"\s*,\s*")))
-    return let(permitted, lambda new: F.concat(without(stored, F.transform(new["name"], lambda name: F.lower(name))), new))
+    return let(permitted, lambda new: F.concat(without(stored, F.transform(new, lambda h: F.lower(h["name"]))), new))

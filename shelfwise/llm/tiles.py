@@ -30,7 +30,8 @@ def tiles(rows: DataFrame, group: str, *columns: str) -> DataFrame:
     # A fixed count keeps adaptive execution from merging partitions that are small in bytes but not in work.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     members = F.collect_list(F.struct("set_id", "block", *columns)).alias("members")
-    return placed.repartition(partitions, group, "low", "high").groupBy(group, "low", "high").agg(members).select("members")
+    tile = [group, "low", "high"]
+    return placed.repartition(partitions, *tile).groupBy(*tile).agg(members).select("members")
 
 
 def each_tile(batch: pa.RecordBatch) -> Iterator[slice]:

@@ -39,7 +39,7 @@ def document_lengths(files: DataFrame, separator: int, dtype: str = "<u2", block
     stitches = numbered.select("path", "block", "before").join(follows, ["path", "before"], "left")
 
     earlier_ends = F.concat(F.array(F.coalesce("last_end", F.lit(-1))), F.slice("ends", 1, F.size("ends") - 1))
-    bounds = F.zip_with(earlier_ends, "ends", lambda earlier, end: F.struct((earlier + 1).alias("start"), end.alias("end")))
+    bounds = F.arrays_zip(F.transform(earlier_ends, lambda end: end + 1).alias("start"), F.col("ends").alias("end"))
     return (
         lookup_unique(blocks.drop("last_end"), stitches, ["path", "block"])
         .select("path", "before", "file_tokens", F.posexplode(bounds))

@@ -60,13 +60,14 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from ``labels`` (``doc_id``, ``label``), where 1 is toxic.
 
-        The sample has at most ``max_examples`` whole texts of ``max_text_bytes`` in all. Toxic texts are rare,
-        so a third of the places is kept for them.
+        The sample has at most ``max_examples`` whole texts of ``max_text_bytes`` in all, none of them above a tenth
+        of that. Toxic texts are rare, so a third of the places is kept for them.
         """
         known, is_toxic = examples.usable_labels(labels), F.col("label") == 1
         toxic = examples.sample(known.where(is_toxic), max_examples // 3)
         clean = examples.sample(known.where(~is_toxic), max_examples - max_examples // 3)
         chosen = examples.with_texts(toxic.union(clean), documents).withColumn("text", whole_text())
+        chosen = chosen.where(F.octet_length("text") <= max_text_bytes / 10)
         so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy(*examples.sample_order()))
         fitting = chosen.withColumn("fits", so_far <= F.when(is_toxic, 1 / 3).otherwise(2 / 3) * max_text_bytes)
         table = fitting.where("fits").toArrow().sort_by("doc_id")

@@ -17,8 +17,8 @@ _TRACKING = r"(?i)^(?:utm_\w*|fbclid|gclid|msclkid)(?:=|$)"
 def parse_records(raw: DataFrame) -> DataFrame:
     """The fields of each uncompressed ``record``, one row for each. What is missing or malformed is null.
 
-    ``record_id``, ``warc_type``, ``target_uri``, ``warc_date``, ``profile``, ``refers_to`` and ``payload_digest`` come from
-    the WARC header; ``status``, ``headers`` (``name`` and ``value``, in order) and ``payload`` from the HTTP message.
+    ``record_id``, ``warc_type``, ``target_uri``, ``warc_date``, ``profile``, ``refers_to`` and ``payload_digest`` are
+    the WARC header's; ``status``, ``headers`` (``name`` and ``value``, in order) and ``payload`` the HTTP message's.
     A record is ``truncated`` if it says so, or if it is shorter than it says.
     """
     record = F.col("record").cast("binary")

@@ -15,7 +15,7 @@ from tests import brute_force
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "!!!", "NULL", "one", "a\0b", "café ÉCOLE no break 書 \U0001f4da"]
 
 # Names that the operators use for columns of their own.
-CLASHING = "row found more spans score label origin digest set_id class_id n_links ids candidate cell shard url col".split()
+CLASHING = "row found more spans score label origin digest set_id class_id count ids candidate cell url col".split()
 
 
 def prose(rng: random.Random, words: int) -> list[str]:

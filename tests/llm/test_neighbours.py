@@ -38,7 +38,8 @@ def test_the_report_has_exact_scores_in_order_and_reaches_the_recall(spark, samp
     truth = nearest(vectors, sorted(vec_id for vec_id in vectors if vec_id % 20 == 0), 20)
     assert [row[:2] for row in found] == [row[:2] for row in truth] and recall(found, truth) >= 0.9
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
-    assert [row[3] for row in found] == pytest.approx([math.sumprod(vectors[q], vectors[v]) for q, _, v, _ in found], 1e-12)
+    exact = [math.sumprod(vectors[query], vectors[other]) for query, _, other, _ in found]
+    assert [row[3] for row in found] == pytest.approx(exact, 1e-12)
 
 
 def test_clustered_vectors_need_a_small_share_of_the_index(spark):

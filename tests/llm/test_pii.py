@@ -34,7 +34,7 @@ MASKED = {
     "Call +1 (212) 555-0143 or phone 212-555-0198.": "Call [PHONE] or phone [LOCAL_PHONE].",
     "4111111111111111@a.example and 4111 1111 1111 1111": "[EMAIL] and [CARD]",
     "write to jo [at] example [dot] org": "write to [SPELLED_EMAIL]",
-    "Dear Maria Quillon, born 12.03.1980, lives at 12 Larch Road.": "Dear [NAME], born [BIRTH_DATE], lives at [ADDRESS].",
+    "Dear Maria Quill, born 12.03.1980, lives at 12 Elm Road.": "Dear [NAME], born [BIRTH_DATE], lives at [ADDRESS].",
     'SSN 078-05-1120; token = "04dbebab91ab85687d33eeaaf9ac699e"': 'SSN [ID_NUMBER]; token = "[SECRET]"',
     "IBAN DE89 3704 0044 0532 0130 00 please": "IBAN [IBAN] please",
 }
@@ -48,7 +48,7 @@ CLEAN = [
 
 def test_base_spans_follow_their_rules_and_stay_among_all_spans(spark, sample_dir, tmp_path):
     rng = random.Random(1)
-    parts = [*"a.@+- ()0179é\U0001f4da\n_%", "255", "256", "0001", "1.2.", "@b.c", "+44 20 79", "4111111111111111", "059"]
+    parts = [*"a.@+- ()0179é\U0001f4da\n_%", "255", "256", "0001", "1.2.", "@b.c", "+44 20 79", "4" + "1" * 15, "059"]
     texts = [row["text"] for row in brute_force.table(sample_dir, "documents")] + made_up.ODD_TEXTS + list(MASKED)
     texts += ["".join(rng.choices(parts, k=rng.randrange(80))) for _ in range(1500)]
     made_up.documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))

@@ -18,7 +18,7 @@ MONDAY = "Last-Modified: Mon, 01 Jan 2024 00:00:00 GMT"
 def record(kind, name, url, minute, status, http=(), fields=(), payload=b""):
     block = "\r\n".join([f"HTTP/1.1 {status} Text", *http, "", ""]).encode() + payload if status else b""
     date = "never" if minute is None else f"{(datetime(2024, 1, 1) + timedelta(minutes=minute)).isoformat()}Z"
-    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", f"warc-target-uri: {url}", f"WARC-Date: {date}"]
+    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", f"warc-target-uri:{url}", f"WARC-Date: {date}"]
     return "\r\n".join([*head, *fields, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
 
 
@@ -67,9 +67,10 @@ def test_permitted_headers_are_merged_and_the_payload_is_kept_byte_for_byte(spar
     payload = b"\xff\xfe\r\n\r\n" + bytes(range(256)) * 8000
     stored = ["Content-Length: 9", "Content-Type: a/b", "Set-Cookie: 1", "set-cookie: 2", "X-Old: café\r\n\tfolded"]
     own = ["Content-Length: 0", "SET-COOKIE: 3", "Set-Cookie: 4", "Connection: close, X-Hop", "X-Hop: 1", "Age: 1:2"]
-    records = [response("1", "https://é.example", 1, *stored, payload=payload), revisit("2", "<http://é.example/>", 2, *own)]
+    full = response("1", "https://é.example", 1, *stored, payload=payload)
+    records = [full, revisit("2", "<http://é.example/>", 2, *own)]
     [resolved] = resolve(spark, records).collect()
-    merged = ["Content-Length: 9", "Content-Type: a/b", "X-Old: café folded", "SET-COOKIE: 3", "Set-Cookie: 4", "Age: 1:2"]
+    merged = [*stored[:2], "X-Old: café folded", "SET-COOKIE: 3", "Set-Cookie: 4", "Age: 1:2"]
     assert [": ".join(field) for field in resolved.headers] == merged
     assert (resolved.status, resolved.payload) == (200, payload)
 
