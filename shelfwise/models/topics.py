@@ -1,6 +1,6 @@
 """Themes that run through reviews: the terms that set groups of similar books apart.
 
-Books are unit TF-IDF vectors over all terms. A few rounds of subspace iteration (Halko, Martinsson and Tropp,
+Books are unit TF-IDF vectors over all terms. A few steps of subspace iteration (Halko, Martinsson and Tropp,
 "Finding Structure with Randomness", 2011) give each book its coordinates along the main directions, and k-means
 groups the books there. A theme weighs each term by its part in the group's divergence from all books, and a book's
 mix is how well it matches each theme. Terms and books stay in tables; only a topics-by-topics matrix is collected.
@@ -29,7 +29,7 @@ LEADING_TERMS = 10
 _SELF_SIMILARITY = 0.8
 
 
-def discover(corpus: Corpus, topics: int = 12, rounds: int = 6, starts: int = 3) -> DataFrame:
+def discover(corpus: Corpus, topics: int = 12, iterations: int = 6, starts: int = 3) -> DataFrame:
     """Each book's ``share`` of each ``topic``, with the topic's leading ``terms``. Shares sum to 1 per book.
 
     Every book with terms has a mix; one that matches no theme has equal shares.
@@ -42,7 +42,7 @@ def discover(corpus: Corpus, topics: int = 12, rounds: int = 6, starts: int = 3)
 
     start = F.array(*(uniform("asin", F.lit(axis)) - 0.5 for axis in range(topics)))
     books = materialize(entries.select("asin").distinct().withColumn("vector", start))
-    for _ in range(rounds):
+    for _ in range(iterations):
         books = materialize_only(spark, partial(_iterate, entries, books, topics))
     points = spread(books, "asin").sortWithinPartitions("asin").withColumn("vector", array_to_vector("vector"))
     groups = k_means(Normalizer(inputCol="vector", outputCol="unit").transform(points), "unit", topics, starts)

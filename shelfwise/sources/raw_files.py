@@ -68,10 +68,12 @@ def _with_ids(split_lines: DataFrame) -> DataFrame:
 
 
 def _splits(stored: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per split, so no more than a scan has tasks, with the ``shift`` that makes its ids line numbers."""
+    """One row per split, with the ``shift`` that makes its ids line numbers.
+
+    These rows are summed in one task. They are no more than the list of splits that Spark plans the scan with.
+    """
     splits = stored.groupBy("file_name", "split").agg(F.min("id").alias("id"), F.count("*").alias("lines"), *aggregates)
-    everything = Window.partitionBy(F.col("lines") > 0).orderBy("file_name", "split")
-    shift = F.sum("lines").over(everything) - F.col("lines") - F.col("id")
+    shift = F.sum("lines").over(Window.orderBy("file_name", "split")) - F.col("lines") - F.col("id")
     return splits.withColumn("shift", shift).drop("id", "lines")
 
 

@@ -63,7 +63,8 @@ def with_layout(headers: DataFrame) -> DataFrame:
     That is the ``header`` itself, its ``width``, the ``places`` of the review's columns (-1 if absent), and the reason
     for a ``refusal`` of the file. Names match whatever their ASCII case, and unknown ones are ignored.
     """
-    names = F.transform("fields", lambda name: F.translate(name, f'{string.ascii_uppercase}"', string.ascii_lowercase))
+    folding = string.ascii_uppercase, string.ascii_lowercase
+    names = F.transform("fields", lambda name: F.translate(F.coalesce(_unquoted(name), F.lit("")), *folding))
     delivered = zip(REVIEW_FIELDS, HEADER.lower().split(","))
     places = F.struct(*((F.array_position("names", name) - 1).cast("int").alias(column) for column, name in delivered))
     refusal = F.coalesce(
