@@ -2,11 +2,21 @@
 
 from shelfwise.sources.review_csv import HEADER
 
+_FIELD = r'("([^"]|"")*"|([^",\n][^,\n]*)?)'
+
+# In a file, lines make one record only if it has ten well-formed fields. Any other comes back line by line.
 ARCHIVE_DELIVERY = f"""
-SELECT dataset, file_name, row_number() OVER (PARTITION BY dataset, file_name ORDER BY record_no) AS place, raw_text
+SELECT dataset, file_name, row_number() OVER (PARTITION BY dataset, file_name ORDER BY record_no, part) AS place,
+       raw_text
 FROM (
-    SELECT 'reviews' AS dataset, * FROM review_records WHERE raw_text <> '{HEADER}'
+    SELECT 'reviews' AS dataset, record_no, file_name, unnest(parts) AS raw_text, generate_subscripts(parts, 1) AS part
+    FROM (
+        SELECT record_no, file_name,
+               CASE WHEN regexp_full_match(raw_text, '{_FIELD}(,{_FIELD}){{9}}') THEN [raw_text]
+                    ELSE string_split(raw_text, chr(10)) END AS parts
+        FROM review_records WHERE raw_text <> '{HEADER}'
+    )
     UNION ALL
-    SELECT 'products', * FROM product_lines
+    SELECT 'products', *, 1 FROM product_lines
 )
 """

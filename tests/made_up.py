@@ -94,7 +94,7 @@ ODD_RECORDS = [
     "",
     " ",
     HEADER,
-    "7,B01,too few",
+    '7,B01,"too few,\n\non several lines"',
     "7,B01,,5,one,too,many,fields,in,1,here",
     "7,B01,,5,a trailing comma,,,,,1,",
     "row7,B01,,5,a word for an id,,,,,1",

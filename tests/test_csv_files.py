@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.jobs import analytics, landing, serving
 from shelfwise.plans import ingestion
@@ -126,13 +127,14 @@ def test_unusable_files_are_refused_with_a_reason_and_a_rerun_doubles_nothing(sp
 
 
 def test_unpacked_files_parse_like_their_archive(spark, data_dir):
+    def outcome(parsed):
+        """The sound rows, and the rejected text by lines: a file rejects the lines of a malformed record alone."""
+        lines = parsed.where("status != 'skipped'").withColumn("raw_text", F.explode_outer(F.split("raw_text", "\n")))
+        return lines.where(r"raw_text IS NULL OR raw_text NOT IN ('', '\r')").drop("record_no", "line_no", "file_name")
+
     files = delivery.unpack(spark, data_dir)
     for parse in (delivery.parse_reviews, delivery.parse_products):
-        from_files, from_archive = (
-            parse(spark, location).where("status != 'skipped'").drop("record_no", "line_no", "file_name")
-            for location in (files, data_dir)
-        )
-        assert_same_rows(from_files, rows_of(from_archive))
+        assert_same_rows(outcome(parse(spark, files)), rows_of(outcome(parse(spark, data_dir))))
 
 
 @pytest.mark.usefixtures("as_if_large")
