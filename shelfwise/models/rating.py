@@ -2,39 +2,43 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, SQLTransformer
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.reviews import STARS
 from shelfwise.functions.text import terms
-from shelfwise.models import UNTIL_CONVERGED
+from shelfwise.models import ridge
 from shelfwise.models.hashed_tfidf import WIDE
 from shelfwise.storage import materialize_with
 
 
-def fit(training: DataFrame, width: int = WIDE, ridge: float = 2.0) -> PipelineModel:
-    """Fit on rows of ``review_text`` and ``rating``. Without any, the model gives the middle of the scale."""
-    if training.isEmpty():
-        return PipelineModel([SQLTransformer(statement="SELECT *, 3.0D AS prediction FROM __THIS__")])
-    tokenized = _with_terms(training)
+def fit(training: DataFrame, width: int = WIDE, penalty: float = 2.0) -> PipelineModel:
+    """Fit on rows of ``review_text`` and ``rating``. Without any, the model gives the middle of the scale.
+
+    The model adds the ``mean`` rating, and a vector of the ``effects`` that a text's terms have on it.
+    """
     counter = HashingTF(inputCol="terms", outputCol="counts", numFeatures=width)
-    examples, size = materialize_with(counter.transform(tokenized).select("counts", "rating"), F.count("*"))
-    stages = [
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-        LinearRegression(
-            labelCol="rating", regParam=ridge / size, standardization=False, maxIter=UNTIL_CONVERGED, tol=1e-3
-        ),
-    ]
-    return PipelineModel([counter, *Pipeline(stages=stages).fit(examples).stages])
+    counted = counter.transform(_with_terms(training)).select("counts", "rating")
+    examples, mean = materialize_with(counted, F.avg("rating"))
+    if mean is None:
+        scaling = PipelineModel([Normalizer(inputCol="counts", outputCol="features")])
+        weights, mean = np.zeros(width), np.mean(STARS)
+    else:
+        stages = [IDF(inputCol="counts", outputCol="weights"), Normalizer(inputCol="weights", outputCol="features")]
+        scaling = Pipeline(stages=stages).fit(examples)
+        weights = ridge.solve(scaling.transform(examples).withColumn("target", F.col("rating") - mean), width, penalty)
+    effects = ElementwiseProduct(scalingVec=weights, inputCol="features", outputCol="effects")
+    with_mean = SQLTransformer(statement=f"SELECT *, {mean}D AS mean FROM __THIS__")
+    return PipelineModel([counter, *scaling.stages, effects, with_mean])
 
 
 def predict(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     """Add ``predicted`` stars, within the scale, to written reviews."""
-    predicted = F.least(F.greatest("prediction", F.lit(STARS[0])), F.lit(STARS[-1]))
+    stars = F.aggregate(F.unwrap_udt("effects")["values"], F.col("mean"), lambda total, effect: total + effect)
+    predicted = F.least(F.greatest(stars, F.lit(STARS[0])), F.lit(STARS[-1]))
     return model.transform(_with_terms(reviews)).select(*reviews.columns, predicted.alias("predicted"))
 
 
