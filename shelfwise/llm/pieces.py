@@ -53,34 +53,35 @@ class Tokenizer:
         self.end_id: int = library.eos_id()
         self._model = spark.sparkContext.broadcast(model)
 
+    @property
+    def codec(self) -> PieceCodec:
+        """The codec of batches, for use inside tasks."""
+        return codec_of(self._model.value)
+
     def encode(self, documents: DataFrame) -> DataFrame:
         """``doc_id`` and ``ids``, without begin or end ids."""
-        model = self._model
         return map_texts(
             documents.select("doc_id", "text"),
-            lambda batch: [batch["doc_id"], codec_of(model.value).encode(batch["text"])],
+            lambda batch: [batch["doc_id"], self.codec.encode(batch["text"])],
             "doc_id bigint, ids array<int>",
             _SLICE_BYTES,
         )
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """``doc_id`` and ``text`` for rows of ``doc_id`` and ``ids``."""
-        model = self._model
         return map_slices(
             encoded.select("doc_id", "ids"),
-            lambda batch: [batch["doc_id"], codec_of(model.value).decode(batch["ids"])],
+            lambda batch: [batch["doc_id"], self.codec.decode(batch["ids"])],
             "doc_id bigint, text string",
             lambda batch: pc.multiply(pc.list_value_length(batch["ids"]).fill_null(0), 4),
         )
 
     def round_trip(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``ids`` and the text ``decoded`` from them, in one pass."""
-        model = self._model
 
         def both_ways(batch: pa.RecordBatch) -> Columns:
-            codec = codec_of(model.value)
-            ids = codec.encode(batch["text"])
-            return [batch["doc_id"], ids, codec.decode(ids)]
+            ids = self.codec.encode(batch["text"])
+            return [batch["doc_id"], ids, self.codec.decode(ids)]
 
         schema = "doc_id bigint, ids array<int>, decoded string"
         return map_texts(documents.select("doc_id", "text"), both_ways, schema, _SLICE_BYTES)

@@ -95,7 +95,7 @@ def _judge(joined: DataFrame) -> DataFrame:
     outcome = (
         F.when(~F.col("usable"), "unusable")
         .when(F.isnull("stored"), "no_earlier_response")
-        .otherwise(let(_checks(), _verdict))
+        .otherwise(let(_checks(), _outcome))
     )
     filled = {"status": F.col("stored.status"), "headers": _freshened(), "payload_key": F.col("stored.payload_key")}
     return joined.withColumn("outcome", outcome).select(
@@ -128,7 +128,7 @@ def _checks() -> Column:
     return F.array_compact(F.array(validators, F.when(same_algorithm, digest == stored_digest), same_record))
 
 
-def _verdict(checks: Column) -> Column:
+def _outcome(checks: Column) -> Column:
     checked = F.when(F.array_contains(checks, False), "mismatch").otherwise("resolved")
     return F.when(F.size(checks) == 0, "unvalidated").otherwise(checked)
 
