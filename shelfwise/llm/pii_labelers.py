@@ -169,7 +169,7 @@ KINDS = (
         rf"{_CAPITALISED}(?: {_CAPITALISED}){{1,2}}+",
         _NAME_CUES,
         listed=rf"({_any_of(_GIVEN_NAMES)}) (?!\1(?!\p{{L}}))",
-        needs="",
+        needs=r" \p{Lu}(?<=\p{Ll} .)",
     ),
 )
 
