@@ -31,7 +31,7 @@ from shelfwise.llm import arrays
 from shelfwise.llm.batches import Columns, map_texts, releasing_shuffles
 from shelfwise.llm.expressions import whole_text
 from shelfwise.llm.words import Words
-from shelfwise.operators.joins import lookup, lookup_unique
+from shelfwise.operators.joins import lookup, lookup_sparse
 from shelfwise.storage import materialize, materialize_only
 
 SHARD_DOCUMENTS = 128
@@ -59,7 +59,7 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     with releasing_shuffles(spark):
         spans = materialize_only(spark, repeated_spans)
     schema = "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, kept string"
-    return map_texts(lookup_unique(texts, spans, ["doc_id", "origin"], "left"), _without_spans, schema)
+    return map_texts(lookup_sparse(texts, spans, ["doc_id", "origin"], "left"), _without_spans, schema)
 
 
 def _stretches(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,7 +94,7 @@ def _suspects(texts: DataFrame, window: int) -> DataFrame:
         shared = lookup(stretches.drop("stretch"), recurring, "anchor")
         return shared.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "uniform")).alias("anchors"))
 
-    suspects = lookup_unique(texts, materialize_only(texts.sparkSession, shared_anchors), "doc_id")
+    suspects = lookup_sparse(texts, materialize_only(texts.sparkSession, shared_anchors), ["doc_id"])
     return suspects.dropDuplicates(["doc_id", "origin"])
 
 
@@ -150,10 +150,10 @@ def _locate(suspects: DataFrame, units: DataFrame, passages: DataFrame, window:
         F.collect_list(F.struct("unit", "address", "windows")).alias("passages")
     )
     spelt = partial(_spell_out, window=window)
-    patterns = map_texts(lookup_unique(suspects, owned, "doc_id"), spelt, "unit bigint, owner bigint, text string")
+    patterns = map_texts(lookup_sparse(suspects, owned, ["doc_id"]), spelt, "unit bigint, owner bigint, text string")
     needed = routes.select("shard", F.explode("units").alias("unit")).distinct()
     sharded_patterns = lookup(needed, patterns, "unit").drop("unit")
-    sharded_texts = lookup_unique(suspects, routes.select("doc_id", F.col("shard").alias("own_shard")), "doc_id")
+    sharded_texts = lookup_sparse(suspects, routes.select("doc_id", F.col("shard").alias("own_shard")), ["doc_id"])
     return sharded_texts.groupBy("own_shard").cogroup(sharded_patterns.groupBy("shard")).applyInArrow(_match, _SPANS)
 
 
