@@ -40,7 +40,7 @@ SHARD_DOCUMENTS = 128
 _AUTOMATON_BYTES = 1 << 20
 _PATTERN_WINDOWS = 1000
 
-_SPANS = "doc_id bigint, origin bigint, spans array<struct<start: bigint, end: bigint>>"
+_SPANS = "spans array<struct<start: bigint, end: bigint>>"
 
 
 def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
@@ -58,7 +58,7 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
 
     with releasing_shuffles(spark):
         spans = materialize_only(spark, repeated_spans)
-    schema = "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, kept string"
+    schema = f"doc_id bigint, n_words bigint, n_removed bigint, {_SPANS}, kept string"
     return map_texts(lookup_sparse(texts, spans, ["doc_id", "origin"], "left"), _without_spans, schema)
 
 
@@ -85,7 +85,8 @@ def _suspects(texts: DataFrame, window: int) -> DataFrame:
         return [batch["doc_id"].take(words.text_of[first]), anchors, stretches]
 
     def shared_anchors() -> DataFrame:
-        stretches = materialize(map_texts(texts.drop("origin"), anchored, "doc_id bigint, anchor bigint, stretch bigint"))
+        schema = "doc_id bigint, anchor bigint, stretch bigint"
+        stretches = materialize(map_texts(texts.drop("origin"), anchored, schema))
         recurring = (
             stretches.groupBy("anchor")
             .agg(_varies("doc_id").alias("recurs"), (~_varies("stretch")).alias("uniform"))
@@ -108,7 +109,8 @@ def _units(batch: pa.RecordBatch, window: int) -> Columns:
     first, windows = np.append(first[whole], singles), np.append(windows[whole], np.ones_like(singles))
     text = words.text_of[first]
     addresses = batch["origin"].to_numpy()[text] + first - words.firsts[text]
-    return [batch["doc_id"].take(text), words.run_hashes(first, windows + window - 1).view(np.int64), addresses, windows]
+    units = words.run_hashes(first, windows + window - 1).view(np.int64)
+    return [batch["doc_id"].take(text), units, addresses, windows]
 
 
 def _confirm(units: DataFrame) -> DataFrame:
@@ -154,7 +156,8 @@ def _locate(suspects: DataFrame, units: DataFrame, passages: DataFrame, window:
     needed = routes.select("shard", F.explode("units").alias("unit")).distinct()
     sharded_patterns = lookup(needed, patterns, "unit").drop("unit")
     sharded_texts = lookup_sparse(suspects, routes.select("doc_id", F.col("shard").alias("own_shard")), ["doc_id"])
-    return sharded_texts.groupBy("own_shard").cogroup(sharded_patterns.groupBy("shard")).applyInArrow(_match, _SPANS)
+    shards = sharded_texts.groupBy("own_shard").cogroup(sharded_patterns.groupBy("shard"))
+    return shards.applyInArrow(_match, f"doc_id bigint, origin bigint, {_SPANS}")
 
 
 def _spell_out(batch: pa.RecordBatch, window: int) -> Columns:
@@ -205,7 +208,8 @@ def _without_spans(batch: pa.RecordBatch) -> Columns:
     words, spans = Words(batch["text"]), batch["spans"].flatten()
     per_text = batch["spans"].value_lengths().fill_null(0).to_numpy()
     starts, ends = spans.field("start").to_numpy(), spans.field("end").to_numpy()
-    kept = np.delete(np.arange(len(words)), arrays.ranges(np.repeat(words.firsts[:-1], per_text) + starts, ends - starts))
+    removed = arrays.ranges(np.repeat(words.firsts[:-1], per_text) + starts, ends - starts)
+    kept = np.delete(np.arange(len(words)), removed)
     n_kept = np.diff(np.searchsorted(kept, words.firsts))
     listed = arrays.lists(spans, arrays.offsets_of(per_text))
     return [batch["doc_id"], words.counts, words.counts - n_kept, listed, words.join(kept, n_kept)]
