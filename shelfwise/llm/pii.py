@@ -129,7 +129,7 @@ def _logistic_regression(features: np.ndarray, labels: np.ndarray, counts: np.nd
         step = np.linalg.solve(curvature, gradient)
         # While no logit moves by more than 1, the curvature changes too little for a step to overshoot.
         weights = weights - step / (1 + np.abs(features @ step).max(initial=0))
-        if np.abs(step).max() < 1e-4:
+        if step @ gradient < 1e-6:
             return weights
 
 
