@@ -42,6 +42,8 @@ def map_slices(
             for part in _slices(sizes, slice_bytes):
                 columns = zip(transform(batch[part]), fields.types, strict=True)
                 yield pa.record_batch([_typed(column, kind) for column, kind in columns], schema=fields)
+            # Workers are reused, and would each hold on to the most that any task has needed.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -61,6 +63,7 @@ def text_function(
     ship_package(spark)
 
     def run(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([compute(texts[part]) for part in _slices(pc.binary_length(texts), SLICE_BYTES)])
 
     # The mark keeps the optimizer from copying the call into filters, which would compute it twice.

@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable, Hashable
 from functools import lru_cache
 from math import inf
 
@@ -48,8 +49,8 @@ class Tokenizer:
         location = model_path or f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
         model = storage.read_bytes(spark, location)
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        if codec_of(model).encode(pa.array([_PROBE])).to_pylist() != [library.encode(_PROBE)]:
-            raise ValueError(f"{location} is not a BPE model with byte fallback and identity normalisation.")
+        if library.normalize(_PROBE) != f" {_PROBE}".replace(" ", _SPACE_MARK):
+            raise ValueError(f"{location} is not a model with identity normalisation.")
         self.end_id: int = library.eos_id()
         self._model = spark.sparkContext.broadcast(model)
 
@@ -123,8 +124,9 @@ class PieceCodec:
         # The second half spells each piece as it is at the start of a text, without the space that encoding adds.
         self._surfaces = pa.array(surfaces + openings, pa.large_binary())
         self._is_silent = np.array([not surface for surface in surfaces])
-        self._compatible = lru_cache(_REMEMBERED)(self._compatible)
-        self._encode_segment = lru_cache(_REMEMBERED)(self._encode_segment)
+        self._pairs, self._segments = _Memo(self._compatible), _Memo(self._encode_segment)
+        if self.encode(pa.array([_PROBE])).to_pylist() != [vocabulary.encode(_PROBE)]:
+            raise ValueError("The model is not a BPE model with byte fallback.")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Texts are cut where no piece can span, and equal segments are encoded once."""
@@ -137,7 +139,7 @@ class PieceCodec:
 
         segments = arrays.binaries(data, cuts).dictionary_encode()
         distinct = segments.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array(list(map(self._encode_segment, distinct)), pa.large_binary())
+        packed = pa.array(list(map(self._segments.__getitem__, distinct)), pa.large_binary())
         ids, id_offsets = arrays.bytes_of(packed.take(segments.indices))
         return arrays.lists(ids.view(np.int32), id_offsets[np.searchsorted(cuts, offsets)] // 4)
 
@@ -159,12 +161,12 @@ class PieceCodec:
 
     def last_pieces(self, text: str) -> list[str]:
         """The prefix table: at ``i``, the last piece of ``text[:i + 1]``, or its last character if that is unknown."""
-        table, settled, compatible = list(text), -1, self._compatible
+        table, settled, compatible = list(text), -1, self._pairs
         for end, piece in self._automaton.iter(text):
             if end != settled:
                 before = end - len(piece)
                 # Matches come longest first, so a single character is the one that remains.
-                if before < 0 or before == end - 1 or compatible(table[before], piece):
+                if before < 0 or before == end - 1 or compatible[table[before], piece]:
                     table[end], settled = piece, end
         return table
 
@@ -180,8 +182,8 @@ class PieceCodec:
             end -= len(piece)
         return ids[::-1].tobytes()
 
-    def _compatible(self, left: str, right: str) -> bool:
-        return self._merged(left + right) == [left, right]
+    def _compatible(self, pair: tuple[str, str]) -> bool:
+        return self._merged("".join(pair)) == list(pair)
 
     def _merged(self, text: str) -> list[str]:
         """The definition of BPE, for one or two pieces: merge the best-scored neighbours, leftmost first."""
@@ -196,6 +198,20 @@ class PieceCodec:
         return parts
 
 
+class _Memo(dict):
+    """A function's results by argument, all forgotten when they get too many. Half the size of an LRU cache."""
+
+    def __init__(self, function: Callable):
+        super().__init__()
+        self._function = function
+
+    def __missing__(self, argument: Hashable) -> object:
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        self[argument] = result = self._function(argument)
+        return result
+
+
 @lru_cache(maxsize=1)
 def codec_of(model: bytes) -> PieceCodec:
     """The codec of a model file's content, built once per process."""

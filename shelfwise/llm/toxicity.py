@@ -11,6 +11,8 @@ one, scores 0, and so does every text if no example is toxic.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,9 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm import arrays, examples, recurrent
-from shelfwise.llm.batches import text_function
+from shelfwise.llm.batches import SLICE_BYTES, text_function
 from shelfwise.llm.expressions import whole_text
 from shelfwise.llm.words import ALPHANUMERIC, Words
+from shelfwise.session import ship_package
 
 WINDOW_WORDS = 128
 STRIDE_WORDS = 96
@@ -68,10 +71,22 @@ class ToxicityModel:
         clean = examples.sample(known.where(~is_toxic), max_examples - max_examples // 3)
         chosen = examples.with_texts(toxic.union(clean), documents).withColumn("text", whole_text())
         chosen = chosen.where(F.octet_length("text") <= max_text_bytes / 10)
+        # Copies would make the ordinary words of one toxic text look like evidence.
+        chosen = chosen.groupBy("label", "text").agg(F.min("doc_id").alias("doc_id"))
         so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy(*examples.sample_order()))
         fitting = chosen.withColumn("fits", so_far <= F.when(is_toxic, 1 / 3).otherwise(2 / 3) * max_text_bytes)
-        table = fitting.where("fits").toArrow().sort_by("doc_id")
-        return cls.train(table["text"].combine_chunks(), table["label"].to_numpy(), steps)
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if batches := list(batches):
+                table = pa.Table.from_batches(batches)
+                model = cls.train(table["text"].combine_chunks(), table["label"].to_numpy(), steps)
+                yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+        # The sample is bounded, so one task can train on it, and only the model is collected.
+        ship_package(documents.sparkSession)
+        in_order = fitting.where("fits").repartition(1).sortWithinPartitions("doc_id")
+        trained = in_order.mapInArrow(train, "model binary").collect()
+        return pickle.loads(trained[0].model) if trained else cls.train(pa.array([], pa.string()), np.empty(0), steps)
 
     @classmethod
     def train(cls, texts: pa.Array, labels: np.ndarray, steps: int, seed: int = 0) -> ToxicityModel:
@@ -142,20 +157,26 @@ class _Windows:
     """The overlapping windows of a batch of texts. A text's last window ends with its last word."""
 
     def __init__(self, texts: pa.Array):
-        words = Words(pc.utf8_lower(texts), ALPHANUMERIC)
-        distinct = pa.array(words.hashes).dictionary_encode()
-        self.word_ids, self.first_words = distinct.indices.to_numpy(), words.firsts
-        instance = np.empty(len(distinct.dictionary), np.int64)
-        instance[self.word_ids] = np.arange(len(words))
+        word_ids, buckets, counts = [np.empty(0, np.int32)], [], [np.empty(0, np.int64)]
+        for part in arrays.cut(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+            words = Words(pc.utf8_lower(texts[part]), ALPHANUMERIC)
+            distinct = pa.array(words.hashes).dictionary_encode()
+            instance = np.empty(len(distinct.dictionary), np.int64)
+            instance[distinct.indices.to_numpy()] = np.arange(len(words))
+            word_ids.append(distinct.indices.to_numpy() + sum(map(len, buckets)))
+            buckets.append(_buckets(words, instance))
+            counts.append(words.counts)
         # The extra last row stands for the padding of short texts.
-        self.buckets = np.pad(_buckets(words, instance), ((0, 1), (0, 0)))
+        self.buckets = np.vstack([*buckets, np.zeros(1 + len(_PREFIXES) + len(_SUFFIXES), np.int32)])
+        self.word_ids, counts = np.concatenate(word_ids), np.concatenate(counts)
+        self.first_words = arrays.offsets_of(counts)
 
-        overhang = np.maximum(words.counts - WINDOW_WORDS, 0)
-        self.per_text = np.where(words.counts > 0, 1 - overhang // -STRIDE_WORDS, 0)
+        overhang = np.maximum(counts - WINDOW_WORDS, 0)
+        self.per_text = np.where(counts > 0, 1 - overhang // -STRIDE_WORDS, 0)
         self.firsts, text = arrays.offsets_of(self.per_text), arrays.owners(self.per_text)
         self.count = len(text)
-        self._starts = words.firsts[text] + np.minimum(STRIDE_WORDS * arrays.ranges(0, self.per_text), overhang[text])
-        self._ends = words.firsts[text + 1]
+        skipped = np.minimum(STRIDE_WORDS * arrays.ranges(0, self.per_text), overhang[text])
+        self._starts, self._ends = self.first_words[text] + skipped, self.first_words[text + 1]
 
     def read(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The buckets of the windows' distinct words; and by step and window, which word it is and if there is one."""
