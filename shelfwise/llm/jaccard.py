@@ -23,7 +23,7 @@ from shelfwise.llm import arrays, tiles
 from shelfwise.llm.batches import Columns, map_slices, map_texts, releasing_shuffles
 from shelfwise.llm.chosen_path import ChosenPath
 from shelfwise.operators.graph import connected_components
-from shelfwise.operators.joins import lookup, lookup_unique, salted_join
+from shelfwise.operators.joins import lookup, lookup_sparse, salted_join
 from shelfwise.storage import materialize, materialize_only
 
 # The differing shingles in one block of a tile, and the columns of one matrix product over them.
@@ -64,9 +64,11 @@ def pairs(documents: DataFrame, search: ChosenPath = ChosenPath()) -> DataFrame:
 
 def keep_first(documents: DataFrame, search: ChosenPath = ChosenPath()) -> DataFrame:
     """One row of each class, that with the least id. Rows without an id stay."""
-    later = classes(documents, search).where(F.col("doc_id") != F.col("class_id")).select("doc_id")
-    firsts = lookup_unique(documents.where(F.isnotnull("doc_id")), later, "doc_id", "left_anti")
-    return documents.where(F.isnull("doc_id")).unionByName(firsts.dropDuplicates(["doc_id"]))
+    later = materialize(classes(documents, search).where(F.col("doc_id") != F.col("class_id")).select("doc_id"))
+    repeated = materialize(documents.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
+    only_rows = lookup_sparse(documents, later.union(repeated), ["doc_id"], "left_anti")
+    repeated_firsts = lookup_sparse(documents, repeated.subtract(later), ["doc_id"], "left_semi")
+    return only_rows.unionByName(repeated_firsts.dropDuplicates(["doc_id"]))
 
 
 def _with_digests(documents: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def _differences(documents: DataFrame, sets: DataFrame, search: ChosenPath) -> D
         return stars.union(stars.select("first", "first").distinct()).toDF("set_id", "neighbourhood").join(sets, "set_id")
 
     def differences() -> DataFrame:
-        near = lookup_unique(texts, materialize_only(spark, neighbourhoods), ["set_id", "digest"])
+        near = lookup_sparse(texts, materialize_only(spark, neighbourhoods), ["set_id", "digest"])
         near = materialize(near.drop("digest").dropDuplicates(["set_id"]))
         pivots = near.where("set_id = neighbourhood").select("neighbourhood", F.make_valid_utf8("text").alias("pivot"))
         schema = "neighbourhood bigint, set_id bigint, copies bigint, size bigint, difference binary, settled boolean"
