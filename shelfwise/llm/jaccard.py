@@ -78,7 +78,7 @@ def _with_digests(documents: DataFrame) -> DataFrame:
 
 
 def _distinct_texts(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each ``doc_id`` with its text's ``digest``; and each digest with its first id as ``set_id`` and its ``copies``."""
+    """Each ``doc_id`` with its text's ``digest``; and each digest with its first id, ``set_id``, and its ``copies``."""
     members = materialize(_with_digests(documents).groupBy("set_id").agg(F.max("digest")).toDF("doc_id", "digest"))
     sets = members.dropna().groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
     return members, materialize(sets)
@@ -90,7 +90,8 @@ def _differences(documents: DataFrame, sets: DataFrame, search: ChosenPath) -> D
 
     def neighbourhoods() -> DataFrame:
         stars = connected_components(search.links(texts, sets))
-        return stars.union(stars.select("first", "first").distinct()).toDF("set_id", "neighbourhood").join(sets, "set_id")
+        with_pivots = stars.union(stars.select("first", "first").distinct())
+        return with_pivots.toDF("set_id", "neighbourhood").join(sets, "set_id")
 
     def differences() -> DataFrame:
         near = lookup_sparse(texts, materialize_only(spark, neighbourhoods), ["set_id", "digest"])
