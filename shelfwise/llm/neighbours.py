@@ -166,7 +166,9 @@ class MultiIndex:
             return [*batch.take(np.concatenate(asking)).columns, np.concatenate(visited), pa.concat_arrays(listed)]
 
         schema = "query_id bigint, query array<double>, shard bigint, cells array<bigint>"
-        return map_slices(self._fitting(queries), probe, schema, slice_bytes=32 << 10)
+        # A fixed count keeps adaptive execution from merging partitions that are small in bytes but not in work.
+        partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return map_slices(self._fitting(queries).repartition(partitions, "vec_id"), probe, schema, slice_bytes=32 << 10)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
