@@ -33,6 +33,9 @@ from shelfwise.storage import materialize, small_table
 _TASK_QUERIES = 4096
 _BLOCK_QUERIES = 256
 
+# Every shard sends k results per query, so much smaller shards would send nearly all that they score.
+_LEAST_SHARD_ENTRIES = 256
+
 _FOUND = "query_id bigint, vec_id bigint, cell bigint, score double"
 
 
@@ -81,6 +84,7 @@ class MultiIndex:
         """Index all rows of ``vec_id`` and ``embedding``. Centroids are fitted on ``sample_size`` of them at most.
 
         A cell gets about 16 entries, until each half has ``max_centroids``, whose square bounds what is broadcast.
+        A shard gets about ``shard_entries``, or fewer if that many would leave shuffle partitions idle.
         """
         spark, usable = vectors.sparkSession, materialize(_usable(vectors))
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
@@ -101,6 +105,7 @@ class MultiIndex:
         columns = {"cell": cells, "offset": arrays.offsets_of(sizes)[cells], "size": sizes[cells]}
         layout = small_table(spark, columns, "cell bigint, offset bigint, size bigint")
         entries = placed.join(F.broadcast(layout), "cell")
+        shard_entries = min(shard_entries, max(_LEAST_SHARD_ENTRIES, math.ceil(count / _partitions(vectors))))
         shard = F.expr(f"(offset + pmod(xxhash64(vec_id), size)) div {shard_entries}").alias("shard")
         return cls(replace(quantiser, sizes=sizes), entries.select("vec_id", "embedding", "cell", shard), shard_entries)
 
@@ -167,8 +172,13 @@ class MultiIndex:
 
         schema = "query_id bigint, query array<double>, shard bigint, cells array<bigint>"
         # A fixed count keeps adaptive execution from merging partitions that are small in bytes but not in work.
-        partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return map_slices(self._fitting(queries).repartition(partitions, "vec_id"), probe, schema, slice_bytes=32 << 10)
+        # The queries come grouped by id, so a shuffle by the id itself would be dropped as redundant.
+        spread = self._fitting(queries).repartition(_partitions(queries), F.xxhash64("vec_id"))
+        return map_slices(spread, probe, schema, slice_bytes=32 << 10)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

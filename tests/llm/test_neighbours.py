@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.llm import neighbours, queries
 from shelfwise.llm.neighbours import MultiIndex, Quantiser
@@ -53,6 +54,13 @@ def test_clustered_vectors_need_a_small_share_of_the_index(spark):
     assert recall(rows_of(index.search(asked, 10, budget)), nearest(vectors, range(0, 3000, 20), 10)) >= 0.9
 
 
+def test_a_table_of_few_bytes_is_traversed_and_reranked_by_many_tasks(spark):
+    table = frame(spark, enumerate(np.random.default_rng(3).normal(size=(2000, 4)).tolist()))
+    index, partitions = MultiIndex.build(table), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(set(rows_of(index._probes(table, 20).select(F.spark_partition_id())))) == partitions
+    assert index.entries.select("shard").distinct().count() == partitions
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_vector_with_many_copies_is_sharded_and_ties_go_to_smaller_ids(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_TASK_QUERIES", 8)
