@@ -63,18 +63,24 @@ def pairs(documents: DataFrame, search: ChosenPath = ChosenPath()) -> DataFrame:
 
 
 def keep_first(documents: DataFrame, search: ChosenPath = ChosenPath()) -> DataFrame:
-    """One row of each class, that with the least id. Rows without an id stay."""
+    """One row of each class: that with the least id, and with the text it was judged by. Rows without an id stay."""
     later = materialize(classes(documents, search).where(F.col("doc_id") != F.col("class_id")).select("doc_id"))
     repeated = materialize(documents.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
     only_rows = lookup_sparse(documents, later.union(repeated), ["doc_id"], "left_anti")
     repeated_firsts = lookup_sparse(documents, repeated.subtract(later), ["doc_id"], "left_semi")
-    return only_rows.unionByName(repeated_firsts.dropDuplicates(["doc_id"]))
+    # Inside a struct a null digest ranks last; alone it would be passed over.
+    judged = repeated_firsts.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.struct(_digest())).alias("row"))
+    return only_rows.unionByName(judged.select("row.*"))
+
+
+def _digest() -> Column:
+    """The SHA-256 of a text that has words."""
+    return F.when(F.col("text").rlike(r"[^ \t-\r]"), F.unhex(F.sha2("text", 256)))
 
 
 def _with_digests(documents: DataFrame) -> DataFrame:
-    digest = F.when(F.col("text").rlike(r"[^ \t-\r]"), F.unhex(F.sha2("text", 256)))
     known = documents.where(F.isnotnull("doc_id"))
-    return known.select(F.col("doc_id").cast("bigint").alias("set_id"), digest.alias("digest"), "text")
+    return known.select(F.col("doc_id").cast("bigint").alias("set_id"), _digest().alias("digest"), "text")
 
 
 def _distinct_texts(documents: DataFrame) -> tuple[DataFrame, DataFrame]:

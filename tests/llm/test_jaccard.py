@@ -1,5 +1,6 @@
 """The chosen-path join equals a comparison of all pairs."""
 
+import hashlib
 import random
 from collections import Counter
 from itertools import combinations
@@ -115,3 +116,10 @@ def test_a_pair_shares_its_first_bucket_as_often_as_its_similarity_says():
     batch = pa.record_batch({"set_id": [1, 2], "digest": [b"", b""], "text": [" ".join(words), " ".join(words[:84])]})
     one, other = ChosenPath()._sketch(batch, runs=4000, seed=0)[2].to_pylist()
     assert len(set(one) - set(other)) / 4000 == pytest.approx(ChosenPath().miss_rate(1), abs=0.03)
+
+
+def test_of_rows_that_share_an_id_the_one_that_was_judged_stays(spark):
+    other, judged = sorted(["one text", "another text"], key=lambda text: hashlib.sha256(text.encode()).digest())
+    rows = [(1, None), (1, other), (1, judged), (2, other), (3, None), (3, None)]
+    kept = jaccard.keep_first(made_up.documents(spark, rows))
+    assert_same_rows(kept.select("doc_id", "text"), [(1, judged), (2, other), (3, None)])
