@@ -32,9 +32,12 @@ from shelfwise.llm.batches import Columns, map_texts, releasing_shuffles
 from shelfwise.llm.expressions import whole_text
 from shelfwise.llm.words import Words
 from shelfwise.operators.joins import lookup, lookup_sparse
+from shelfwise.operators.ranking import total_before
 from shelfwise.storage import materialize, materialize_only
 
+# A task holds one shard at a time: so many documents at most, and so much text besides that of its last one.
 SHARD_DOCUMENTS = 128
+SHARD_BYTES = 8 << 20
 
 # The text in one automaton, which takes some 50 times as much memory, and the windows in one of its patterns.
 _AUTOMATON_BYTES = 1 << 20
@@ -143,23 +146,29 @@ def _locate(suspects: DataFrame, units: DataFrame, passages: DataFrame, window:
     """The spans of words that each suspect shares with earlier documents."""
     later = lookup(units, passages.select("unit", "owner"), "unit").where("doc_id > owner")
     routes = materialize(
-        materialize(later.groupBy("doc_id").agg(F.collect_set("unit").alias("units"), F.mode("owner").alias("source")))
-        .repartitionByRange("source", "doc_id")
-        .sortWithinPartitions("source", "doc_id")
-        .withColumn("shard", F.expr(f"monotonically_increasing_id() div {SHARD_DOCUMENTS}"))
+        later.groupBy("doc_id").agg(F.collect_set("unit").alias("units"), F.mode("owner").alias("source"))
     )
+    placed = materialize_only(suspects.sparkSession, lambda: _shards(routes.drop("units"), suspects))
     owned = passages.groupBy(F.col("owner").alias("doc_id")).agg(
         F.collect_list(F.struct("unit", "address", "windows")).alias("passages")
     )
     spelt = partial(_spell_out, window=window)
     patterns = map_texts(lookup_sparse(suspects, owned, ["doc_id"]), spelt, "unit bigint, owner bigint, text string")
-    needed = routes.select("shard", F.explode("units").alias("unit")).distinct()
+    needed = routes.join(placed, "doc_id").select("shard", F.explode("units").alias("unit")).distinct()
     sharded_patterns = lookup(needed, patterns, "unit").drop("unit")
-    sharded_texts = lookup_sparse(suspects, routes.select("doc_id", F.col("shard").alias("own_shard")), ["doc_id"])
+    sharded_texts = lookup_sparse(suspects, placed.withColumnRenamed("shard", "own_shard"), ["doc_id"])
     shards = sharded_texts.groupBy("own_shard").cogroup(sharded_patterns.groupBy("shard"))
     return shards.applyInArrow(_match, f"doc_id bigint, origin bigint, {_SPANS}")
 
 
+def _shards(sources: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``shard`` of each document. Those with the same ``source`` lie side by side, as they need like patterns."""
+    sizes = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("bytes"))
+    load = F.greatest("bytes", F.lit(SHARD_BYTES // SHARD_DOCUMENTS))
+    in_line = total_before(materialize(sources.join(sizes, "doc_id")), ["source", "doc_id"], weight=load)
+    return in_line.select("doc_id", F.expr(f"before div {SHARD_BYTES}").alias("shard"))
+
+
 def _spell_out(batch: pa.RecordBatch, window: int) -> Columns:
     """The words of the passages that these texts own; a long passage in several overlapping patterns."""
     words, passages = Words(batch["text"]), batch["passages"].flatten()

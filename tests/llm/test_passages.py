@@ -63,6 +63,20 @@ def test_tangled_repeats_and_a_passage_in_a_third_of_the_documents(spark):
     check(spark, list(zip(rng.sample(range(2**40), 400), map(" ".join, texts))), 9)
 
 
+def test_copies_of_a_long_text_are_sharded_by_their_bytes(spark, monkeypatch):
+    monkeypatch.setattr(passages, "SHARD_BYTES", 1 << 16)
+    rng = random.Random(3)
+    long, short = (" ".join(made_up.prose(rng, size)) for size in (4000, 50))
+    rows = list(enumerate([long] * 12 + [short] * 300))
+    texts, shards = made_up.documents(spark, rows).select("doc_id", "text"), {}
+    for doc_id, shard in sorted(rows_of(passages._shards(texts.selectExpr("doc_id", "0 as source"), texts))):
+        shards.setdefault(shard, []).append(len(rows[doc_id][1].encode()))
+    assert sum(map(len, shards.values())) == len(rows)
+    assert max(map(len, shards.values())) <= passages.SHARD_DOCUMENTS
+    assert max(sum(sizes[:-1]) for sizes in shards.values()) <= passages.SHARD_BYTES
+    check(spark, rows, 50)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_tables_without_windows(spark, rows):
     check(spark, rows, 50)
