@@ -45,7 +45,10 @@ def test_a_lookup_spreads_a_hot_key(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_sparse_lookup_equals_a_join(spark, how):
     rows, table = skewed(spark, 400), spark.range(1, 30).selectExpr("int(id) AS key", "id AS fact")
-    assert_same_rows(lookup_sparse(rows, table, ["key"], how), rows_of(rows.join(table, "key", how)))
+    found = lookup_sparse(rows, table, ["key"], how)
+    # A plain join moves the key to the front; a sparse lookup leaves it in its place.
+    assert found.columns == (["id", "key", "fact"] if how in ("inner", "left") else ["id", "key"])
+    assert_same_rows(found, rows_of(rows.join(table, "key", how).select(found.columns)))
 
 
 @pytest.mark.usefixtures("as_if_large")
