@@ -144,8 +144,8 @@ def _sifted(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> Dat
     slot = F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))
     word, bit = F.pmod(F.shiftright(slot, 6), _SIEVE_WORDS), F.pmod(slot, 64).cast("int")
     bits = F.bit_or(F.call_function("shiftleft", F.expr("1L"), bit))
-    bitmap = table.groupBy(word.alias("_word")).agg(bits.alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), how)
+    bitmap = F.broadcast(table.groupBy(word.alias("_word")).agg(bits.alias("_bits")))
+    return rows.join(bitmap, (word == bitmap["_word"]) & (F.getbit(bitmap["_bits"], bit) == 1), how)
 
 
 def _scatter(rows: DataFrame, ways: Column) -> Column:

@@ -51,6 +51,13 @@ def test_a_sparse_lookup_equals_a_join(spark, how):
     assert_same_rows(found, rows_of(rows.join(table, "key", how).select(found.columns)))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_sparse_lookup_hands_on_columns_of_any_name(spark):
+    rows = spark.range(3).selectExpr("id", "'a' AS _word", "'b' AS _bits", "'c' AS `d.e`")
+    found = lookup_sparse(rows, spark.range(1).selectExpr("id", "7 AS fact"), ["id"], "left")
+    assert_same_rows(found, [(0, "a", "b", "c", 7), (1, "a", "b", "c", None), (2, "a", "b", "c", None)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_finding_a_few_keys_shuffles_few_rows(spark, event_log):
     spark._jsc.sc().listenerBus().waitUntilEmpty()
