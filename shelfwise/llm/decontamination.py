@@ -11,9 +11,9 @@ still marks words but is not listed, and rows that share an id are one item. An
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm import arrays
-from shelfwise.llm.batches import text_function
+from shelfwise.llm.batches import Columns, map_texts, text_function
 from shelfwise.llm.expressions import merged_spans, replace_spans, whole_text
 from shelfwise.llm.words import ALPHANUMERIC, Words
-from shelfwise.storage import materialize
+from shelfwise.operators.ranking import total_before
+from shelfwise.storage import materialize, materialize_with
 
 # The most benchmark text in one hash set, which takes about 30 times as much memory. A larger benchmark is
-# split by item, and the documents are scanned once for each part.
+# cut into parts of this size, also within items, and the documents are scanned once for each part.
 SET_TEXT_BYTES = 4 << 20
 
+# An excerpt of an item has one n-gram for so many bytes of a set, and so fills about a tenth of one.
+_EXCERPT_SHARE = 64
+
 _SPAN_FIELDS = ["start", "end", "first_word", "end_word"]
 _FINDING = (
     "n_words bigint, items array<string>, "
@@ -70,7 +74,7 @@ class NgramSet:
 
     def __init__(self, item_ids: list[str | None], texts: pa.Array, n: int):
         words = _normalised(texts)
-        per_item = np.where(words.counts > 0, np.maximum(words.counts - n + 1, 1), 0)
+        per_item = _ngram_counts(words, n)
         first, size = arrays.ranges(words.firsts[:-1], per_item), np.repeat(np.minimum(words.counts, n), per_item)
         self._sizes = np.unique(size).tolist()
         self._hashes = np.unique(words.run_hashes(first, size))
@@ -114,6 +118,10 @@ def _normalised(texts: pa.Array) -> Words:
     return Words(texts, ALPHANUMERIC, fold_case=True)
 
 
+def _ngram_counts(words: Words, n: int) -> np.ndarray:
+    return np.where(words.counts > 0, np.maximum(words.counts - n + 1, 1), 0)
+
+
 def _located(words: Words, first: np.ndarray, end: np.ndarray) -> pa.ListArray:
     """Sorted runs of the batch's words as each text's list of spans."""
     text = words.text_of[first]
@@ -151,7 +159,27 @@ def _scan(documents: DataFrame, benchmark: DataFrame, n: int, set_bytes: int) ->
 def _ngram_sets(benchmark: DataFrame, n: int, set_bytes: int) -> Iterator[NgramSet]:
     """At least one set, each made from about ``set_bytes`` of items or less."""
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text"))
-    parts = math.ceil((items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / set_bytes)
-    for part in range(parts):
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).toArrow()
+    for part in _parts(items, n, set_bytes):
+        table = part.toArrow()
         yield NgramSet(table["item_id"].to_pylist(), table["text"].combine_chunks(), n)
+
+
+def _parts(items: DataFrame, n: int, set_bytes: int) -> list[DataFrame]:
+    """Tables with all n-grams of the items. None exceeds ``set_bytes`` by more than its last excerpt."""
+    size = F.octet_length(F.concat_ws("", "item_id", "text")) + 1
+    if (items.agg(F.sum(size)).first()[0] or 0) <= set_bytes:
+        return [items]
+    cut = partial(_excerpts, n=n, ngrams=max(n, set_bytes // _EXCERPT_SHARE))
+    in_line = total_before(map_texts(items, cut, "item_id string, text string").distinct(), items.columns, weight=size)
+    numbered = in_line.select(*items.columns, F.expr(f"before div {set_bytes}").alias("part"))
+    numbered, last = materialize_with(numbered, F.max("part"))
+    return [numbered.where(F.col("part") == part) for part in range((last or 0) + 1)]
+
+
+def _excerpts(batch: pa.RecordBatch, n: int, ngrams: int) -> Columns:
+    """Each item's words in runs of so many ``ngrams``, which overlap so that every n-gram is in one of them."""
+    words = _normalised(batch["text"])
+    per_item = -(_ngram_counts(words, n) // -ngrams)
+    item, skipped = arrays.owners(per_item), ngrams * arrays.ranges(0, per_item)
+    sizes = np.minimum(words.counts[item] - skipped, ngrams + n - 1)
+    return [batch["item_id"].take(item), words.joined(words.firsts[item] + skipped, sizes)]

@@ -48,6 +48,24 @@ def test_empty_tables(spark):
     assert_same_rows(found, [(1, 2, 0, [], [])])
 
 
+def test_neither_repeated_nor_long_items_overfill_a_set(spark, monkeypatch):
+    sizes, build = [], decontamination.NgramSet.__init__
+
+    def measured(self, item_ids, texts, n):
+        sizes.append(sum(len(text.encode()) for text in texts.to_pylist()))
+        build(self, item_ids, texts, n)
+
+    monkeypatch.setattr(decontamination.NgramSet, "__init__", measured)
+    words = [f"w{number:03d}" for number in range(500)]
+    items = benchmark(spark, [(1, " ".join(words)), *[(2, "said again and again")] * 150])
+    quotes = [(start, " ".join(words[start : start + 3])) for start in range(len(words))]
+    documents = made_up.documents(spark, [*quotes, (-1, "again and again")])
+    found = decontamination.find_overlaps(documents, items, 3, set_bytes=1000).select("doc_id", "n_hit", "items")
+    whole_quotes = [(start, 3, ["1"]) for start in range(498)]
+    assert_same_rows(found, [*whole_quotes, (498, 0, []), (499, 0, []), (-1, 3, ["2"])])
+    assert max(sizes) <= 1300
+
+
 def test_a_hash_collision_is_no_hit(monkeypatch):
     monkeypatch.setattr(Words, "run_hashes", lambda self, first, size: np.zeros(len(first), np.uint64))
     found = decontamination.NgramSet(["1"], pa.array(["a b"]), 2).scan(pa.array(["b a", "c a b"]))
