@@ -33,6 +33,7 @@ _NOT_PERSONS = "Airport Bank Church City College Company Foundation Hospital Inc
 _IMPERSONAL_CUES = "build checksum commit digest hash invoice isbn md5 order release revision serial sha sku version"
 _UNITS = "bytes dollars euros kg km metres miles ms rows seconds"
 
+_CARD_CUES = "amex card carte credit debit karte kreditkarte mastercard tarjeta visa"
 _MAIL_CUES = "contact correo courriel e-mail email kontakt mail mailto write"
 _PHONE_CUES = "appelez call cell fax handy mobile móvil phone tel telefon teléfono telephone téléphone"
 
@@ -88,6 +89,7 @@ def _if_matches(pattern: str) -> Callable[[Column], Column]:
 _NAME_CUES = "contact dear doctor dr frau herr madame miss mme monsieur mr mrs ms name professor señor señora signed"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at )", r"(?: ?[\[(]dot[\])] ?| dot )"
+_ISSUED_CARD = r"(?:(?:4\d{3}|5[1-5]\d\d|6011|65\d\d)(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"
 
 # Possessive quantifiers and lookbehinds change no match of the base patterns. They keep matching linear in time,
 # and off the stack, on very long runs of letters or digits.
@@ -105,7 +107,7 @@ KINDS = (
     Kind(
         "card",
         r"[0-9](?:[ -]?[0-9])++",
-        "amex card carte credit debit karte kreditkarte mastercard tarjeta visa",
+        _CARD_CUES,
         valid=_is_card,
         listed=r"^(?:4|5[1-5]|3[47]|6011|65)(?:[ -]?[0-9]){11}",
         base=True,
@@ -126,6 +128,13 @@ KINDS = (
         listed=f"(?i){_AT}{_any_of(_MAIL_PROVIDERS)}",
         needs=r"dot[\]) ]",
     ),
+    # The base pattern runs on into an expiry date or a neighbouring number, and then fails its check.
+    Kind(
+        "adjoined_card",
+        rf"(?=[3-6])(?:(?<=\d[ -]){_ISSUED_CARD}(?!\d)|(?<!\d){_ISSUED_CARD}(?=[ -]\d))",
+        _CARD_CUES,
+        valid=_is_card,
+    ),
     Kind(
         "local_phone",
         r"(?<![\w+])(?:(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d(?:[ ./-]?\d){7,10})(?!\w)",

@@ -95,3 +95,16 @@ def test_a_labeler_that_the_others_contradict_loses_its_say(spark):
 def test_the_report_runs_without_python_and_without_a_shuffle(spark, sample_dir, capsys):
     queries.personal_data(spark, sample_dir).explain()
     assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)
+
+
+def test_a_card_is_masked_beside_other_numbers(spark):
+    # Made up for the test from numbers that payment services publish for trials.
+    cases = {
+        "pay with 4242 4242 4242 4242 12/29 today": "pay with [ADJOINED_CARD] 12/29 today",
+        "from 10.1.2.3 378282246310005 came": "from [IP] [ADJOINED_CARD] came",
+        "4242-4242-4242-4242 5105-1051-0510-5100": "[ADJOINED_CARD] [ADJOINED_CARD]",
+        "alone 4242 4242 4242 4242 here": "alone [CARD] here",
+        "wrong 4242 4242 4242 4241 12/29": "wrong 4242 4242 4242 4241 12/29",
+    }
+    documents = made_up.documents(spark, enumerate(cases))
+    assert_same_rows(documents.select("text", PiiModel.fit(documents).masked()), list(cases.items()))
