@@ -43,7 +43,8 @@ def complete_review_correlation(spark: SparkSession, source: Source, output: str
 
 def book_tfidf(spark: SparkSession, source: Source, output: str) -> Warehouse:
     """Publish ``tfidf`` for every term of every book, and its top 20 by occurrences, by idf and by score."""
-    corpus = tfidf.Corpus.of(delivery.sound_reviews(delivery.parse_reviews(spark, source)))
+    texts = delivery.sound_reviews(delivery.parse_reviews(spark, source)).select("asin", "review_text")
+    corpus = tfidf.Corpus.of(storage.materialize(texts))
     with Warehouse(spark, output).commit() as warehouse:
         scores = warehouse.replace("tfidf", corpus.scores())
         concurrently(

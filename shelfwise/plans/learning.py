@@ -25,7 +25,7 @@ def predict_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_book_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """A genre suggested by the reviews of each held-out book and each book that has none."""
-    texts, listings = reviews_for_text_work(spark, data_dir), products(spark, data_dir)
+    texts, listings = reviews(spark, data_dir), products(spark, data_dir)
     return training.train_genre(texts, listings, scratch_dir(spark, "genre")).read("genre_predictions")
 
 
@@ -37,9 +37,9 @@ def recommend_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books sorted into twelve shelves by the language of their reviews."""
-    return shelves.cluster(Corpus.of(reviews_for_text_work(spark, data_dir)))
+    return shelves.cluster(Corpus.of(reviews(spark, data_dir)))
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve themes with their leading terms, and each book's mix of them."""
-    return topics.discover(Corpus.of(reviews_for_text_work(spark, data_dir)))
+    return topics.discover(Corpus.of(reviews(spark, data_dir)))

@@ -73,3 +73,11 @@ def test_only_contenders_for_a_reviews_keywords_are_shuffled(spark, corpus_dir,
 @pytest.mark.usefixtures("as_if_large")
 def test_review_keywords_need_no_broadcast(spark, made_up_dir):
     compare(spark, made_up_dir, "review_keywords")
+
+
+def test_terms_are_counted_where_their_books_texts_meet(spark, corpus_dir, shuffles):
+    compare(spark, corpus_dir, "term_counts")
+    assert max(shuffles()) < FEW_ROWS
+    counts = QUERIES["term_counts"](spark, corpus_dir)
+    per_task = Counter(rows_of(counts.selectExpr("spark_partition_id()")))
+    assert max(per_task.values()) < per_task.total() / 5
