@@ -81,3 +81,8 @@ def test_terms_are_counted_where_their_books_texts_meet(spark, corpus_dir, shuff
     counts = QUERIES["term_counts"](spark, corpus_dir)
     per_task = Counter(rows_of(counts.selectExpr("spark_partition_id()")))
     assert max(per_task.values()) < per_task.total() / 5
+
+
+def test_only_rare_terms_are_shuffled_to_their_book_counts(spark, corpus_dir, shuffles):
+    compare(spark, corpus_dir, "document_frequency")
+    assert max(shuffles()) < FEW_ROWS
