@@ -33,7 +33,7 @@ def pagerank(books: DataFrame, links: DataFrame, iterations: int = 20, damping:
     dead_end_total = F.coalesce(F.sum(F.when(dead_end, F.col("score"))), F.lit(0.0))
     unvisited = nodes.select("asin", "out_links", F.lit(0.0).alias("received"))
     scores, stranded = nodes.select("asin", "out_links", F.lit(1 / n).alias("score")), dead_ends / n
-    with repeated_lookup(links, "asin", scores) as follow:
+    with repeated_lookup(links, "asin", scores, iterations) as follow:
         for _ in range(iterations):
             arrivals = follow(scores).select("other_asin", F.lit(0), F.col("score") / F.col("out_links"))
             score = (1 - damping + damping * stranded) / n + damping * F.sum("received")

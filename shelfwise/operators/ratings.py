@@ -146,9 +146,10 @@ def debiased_ratings(reviews: DataFrame, iterations: int = 10, shrinkage: float
     offset = (unexplained / (F.sum("reviews") + shrinkage)).alias("offset")
 
     with_reviewer_offset = pairs.withColumn("offset", F.lit(0.0))
+    books, reviewers = (with_reviewer_offset.groupBy(key).agg(offset) for key in ("asin", "reviewer_id"))
     with (
-        repeated_lookup(pairs, "asin", with_reviewer_offset.groupBy("asin").agg(offset)) as add_book,
-        repeated_lookup(pairs, "reviewer_id", with_reviewer_offset.groupBy("reviewer_id").agg(offset)) as add_reviewer,
+        repeated_lookup(pairs, "asin", books, iterations) as add_book,
+        repeated_lookup(pairs, "reviewer_id", reviewers, iterations) as add_reviewer,
     ):
         for _ in range(iterations - 1):
             with_book_offset = add_book(with_reviewer_offset.groupBy("asin").agg(offset))

@@ -86,3 +86,11 @@ def test_terms_are_counted_where_their_books_texts_meet(spark, corpus_dir, shuff
 def test_only_rare_terms_are_shuffled_to_their_book_counts(spark, corpus_dir, shuffles):
     compare(spark, corpus_dir, "document_frequency")
     assert max(shuffles()) < FEW_ROWS
+
+
+def test_pagerank_neither_broadcasts_scores_nor_shuffles_links_in_every_step(spark, corpus_dir, plans_run, shuffles):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        ranks = rows_of(QUERIES["book_pagerank"](spark, corpus_dir))
+    assert sum(score for _, score, _ in ranks) == pytest.approx(1)
+    assert sum("BroadcastExchange" in plan for plan in plans_run()) <= 1
+    assert shuffles().count(sum(in_links for *_, in_links in ranks)) <= 2
