@@ -4,10 +4,14 @@ Books are unit TF-IDF vectors over all terms. A few steps of subspace iteration
 "Finding Structure with Randomness", 2011) give each book its coordinates along the main directions, and k-means
 groups the books there. A theme weighs each term by its part in the group's divergence from all books, and a book's
 mix is how well it matches each theme. Terms and books stay in tables; only a topics-by-topics matrix is collected.
+
+An entry of a book's vector is log(1 + occurrences) times the term's rarity over the book's norm. The last two are
+applied to the vectors of terms and books, so the large table holds only counts, and stays in place during the steps.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -18,9 +22,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.stats import uniform
 from shelfwise.models.vectors import k_means
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import lookup, repeated_lookup
+from shelfwise.operators.portions import bundle, unbundle
 from shelfwise.operators.ranking import top_per_group
-from shelfwise.operators.tfidf import Corpus
+from shelfwise.operators.tfidf import Corpus, with_term_facts
 from shelfwise.storage import materialize, materialize_only, materialize_with, small_table, spread
 
 LEADING_TERMS = 10
@@ -35,21 +40,32 @@ def discover(corpus: Corpus, topics: int = 12, iterations: int = 6, starts: int
     Every book with terms has a mix; one that matches no theme has equal shares.
     """
     spark = corpus.counts.sparkSession
-    entries = materialize_only(spark, lambda: _unit_entries(corpus))
-    if entries.isEmpty():
+    vocabulary, n_docs = materialize_with(corpus.vocabulary().drop("idf"), F.max("n_docs"))
+    if not n_docs:
         columns = dict.fromkeys(("asin", "topic", "share", "terms"), [])
         return small_table(spark, columns, "asin string, topic int, share double, terms array<string>")
 
+    # The IDF is smoothed, so that no book with terms has a zero vector.
+    rarity = F.log((n_docs + 1) / F.col("docs_with_term"))
+    entries = with_term_facts(corpus.counts, vocabulary).withColumn("value", F.log1p("occurrences") * rarity)
+    norms = materialize(_norms(entries))
+    shared = materialize(entries.where(F.col("docs_with_term") > 1).select("asin", "term", "occurrences"))
+
     start = F.array(*(uniform("asin", F.lit(axis)) - 0.5 for axis in range(topics)))
-    books = materialize(entries.select("asin").distinct().withColumn("vector", start))
-    for _ in range(iterations):
-        books = materialize_only(spark, partial(_iterate, entries, books, topics))
+    books = materialize(norms.withColumn("vector", start))
+    with repeated_lookup(materialize(bundle(shared, "asin")), "asin", books, iterations) as with_terms:
+        for _ in range(iterations):
+            books = materialize_only(spark, partial(_iterate, shared, with_terms, books, rarity, topics))
+    books = books.select("asin", "vector")
     points = spread(books, "asin").sortWithinPartitions("asin").withColumn("vector", array_to_vector("vector"))
     groups = k_means(Normalizer(inputCol="vector", outputCol="unit").transform(points), "unit", topics, starts)
-    themes = materialize(_themes(entries, groups.select("asin", F.col("cluster_id").alias("topic"))))
+    members = groups.select("asin", F.col("cluster_id").alias("topic")).join(norms.drop("unshared"), "asin")
+    themes = materialize(_themes(entries, members))
 
     by_topic = F.array(*(F.sum(F.when(F.col("topic") == n, F.col("value")).otherwise(0)) for n in range(topics)))
-    matches = _product(entries, themes.groupBy("term").agg(by_topic.alias("vector")), "term", "asin", topics)
+    of_terms = themes.groupBy("term").agg(by_topic.alias("vector")).join(vocabulary, "term")
+    of_books = _to_books(corpus.counts, of_terms, rarity, topics).join(norms, "asin")
+    matches = of_books.withColumn("vector", F.transform("vector", lambda match: match / F.col("norm")))
     # Squaring lets the best match speak above the words that all books share.
     weights = F.transform("vector", lambda match: match * match + 1e-18)
     total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
@@ -61,11 +77,11 @@ def discover(corpus: Corpus, topics: int = 12, iterations: int = 6, starts: int
     return described.select("asin", "topic", share, F.coalesce("terms", F.array()).alias("terms"))
 
 
-def _unit_entries(corpus: Corpus) -> DataFrame:
-    """``asin``, ``term`` and ``value``. The IDF is smoothed, so that no book with terms has a zero vector."""
-    value = F.log1p("occurrences") * F.log((F.col("n_docs") + 1) / F.col("docs_with_term"))
-    entries = lookup(corpus.counts, corpus.vocabulary(), "term").select("asin", "term", value.alias("value"))
-    return _unit(entries, "asin")
+def _norms(entries: DataFrame) -> DataFrame:
+    """Each book's ``norm``, and the ``unshared`` part of its square, from terms that no other book uses."""
+    square = F.col("value") * F.col("value")
+    unshared = F.sum(F.when(F.col("docs_with_term") == 1, square).otherwise(0)) / F.sum(square)
+    return entries.groupBy("asin").agg(F.sqrt(F.sum(square)).alias("norm"), unshared.alias("unshared"))
 
 
 def _unit(entries: DataFrame, owner: str) -> DataFrame:
@@ -74,31 +90,52 @@ def _unit(entries: DataFrame, owner: str) -> DataFrame:
     return lookup(entries, norms, owner).select(owner, "term", (F.col("value") / F.col("norm")).alias("value"))
 
 
-def _product(entries: DataFrame, vectors: DataFrame, of: str, to: str, size: int) -> DataFrame:
-    """For each book the weighted sum of its terms' vectors, or the other way round."""
-    sums = F.array(*(F.sum(F.col("value") * F.col("vector")[axis]) for axis in range(size)))
-    return lookup(entries, vectors, of).groupBy(to).agg(sums.alias("vector"))
+def _vector_sum(weight: Column, size: int) -> Column:
+    return F.array(*(F.sum(weight * F.col("vector")[axis]) for axis in range(size))).alias("vector")
+
 
+def _to_books(counts: DataFrame, terms: DataFrame, scale: Column, size: int) -> DataFrame:
+    """For each book the weighted sum of its terms' scaled vectors."""
+    scaled = terms.select("term", "docs_with_term", F.transform("vector", lambda x: x * scale).alias("vector"))
+    return with_term_facts(counts, scaled).groupBy("asin").agg(_vector_sum(F.log1p("occurrences"), size))
 
-def _iterate(entries: DataFrame, books: DataFrame, size: int) -> DataFrame:
-    """Pass the books' vectors to their terms and back, and make the axes orthonormal again."""
-    echoed = _product(entries, _product(entries, books, "asin", "term", size), "term", "asin", size)
-    shifted = F.zip_with("vector", "own", lambda echo, own: echo - _SELF_SIMILARITY * own)
+
+def _iterate(
+    shared: DataFrame, with_terms: Callable[[DataFrame], DataFrame], books: DataFrame, rarity: Column, size: int
+) -> DataFrame:
+    """Pass the books' vectors to their terms and back, and make the axes orthonormal again.
+
+    A term of one book only hands that book's vector back, so the ``unshared`` part needs no passing.
+    """
+    # Each task hands on a vector for every term that it has met, so there is just one task per core.
+    bundles = with_terms(books).coalesce(books.sparkSession.sparkContext.defaultParallelism)
+    terms = (
+        unbundle(bundles, "term", "occurrences")
+        .groupBy("term")
+        .agg(F.count("*").alias("docs_with_term"), _vector_sum(F.log1p("occurrences") / F.col("norm"), size))
+    )
+    echoed = _to_books(shared, materialize(terms), rarity * rarity, size).toDF("asin", "echo")
+    shifted = F.zip_with(
+        F.coalesce("echo", F.array_repeat(F.lit(0.0), size)),
+        "vector",
+        lambda echo, own: echo / F.col("norm") + (F.col("unshared") - _SELF_SIMILARITY) * own,
+    )
     products = ", ".join(f"sum(vector[{row}] * vector[{column}])" for row in range(size) for column in range(size))
-    moved = materialize(echoed.join(books.toDF("asin", "own"), "asin").select("asin", shifted.alias("vector")))
+    moved = materialize(books.join(echoed, "asin", "left").withColumn("vector", shifted).drop("echo"))
     energy, axes = np.linalg.eigh(np.reshape(moved.selectExpr(f"array({products})").first()[0], (size, size)))
     rotation = axes * (energy > 1e-12 * energy.max()) / np.sqrt(np.maximum(energy, 1e-300))
 
     def along(axis: Column) -> Column:
         return F.aggregate(F.zip_with("vector", axis, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
 
-    return moved.select("asin", F.transform(F.array(*map(F.lit, rotation.T)), along).alias("vector"))
+    return moved.withColumn("vector", F.transform(F.array(*map(F.lit, rotation.T)), along))
 
 
 def _themes(entries: DataFrame, groups: DataFrame) -> DataFrame:
     """A unit vector per ``topic``, over all terms that weigh more in its books than in all."""
     groups, books = materialize_with(groups, F.count("*"))
-    sums = materialize(lookup(entries, groups, "asin").groupBy("topic", "term").agg(F.sum("value").alias("total")))
+    total = F.sum(F.col("value") / F.col("norm")).alias("total")
+    sums = materialize(lookup(entries, groups, "asin").groupBy("topic", "term").agg(total))
     overall = sums.groupBy("term").agg((F.sum("total") / books).alias("overall"))
     mean = F.col("total") / F.col("count")
     joined = lookup(lookup(sums, groups.groupBy("topic").count(), "topic"), overall, "term", like=sums)

@@ -94,3 +94,10 @@ def test_pagerank_neither_broadcasts_scores_nor_shuffles_links_in_every_step(spa
     assert sum(score for _, score, _ in ranks) == pytest.approx(1)
     assert sum("BroadcastExchange" in plan for plan in plans_run()) <= 1
     assert shuffles().count(sum(in_links for *_, in_links in ranks)) <= 2
+
+
+def test_the_entries_of_books_stay_in_place_while_topics_are_fitted(spark, corpus_dir, shuffles):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        mixes = rows_of(QUERIES["review_topics"](spark, corpus_dir))
+    assert len(mixes) == 12 * BOOKS and sum(share for _, _, share, _ in mixes) == pytest.approx(BOOKS)
+    assert max(shuffles()) < FEW_ROWS
