@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import text
 from shelfwise.functions.reviews import utc_year
 from shelfwise.operators.joins import lookup
+from shelfwise.operators.portions import review_portions
 from shelfwise.operators.ranking import top_per_group
 from shelfwise.operators.tfidf import tokenize
 from shelfwise.storage import materialize, materialize_with
@@ -42,7 +43,7 @@ def word_pairs(reviews: DataFrame, min_occurrences: int = 5) -> DataFrame:
         F.slice(words, 2, F.size(words)).alias("second_term"),
     )
     occurrences = (
-        reviews.where(text.has_terms())
+        review_portions(reviews.where(text.has_terms()))
         .select("review_id", text.terms_as_written().alias("words"))
         .select("review_id", F.inline(pairs))
         .groupBy("review_id", F.lower("first_term").alias("first_term"), F.lower("second_term").alias("second_term"))

@@ -101,3 +101,9 @@ def test_the_entries_of_books_stay_in_place_while_topics_are_fitted(spark, corpu
         mixes = rows_of(QUERIES["review_topics"](spark, corpus_dir))
     assert len(mixes) == 12 * BOOKS and sum(share for _, _, share, _ in mixes) == pytest.approx(BOOKS)
     assert max(shuffles()) < FEW_ROWS
+
+
+def test_word_pairs_are_counted_in_portions_that_do_not_grow_with_the_corpus(spark, corpus_dir, plans_run):
+    compare(spark, corpus_dir, "frequent_word_pairs")
+    dealt = [line for plan in plans_run() for line in plan.splitlines() if "hashpartitioning(review_id" in line]
+    assert len(dealt) == 1 and ", 11)" in dealt[0]
