@@ -107,3 +107,9 @@ def test_word_pairs_are_counted_in_portions_that_do_not_grow_with_the_corpus(spa
     compare(spark, corpus_dir, "frequent_word_pairs")
     dealt = [line for plan in plans_run() for line in plan.splitlines() if "hashpartitioning(review_id" in line]
     assert len(dealt) == 1 and ", 11)" in dealt[0]
+
+
+def test_current_term_counts_are_found_by_book(spark, corpus_dir, shuffles):
+    compare(spark, corpus_dir, "incremental_tfidf")
+    # The counts of the changed books meet their differences, once.
+    assert sum(rows > FEW_ROWS for rows in shuffles()) <= 1

@@ -62,3 +62,14 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(
         inside = storage.scratch_dir(spark, "inside")
         assert os.path.dirname(inside) == spark.conf.get("spark.checkpoint.dir") and os.path.isdir(inside)
     assert os.path.isdir(outside) and not os.path.exists(inside)
+
+
+def test_upserts_under_another_key_leave_earlier_ones_as_they_were(spark, tmp_path):
+    def rows(*values):
+        return spark.createDataFrame(values, "book int, term int, uses int")
+
+    with Warehouse(spark, str(tmp_path)).commit() as warehouse:
+        warehouse.replace("counts", rows((1, 1, 1), (1, 2, 1), (2, 1, 1)))
+        warehouse.upsert("counts", rows((1, 1, 5)), ["book", "term"])
+        warehouse.upsert("counts", rows((2, 3, 1)), ["book"], unique=False)
+    assert_same_rows(warehouse.read("counts"), [(1, 1, 5), (1, 2, 1), (2, 3, 1)])
