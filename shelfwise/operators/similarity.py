@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import lookup, many_to_many, salted_join, tiled_join
-from shelfwise.operators.tfidf import Corpus
-from shelfwise.storage import materialize
+from shelfwise.operators import portions
+from shelfwise.operators.joins import lookup, lookup_unique, many_to_many, tiled_join
+from shelfwise.operators.ranking import total_before
+from shelfwise.operators.tfidf import Corpus, with_term_facts
+from shelfwise.storage import materialize, materialize_with
 
 # Keeps rounding from pruning a pair that lies on the threshold.
 _SLACK = 1e-9
 
+# A term's number and its occurrences.
+_ENTRY_BYTES = 12
+
 
 def linked_similarity(corpus: Corpus, links: DataFrame) -> DataFrame:
     """``shared_terms`` and ``cosine`` for each link from ``asin`` to ``other_asin`` between books with terms."""
@@ -47,10 +55,12 @@ def similar_pairs(corpus: Corpus, threshold: float = 0.5) -> DataFrame:
 
 def _weights(corpus: Corpus) -> DataFrame:
     """Occurrences times idf, per book and numbered ``term``. Dividing by length would not change a cosine."""
-    vocabulary = _numbered(corpus.vocabulary().drop("n_docs"), "number")
+    # Common terms get small numbers, which compress well.
+    ranked = total_before(materialize(corpus.vocabulary().drop("n_docs")), [F.desc("docs_with_term"), "term"])
+    vocabulary = materialize(ranked.withColumn("before", F.col("before").cast("int")))
     weight = (F.col("occurrences") * F.col("idf")).alias("weight")
-    weighted = lookup(corpus.counts, vocabulary, "term")
-    return materialize(weighted.select("asin", F.col("number").alias("term"), "docs_with_term", weight))
+    weighted = with_term_facts(corpus.counts, vocabulary)
+    return weighted.select("asin", F.col("before").alias("term"), "docs_with_term", "occurrences", "idf", weight)
 
 
 def _rare_terms(weights: DataFrame, threshold: float) -> DataFrame:
@@ -78,8 +88,11 @@ def _rare_terms(weights: DataFrame, threshold: float) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("level", "rest"))).alias("rests"),
         )
     )
+    prefixes, deepest = materialize_with(prefixes, F.max("last_level"))
+    shareable = levelled.where((F.col("docs_with_term") > 1) & (F.col("level") <= F.lit(deepest)))
+    bundles = portions.bundle(shareable.select("asin", "term", "weight", F.col("level").cast("smallint")), "asin")
     return (
-        lookup(levelled.where(F.col("docs_with_term") > 1), prefixes, "asin")
+        portions.unbundle(lookup_unique(bundles, prefixes, "asin"), "term", "weight", "level")
         .where(F.col("level") <= F.col("last_level"))
         .withColumns({"weight": F.col("weight") / F.col("norm"), "rest": F.col("rests")[F.col("level")]})
         .select("term", "asin", "weight", "rest", "last_level", "tail")
@@ -89,8 +102,8 @@ def _rare_terms(weights: DataFrame, threshold: float) -> DataFrame:
 def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
     """Measure distinct pairs by looking the shorter vector's terms up in the longer one.
 
-    A bestseller's vector is thus copied once per salt, and not for each book it is paired with. Books and terms
-    are numbered for that join, which is by far the largest, so that it moves and sorts no text.
+    Pairs are dealt into blocks by their longer book. A bestseller's vector is thus copied once per block, and not
+    for each book it is paired with. The shorter vectors, by far the largest load, travel as arrays of integers.
     """
     norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
     books = _numbered(weights.groupBy("asin").agg(F.count("*").alias("terms"), norm.alias("norm")), "book")
@@ -102,20 +115,17 @@ def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
             "other_asin",
             F.when(is_shorter, F.col("book")).otherwise(F.col("other_book")).alias("shorter"),
             F.when(is_shorter, F.col("other_book")).otherwise(F.col("book")).alias("longer"),
+            F.least("terms", "other_terms").alias("shorter_terms"),
+            F.greatest("terms", "other_terms").alias("longer_terms"),
             (F.col("norm") * F.col("other_norm")).alias("norms"),
         )
     )
 
     paired = oriented.select(F.explode(F.array("shorter", "longer")).alias("book")).distinct().join(books, "book")
-    entries = lookup(weights.where(F.col("docs_with_term") > 1), paired.select("asin", "book"), "asin")
-    shareable = materialize(entries.select("book", "term", "weight"))
-    partners = oriented.select("shorter", "longer").distinct()
-    probes = many_to_many(shareable.toDF("shorter", "term", "weight"), partners, "shorter")
-    products = (
-        salted_join(probes, shareable.toDF("longer", "term", "other_weight"), ["longer", "term"], like=partners)
-        .groupBy("shorter", "longer")
-        .agg(F.count("*").alias("shared_terms"), F.sum(F.col("weight") * F.col("other_weight")).alias("product"))
-    )
+    entries = weights.where(F.col("docs_with_term") > 1).select("asin", "term", "occurrences", "idf")
+    vectors = lookup_unique(portions.bundle(entries, "asin"), paired.select("asin", "book"), "asin")
+    partners = oriented.select("shorter", "longer", "shorter_terms", "longer_terms").distinct()
+    products = _products(materialize(partners), materialize(vectors.drop("asin")))
     return (
         oriented.join(products, ["shorter", "longer"], "left")
         .fillna(0, ["shared_terms", "product"])
@@ -123,6 +133,53 @@ def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def _products(partners: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``shared_terms`` and the inner ``product`` of each pair. A block holds about one portion of entries."""
+    probes = F.sum("shorter_terms")
+    ways = F.ceil(probes / F.greatest(F.max("longer_terms"), F.lit(portions.PORTION_BYTES / _ENTRY_BYTES / 4)))
+    loads = partners.groupBy("longer").agg(ways.alias("ways"), (probes + ways * F.max("longer_terms")).alias("load"))
+    loads, total = materialize_with(loads, F.sum("load") * _ENTRY_BYTES)
+    blocks = portions.portions(partners.sparkSession, total)
+    # Several blocks a task even out the tasks.
+    block = F.pmod(F.xxhash64("longer", "way"), 4 * blocks).alias("block")
+
+    placed = lookup(partners, loads, "longer").withColumn("way", F.pmod(F.xxhash64("shorter"), F.col("ways")))
+    shorter = many_to_many(
+        vectors.select(F.col("book").alias("shorter"), "term", "occurrences"),
+        materialize(placed.select("shorter", "longer", block)),
+        "shorter",
+    )
+    copies = loads.withColumn("way", F.explode(F.sequence(F.lit(0), F.col("ways") - 1)))
+    longer = lookup(vectors.withColumnRenamed("book", "longer"), copies.select("longer", block).distinct(), "longer")
+
+    def multiply(shorter: pa.Table, longer: pa.Table) -> pa.Table:
+        def flat(bundles: pa.Table, name: str) -> np.ndarray:
+            return pc.list_flatten(bundles[name]).to_numpy()
+
+        def keyed(bundles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            rows = np.repeat(np.arange(len(bundles)), pc.list_value_length(bundles["term"]).to_numpy())
+            return rows, np.searchsorted(books, bundles["longer"].to_numpy())[rows] << 32 | flat(bundles, "term")
+
+        shared, product = np.zeros(len(shorter), np.int64), np.zeros(len(shorter))
+        if len(shorter) and len(longer):
+            books = np.union1d(shorter["longer"].to_numpy(), longer["longer"].to_numpy())
+            (rows, wanted), (_, keys) = keyed(shorter), keyed(longer)
+            places = pc.index_in(wanted, value_set=pa.array(keys)).fill_null(-1).to_numpy()
+            found = places >= 0
+            rows, places = rows[found], places[found]
+            weights = flat(longer, "idf")[places] ** 2 * flat(longer, "occurrences")[places]
+            shared += np.bincount(rows, minlength=len(shorter))
+            product += np.bincount(rows, weights * flat(shorter, "occurrences")[found], len(shorter))
+        parts = pa.table([shorter["shorter"], shorter["longer"], shared, product], names)
+        sums = parts.group_by(names[:2], use_threads=False).aggregate([(name, "sum") for name in names[2:]])
+        return sums.rename_columns([name.removesuffix("_sum") for name in sums.column_names])
+
+    names = ["shorter", "longer", "shared_terms", "product"]
+    # Both sides come from the same table, so their columns need identities of their own.
+    left, right = (side.toDF(*side.columns).repartition(blocks, "block").groupBy("block") for side in (shorter, longer))
+    return left.cogroup(right).applyInArrow(multiply, "shorter long, longer long, shared_terms long, product double")
+
+
 def _numbered(rows: DataFrame, name: str) -> DataFrame:
     """Store the rows with a unique number each; storing them fixes the numbers."""
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()))

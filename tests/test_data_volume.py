@@ -113,3 +113,8 @@ def test_current_term_counts_are_found_by_book(spark, corpus_dir, shuffles):
     compare(spark, corpus_dir, "incremental_tfidf")
     # The counts of the changed books meet their differences, once.
     assert sum(rows > FEW_ROWS for rows in shuffles()) <= 1
+
+
+def test_linked_books_exchange_whole_vectors(spark, corpus_dir, shuffles):
+    compare(spark, corpus_dir, "linked_book_similarity")
+    assert max(shuffles()) < FEW_ROWS
