@@ -118,3 +118,8 @@ def test_current_term_counts_are_found_by_book(spark, corpus_dir, shuffles):
 def test_linked_books_exchange_whole_vectors(spark, corpus_dir, shuffles):
     compare(spark, corpus_dir, "linked_book_similarity")
     assert max(shuffles()) < FEW_ROWS
+
+
+def test_only_rare_terms_are_shuffled_to_find_similar_books(spark, corpus_dir, shuffles):
+    compare(spark, corpus_dir, "similar_books")
+    assert max(shuffles()) < FEW_ROWS
