@@ -123,3 +123,8 @@ def test_linked_books_exchange_whole_vectors(spark, corpus_dir, shuffles):
 def test_only_rare_terms_are_shuffled_to_find_similar_books(spark, corpus_dir, shuffles):
     compare(spark, corpus_dir, "similar_books")
     assert max(shuffles()) < FEW_ROWS
+
+
+def test_a_books_keywords_are_picked_before_the_shuffle(spark, corpus_dir, shuffles):
+    compare(spark, corpus_dir, "book_keywords")
+    assert max(shuffles()) < FEW_ROWS
