@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.functions import text
 from shelfwise.operators import tfidf
 from shelfwise.operators.books import of_books
+from shelfwise.operators.portions import per_document
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.storage import materialize
 from shelfwise.streaming import runtime
@@ -16,32 +17,16 @@ from shelfwise.streaming import runtime
 # Stands in every text that has terms, so that its book count is the number of books.
 _ANY_TERM = ""
 
+_TERMS_PER_ROW = 4096
+
 
 def start_vocabulary(reviews: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep each term's occurrences and book count. A book counts when it first uses the term.
 
-    Texts are tokenized once, and tokens are combined before the shuffle. Each counts under its book and under no
-    book, for the total. The state also holds in which batches a key was first and last seen, told by their times.
+    The terms that each book has used are kept in ``book_terms``, many to a row, and committed with the counts.
+    A batch shuffles only the rows of its own books, and adds only the terms that are new to them.
     """
-    texts = of_books(reviews).where(text.has_terms())
-    tokens = texts.select("asin", F.explode(F.array_append(text.terms_as_written(), _ANY_TERM)).alias("term"))
-    uses = (
-        tokens.select(F.lower("term").alias("term"), F.explode(F.array("asin", F.lit(None))).alias("asin"))
-        .withColumn("batch", F.current_timestamp())
-        .groupBy("term", "asin")
-        .agg(F.count("*").alias("occurrences"), (F.min("batch") == F.max("batch")).alias("is_new"))
-    )
-
-    def publish(warehouse: Warehouse, changed: DataFrame) -> None:
-        new_books = F.count_if(F.col("is_new") & F.isnotnull("asin")).alias("docs_with_term")
-        counts = changed.groupBy("term").agg(F.max("occurrences").alias("occurrences"), new_books)
-        if "vocabulary" in warehouse:
-            counts = materialize(counts)
-            both = counts.union(warehouse.read_matching("vocabulary", counts.select("term")))
-            counts = both.groupBy("term").agg(F.max("occurrences"), F.sum("docs_with_term")).toDF(*counts.columns)
-        warehouse.upsert("vocabulary", counts, ["term"])
-
-    return runtime.commit_each_batch(uses, output, publish, interval)
+    return runtime.commit_each_batch(of_books(reviews).select("asin", "review_text"), output, _add_batch, interval)
 
 
 def read_vocabulary(warehouse: Warehouse) -> DataFrame:
@@ -49,3 +34,38 @@ def read_vocabulary(warehouse: Warehouse) -> DataFrame:
     counts = warehouse.read("vocabulary")
     n_docs = counts.where(F.col("term") == _ANY_TERM).select("docs_with_term").scalar()
     return counts.where(F.col("term") != _ANY_TERM).withColumn("idf", tfidf.idf(n_docs, F.col("docs_with_term")))
+
+
+def _add_batch(warehouse: Warehouse, reviews: DataFrame) -> None:
+    texts = reviews.where(text.has_terms()).withColumn("known", F.lit(False))
+    if "vocabulary" in warehouse:
+        known = warehouse.read_matching("book_terms", texts.select("asin"))
+        texts = texts.union(materialize(known.select("asin", "terms", F.lit(True).alias("known"))))
+    uses = materialize(per_document(texts, "asin", F.octet_length("review_text"), _uses))
+
+    new_books = F.count_if("is_new").alias("docs_with_term")
+    counts = uses.groupBy("term").agg(F.sum("occurrences").alias("occurrences"), new_books)
+    if "vocabulary" in warehouse:
+        counts = materialize(counts)
+        both = counts.union(warehouse.read_matching("vocabulary", counts.select("term")))
+        counts = both.groupBy("term").agg(F.sum("occurrences"), F.sum("docs_with_term")).toDF(*counts.columns)
+    warehouse.upsert("vocabulary", counts, ["term"])
+
+    new_terms = (
+        uses.where(F.col("is_new") & (F.col("term") != _ANY_TERM))
+        .withColumn("row", F.call_function("div", F.monotonically_increasing_id(), F.lit(_TERMS_PER_ROW)))
+        .groupBy("row", "asin")
+        .agg(F.collect_list("term").alias("terms"))
+        .select("asin", F.array_min("terms").alias("first_term"), F.array_join("terms", " ").alias("terms"))
+    )
+    warehouse.upsert("book_terms", new_terms, ["asin", "first_term"])
+
+
+def _uses(texts: DataFrame) -> DataFrame:
+    """Per book and term of the texts that are not ``known``: its ``occurrences``, and if it ``is_new`` to the book."""
+    tokens = texts.select("asin", "known", F.explode(F.array_append(text.terms_as_written(), _ANY_TERM)).alias("term"))
+    return (
+        tokens.groupBy("asin", F.lower("term").alias("term"))
+        .agg(F.count_if(~F.col("known")).alias("occurrences"), (~F.max("known")).alias("is_new"))
+        .where(F.col("occurrences") > 0)
+    )

@@ -128,3 +128,8 @@ def test_only_rare_terms_are_shuffled_to_find_similar_books(spark, corpus_dir, s
 def test_a_books_keywords_are_picked_before_the_shuffle(spark, corpus_dir, shuffles):
     compare(spark, corpus_dir, "book_keywords")
     assert max(shuffles()) < FEW_ROWS
+
+
+def test_a_streamed_vocabulary_keeps_a_books_terms_together(spark, corpus_dir, shuffles):
+    compare(spark, corpus_dir, "stream_document_frequency")
+    assert max(shuffles()) < FEW_ROWS
