@@ -133,3 +133,8 @@ def test_a_books_keywords_are_picked_before_the_shuffle(spark, corpus_dir, shuff
 def test_a_streamed_vocabulary_keeps_a_books_terms_together(spark, corpus_dir, shuffles):
     compare(spark, corpus_dir, "stream_document_frequency")
     assert max(shuffles()) < FEW_ROWS
+
+
+def test_scores_are_computed_where_the_counts_lie(spark, corpus_dir, shuffles):
+    compare(spark, corpus_dir, "tfidf")
+    assert max(shuffles()) < FEW_ROWS
