@@ -138,3 +138,8 @@ def test_a_streamed_vocabulary_keeps_a_books_terms_together(spark, corpus_dir, s
 def test_scores_are_computed_where_the_counts_lie(spark, corpus_dir, shuffles):
     compare(spark, corpus_dir, "tfidf")
     assert max(shuffles()) < FEW_ROWS
+
+
+def test_the_highest_scores_are_picked_where_the_counts_lie(spark, corpus_dir, shuffles):
+    compare(spark, corpus_dir, "top_tfidf")
+    assert max(shuffles()) < FEW_ROWS
