@@ -143,3 +143,8 @@ def test_scores_are_computed_where_the_counts_lie(spark, corpus_dir, shuffles):
 def test_the_highest_scores_are_picked_where_the_counts_lie(spark, corpus_dir, shuffles):
     compare(spark, corpus_dir, "top_tfidf")
     assert max(shuffles()) < FEW_ROWS
+
+
+def test_the_vocabulary_needs_no_shuffle_of_the_counts(spark, corpus_dir, shuffles):
+    compare(spark, corpus_dir, "inverse_document_frequency")
+    assert max(shuffles()) < FEW_ROWS
