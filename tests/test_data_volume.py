@@ -148,3 +148,8 @@ def test_the_highest_scores_are_picked_where_the_counts_lie(spark, corpus_dir, s
 def test_the_vocabulary_needs_no_shuffle_of_the_counts(spark, corpus_dir, shuffles):
     compare(spark, corpus_dir, "inverse_document_frequency")
     assert max(shuffles()) < FEW_ROWS
+
+
+def test_the_rarest_terms_need_no_shuffle_of_the_counts(spark, corpus_dir, shuffles):
+    compare(spark, corpus_dir, "top_idf")
+    assert max(shuffles()) < FEW_ROWS
