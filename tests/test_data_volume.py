@@ -153,3 +153,9 @@ def test_the_vocabulary_needs_no_shuffle_of_the_counts(spark, corpus_dir, shuffl
 def test_the_rarest_terms_need_no_shuffle_of_the_counts(spark, corpus_dir, shuffles):
     compare(spark, corpus_dir, "top_idf")
     assert max(shuffles()) < FEW_ROWS
+
+
+def test_shelves_are_built_from_vectors_that_travel_whole(spark, corpus_dir, shuffles):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        assert len(rows_of(QUERIES["cluster_books"](spark, corpus_dir))) == BOOKS
+    assert max(shuffles()) < FEW_ROWS
