@@ -159,3 +159,8 @@ def test_shelves_are_built_from_vectors_that_travel_whole(spark, corpus_dir, shu
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
         assert len(rows_of(QUERIES["cluster_books"](spark, corpus_dir))) == BOOKS
     assert max(shuffles()) < FEW_ROWS
+
+
+def test_the_largest_counts_need_no_shuffle_of_the_others(spark, corpus_dir, shuffles):
+    compare(spark, corpus_dir, "top_term_counts")
+    assert max(shuffles()) < FEW_ROWS
