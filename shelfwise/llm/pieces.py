@@ -150,6 +150,9 @@ class PieceCodec:
         ids = np.where((ids >= 0) & (ids < size), ids, self._unknown)
         offsets = arrays.offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
         silent = np.flatnonzero(self._is_silent[ids])
+        # A silent id ends a run of bytes, so the byte after it cannot continue a character: it is as invalid as 0xFF.
+        after = silent[silent + 1 < len(ids)] + 1
+        ids[after[np.isin(ids[after], self._byte_ids[0x80:0xC0])]] = self._byte_ids[0xFF]
         ids, offsets = np.delete(ids, silent), offsets - np.searchsorted(silent, offsets)
         ids[offsets[:-1][np.diff(offsets) > 0]] += size
         spelt = pc.binary_join(arrays.lists(self._surfaces.take(ids), offsets), pa.scalar(b"", pa.large_binary()))

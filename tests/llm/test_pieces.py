@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from shelfwise.llm import queries
@@ -31,6 +31,7 @@ def test_any_texts_encode_alike(texts):
 
 @settings(deadline=None, database=None, max_examples=400)
 @given(st.lists(st.lists(IDS), min_size=1))
+@example([[197, 1, 131], [229, 133, 2, 175], [197, 131, 1], [131, 1]])
 def test_any_ids_decode_alike(id_lists):
     decoded = codec_of(MODEL).decode(pa.array(id_lists, pa.list_(pa.int32())))
     assert decoded.to_pylist() == [LIBRARY.decode(ids) for ids in id_lists]
