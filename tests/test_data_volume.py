@@ -39,6 +39,15 @@ def corpus_dir(tmp_path_factory):
     return made_up.write_tables(folder, reviews=reviews, products=products, review_changes=changes)
 
 
+@pytest.fixture(scope="module")
+def many_books_dir(tmp_path_factory):
+    """Made-up reviews of too many books to broadcast a row for each. The first book is too large for one task."""
+    rng, words = random.Random(7), [f"w{number}" for number in range(100)]
+    books = [rng.randbytes(12).hex() for _ in range(1000)]
+    reviews = [{"asin": book, "review_text": " ".join(rng.choices(words, k=50))} for book in books + books[:1] * 200]
+    return made_up.write_tables(tmp_path_factory.mktemp("many_books"), reviews=reviews)
+
+
 @pytest.fixture(autouse=True)
 def large_for_its_limits(spark, monkeypatch):
     """The vocabulary is too large to broadcast, and the first book too large for one task."""
@@ -164,3 +173,9 @@ def test_shelves_are_built_from_vectors_that_travel_whole(spark, corpus_dir, shu
 def test_the_largest_counts_need_no_shuffle_of_the_others(spark, corpus_dir, shuffles):
     compare(spark, corpus_dir, "top_term_counts")
     assert max(shuffles()) < FEW_ROWS
+
+
+@pytest.mark.parametrize("name", ["tfidf", "term_frequency"])
+def test_counts_are_not_shuffled_to_the_lengths_of_many_books(spark, many_books_dir, shuffles, name):
+    compare(spark, many_books_dir, name)
+    assert max(shuffles()) < FEW_ROWS
