@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from shelfwise.operators import portions
+from shelfwise.operators import portions, ranking
 from shelfwise.session import session_settings
 from tests import made_up
 from tests.compare import rows_of
@@ -179,3 +179,16 @@ def test_the_largest_counts_need_no_shuffle_of_the_others(spark, corpus_dir, shu
 def test_counts_are_not_shuffled_to_the_lengths_of_many_books(spark, many_books_dir, shuffles, name):
     compare(spark, many_books_dir, name)
     assert max(shuffles()) < FEW_ROWS
+
+
+def test_the_keywords_of_many_books_are_picked_before_the_shuffle(spark, many_books_dir, shuffles):
+    # Batches end in the middle of books.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
+        compare(spark, many_books_dir, "book_keywords")
+    assert max(shuffles()) < FEW_ROWS
+
+
+def test_a_shortlist_holds_each_groups_first_rows_with_ties_broken(spark):
+    rows = spark.range(600, numPartitions=1).selectExpr("id % 2 AS book", "id DIV 200 AS score", "string(id) AS term")
+    kept = ranking.shortlist(rows, "book", 2, ranking.highest_first("score"), "term")
+    assert sorted(rows_of(kept)) == [(0, 2, "400"), (0, 2, "402"), (1, 2, "401"), (1, 2, "403")]
