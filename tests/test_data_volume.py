@@ -192,3 +192,8 @@ def test_a_shortlist_holds_each_groups_first_rows_with_ties_broken(spark):
     rows = spark.range(600, numPartitions=1).selectExpr("id % 2 AS book", "id DIV 200 AS score", "string(id) AS term")
     kept = ranking.shortlist(rows, "book", 2, ranking.highest_first("score"), "term")
     assert sorted(rows_of(kept)) == [(0, 2, "400"), (0, 2, "402"), (1, 2, "401"), (1, 2, "403")]
+
+
+def test_the_highest_scores_of_many_books_are_picked_where_the_counts_lie(spark, many_books_dir, shuffles):
+    compare(spark, many_books_dir, "top_tfidf")
+    assert max(shuffles()) < FEW_ROWS
