@@ -31,7 +31,7 @@ def cluster(corpus: Corpus, shelves: int = 12, starts: int = 2) -> DataFrame:
 
     entries = lookup(corpus.counts, vocabulary, "term").withColumn("value", F.col("occurrences") * F.col("idf"))
     vectors = Normalizer(inputCol="features", outputCol="unit").transform(book_vectors(entries, size))
-    return _distances_to_means(materialize(k_means(vectors, "unit", shelves, starts).drop("features")))
+    return _distances_to_means(k_means(vectors.drop("features"), "unit", shelves, starts))
 
 
 def _distances_to_means(assigned: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from shelfwise.models import UNTIL_CONVERGED
+from shelfwise.operators.portions import bundle
 from shelfwise.operators.ranking import total_before
 from shelfwise.session import concurrently
-from shelfwise.storage import materialize_with, scratch_dir, spread
+from shelfwise.storage import checkpoint, materialize_with, scratch_dir, spread
 
 
 def number_terms(vocabulary: DataFrame) -> tuple[DataFrame, int]:
@@ -26,10 +27,16 @@ def book_vectors(entries: DataFrame, size: int) -> DataFrame:
     """Store rows of ``asin``, ``index`` and ``value`` as one sparse ``features`` vector per book.
 
     A vector has at most ``size`` entries. It is written in the layout that MLlib gives vectors in Parquet
-    and read back as one, so no row passes through Python.
+    and read back as one, so no Python object is made for it.
     """
     spark = entries.sparkSession
-    gathered = entries.groupBy("asin").agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries"))
+    gathered = (
+        bundle(entries.select("asin", "index", "value"), "asin")
+        .groupBy("asin")
+        .agg(F.collect_list(F.struct("index", "value")).alias("parts"))
+        .select("asin", F.flatten("parts.index").alias("index"), F.flatten("parts.value").alias("value"))
+        .select("asin", F.sort_array(F.arrays_zip("index", "value")).alias("entries"))
+    )
     sparse = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
         F.lit(size).alias("size"),
@@ -48,6 +55,8 @@ def k_means(vectors: DataFrame, column: str, clusters: int, starts: int) -> Data
 
     A start can be unlucky, so several run side by side and the best wins.
     """
+    # Every fit and summary would shuffle and sort the vectors anew. Unlike a table, a checkpoint keeps their order.
+    vectors = checkpoint(vectors)
     # In many dimensions, the default start favours outliers and leaves clusters that hold one book.
     estimator = KMeans(
         k=clusters, initMode="random", maxIter=UNTIL_CONVERGED, tol=1e-3, featuresCol=column, predictionCol="cluster_id"

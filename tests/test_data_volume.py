@@ -197,3 +197,10 @@ def test_a_shortlist_holds_each_groups_first_rows_with_ties_broken(spark):
 def test_the_highest_scores_of_many_books_are_picked_where_the_counts_lie(spark, many_books_dir, shuffles):
     compare(spark, many_books_dir, "top_tfidf")
     assert max(shuffles()) < FEW_ROWS
+
+
+def test_vectors_are_not_shuffled_again_for_each_start_of_the_clustering(spark, corpus_dir, shuffles):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        assert len(rows_of(QUERIES["cluster_books"](spark, corpus_dir))) == BOOKS
+    # Books are sized and counted, their vectors gathered and dealt out, and their distances summed.
+    assert shuffles().count(BOOKS) <= 5
