@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import portions
-from shelfwise.operators.joins import lookup, lookup_unique, many_to_many, tiled_join
+from shelfwise.operators.joins import lookup, lookup_sparse, lookup_unique, many_to_many
 from shelfwise.operators.ranking import total_before
 from shelfwise.operators.tfidf import Corpus, with_term_facts
 from shelfwise.storage import materialize, materialize_with
@@ -20,6 +22,9 @@ _SLACK = 1e-9
 # A term's number and its occurrences.
 _ENTRY_BYTES = 12
 
+# Summing up one meeting of two books takes about as much memory as counting so many bytes of text.
+_MEETING_BYTES = 4
+
 
 def linked_similarity(corpus: Corpus, links: DataFrame) -> DataFrame:
     """``shared_terms`` and ``cosine`` for each link from ``asin`` to ``other_asin`` between books with terms."""
@@ -36,20 +41,7 @@ def similar_pairs(corpus: Corpus, threshold: float = 0.5) -> DataFrame:
     """
     weights = _weights(corpus)
     rare = materialize(_rare_terms(weights, threshold - _SLACK))
-    others = rare.select("term", *(F.col(name).alias(f"other_{name}") for name in rare.columns if name != "term"))
-
-    # Past the point where one book's rare terms end, Cauchy-Schwarz bounds the rest of the product.
-    unseen = F.when(F.col("last_level") <= F.col("other_last_level"), F.col("tail") * F.col("other_rest")).otherwise(
-        F.col("other_tail") * F.col("rest")
-    )
-    candidates = (
-        tiled_join(rare, others, "term")
-        .where(F.col("asin") < F.col("other_asin"))
-        .groupBy("asin", "other_asin")
-        .agg((F.sum(F.col("weight") * F.col("other_weight")) + F.min(unseen)).alias("at_most"))
-        .where(F.col("at_most") >= threshold - _SLACK)
-    )
-    measured = _cosines(materialize(candidates.drop("at_most")), weights)
+    measured = _cosines(materialize(_candidates(rare, threshold - _SLACK)), weights)
     return measured.where(F.col("cosine") >= threshold).drop("shared_terms")
 
 
@@ -80,22 +72,49 @@ def _rare_terms(weights: DataFrame, threshold: float) -> DataFrame:
         .withColumn("rest", F.sqrt(F.sum("mass").over(commonest_first)) / F.col("norm"))
         .withColumn("after", F.sqrt(F.coalesce(F.sum("mass").over(commoner), F.lit(0.0))) / F.col("norm"))
         .where(F.col("rest") >= threshold)
-        .groupBy("asin")
-        .agg(
-            F.max("norm").alias("norm"),
-            F.max("level").alias("last_level"),
-            F.min("after").alias("tail"),
-            F.map_from_entries(F.collect_list(F.struct("level", "rest"))).alias("rests"),
-        )
+        .withColumns({"last_level": F.max("level").over(book), "tail": F.min("after").over(book)})
+        .drop("mass", "after")
     )
-    prefixes, deepest = materialize_with(prefixes, F.max("last_level"))
-    shareable = levelled.where((F.col("docs_with_term") > 1) & (F.col("level") <= F.lit(deepest)))
-    bundles = portions.bundle(shareable.select("asin", "term", "weight", F.col("level").cast("smallint")), "asin")
+    # Level 0 holds the terms of one book only.
+    shareable = F.col("level") > 0
+    entries = levelled.where(shareable).select("asin", "level", "term", "weight")
+    rare = lookup_sparse(entries, materialize(prefixes.where(shareable)), ["asin", "level"])
+    return rare.select("term", "asin", (F.col("weight") / F.col("norm")).alias("weight"), "rest", "last_level", "tail")
+
+
+def _candidates(rare: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of books that share a rare term and whose cosine may reach ``threshold``.
+
+    Chance meetings in a term grow with the square of the corpus, so they are never shuffled. Books are dealt into
+    blocks, and each two blocks make a tile. All meetings of a pair fall in one tile, which sums and judges them.
+    """
+    meetings = rare.groupBy("term").count().agg(F.sum(F.pow("count", 2))).first()[0] or 0
+    blocks = math.ceil(math.sqrt(portions.portions(rare.sparkSession, int(meetings) * _MEETING_BYTES)))
+    own, facing = F.pmod(F.xxhash64("asin"), blocks), F.col("facing")
+    fields = [name for name in rare.columns if name != "term"]
+    entry, other_entry = F.struct(*fields), F.struct(*(F.col(name).alias(f"other_{name}") for name in fields))
+
+    # Past the point where one book's rare terms end, Cauchy-Schwarz bounds the rest of the product.
+    unseen = F.when(F.col("last_level") <= F.col("other_last_level"), F.col("tail") * F.col("other_rest")).otherwise(
+        F.col("other_tail") * F.col("rest")
+    )
+    pair = [F.least("asin", "other_asin").alias("asin"), F.greatest("asin", "other_asin").alias("other_asin")]
     return (
-        portions.unbundle(lookup_unique(bundles, prefixes, "asin"), "term", "weight", "level")
-        .where(F.col("level") <= F.col("last_level"))
-        .withColumns({"weight": F.col("weight") / F.col("norm"), "rest": F.col("rests")[F.col("level")]})
-        .select("term", "asin", "weight", "rest", "last_level", "tail")
+        rare.withColumn("facing", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .select("term", *fields, F.least(own, facing).alias("low"), F.greatest(own, facing).alias("high"))
+        .repartition(blocks * blocks, "low", "high")
+        .groupBy("low", "high", "term")
+        .agg(
+            F.collect_list(F.when(own == F.col("low"), entry)).alias("entries"),
+            F.collect_list(F.when(own == F.col("high"), other_entry)).alias("other_entries"),
+        )
+        .select("low", "high", "other_entries", F.inline("entries"))
+        .select("low", "high", *fields, F.inline("other_entries"))
+        .where((F.col("low") < F.col("high")) | (F.col("asin") < F.col("other_asin")))
+        .groupBy("low", "high", *pair)
+        .agg((F.sum(F.col("weight") * F.col("other_weight")) + F.min(unseen)).alias("at_most"))
+        .where(F.col("at_most") >= threshold)
+        .select("asin", "other_asin")
     )
 
 

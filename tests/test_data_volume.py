@@ -175,6 +175,20 @@ def test_the_largest_counts_need_no_shuffle_of_the_others(spark, corpus_dir, shu
     assert max(shuffles()) < FEW_ROWS
 
 
+def test_books_that_meet_by_chance_are_dismissed_without_a_shuffle(spark, tmp_path, shuffles):
+    # Books are the points of a grid and terms its lines, so some 29,000 pairs share just one of their five terms.
+    reviews = [
+        {"asin": f"B{x}-{y}", "review_text": " ".join(f"s{slope}n{(x + slope * y) % 23}" for slope in range(5))}
+        for x in range(23)
+        for y in range(23)
+    ]
+    twins = [{**review, "asin": f"{review['asin']} again"} for review in reviews[::23]]
+    folder = made_up.write_tables(tmp_path, reviews=reviews + twins)
+    found = sorted(rows_of(QUERIES["similar_books"](spark, folder)))
+    assert found == sorted((f"B{x}-0", f"B{x}-0 again", pytest.approx(1)) for x in range(23))
+    assert max(shuffles()) < FEW_ROWS
+
+
 @pytest.mark.parametrize("name", ["tfidf", "term_frequency"])
 def test_counts_are_not_shuffled_to_the_lengths_of_many_books(spark, many_books_dir, shuffles, name):
     compare(spark, many_books_dir, name)
