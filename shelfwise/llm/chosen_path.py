@@ -23,7 +23,7 @@ from shelfwise.llm import arrays, tiles
 from shelfwise.llm.batches import Columns, map_slices, map_texts
 from shelfwise.llm.words import Words
 from shelfwise.operators.joins import lookup, lookup_unique
-from shelfwise.storage import materialize, materialize_with
+from shelfwise.storage import materialize, materialize_with, scratch_dir, scratch_scope
 
 # A sketch is this many sampled tokens of two bytes each.
 _SKETCH_TOKENS = 128
@@ -32,6 +32,8 @@ _SKETCH_TOKENS = 128
 _PLANNED_DEPTH = 8
 _GREATEST_DEPTH = 24
 
+_LEAF_SCHEMA = "bucket bigint, set_id bigint, sketch binary, leader bigint, n_loose bigint, n_settled bigint"
+
 
 @dataclass(frozen=True)
 class ChosenPath:
@@ -66,14 +68,18 @@ class ChosenPath:
 
         ``documents`` have ``set_id``, ``digest`` and ``text``; those listed in ``sets`` by the first two take part.
         """
-        found, missed, depth = [], 1.0, _PLANNED_DEPTH
+        spark, found, missed, depth = documents.sparkSession, [], 1.0, _PLANNED_DEPTH
         allowed = 1 - self.recall - self._sketch_miss_rate
         while missed > allowed:
             runs = math.ceil(math.log(allowed / missed, max(self.miss_rate(depth), 1e-12)))
             sketch = partial(self._sketch, runs=runs, seed=len(found))
             sketches = map_texts(documents, sketch, "set_id bigint, digest binary, roots array<bigint>, sketch binary")
-            leaves = self._leaves(materialize(lookup_unique(sketches, sets, ["set_id", "digest"], "left_semi")))
-            found.append(self._search(reduce(DataFrame.union, leaves)))
+            folder = scratch_dir(spark, "leaves")
+            with scratch_scope(spark):
+                sketches = materialize(lookup_unique(sketches, sets, ["set_id", "digest"], "left_semi"))
+                leaves = self._leaves(sketches, folder)
+            # One scan for all depths: each scan and broadcast of a plan takes megabytes in the session's own process.
+            found.append(self._search(spark.read.schema(_LEAF_SCHEMA).parquet(*leaves)))
             depth = len(leaves)
             missed *= self.miss_rate(depth) ** runs
         return reduce(DataFrame.union, found)
@@ -108,8 +114,8 @@ class ChosenPath:
             arrays.binaries(sketches, rows * 2 * _SKETCH_TOKENS),
         ]
 
-    def _leaves(self, sketches: DataFrame) -> list[DataFrame]:
-        """For each depth, the sets of the buckets that are not split further."""
+    def _leaves(self, sketches: DataFrame, folder: str) -> list[str]:
+        """For each depth, a new table in ``folder`` with the sets of the buckets that are not split further."""
         roots = sketches.select("set_id", F.explode("roots").alias("bucket"))
         shared = roots.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
         level = lookup(roots, shared, "bucket", "left_semi").join(sketches.select("set_id", "sketch"), "set_id")
@@ -125,7 +131,8 @@ class ChosenPath:
             large = sizes.where(F.col("n_loose") + F.col("n_settled") > self.bucket_limit)
             large, to_split = materialize_with(large, F.count_if(crowded))
             sized = lookup(level, large, "bucket", "left")
-            leaves.append(sized.where(~crowded).select("bucket", "set_id", "sketch", "leader", "n_loose", "n_settled"))
+            leaves.append(f"{folder}/{len(leaves)}")
+            sized.where(~crowded).drop("pivot").write.parquet(leaves[-1])
             if not to_split:
                 return leaves
             level = self._split(sized.where(crowded))

@@ -44,6 +44,9 @@ _BATCH = (32, 16)
 _NETWORK_RATE = 0.01
 _EMBEDDING_RATE = 1.0
 
+# A collected row is copied whole several times on its way, so a trained model comes in pieces of this size.
+_PIECE_BYTES = 1 << 16
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -52,6 +55,11 @@ class ToxicityModel:
     embeddings: np.ndarray
     weights: recurrent.Weights
 
+    def __reduce__(self) -> tuple:
+        """Travel without the embedding rows that training has left at zero."""
+        used = np.flatnonzero(self.embeddings.any(axis=1)).astype(np.int32)
+        return _from_used_rows, (used, self.embeddings[used], self.weights)
+
     @classmethod
     def fit(
         cls,
@@ -79,14 +87,15 @@ class ToxicityModel:
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if batches := list(batches):
                 table = pa.Table.from_batches(batches)
-                model = cls.train(table["text"].combine_chunks(), table["label"].to_numpy(), steps)
-                yield pa.record_batch({"model": [pickle.dumps(model)]})
+                model = pickle.dumps(cls.train(table["text"].combine_chunks(), table["label"].to_numpy(), steps))
+                for start in range(0, len(model), _PIECE_BYTES):
+                    yield pa.record_batch({"piece": [model[start : start + _PIECE_BYTES]]})
 
         # The sample is bounded, so one task can train on it, and only the model is collected.
         ship_package(documents.sparkSession)
         in_order = fitting.where("fits").repartition(1).sortWithinPartitions("doc_id")
-        trained = in_order.mapInArrow(train, "model binary").collect()
-        return pickle.loads(trained[0].model) if trained else cls.train(pa.array([], pa.string()), np.empty(0), steps)
+        trained = b"".join(row.piece for row in in_order.mapInArrow(train, "piece binary").collect())
+        return pickle.loads(trained) if trained else cls.train(pa.array([], pa.string()), np.empty(0), steps)
 
     @classmethod
     def train(cls, texts: pa.Array, labels: np.ndarray, steps: int, seed: int = 0) -> ToxicityModel:
@@ -186,6 +195,12 @@ class _Windows:
         return self.buckets[distinct.dictionary.to_numpy()], distinct.indices.to_numpy().reshape(places.shape), present
 
 
+def _from_used_rows(used: np.ndarray, rows: np.ndarray, weights: recurrent.Weights) -> ToxicityModel:
+    embeddings = np.zeros((_BUCKETS, _FEATURES), np.float32)
+    embeddings[used] = rows
+    return ToxicityModel(embeddings, weights)
+
+
 def _buckets(words: Words, chosen: np.ndarray) -> np.ndarray:
     """The embedding rows of each chosen word and of its n-grams. Row 0, always zero, is for those it lacks."""
     starts, ends = words.starts[chosen], words.ends[chosen]

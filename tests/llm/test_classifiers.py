@@ -1,5 +1,6 @@
 """The quality and toxicity classifiers. The insults and the junk here are made up for the tests."""
 
+import pickle
 import random
 
 import numpy as np
@@ -107,3 +108,12 @@ def test_the_networks_gradients_match_finite_differences():
             values += step
             losses.append(recurrent.Pass(weights, inputs, present).logits @ d_logits)
         assert (losses[0] - losses[1]) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-5)
+
+
+def test_a_toxicity_model_travels_without_its_unused_embeddings():
+    model = ToxicityModel.train(pa.array(["you blorgish blorg", "a kind word"]), np.array([1, 0]), steps=3)
+    packed = pickle.dumps(model)
+    arrived = pickle.loads(packed)
+    assert len(packed) < model.embeddings.nbytes / 100
+    assert model.embeddings.any() and np.array_equal(arrived.embeddings, model.embeddings)
+    np.testing.assert_equal(arrived.weights, model.weights)

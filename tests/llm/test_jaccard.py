@@ -123,3 +123,13 @@ def test_of_rows_that_share_an_id_the_one_that_was_judged_stays(spark):
     rows = [(1, None), (1, other), (1, judged), (2, other), (3, None), (3, None)]
     kept = jaccard.keep_first(made_up.documents(spark, rows))
     assert_same_rows(kept.select("doc_id", "text"), [(1, judged), (2, other), (3, None)])
+
+
+def test_no_plan_grows_with_the_depth_of_the_splits(spark, plans_run):
+    rng = random.Random(4)
+    base = made_up.prose(rng, 200)
+    texts = {doc_id: " ".join(edited(rng, base, rng.randint(1, 12))) for doc_id in range(100)}
+    result = jaccard.classes(made_up.documents(spark, texts.items()), ChosenPath(bucket_limit=16))
+    assert_same_rows(result, all_classes(texts))
+    assert sum("agree(" in plan for plan in plans_run()) >= 3
+    assert max(plan.count("FileScan") for plan in plans_run()) <= 4
