@@ -28,7 +28,7 @@ _MEETING_BYTES = 4
 
 def linked_similarity(corpus: Corpus, links: DataFrame) -> DataFrame:
     """``shared_terms`` and ``cosine`` for each link from ``asin`` to ``other_asin`` between books with terms."""
-    return _cosines(links, _weights(corpus))
+    return _cosines(materialize(links), _weights(corpus))
 
 
 def similar_pairs(corpus: Corpus, threshold: float = 0.5) -> DataFrame:
@@ -119,13 +119,18 @@ def _candidates(rare: DataFrame, threshold: float) -> DataFrame:
 
 
 def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
-    """Measure distinct pairs by looking the shorter vector's terms up in the longer one.
+    """Measure stored, distinct pairs of two books by looking the shorter vector's terms up in the longer one.
 
     Pairs are dealt into blocks by their longer book. A bestseller's vector is thus copied once per block, and not
     for each book it is paired with. The shorter vectors, by far the largest load, travel as arrays of integers.
     """
-    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
-    books = _numbered(weights.groupBy("asin").agg(F.count("*").alias("terms"), norm.alias("norm")), "book")
+    vectors = _vectors(pairs, weights)
+    weight = F.col("occurrences") * F.col("idf")
+    books = materialize(
+        portions.unbundle(vectors, "occurrences", "idf")
+        .groupBy("asin", "book")
+        .agg(F.count("*").alias("terms"), F.sqrt(F.sum(weight * weight)).alias("norm"))
+    )
     others = books.toDF(*(f"other_{name}" for name in books.columns))
     is_shorter = F.struct("terms", "book") < F.struct("other_terms", "other_book")
     oriented = materialize(
@@ -140,11 +145,8 @@ def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
         )
     )
 
-    paired = oriented.select(F.explode(F.array("shorter", "longer")).alias("book")).distinct().join(books, "book")
-    entries = weights.where(F.col("docs_with_term") > 1).select("asin", "term", "occurrences", "idf")
-    vectors = lookup_unique(portions.bundle(entries, "asin"), paired.select("asin", "book"), "asin")
     partners = oriented.select("shorter", "longer", "shorter_terms", "longer_terms").distinct()
-    products = _products(materialize(partners), materialize(vectors.drop("asin")))
+    products = _products(materialize(partners), vectors.where("shareable").drop("asin", "shareable"))
     return (
         oriented.join(products, ["shorter", "longer"], "left")
         .fillna(0, ["shared_terms", "product"])
@@ -152,6 +154,17 @@ def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def _vectors(pairs: DataFrame, weights: DataFrame) -> DataFrame:
+    """Store the weights of the paired books in bundles, with a number for each ``book``.
+
+    A bundle is ``shareable`` if another book has any of its terms. The rest count only towards their book's norm.
+    """
+    paired = _numbered(pairs.select(F.explode(F.array("asin", "other_asin")).alias("asin")).distinct(), "book")
+    entries = weights.select("asin", "term", "occurrences", "idf", (F.col("docs_with_term") > 1).alias("shareable"))
+    bundles = portions.bundle(entries, "asin").withColumn("shareable", F.array_contains("shareable", True))
+    return materialize(lookup_unique(bundles, paired, "asin"))
+
+
 def _products(partners: DataFrame, vectors: DataFrame) -> DataFrame:
     """``shared_terms`` and the inner ``product`` of each pair. A block holds about one portion of entries."""
     probes = F.sum("shorter_terms")

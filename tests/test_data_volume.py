@@ -4,11 +4,13 @@ import json
 import os
 import random
 from collections import Counter
+from contextlib import contextmanager
 
 import pytest
 
-from shelfwise.operators import portions, ranking
+from shelfwise.operators import joins, portions, ranking
 from shelfwise.session import session_settings
+from shelfwise.storage import materialize
 from tests import made_up
 from tests.compare import rows_of
 from tests.test_sql_agreement import QUERIES, compare
@@ -56,16 +58,16 @@ def large_for_its_limits(spark, monkeypatch):
         yield
 
 
-@pytest.fixture
-def shuffles(spark, event_log):
-    """A function that gives the number of rows in each shuffle of the test."""
+@contextmanager
+def rows_per_stage(spark, event_log, group, metric):
+    """A function that gives one of the tasks' row counts, summed for each stage since its last call."""
 
     def sizes():
         spark._jsc.sc().listenerBus().waitUntilEmpty()
         rows = Counter()
         for task in (json.loads(line) for line in log if "SparkListenerTaskEnd" in line[:40]):
             if "Task Metrics" in task:
-                rows[task["Stage ID"]] += task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+                rows[task["Stage ID"]] += task["Task Metrics"][group][metric]
         return list(rows.values())
 
     spark._jsc.sc().listenerBus().waitUntilEmpty()
@@ -74,6 +76,20 @@ def shuffles(spark, event_log):
         yield sizes
 
 
+@pytest.fixture
+def shuffles(spark, event_log):
+    """A function that gives the number of rows in each shuffle of the test."""
+    with rows_per_stage(spark, event_log, "Shuffle Write Metrics", "Shuffle Records Written") as sizes:
+        yield sizes
+
+
+@pytest.fixture
+def scans(spark, event_log):
+    """A function that gives the number of rows that each stage of the test read from files."""
+    with rows_per_stage(spark, event_log, "Input Metrics", "Records Read") as sizes:
+        yield sizes
+
+
 def test_only_contenders_for_a_reviews_keywords_are_shuffled(spark, corpus_dir, shuffles):
     compare(spark, corpus_dir, "review_keywords")
     assert max(shuffles()) < FEW_ROWS
@@ -129,6 +145,36 @@ def test_linked_books_exchange_whole_vectors(spark, corpus_dir, shuffles):
     assert max(shuffles()) < FEW_ROWS
 
 
+def test_linked_books_are_weighted_once_and_their_links_listed_once(spark, corpus_dir, plans_run, scans):
+    compare(spark, corpus_dir, "linked_book_similarity")
+    # The counts give the vocabulary, the number of books, and the weights of common and of rare terms.
+    assert sum(rows > FEW_ROWS for rows in scans()) <= 4
+    assert sum("products.parquet" in plan or "also_bought" in plan for plan in plans_run()) == 1
+
+
+def test_linked_books_with_missing_repeated_and_unshared_terms(spark, tmp_path):
+    # Made-up reviews. Every book says "the", so that the vector of C is all zero.
+    texts = [("A", "the moon mine"), ("B", "The moon moon"), ("C", "the"), ("D", "the alone"), (None, "the moon")]
+    texts += [("A", None), ("E", ""), ("F", "?!")]
+    reviews = [{"review_id": n, "asin": asin, "review_text": text} for n, (asin, text) in enumerate(texts)]
+    products = [{"asin": asin, "related": {"also_bought": [*"ABBCDEFG", None]}} for asin in ("A", "A", "B", "E", None)]
+    folder = made_up.write_tables(tmp_path, reviews=reviews + reviews[:1], products=[*products, {"asin": "C"}])
+    compare(spark, folder, "linked_book_similarity")
+
+
+def test_hot_keys_beyond_the_broadcast_are_salted_without_a_scan_of_their_rows(spark, monkeypatch, scans):
+    monkeypatch.setattr(joins, "_MOST_COMMON_KEYS", 1)
+    rows = materialize(spark.range(30_000).selectExpr("id", "if(id < 29000, id DIV 15000, id) AS key"))
+    table = materialize(rows.groupBy("key").count())
+    scans()
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = joins.lookup_long_tail(rows, table, "key", "count")
+        assert max(scans()) < FEW_ROWS
+        per_task = Counter(rows_of(joined.selectExpr("key", "spark_partition_id()")))
+    assert per_task.total() == 30_000
+    assert max(size for (key, _), size in per_task.items() if key == 1) < 10_000
+
+
 def test_only_rare_terms_are_shuffled_to_find_similar_books(spark, corpus_dir, shuffles):
     compare(spark, corpus_dir, "similar_books")
     assert max(shuffles()) < FEW_ROWS
