@@ -18,7 +18,7 @@ from shelfwise.operators.portions import per_document
 from shelfwise.operators.tfidf import Corpus, count_terms
 from shelfwise.sources.schemas import REVIEW_FIELDS
 from shelfwise.sources.warehouse import Warehouse
-from shelfwise.storage import materialize
+from shelfwise.storage import materialize, materialize_with
 
 # About the text that yields one count, so that counts are portioned as their texts would be.
 _BYTES_PER_COUNT = 16
@@ -99,11 +99,19 @@ class TermIndex(ReviewReplica):
 
     def refresh_scores(self) -> DataFrame:
         """Publish ``tfidf`` from the current counts. Every score moves with the number of books."""
-        counts = materialize(self.warehouse.read("term_counts"))
-        scores = Corpus(counts).scores().select("asin", "term", "occurrences", "docs_with_term", "tfidf")
+        scores = self._current_corpus().scores().select("asin", "term", "occurrences", "docs_with_term", "tfidf")
         with self.warehouse.commit():
             return self.warehouse.replace("tfidf", scores)
 
+    def _current_corpus(self) -> Corpus:
+        """Gather the current counts in one table, and count their books in the same pass."""
+        counts = self.warehouse.read("term_counts")
+        if "doc_length" not in counts.columns:
+            return Corpus(materialize(counts))
+        # Distinct values cannot be counted in passing, but the shares of each book's terms add up to 1.
+        counts, shares = materialize_with(counts, F.sum(F.col("occurrences") / F.col("doc_length")))
+        return Corpus(counts, n_docs=round(shares or 0))
+
     def _kept_values(self) -> list[Column | str]:
         return ["asin", terms().alias("terms")]
 
@@ -114,10 +122,10 @@ class TermIndex(ReviewReplica):
         counts = count_terms(texts, weight="sign", doc_length=length)
         if "term_counts" in self.warehouse:
             differences = materialize(counts.drop("doc_length").where(F.col("occurrences") != 0))
-            stored = materialize(self.warehouse.read_matching("term_counts", differences.select("asin")))
+            stored = self.warehouse.read_matching("term_counts", differences.select("asin"))
             # An index that was started without lengths goes on without them.
             totals = {"doc_length": length} if "doc_length" in stored.columns else {}
-            both = differences.unionByName(stored.drop("doc_length"))
+            both = differences.unionByName(materialize(stored.drop("doc_length")))
             counts = per_document(both, "asin", F.lit(_BYTES_PER_COUNT), _add_counts, **totals)
         self.warehouse.upsert("term_counts", counts, ["asin"], removed_when="occurrences = 0", unique=False)
 

@@ -8,8 +8,10 @@ from contextlib import contextmanager
 
 import pytest
 
+from shelfwise.jobs.replicas import TermIndex
 from shelfwise.operators import joins, portions, ranking
 from shelfwise.session import session_settings
+from shelfwise.sources import tables
 from shelfwise.storage import materialize
 from tests import made_up
 from tests.compare import rows_of
@@ -140,6 +142,15 @@ def test_current_term_counts_are_found_by_book(spark, corpus_dir, shuffles):
     assert sum(rows > FEW_ROWS for rows in shuffles()) <= 1
 
 
+def test_refreshing_scores_needs_no_scan_to_count_the_books(spark, corpus_dir, tmp_path, scans):
+    index = TermIndex(spark, str(tmp_path))
+    index.initialize(tables.reviews(spark, corpus_dir))
+    scans()
+    index.refresh_scores()
+    # The counts are gathered, and then give the vocabulary and the scores of common and of rare terms.
+    assert sum(rows > FEW_ROWS for rows in scans()) <= 4
+
+
 def test_linked_books_exchange_whole_vectors(spark, corpus_dir, shuffles):
     compare(spark, corpus_dir, "linked_book_similarity")
     assert max(shuffles()) < FEW_ROWS

@@ -1,5 +1,6 @@
 """Upserts of deliveries and of changes: right results, safe replays and safe stops."""
 
+import math
 from datetime import datetime, timezone
 
 import pytest
@@ -94,6 +95,27 @@ def test_a_moved_review_counts_once_however_often_the_move_is_replayed(spark, tm
     assert_same_rows(index.refresh_scores().select("asin", "term", "occurrences"), [("A", "good", 1), ("A", "book", 2)])
 
 
+@pytest.mark.parametrize("with_lengths", [True, False])
+def test_only_books_that_still_have_terms_count_towards_idf(spark, tmp_path, with_lengths):
+    # Made-up reviews. The second is stored twice, and the only one of book C is then deleted.
+    texts = [("A", "a b c d e f book"), ("B", "book"), ("C", "gone"), ("D", None), ("E", "?!"), (None, "book")]
+    reviews = [{"review_id": n, "asin": asin, "review_text": text} for n, (asin, text) in enumerate(texts)]
+    index = TermIndex(spark, str(tmp_path))
+    index.initialize(made_up.frame(spark, "reviews", [*reviews, reviews[1]]))
+    if not with_lengths:
+        with index.warehouse.commit() as warehouse:
+            warehouse.replace("term_counts", warehouse.read("term_counts").drop("doc_length"))
+    index.merge(made_up.frame(spark, "review_changes", [change(1, 2, "delete", 1)] * 2))
+    expected = [("A", term, 1, 1, math.log(2) / 7) for term in "abcdef"]
+    assert_same_rows(index.refresh_scores(), [*expected, ("A", "book", 1, 2, 0.0), ("B", "book", 2, 2, 0.0)])
+
+
+def test_an_index_without_reviews_has_no_scores(spark, tmp_path):
+    index = TermIndex(spark, str(tmp_path))
+    index.initialize(made_up.frame(spark, "reviews", []))
+    assert rows_of(index.refresh_scores()) == []
+
+
 def test_a_stopped_merge_leaves_the_previous_tables(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
