review_keywords: count each review's terms only once

Symptom: Finding review keywords scanned the reviews four times, shuffled and counted their texts twice, and stored the candidate terms to read them three times.
Evidence: On 340,000 reviews the two text shuffles were 186 of 257 MB, and the 1.44M stored candidates made up 4.3M of 6.37M rows read.
Fix: Count and size the reviews in one scan, take document frequencies where the texts are read unless ids repeat or are null, and send the candidates that can still win straight into one join with the vocabulary.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1191 -> 755 s, shuffle 2.61 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.92 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 642 -> 608 MB; at 6 GB of input CPU 5048 -> 3408 s, shuffle 15.88 -> 10.07 GB, spill 0.00 -> 0.00 GB, read 18.45 -> 11.08 GB, longest task 9 -> 20 s, peak JVM execution memory of a task 642 -> 608 MB; with hot keys, at 1 GB of input CPU 924 -> 760 s, shuffle 2.61 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.92 GB, longest task 5 -> 13 s, peak JVM execution memory of a task 642 -> 608 MB.

@@ -26,9 +26,13 @@ def portions(spark: SparkSession, size: int | None) -> int:
     return max(math.ceil((size or 0) / PORTION_BYTES), useful_cores, 1)
 
 
-def review_portions(reviews: DataFrame) -> DataFrame:
-    """``review_id`` and ``review_text``, dealt out so that grouping by review needs no further shuffle."""
-    size = reviews.agg(F.sum(F.octet_length("review_text"))).first()[0]
+def review_portions(reviews: DataFrame, size: int | None = None) -> DataFrame:
+    """``review_id`` and ``review_text``, dealt out so that grouping by review needs no further shuffle.
+
+    The texts are read once more to measure them, unless their ``size`` in bytes is given.
+    """
+    if size is None:
+        size = reviews.agg(F.sum(F.octet_length("review_text"))).first()[0]
     return reviews.select("review_id", "review_text").repartition(portions(reviews.sparkSession, size), "review_id")
 
 

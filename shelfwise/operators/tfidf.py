@@ -39,9 +39,10 @@ def count_terms(reviews: DataFrame, document: str = "asin", weight: str | None =
     return per_document(texts, document, F.octet_length("review_text"), count, **totals)
 
 
-def count_documents(reviews: DataFrame, document: str = "asin") -> DataFrame:
-    """One row: ``n_docs``, found without tokenizing."""
-    return reviews.where(has_terms()).agg(F.count_distinct(document).alias("n_docs"))
+def count_documents(reviews: DataFrame, document: str = "asin", **totals: Column) -> DataFrame:
+    """One row: ``n_docs``, found without tokenizing, and any ``totals`` over the reviews that have terms."""
+    others = (total.alias(name) for name, total in totals.items())
+    return reviews.where(has_terms()).agg(F.count_distinct(document).alias("n_docs"), *others)
 
 
 def idf(n_docs: Column, docs_with_term: Column) -> Column:

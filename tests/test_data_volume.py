@@ -1,6 +1,7 @@
 """Analyses of terms move texts and vocabularies, never a row for each term of each document, and stay exact."""
 
 import json
+import math
 import os
 import random
 from collections import Counter
@@ -9,12 +10,12 @@ from contextlib import contextmanager
 import pytest
 
 from shelfwise.jobs.replicas import TermIndex
-from shelfwise.operators import joins, portions, ranking
+from shelfwise.operators import joins, keywords, portions, ranking
 from shelfwise.session import session_settings
 from shelfwise.sources import tables
 from shelfwise.storage import materialize
 from tests import made_up
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.test_sql_agreement import QUERIES, compare
 
 BOOKS = 200
@@ -102,6 +103,31 @@ def test_review_keywords_need_no_broadcast(spark, made_up_dir):
     compare(spark, made_up_dir, "review_keywords")
 
 
+def test_review_keywords_shuffle_the_texts_once_and_store_only_the_vocabulary(spark, corpus_dir, plans_run):
+    compare(spark, corpus_dir, "review_keywords")
+    plans = "".join(plans_run())
+    assert plans.count("review_text:string") == 3
+    assert plans.count("REPARTITION_BY_NUM") == 1
+    assert plans.count("InsertIntoHadoopFsRelationCommand") == 1
+
+
+@pytest.mark.parametrize("common_terms", [0, 2, 4])
+def test_review_keywords_of_repeated_and_missing_ids_and_texts(spark, tmp_path, monkeypatch, common_terms):
+    monkeypatch.setattr(joins, "_MOST_COMMON_KEYS", common_terms)
+    # Made-up reviews. Those with the same id and length are counted together, and a null id is no document.
+    texts = [(1, "a b"), (1, "A b"), (1, "a c c"), (2, "b"), (None, "d a"), (3, None), (4, ""), (5, "?!")]
+    folder = made_up.write_tables(tmp_path, reviews=[{"review_id": n, "review_text": text} for n, text in texts])
+    rare, common = math.log(2), math.log(2 / 3)
+    expected = [(1, 1, "c", rare * 2 / 3), (1, 2, "b", 0.0), (1, 3, "a", common / 3), (2, 1, "b", 0.0)]
+    expected += [(None, 1, "d", rare / 2), (None, 2, "a", common / 2)]
+    assert_same_rows(QUERIES["review_keywords"](spark, folder), expected)
+
+
+def test_reviews_without_terms_have_no_keywords(spark):
+    reviews = made_up.frame(spark, "reviews", [{"review_id": 1, "review_text": "?!"}, {"review_id": 2}])
+    assert rows_of(keywords.review_keywords(reviews)) == []
+
+
 def test_terms_are_counted_where_their_books_texts_meet(spark, corpus_dir, shuffles):
     compare(spark, corpus_dir, "term_counts")
     assert max(shuffles()) < FEW_ROWS
